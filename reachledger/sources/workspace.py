@@ -1,0 +1,45 @@
+"""Shared storage for intermediate results, so that losing an executor loses nothing."""
+
+import atexit
+import shutil
+import tempfile
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_SETUP = Lock()
+
+
+def workspace_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``.
+
+    A single-machine session without the setting gets a temporary folder that lasts as long as the
+    process. On a cluster such a folder would not be shared, so there the setting is required.
+    """
+    context = spark.sparkContext
+    with _SETUP:
+        configured = spark.conf.get(_SETTING, None)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def _single_machine_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="reachledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused folder path in the workspace."""
+    return f"{workspace_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the workspace, and continue from there."""
+    workspace_root(rows.sparkSession)
+    return rows.checkpoint()
