@@ -67,9 +67,10 @@ def pull_youtube(
     return Pull(path, videos, skipped, report_dir)
 
 
-def land_tiktok(extracts: DataFrame, raw_dir: str) -> DataFrame:
+def land_tiktok(tiktok: DataFrame, raw_dir: str) -> DataFrame:
     """Publish each TikTok extract as a snapshot, and return the tier profile of what is in the files."""
-    paths = snapshots.write_snapshots(extracts.selectExpr(*TIKTOK_EXTRACTS.names), raw_dir, snapshots.TIKTOK_PREFIX)
+    extracts = tiktok.selectExpr(*TIKTOK_EXTRACTS.names)
+    paths = snapshots.write_snapshots(extracts, raw_dir, snapshots.TIKTOK_PREFIX)
     written = snapshots.read_snapshots(extracts.sparkSession, paths, TIKTOK_SNAPSHOT)
     return tier_profile(written, per=["snapshot_name"])
 

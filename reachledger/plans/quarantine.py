@@ -25,7 +25,7 @@ def quarantine_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     Returns the quarantined responses. Those that are not ``recovered`` have to be requested again.
     """
     checked = responses.withColumn("reason", failure_reason()).dropDuplicates(["response_id"])
-    stored = _write_divided(checked, F.col("reason").isNull(), output_dir)
+    stored = _write_divided(checked, F.col("reason").isNull(), f"{output_dir}/responses")
     failed = stored.where("outcome = 'quarantine'").select("response_id", "endpoint", "request_key", "reason")
     return with_recovery(failed, stored.where("outcome = 'accepted'"))
 

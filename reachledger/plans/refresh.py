@@ -56,7 +56,7 @@ def row_count_table(spark: SparkSession, counts: model.RowCounts) -> DataFrame:
 def refresh(
     roster: DataFrame,
     responses: DataFrame,
-    tiktok_extracts: DataFrame,
+    tiktok: DataFrame,
     output_dir: str,
     run_time: datetime,
     rules: Rules = DEFAULT_RULES,
@@ -75,7 +75,7 @@ def refresh(
         return {"snapshot": pull.snapshot_path, "skipped_creators": pull.skipped_creators}
 
     def land_tiktok() -> dict:
-        ingest.land_tiktok(tiktok_extracts, raw_dir)
+        ingest.land_tiktok(tiktok, raw_dir)
         return {}
 
     def build_model() -> dict:

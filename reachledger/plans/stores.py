@@ -85,9 +85,10 @@ def update_tier_history(youtube: DataFrame, tiktok: DataFrame, store_dir: str) -
 
 def report_unreadable_files(files: DataFrame, report_dir: str) -> int:
     """List the archive's unreadable JSON files in ``report_dir``, and return how many there are."""
-    count = write_counted(archive.unreadable_json_files(files), report_dir)
+    path = f"{report_dir}/unreadable_files"
+    count = write_counted(archive.unreadable_json_files(files), path)
     if count:
-        log.warning("%d archived files are unreadable; see %s", count, report_dir)
+        log.warning("%d archived files are unreadable; see %s", count, path)
     return count
 
 

@@ -17,18 +17,21 @@ def report_playbook_phases(facts: DataFrame, playbooks: DataFrame, output_dir: s
     """Write each campaign's phase report to a folder of its own, so that a brand can be given just theirs."""
     report = lift.playbook_phases(facts, playbooks).withColumn("report", F.col("campaign"))
     in_order = report.repartition("report").sortWithinPartitions("report", "platform", "campaign_phase")
-    write_csv(in_order, output_dir, partition_by=["report"])
-    return read_export(facts.sparkSession, output_dir, report.schema).drop("report")
+    path = f"{output_dir}/phase_reports"
+    write_csv(in_order, path, partition_by=["report"])
+    return read_export(facts.sparkSession, path, report.schema).drop("report")
 
 
 def assign_holdouts(roster: DataFrame, output_dir: str, seed: int = 42) -> DataFrame:
     """Draw the creators to pause, and store the assignment with the seed that reproduces it."""
-    return write_parquet(holdout.assign_arms(roster, seed).withColumn("seed", F.lit(seed)), output_dir).drop("seed")
+    assignment = holdout.assign_arms(roster, seed).withColumn("seed", F.lit(seed))
+    return write_parquet(assignment, f"{output_dir}/assignment").drop("seed")
 
 
-def estimate_distinct_trend(facts: DataFrame, sketch_dir: str) -> DataFrame:
+def estimate_distinct_trend(facts: DataFrame, output_dir: str) -> DataFrame:
     """Store a summary per platform and month, and estimate distinct creators and videos from the store."""
-    return sketches.distinct_estimates(write_parquet(sketches.monthly_sketches(facts), sketch_dir))
+    stored = write_parquet(sketches.monthly_sketches(facts), f"{output_dir}/monthly_sketches")
+    return sketches.distinct_estimates(stored)
 
 
 def forecast_quarter(

@@ -20,7 +20,11 @@ def _worked(rows: DataFrame, *inputs: str, **results: Column) -> DataFrame:
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ISO duration in the usable statistics responses, in seconds."""
     stats = usable_responses(read_table(spark, data_dir, "api_responses"), "video_stats")
-    items = stats.select(F.inline("items")).selectExpr("id AS video_id", "contentDetails.duration")
+    items = (
+        stats.dropDuplicates(["response_id"])
+        .select(F.inline("items"))
+        .selectExpr("id AS video_id", "contentDetails.duration")
+    )
     return _worked(items, "duration", duration_sec=dates.duration_seconds("duration"))
 
 

@@ -29,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The result has those columns of ``schema`` that the header names. Values that cannot be read as their
     type become null, and the record stays.
     """
-    text = spark.read.options(**_READ_OPTIONS).option("pathGlobFilter", "*.csv").csv(path)
+    text = spark.read.options(**_READ_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True).csv(path)
     header = set(text.columns)
     found = [column for column in schema if column.name in header]
     return text.selectExpr(*(f"{typed_sql(column.name, column.dataType)} AS {column.name}" for column in found))

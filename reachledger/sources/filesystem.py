@@ -40,6 +40,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_file(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether the path is a file with this suffix, or a folder with one at any depth."""
+    system, location = _locate(spark, path)
+    return any(
+        holds_file(spark, entry.getPath().toString(), suffix)
+        if entry.isDirectory()
+        else entry.getPath().getName().endswith(suffix)
+        for entry in system.listStatus(location)
+    )
+
+
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished file or folder its final name in one step. Nothing is ever replaced."""
     system, source = _locate(spark, finished)

@@ -24,7 +24,7 @@ def latest_snapshot_path(spark: SparkSession, folder: str, prefix: str) -> str:
     """The CSV file or folder of CSV files whose name sorts last. Modification times play no role."""
     entries = [name for name in filesystem.list_names(spark, folder) if name.startswith(prefix)]
     for entry in sorted(entries, key=lambda name: name.removesuffix(".csv"), reverse=True):
-        if any(name.endswith(".csv") for name in filesystem.list_names(spark, f"{folder}/{entry}")):
+        if filesystem.holds_file(spark, f"{folder}/{entry}", ".csv"):
             return f"{folder}/{entry}"
     raise FileNotFoundError(f"No CSV snapshot named {prefix}* in {folder}")
 
