@@ -16,7 +16,7 @@ from reachledger.functions.numeric import or_zero
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import attach, first_per_key
 from reachledger.rules import FORMAT_KEYWORDS, UNCLASSIFIED_FORMAT
-from reachledger.sources.workspace import materialize
+from reachledger.sources.workspace import work_table
 
 # Evidence is added in whole millionths, so that neither tag order nor partitioning can decide a near tie.
 _EVIDENCE_UNITS = 1e6
@@ -43,7 +43,7 @@ def predict_formats(videos: DataFrame, smoothing: float = 0.5) -> DataFrame:
 
     Tags that training never saw carry no evidence. The prediction is null only if there is no training row.
     """
-    videos = materialize(videos.withColumn("tags", tag_set()))
+    videos = work_table(videos.withColumn("tags", tag_set()))
     training = videos.where(F.col("data_role") == "train")
     # One row per format that ``tagged_videos`` admits.
     classes = sorted(training.groupBy("content_format").agg(F.count("*"), F.sum(F.size("tags"))).collect())

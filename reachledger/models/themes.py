@@ -12,7 +12,7 @@ from reachledger.functions.numeric import mean, number, rounded
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import attach, first_per_key
 from reachledger.operators.measures import summarize
-from reachledger.sources.workspace import materialize
+from reachledger.sources.workspace import work_table
 
 
 def _plain(text: Column | str) -> Column:
@@ -45,7 +45,7 @@ def discover_themes(youtube: DataFrame, min_creators: int = 3, max_words: int =
     a theme does not look good merely because engaging creators favour it; 1 means no difference.
     """
     described = ["creator_handle", "brand", "title", "tags", "view_count", "engagement_rate"]
-    videos = materialize(
+    videos = work_table(
         first_per_key(youtube, ["video_id"], [F.desc("snapshot_ts"), F.desc("view_count"), *described]).select(
             "video_id", *described
         )

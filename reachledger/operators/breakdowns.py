@@ -1,7 +1,5 @@
 """Further cuts of the fact table for the dashboard."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,20 +56,40 @@ def _at_every_level(cells: DataFrame, *aggregates: Column) -> DataFrame:
     return cells.cube(*CUBE_FILTERS).agg(F.grouping_id().cast("int").alias("rollup_level"), *aggregates)
 
 
-def _distinct_at_every_level(facts: DataFrame, member: str, name: str) -> DataFrame:
-    """Exact distinct counts of ``member`` without copying every member into all sixteen levels.
+def _videos_at_every_level(facts: DataFrame) -> DataFrame:
+    """Exact numbers of videos, without copying every video into all sixteen levels.
 
-    A member that occurs under a single combination of the filters, as nearly every video does, can be
-    counted there and added up. Only the others keep their identity.
+    Nearly every video occurs under a single combination of the filters, so it can be counted there and
+    added up. Only the others keep their identity.
     """
-    occurrences = facts.where(present(member)).select(*CUBE_FILTERS, member).distinct()
-    is_shared = F.count("*").over(Window.partitionBy(member)) > 1
+    occurrences = facts.where(present("video_id")).select(*CUBE_FILTERS, "video_id").distinct()
+    is_shared = F.count("*").over(Window.partitionBy("video_id")) > 1
     cells = (
-        occurrences.select(*CUBE_FILTERS, F.when(is_shared, F.col(member)).alias("shared"))
+        occurrences.select(*CUBE_FILTERS, F.when(is_shared, F.col("video_id")).alias("shared"))
         .groupBy(*CUBE_FILTERS, "shared")
         .agg(F.count_if(F.col("shared").isNull()).alias("unshared"))
     )
-    return _at_every_level(cells, (F.sum("unshared") + F.count_distinct("shared")).alias(name))
+    return _at_every_level(cells, (F.sum("unshared") + F.count_distinct("shared")).alias("video_count"))
+
+
+def _creators_at_every_level(facts: DataFrame) -> DataFrame:
+    """Exact numbers of creators.
+
+    A creator's distinct combinations, at most one per cell of the cube, are brought together first. Their
+    copies for the sixteen levels are then deduplicated and counted in place, and never shuffled.
+    """
+    occurrences = facts.where(present("creator_handle")).select(*CUBE_FILTERS, "creator_handle").distinct()
+    applied = {
+        name: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_FILTERS))
+    }
+    return (
+        occurrences.repartition("creator_handle")
+        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_FILTERS) - 1))))
+        .withColumns(applied)
+        .groupBy("rollup_level", *CUBE_FILTERS)
+        .agg(F.count_distinct("creator_handle").alias("creator_count"))
+    )
 
 
 def dashboard_cube(facts: DataFrame) -> DataFrame:
@@ -93,13 +111,13 @@ def dashboard_cube(facts: DataFrame) -> DataFrame:
         "total_spend": F.round(pooled_total("modeled_spend_usd"), 2),
         "avg_er": F.round(pooled_mean("engagement_rate"), 5),
     }
-    counts = {"creator_count": "creator_handle", "video_count": "video_id"}
-    parts = [
-        _at_every_level(cells, *(value.alias(name) for name, value in sums.items())),
-        *(_distinct_at_every_level(facts, member, name) for name, member in counts.items()),
-    ]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        _at_every_level(cells, *(value.alias(name) for name, value in sums.items()))
+        .unionByName(_creators_at_every_level(facts), allowMissingColumns=True)
+        .unionByName(_videos_at_every_level(facts), allowMissingColumns=True)
         .groupBy("rollup_level", *CUBE_FILTERS)
-        .agg(*(or_zero(F.max(name)).alias(name) for name in counts), *(F.max(name).alias(name) for name in sums))
+        .agg(
+            *(or_zero(F.max(name)).alias(name) for name in ("creator_count", "video_count")),
+            *(F.max(name).alias(name) for name in sums),
+        )
     )

@@ -1,29 +1,42 @@
 """Which videos, tags and sounds do well."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachledger.functions import labels, metrics
 from reachledger.functions.conditions import present
 from reachledger.functions.text import tag_set
-from reachledger.operators.keyed import attach, first_per_key, top_per_key
+from reachledger.operators.keyed import HOT_KEY_ROWS, attach, first_per_key, hot_keys, top_per_key
 from reachledger.operators.measures import summarize
-from reachledger.sources.workspace import materialize
+from reachledger.sources.workspace import work_table
 
 CREATOR = ("creator_handle", "platform")
+RANKING = ("campaign", "platform")
+
+
+def _contenders(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that could be among their ranking's best ``count`` videos, found without shuffling any.
+
+    Videos are dealt into lots by their id. The winners of different lots are different videos, so whatever
+    is below the winner in place ``count`` cannot make the list. Rankings with fewer winners keep all rows.
+    """
+    lot = F.pmod(F.xxhash64("video_id"), F.lit(8 * count))
+    winners = rows.groupBy(*RANKING, lot).agg(F.max("total_engagements").alias("bar"))
+    bars = top_per_key(winners, RANKING, [F.desc("bar")], count, "place").where(F.col("place") == count)
+    return attach(rows, work_table(bars.select(*RANKING, "bar")), RANKING).where(
+        "bar IS NULL OR total_engagements >= bar"
+    )
 
 
 def top_videos(facts: DataFrame, count: int = 10) -> DataFrame:
     """The videos with most engagements in each campaign and platform. A repeated video takes one place."""
-    ranking = ["campaign", "platform"]
     videos = first_per_key(
-        facts.where(present("campaign", "video_id", "total_engagements")),
-        [*ranking, "video_id"],
+        _contenders(facts.where(present("campaign", "video_id", "total_engagements")), count),
+        [*RANKING, "video_id"],
         [F.desc("total_engagements"), F.desc("view_count"), F.asc_nulls_last("creator_handle")],
     )
-    return top_per_key(videos, ranking, [F.desc("total_engagements"), "video_id"], count, "video_rank").select(
-        *ranking, "video_rank", "video_id", "creator_handle", "total_engagements", "view_count"
-    )
+    ranked = top_per_key(videos, RANKING, [F.desc("total_engagements"), "video_id"], count, "video_rank")
+    return ranked.select(*RANKING, "video_rank", "video_id", "creator_handle", "total_engagements", "view_count")
 
 
 def tag_performance(youtube: DataFrame) -> DataFrame:
@@ -46,51 +59,70 @@ def sound_watch_time(tiktok: DataFrame) -> DataFrame:
     )
 
 
-def _band(views: Column) -> Column:
-    return F.floor(F.signum(views) * F.sqrt(F.abs(views)))
+def _distributed_medians(videos: DataFrame) -> DataFrame:
+    """The exact ``median_views`` and number of ``videos`` of a bounded number of very large creators.
 
-
-def breakout_videos(facts: DataFrame, multiple: float = 5.0, min_videos: int = 5) -> DataFrame:
-    """Videos with at least ``multiple`` times the exact median views of their creator on the platform.
-
-    One handle may own a large share of all videos, so no task sorts a creator's videos. Views are put into
-    bands by their square root. Counting per band tells which bands hold the middle videos, and counting per
-    value within those bands finds the median. Either window has at most about twice the square root of the
-    highest view count in rows, however many videos there are.
+    Views are put into bands by their square root. Counting per band tells which bands hold the middle
+    videos, and counting per value within those finds the median. So no window has more rows than about
+    twice the square root of the highest view count, however many videos there are.
     """
-    videos = materialize(
-        facts.where(present("creator_handle", "video_id", "view_count"))
-        .groupBy(*CREATOR, "video_id")
-        .agg(F.max("view_count").alias("view_count"))
-        .withColumn("band", _band(F.col("view_count")))
-    )
-    band = [*CREATOR, "band"]
-    creator = Window.partitionBy(*CREATOR)
-    size = F.col("count")
+    banded = videos.withColumn("band", F.expr("floor(signum(view_count) * sqrt(abs(view_count)))"))
+    band, creator, size = [*CREATOR, "band"], Window.partitionBy(*CREATOR), F.col("count")
     # A run of videos holds a middle one if at most half of all lie before it and at most half after it.
-    holds_middle = F.expr("2 * before <= videos AND 2 * (before + count) >= videos")
-
+    holds_middle = "2 * before <= videos AND 2 * (before + count) >= videos"
     middle_bands = (
-        videos.groupBy(*band)
+        banded.groupBy(*band)
         .count()
         .withColumn("before", F.sum(size).over(creator.orderBy("band")) - size)
         .withColumn("videos", F.sum(size).over(creator))
-        .where(holds_middle & (F.col("videos") >= min_videos))
+        .where(holds_middle)
         .drop("count")
     )
     within_band = Window.partitionBy(*band).orderBy("view_count")
-    medians = (
-        attach(videos, middle_bands, band, "inner")
+    return (
+        banded.join(F.broadcast(middle_bands), band)
         .groupBy(*band, "videos", "before", "view_count")
         .count()
         .withColumn("before", F.col("before") + F.sum(size).over(within_band) - size)
         .where(holds_middle)
-        .groupBy(*CREATOR)
+        .groupBy(*CREATOR, "videos")
         .agg(F.avg("view_count").alias("median_views"))
-        .where(F.col("median_views") > 0)
     )
+
+
+def _with_medians(videos: DataFrame) -> DataFrame:
+    """Add ``median_views`` and the number of ``videos``, sorting each creator's videos in one task."""
+    by_views = Window.partitionBy(*CREATOR).orderBy("view_count")
+    creator = by_views.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle_views = F.expr("if(2 * place BETWEEN videos AND videos + 2, view_count, NULL)")
+    return (
+        videos.withColumns({"place": F.row_number().over(by_views), "videos": F.count("*").over(creator)})
+        .withColumn("median_views", F.avg(middle_views).over(creator))
+        .drop("place")
+    )
+
+
+def breakout_videos(
+    facts: DataFrame, multiple: float = 5.0, min_videos: int = 5, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Videos with at least ``multiple`` times the exact median views of their creator on the platform.
+
+    Ordinary creators take one shuffle and a window. Those with ``hot_rows`` rows or more, such as networks
+    that book many accounts, stay spread over the cluster and have their medians broadcast to them.
+    """
+
+    def highest_counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CREATOR, "video_id").agg(F.max("view_count").alias("view_count"))
+
+    needed = [*CREATOR, "video_id", "view_count"]
+    rows = facts.where(present(*needed)).select(*needed)
+    hot = F.broadcast(hot_keys(rows, CREATOR, hot_rows))
+    ordinary = highest_counts(rows.join(hot, list(CREATOR), "left_anti").repartition(*CREATOR))
+    large = highest_counts(rows.join(hot, list(CREATOR), "left_semi"))
     return (
-        attach(videos, medians, CREATOR, "inner")
+        _with_medians(ordinary)
+        .unionByName(large.join(F.broadcast(_distributed_medians(large)), list(CREATOR)))
+        .where((F.col("videos") >= min_videos) & (F.col("median_views") > 0))
         .where(F.col("view_count") >= F.col("median_views") * multiple)
-        .selectExpr(*CREATOR, "video_id", "view_count", "median_views", "view_count / median_views AS view_multiple")
+        .selectExpr(*needed, "median_views", "view_count / median_views AS view_multiple")
     )

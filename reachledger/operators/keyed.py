@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachledger.sources.workspace import materialize
+
+HOT_KEY_ROWS = 100_000
+_MOST_HOT_KEYS = 100_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -39,3 +44,9 @@ def attach(
     renamed = {name: f"_lookup_{name}" for name in join_keys}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_key_hash", *renamed.values())
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The keys with too many rows for one task, heaviest first, as a table small enough to broadcast."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") >= min_rows)
+    return materialize(sizes.orderBy(F.desc("count"), *keys).limit(_MOST_HOT_KEYS).drop("count"))

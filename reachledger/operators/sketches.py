@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachledger.functions.numeric import number
+from reachledger.functions.numeric import number, or_zero
 from reachledger.functions.text import tag_set
 from reachledger.operators.measures import summarize
 
@@ -34,14 +34,19 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SKETCH_SIZE))
 
-    grain = F.when(F.grouping("platform") == 1, "total").when(F.grouping("period_month") == 1, "platform")
-    estimates = sketches.rollup("platform", "period_month").agg(
-        grain.otherwise("month").alias("grain"),
-        F.sum("row_count").alias("row_count"),
+    figures = [
+        or_zero(F.sum("row_count")).alias("row_count"),
         estimate("creators").alias("creator_estimate"),
         estimate("videos").alias("video_estimate"),
+    ]
+    month = ["platform", "period_month"]
+    grain = F.when(F.grouping("period_month") == 1, "platform").otherwise("month")
+    return (
+        sketches.groupingSets([month, ["platform"]], *month)
+        .agg(grain.alias("grain"), *figures)
+        .unionByName(sketches.agg(F.lit("total").alias("grain"), *figures), allowMissingColumns=True)
+        .select("grain", *month, "row_count", "creator_estimate", "video_estimate")
     )
-    return estimates.select("grain", *(name for name in estimates.columns if name != "grain"))
 
 
 def benchmark_quantiles(facts: DataFrame, rank_error: float = 0.001) -> DataFrame:

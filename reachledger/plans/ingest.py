@@ -15,7 +15,7 @@ from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import TIKTOK_EXTRACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
 from reachledger.sources import snapshots
 from reachledger.sources.csv_files import read_export
-from reachledger.sources.workspace import materialize
+from reachledger.sources.workspace import work_table
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def pull_youtube(
     channels, recent = run_together(
         spark,
         {
-            "channels": lambda: materialize(pull.look_up_channels(roster, responses)),
-            "recent": lambda: materialize(api.recent_videos(responses, rules)),
+            "channels": lambda: work_table(pull.look_up_channels(roster, responses)),
+            "recent": lambda: work_table(api.recent_videos(responses, rules)),
         },
     ).values()
     extract = pull.assemble_extract(channels, recent, api.video_stats(responses, rules), rules)

@@ -19,7 +19,7 @@ def stream_platform_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live KPIs per platform and month."""
     job_dir = new_folder(spark, "platform-trend")
     facts.start_platform_trend(stream_table(spark, data_dir, "video_facts"), job_dir).awaitTermination()
-    return facts.platform_trend_table(spark, job_dir).read()
+    return facts.platform_trend(spark, job_dir)
 
 
 def stream_er_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

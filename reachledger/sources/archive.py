@@ -41,7 +41,8 @@ def _fields(record: Column) -> Column:
         inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?+', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql.types import StructType
 from reachledger.functions.text import typed_sql
 
 _DIALECT = {"header": True, "escape": '"'}
-WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# A file with line breaks inside quotes cannot be split between tasks, so long parts are rolled over.
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
+}
 
 # Naming a Unicode non-character as the null marker makes a bare empty field null while a quoted one stays
 # empty text, so both survive a write and a read. Every file's header is checked against the columns.
@@ -20,7 +27,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
     Sorted rows stay in order when the parts are read by name.
     """
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

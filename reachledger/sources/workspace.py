@@ -43,3 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the workspace, and continue from there."""
     workspace_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def work_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: slower to set up, but far quicker to read for a row per video.
+
+    Later steps read only the columns that they need, and Spark plans joins by the table's true size.
+    """
+    path = new_folder(rows.sparkSession, "work-table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reachledger.functions.numeric import pooled_mean, pooled_total, subtotals
 from reachledger.operators.measures import summarize
 from reachledger.operators.normalize import build_facts
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import COUNT, FACTS, NUMBER, TEXT, TIMESTAMP, layout, prefixed
 from reachledger.sources.stored_table import StoredTable
-from reachledger.streaming.runner import start, start_batches, upsert_into
+from reachledger.streaming.runner import accumulate_into, first_sightings, start, start_batches
 
 _MONTH = ("platform", "period_month")
-_PLATFORM_TREND = layout(
+_MONTHLY_SUMS = layout(
     platform=TEXT,
     period_month=TEXT,
     active_creators=COUNT,
     video_count=COUNT,
     total_views=COUNT,
     total_engagements=COUNT,
-    avg_er=NUMBER,
-    total_spend=NUMBER,
+    engagement_rate_sum=NUMBER,
+    engagement_rate_count=COUNT,
+    modeled_spend_usd_sum=NUMBER,
+    modeled_spend_usd_count=COUNT,
 )
 
 
@@ -40,31 +43,44 @@ def appended_facts(spark: SparkSession, job_dir: str) -> DataFrame:
     return spark.read.schema(prefixed(FACTS, snapshot_ts=TIMESTAMP)).parquet(f"{job_dir}/facts")
 
 
-def platform_trend_table(spark: SparkSession, job_dir: str) -> StoredTable:
-    """The KPIs per platform and month that ``start_platform_trend`` keeps."""
-    return StoredTable(spark, f"{job_dir}/platform_trend", _PLATFORM_TREND, keys=_MONTH)
+def _monthly_sums(spark: SparkSession, job_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{job_dir}/platform_trend", _MONTHLY_SUMS, keys=_MONTH)
+
+
+def platform_trend(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The KPIs per platform and month that ``start_platform_trend`` has stored so far."""
+    return (
+        _monthly_sums(spark, job_dir)
+        .read()
+        .groupBy(*_MONTH, "active_creators", "video_count", "total_views", "total_engagements")
+        .agg(
+            F.round(pooled_mean("engagement_rate"), 5).alias("avg_er"),
+            F.round(pooled_total("modeled_spend_usd"), 2).alias("total_spend"),
+        )
+    )
 
 
 def start_platform_trend(facts: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the monthly KPIs current, with exact numbers of distinct creators and videos.
 
-    A stream cannot count distinct values directly, so first sightings are counted: deduplication lets each
-    creator and video through once per month, with its state spread evenly by id. There is no watermark,
-    because a row for an old month must count however late it comes.
+    Each creator and video is counted when first seen in a month, which makes every figure a plain sum. The
+    state is spread evenly by id. There is no watermark: a row for an old month counts however late it comes.
     """
-    first_sightings = (
-        facts.selectExpr(*_MONTH, "stack(2, true, creator_handle, false, video_id) AS (is_creator, id)")
-        .where("id IS NOT NULL")
-        .dropDuplicates()
-    )
-    trend = summarize(
-        facts.unionByName(first_sightings, allowMissingColumns=True),
-        _MONTH,
-        F.count_if(F.col("is_creator")).alias("active_creators"),
-        F.count_if(~F.col("is_creator")).alias("video_count"),
-        "total_views",
-        "total_engagements",
-        "avg_er",
-        "total_spend",
-    )
-    return start_batches(trend, upsert_into(platform_trend_table(facts.sparkSession, job_dir)), job_dir, every)
+    members = facts.selectExpr(*_MONTH, "stack(2, true, creator_handle, false, video_id) AS (is_creator, id)")
+    amounts = facts.select(*_MONTH, "view_count", "total_engagements", "engagement_rate", "modeled_spend_usd")
+    changes = amounts.unionByName(first_sightings(members.where("id IS NOT NULL")), allowMissingColumns=True)
+
+    def subtotal(batch: DataFrame) -> DataFrame:
+        return summarize(
+            batch,
+            _MONTH,
+            F.count_if(F.col("is_creator")).alias("active_creators"),
+            F.count_if(~F.col("is_creator")).alias("video_count"),
+            "total_views",
+            "total_engagements",
+            *subtotals("engagement_rate"),
+            *subtotals("modeled_spend_usd"),
+        )
+
+    table = _monthly_sums(facts.sparkSession, job_dir)
+    return start_batches(changes, accumulate_into(table, subtotal), job_dir, every)

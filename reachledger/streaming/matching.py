@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachledger.functions.dates import period_number
 from reachledger.operators import responses as api
+from reachledger.operators.keyed import attach
 from reachledger.schemas import COUNT, INTEGER, TEXT, TIMESTAMP, layout
 from reachledger.sources.stored_table import StoredTable
 from reachledger.streaming.runner import start_batches
@@ -107,7 +108,7 @@ def _apply_batch(job_dir: str, arrived: DataFrame, batch: int) -> None:
         listing_periods = {*touched, *(period - 1 for period in touched)}
         needed = {*listing_periods, *(period + 1 for period in touched)}
         stored = spark.read.schema(_SIGHTINGS).parquet(path).where(F.col("period").isin(*needed))
-        matches = match_listings(stored.join(arrived.select("video_id").distinct(), "video_id", "left_semi"))
+        matches = match_listings(attach(stored, arrived.select("video_id").distinct(), ["video_id"], "left_semi"))
         settled = period_number("listed_at", _FILING_SECONDS).isin(*listing_periods)
         match_table(spark, job_dir).add(matches.where(settled), batch)
     finally:

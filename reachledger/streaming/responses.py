@@ -8,7 +8,7 @@ from reachledger.functions.dates import utc_hour
 from reachledger.operators import responses as api
 from reachledger.schemas import COUNT, TEXT, TIMESTAMP, layout
 from reachledger.sources.stored_table import StoredTable
-from reachledger.streaming.runner import start_batches, upsert_into
+from reachledger.streaming.runner import accumulate_into, first_sightings, start_batches
 
 # The statuses with which the API refuses calls once the quota is spent.
 QUOTA_STATUSES = (403, 429)
@@ -38,15 +38,19 @@ def start_pull_health(responses: DataFrame, job_dir: str, every: str | None = No
         "endpoint",
         utc_hour("fetched_at").alias("hour_start"),
         F.when(over_quota, "quota").otherwise(api.failure_reason()).alias("failure"),
-    ).dropDuplicates(["response_id"])
-    failure = F.col("failure")
-    health = calls.groupBy("endpoint", "hour_start").agg(
-        F.count("*").alias("call_count"),
-        F.count_if(failure == "quota").alias("quota_errors"),
-        F.count_if(failure.isin("no_reply", "http_error")).alias("other_errors"),
-        F.count_if(failure == "bad_body").alias("bad_bodies"),
     )
-    return start_batches(health, upsert_into(pull_health_table(responses.sparkSession, job_dir)), job_dir, every)
+
+    def subtotal(new_calls: DataFrame) -> DataFrame:
+        failure = F.col("failure")
+        return new_calls.groupBy("endpoint", "hour_start").agg(
+            F.count("*").alias("call_count"),
+            F.count_if(failure == "quota").alias("quota_errors"),
+            F.count_if(failure.isin("no_reply", "http_error")).alias("other_errors"),
+            F.count_if(failure == "bad_body").alias("bad_bodies"),
+        )
+
+    table = pull_health_table(responses.sparkSession, job_dir)
+    return start_batches(first_sightings(calls), accumulate_into(table, subtotal), job_dir, every)
 
 
 def video_counts_table(spark: SparkSession, job_dir: str) -> StoredTable:

@@ -1,12 +1,39 @@
 """Starting a streaming job. A job keeps its checkpoint and its stored results under one folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reachledger.sources.stored_table import StoredTable
 
+# Late rows always count, so state never expires and has to be free to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
+    with _STARTING:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> StreamingQuery:
     """Look for new files at the interval ``every``, such as ``"1 minute"``; if None, catch up and stop."""
@@ -18,7 +45,8 @@ def start_batches(
     changes: DataFrame, handle: Callable[[DataFrame, int], None], job_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand the rows that each batch changed to ``handle``, which sees the last batch again after a stop."""
-    return start(changes.writeStream.outputMode("update").foreachBatch(handle), job_dir, every)
+    with _state_on_disk(changes.sparkSession):
+        return start(changes.writeStream.outputMode("update").foreachBatch(handle), job_dir, every)
 
 
 def upsert_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
@@ -30,3 +58,30 @@ def upsert_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
             rows.write.format("noop").mode("append").save()
 
     return handle
+
+
+def accumulate_into(table: StoredTable, subtotal: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that adds each batch's ``subtotal`` to the running sums of a small keyed table."""
+    sums = [name for name in table.schema.names if name not in table.keys]
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        both = subtotal(rows).unionByName(table.read(before=batch))
+        upsert_into(table)(both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in sums)), batch)
+
+    return handle
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. For use with ``start_batches``.
+
+    On a stream, ``dropDuplicates`` sends every copy of a hot row to one task, whereas an aggregation merges
+    copies before the shuffle. A row is new if the first and the last batch to hold it are the same. Batches
+    are told apart by their start time, which the checkpoint keeps for replays.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

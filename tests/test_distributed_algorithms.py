@@ -107,7 +107,8 @@ def test_handle_matches_among_crowded_spellings(spark):
     assert sorted(values(identity.handle_match_candidates(fact_frame(spark, rows * 2)))) == sorted(expected)
 
 
-def test_medians_within_and_across_bands(spark):
+@pytest.mark.parametrize("hot_rows", [1, 11, 10**6])
+def test_medians_of_ordinary_and_large_creators(spark, hot_rows):
     chance = random.Random(4)
     views = defaultdict(list)
     for _ in range(6000):
@@ -125,5 +126,5 @@ def test_medians_within_and_across_bands(spark):
         for video, count in enumerate(views[creator])
         if count >= 5 * median > 0
     ]
-    found = content.breakout_videos(fact_frame(spark, rows))
+    found = content.breakout_videos(fact_frame(spark, rows), hot_rows=hot_rows)
     assert sorted(values(found, "creator_handle", "video_id", "median_views")) == sorted(expected)

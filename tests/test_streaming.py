@@ -23,7 +23,7 @@ def stored(table):
 # Each job with its input tables, the reader of its result, and the statement of that result.
 JOBS = {
     facts.start_fact_append: (["youtube_raw", "tiktok_raw"], facts.appended_facts, streams_sql.APPENDED_FACTS),
-    facts.start_platform_trend: (["video_facts"], stored(facts.platform_trend_table), dashboard_sql.MONTHLY_KPIS),
+    facts.start_platform_trend: (["video_facts"], facts.platform_trend, dashboard_sql.MONTHLY_KPIS),
     alerts.start_er_alerts: (["video_facts"], alerts.open_alerts, streams_sql.OPEN_ALERTS),
     responses.start_pull_health: (["api_responses"], stored(responses.pull_health_table), streams_sql.PULL_HEALTH),
     responses.start_video_counts: (
