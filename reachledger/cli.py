@@ -39,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "distinct-trend": studies.estimate_distinct_trend,
     "forecast": studies.forecast_quarter,
     "train-strong-er": studies.train_strong_er,
+    "score-strong-er": studies.score_strong_er,
     "suggest-formats": studies.suggest_formats,
     "segment-creators": studies.segment_creators,
     "stream-facts": facts.start_fact_append,
@@ -56,11 +57,17 @@ TABLE_PARAMETERS = {
     "youtube": schemas.YOUTUBE_EXTRACTS,
     "tiktok": schemas.TIKTOK_EXTRACTS,
     "facts": schemas.FACTS,
+    "planned": schemas.PLANNED_VIDEOS,
     "playbooks": schemas.PLAYBOOKS,
 }
 SHOWN_ROWS = 40
 
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters, without the keyword-only ones, which are for other jobs to use."""
+    return [one for one in inspect.signature(job).parameters.values() if one.kind != one.KEYWORD_ONLY]
+
+
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, option = parameter.name, f"--{parameter.name.replace('_', '-')}"
     if name in TABLE_PARAMETERS:
@@ -89,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in _parameters(job):
             _add_options(command, parameter)
     return parser
 
@@ -124,8 +131,6 @@ def _present(outcome: object) -> None:
             print(f"snapshot: {outcome.snapshot_path}\nreports: {outcome.report_dir}")
         case model.RowCounts():
             _present(outcome.tables | outcome.platforms)
-        case report.Exports():
-            _present(outcome.row_counts)
         case dict():
             for name, part in outcome.items():
                 print(name, end=":\n" if isinstance(part, DataFrame) else ": ")
@@ -142,7 +147,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[options.command]
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        _present(job(**{name: _argument(spark, options, name) for name in inspect.signature(job).parameters}))
+        _present(job(*(_argument(spark, options, parameter.name) for parameter in _parameters(job))))
     except (OSError, ValueError, AnalysisException) as problem:
         print(f"reachledger {options.command}: {problem}", file=sys.stderr)
         return 1

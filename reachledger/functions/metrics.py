@@ -45,8 +45,8 @@ def watch_time_index() -> Column:
 def watch_time_total() -> Column:
     """Whole seconds watched over all views. Truncation leaves no room for noise, hence the decimals."""
     watched_share = number("watch_through_rate").try_cast("decimal(18,12)")
-    offered_seconds = (F.col("duration_sec") * F.col("view_count")).cast("decimal(19,0)")
-    return (offered_seconds * watched_share).cast("long")
+    offered_seconds = F.try_multiply("duration_sec", "view_count").cast("decimal(19,0)")
+    return (offered_seconds * watched_share).try_cast("long")
 
 
 def spend_from_views(rate_per_thousand: Column) -> Column:

@@ -1,85 +1,132 @@
-"""Grouping creators by how they perform, as an alternative to the tiers that they were assigned."""
+"""Grouping creators by how they perform, as an alternative to the tiers that they were assigned.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+This is k-means. The measures have very long tails, and a single seeding often ends in a poor optimum, so
+several are tried on a small weighted sample (Bachem et al., "Scalable k-Means Clustering via Lightweight
+Coresets", 2018). The best one is then refined on all creators, one aggregation per pass. Unlike with
+MLlib's seeding, the result does not depend on how the rows are partitioned.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions.conditions import present
 from reachledger.functions.numeric import is_finite, mean
-from reachledger.sources.workspace import materialize
+from reachledger.sources.workspace import work_table
 
 CREATOR = ("creator_handle", "platform")
 FEATURES = ("engagement_rate", "view_reach_ratio", "watch_time_index", "cost_per_engagement")
 
-_POINTS_PER_TASK = 100_000
-
-Centre = tuple[float, ...]
+_AXES = tuple(f"standard_{name}" for name in FEATURES)
+_SAMPLE_SIZE = 2000
+_SEEDINGS = 12
+_SEEDING_PASSES = 30
+_MOST_PASSES = 300
+_SETTLED_SHARE = 0.005
+_SAME_POINT = 1e-12
 
+Centres = list[tuple[float, ...]]
 
-def standardized_profiles(facts: DataFrame) -> DataFrame:
-    """Each creator's mean ``FEATURES`` on a platform, and as a ``point`` with mean 0 and variance 1.
 
-    K-means seeds itself partition by partition, so the layout is made to depend on the content alone.
-    """
-    profiles = facts.where(present("creator_handle")).groupBy(*CREATOR).agg(*(mean(f).alias(f) for f in FEATURES))
+def _standardized(facts: DataFrame) -> tuple[DataFrame, int]:
+    """Each creator's mean ``FEATURES`` on a platform, also scaled to mean 0 and variance 1, and their number."""
+    means = (mean(name).alias(name) for name in FEATURES)
+    profiles = facts.where(present("creator_handle")).groupBy(*CREATOR).agg(*means)
     for name in FEATURES:
         profiles = profiles.where(is_finite(name))
-    profiles = materialize(profiles)
+    profiles = work_table(profiles)
     moments = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
     count, *scales = profiles.agg(F.count("*"), *moments).first()
-    point = F.array(
-        *(
-            (F.col(name) - middle) / spread if varies else F.lit(0.0)
-            for name, (middle, spread, varies) in zip(FEATURES, scales)
-        )
-    )
-    laid_out = profiles.repartition(count // _POINTS_PER_TASK + 1, *CREATOR).sortWithinPartitions(*CREATOR)
-    return materialize(laid_out.withColumn("point", point))
+    axes = {
+        axis: (F.col(name) - middle) / spread if varies else F.lit(0.0)
+        for axis, name, (middle, spread, varies) in zip(_AXES, FEATURES, scales)
+    }
+    return profiles.withColumns(axes), count
 
 
-def _squared_distances(centres: list[Centre]) -> Column:
-    distances = (
-        " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)) for centre in centres
+def _squared_distances(centres: Centres) -> Column:
+    sums = (
+        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre)) for centre in centres
     )
-    return F.expr(f"array({', '.join(distances)})")
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _assign(points: DataFrame, centres: list[Centre]) -> tuple[DataFrame, list[Centre]]:
-    """Put each point with its nearest centre. Returns the points and the means of the non-empty segments."""
+def _nearest(centres: Centres) -> Column:
     distances = _squared_distances(centres)
-    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    assigned = points.withColumn("segment", nearest)
-    axes = (F.avg(F.get("point", axis)) for axis in range(len(FEATURES)))
-    means = {segment: tuple(middle) for segment, *middle in assigned.groupBy("segment").agg(*axes).collect()}
-    moved = [means.get(segment, centre) for segment, centre in enumerate(centres)]
-    distance = F.sqrt(F.get(_squared_distances(moved), "segment"))
-    return assigned.withColumn("centre_distance", distance), sorted(means.values())
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _weighted_sample(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """At most ``_SAMPLE_SIZE`` points, favouring those far out, each followed by the number it stands for."""
+    importance = (F.get(_squared_distances([(0.0,) * len(_AXES)]), 0) / len(_AXES) + 1) / (2 * count)
+    lot = F.xxhash64(F.lit(seed), *CREATOR) / 2.0**64 + 0.5
+    weight = 1 / F.least(importance * _SAMPLE_SIZE, F.lit(1.0))
+    return np.array(points.orderBy(lot / importance).limit(_SAMPLE_SIZE).select(*_AXES, weight).collect())
+
+
+def _seed_once(sample: np.ndarray, segments: int, random: np.random.Generator) -> tuple[float, Centres]:
+    """Weighted k-means++ on the sample. Returns its error and its centres."""
+    points, weights = sample[:, :-1], sample[:, -1]
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, odds = [], weights
+    while len(centres) < segments and odds.any():
+        centres.append(random.choice(points, p=odds / odds.sum()))
+        odds = weights * distances(centres).min(axis=1)
+    for _ in range(_SEEDING_PASSES):
+        nearest = distances(centres).argmin(axis=1)
+        centres = [np.average(points, 0, weights * (nearest == segment)) for segment in np.unique(nearest)]
+    return float(weights @ distances(centres).min(axis=1)), sorted(tuple(centre.tolist()) for centre in centres)
+
+
+def _next_centres(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, int]:
+    """The means of the non-empty segments, and how many points were in another segment under ``previous``."""
+    segment = _nearest(centres)
+    rows = sorted(points.groupBy(segment).agg(F.count_if(segment != _nearest(previous)), *map(F.avg, _AXES)).collect())
+    return [tuple(row[2:]) for row in rows], sum(row[1] for row in rows)
+
+
+def _outlier(points: DataFrame, centres: Centres) -> Centres:
+    """The point farthest from all centres, unless every point lies on one."""
+    distance = F.sqrt(F.array_min(_squared_distances(centres)))
+    farthest = points.where(distance > _SAME_POINT).orderBy(distance.desc(), *CREATOR)
+    return [tuple(row) for row in farthest.select(*_AXES).take(1)]
+
+
+def _settle(points: DataFrame, centres: Centres, segments: int, may_move: int) -> tuple[Centres, Centres]:
+    """Centres under which at most ``may_move`` points are nearer to another segment's mean, and those means."""
+    means, _ = _next_centres(points, centres, centres)
+    for _ in range(_MOST_PASSES):
+        # A segment can run empty, and the sample can miss rare points among many equal ones.
+        proposed = sorted(means + _outlier(points, means)) if len(means) < segments else means
+        following, moved = _next_centres(points, proposed, centres)
+        if moved <= may_move and len(centres) == len(means) == len(proposed):
+            return centres, means
+        centres, means = proposed, following
+    raise RuntimeError(f"The segments did not settle within {_MOST_PASSES} passes")
 
 
 def segment_creators(facts: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
-    """``standardized_profiles`` with a k-means ``segment`` and the ``centre_distance`` to that segment's mean.
+    """Each creator's mean ``FEATURES`` on a platform, their ``segment``, and their ``centre_distance``.
 
-    Segments are numbered from the lowest engagement rate to the highest.
+    The distance is that to the segment's mean, with every measure scaled to a variance of 1.
     """
-    points = standardized_profiles(facts)
-    if points.isEmpty():
-        return points.withColumns({"segment": F.lit(0), "centre_distance": F.lit(0.0)})
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005)
-    model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
-    assigned, means = _assign(points, sorted(tuple(centre.tolist()) for centre in model.clusterCenters()))
-
-    # Among many equal points, seeding can find too few centres. The point farthest out then starts a segment.
-    for _ in range(segments - len(means)):
-        outlier = assigned.orderBy(F.desc("centre_distance"), *CREATOR).first()
-        if outlier.centre_distance < 1e-12:
-            break
-        assigned, means = _assign(points, sorted([*means, tuple(outlier.point)]))
-    return assigned
+    points, count = _standardized(facts)
+    centres = means = [(0.0,) * len(_AXES)]
+    if count:
+        sample, random = _weighted_sample(points, count, seed), np.random.default_rng(seed)
+        _, seeded = min(_seed_once(sample, segments, random) for _ in range(_SEEDINGS))
+        centres, means = _settle(points, seeded, segments, may_move=int(count * _SETTLED_SHARE))
+    return (
+        points.withColumn("segment", _nearest(centres))
+        .withColumn("centre_distance", F.sqrt(F.get(_squared_distances(means), "segment")))
+        .drop(*_AXES)
+    )
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's size and its centre in the measures' own units."""
-    return segmented.groupBy("segment").agg(
-        F.count("*").alias("creators"), *(mean(name, 5).alias(name) for name in FEATURES)
-    )
+    centre = (mean(name, 5).alias(name) for name in FEATURES)
+    return segmented.groupBy("segment").agg(F.count("*").alias("creators"), *centre)

@@ -8,7 +8,7 @@ finds the theme on videos that were not tagged with it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachledger.functions.numeric import mean, number, rounded
+from reachledger.functions.numeric import mean, pooled_mean, pooled_total, rounded, subtotals
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import attach, first_per_key
 from reachledger.operators.measures import summarize
@@ -37,41 +37,58 @@ def _title_mentions(videos: DataFrame, max_words: int) -> DataFrame:
     return words.where(F.col("words").isNotNull()).selectExpr("*", f"inline({runs})")
 
 
-def discover_themes(youtube: DataFrame, min_creators: int = 3, max_words: int = 3) -> DataFrame:
+def _video_themes(videos: DataFrame, min_creators: int, max_words: int) -> DataFrame:
+    """One row per video and theme, with flags for where the video mentions it."""
+    tags = _tag_mentions(videos)
+    shared = summarize(tags, ["theme"], "creator_count").where(F.col("creator_count") >= min_creators)
+    mention = ["theme", "video_id", "creator_handle", "view_count", "engagement_rate"]
+    mentions = tags.select(*mention, "place").union(_title_mentions(videos, max_words).select(*mention, "place"))
+    return (
+        attach(mentions, work_table(shared.select("theme")), ["theme"], "left_semi")
+        .groupBy(*mention)
+        .agg(
+            F.expr("bool_or(place = 'tag') AS tagged"),
+            F.expr("bool_or(place != 'tag') AS in_title"),
+            F.expr("bool_or(place = 'after_brand') AS branded"),
+        )
+    )
+
+
+def discover_themes(
+    youtube: DataFrame, min_creators: int = 3, max_words: int = 3, min_tagged_share: float = 0.1
+) -> DataFrame:
     """One row per phrase that at least ``min_creators`` creators use as a tag, with its videos' results.
 
-    Each video counts once, as last seen. A theme is a ``product`` if titles name it right after the brand,
-    and otherwise a ``topic``. ``er_lift`` compares the videos' engagement with their own creators' means, so
-    a theme does not look good merely because engaging creators favour it; 1 means no difference.
+    Each video counts once, as last seen. A phrase that is a tag on less than ``min_tagged_share`` of its videos is
+    just a common word and is left out. A theme is a ``product`` if several titles name it right after the brand,
+    and otherwise a ``topic``. ``er_lift`` compares the videos' engagement with their own creators' means, so that a
+    theme does not look good merely because engaging creators favour it; 1 means no difference.
     """
     described = ["creator_handle", "brand", "title", "tags", "view_count", "engagement_rate"]
-    videos = work_table(
-        first_per_key(youtube, ["video_id"], [F.desc("snapshot_ts"), F.desc("view_count"), *described]).select(
-            "video_id", *described
-        )
-    )
+    latest = first_per_key(youtube, ["video_id"], [F.desc("snapshot_ts"), F.desc("view_count"), *described])
+    videos = work_table(latest.select("video_id", *described))
     usual = videos.groupBy("creator_handle").agg(mean("engagement_rate").alias("usual_er"))
-    videos = attach(videos, usual, ["creator_handle"], match_nulls=True)
-
-    tags = _tag_mentions(videos)
-    vocabulary = summarize(tags, ["theme"], "creator_count").where(F.col("creator_count") >= min_creators)
-    mention = ["theme", "video_id", "creator_handle", "view_count", "engagement_rate", "usual_er"]
-    mentions = tags.select(*mention, "place").union(_title_mentions(videos, max_words).select(*mention, "place"))
-    themed = (
-        attach(mentions, vocabulary.select("theme"), ["theme"], "left_semi")
-        .groupBy(*mention)
-        .agg(F.expr("bool_or(place != 'tag') AS in_title"), F.expr("bool_or(place = 'after_brand') AS branded"))
-    )
-    rate = number("engagement_rate")
-    lift = F.try_divide(F.sum(rate), F.sum(F.when(rate.isNotNull(), F.col("usual_er"))))
-    return summarize(
-        themed,
-        ["theme"],
-        F.when(F.count_if("branded") >= 2, "product").otherwise("topic").alias("theme_kind"),
-        "video_count",
-        "creator_count",
-        F.count_if("in_title").alias("title_videos"),
+    per_creator = summarize(
+        _video_themes(videos, min_creators, max_words),
+        ["theme", "creator_handle"],
+        "row_count",
         "total_views",
-        "avg_er",
-        rounded(lift, 3).alias("er_lift"),
+        *subtotals("engagement_rate"),
+        *(F.count_if(flag).alias(flag) for flag in ("tagged", "in_title", "branded")),
+    )
+    lift = F.try_divide(pooled_total("engagement_rate"), F.expr("sum(usual_er * engagement_rate_count)"))
+    return (
+        attach(per_creator, usual, ["creator_handle"], match_nulls=True)
+        .groupBy("theme")
+        .agg(
+            F.when(F.sum("branded") > 1, "product").otherwise("topic").alias("theme_kind"),
+            F.sum("row_count").alias("video_count"),
+            F.count("creator_handle").alias("creator_count"),
+            F.sum("tagged").alias("tagged_videos"),
+            F.sum("in_title").alias("title_videos"),
+            F.sum("total_views").alias("total_views"),
+            F.round(pooled_mean("engagement_rate"), 5).alias("avg_er"),
+            rounded(lift, 3).alias("er_lift"),
+        )
+        .where(F.col("tagged_videos") >= F.col("video_count") * min_tagged_share)
     )

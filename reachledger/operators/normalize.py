@@ -4,22 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from reachledger.functions import labels, metrics
 from reachledger.functions.dates import period_month
 from reachledger.rules import DEFAULT_RULES, TIKTOK, UNMAPPED_STAGES, YOUTUBE, Rules
 from reachledger.schemas import FACTS, NUMBER
 
+# The raw columns that something is computed from. Any other column may be absent and then becomes null.
+_COMMON_INPUTS = ("published_date", "content_format", "engagement_rate")
+YOUTUBE_INPUTS = (*_COMMON_INPUTS, "subscriber_count", "tier", "view_count", "like_count", "comment_count")
+TIKTOK_INPUTS = (*_COMMON_INPUTS, "follower_count", "view_follower_ratio", "tiktok_handle", "duration_sec")
+
 
 def conform(rows: DataFrame, schema: StructType = FACTS, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, then exactly those of ``schema``: absent ones as null, NaN as null."""
     available = set(rows.columns)
-    values = []
-    for column in schema:
-        value = f"CAST({column.name if column.name in available else 'NULL'} AS {column.dataType.simpleString()})"
-        values.append(f"nanvl({value}, NULL)" if column.dataType == NUMBER else value)
-    return rows.selectExpr(*keep, *(f"{value} AS {name}" for value, name in zip(values, schema.names)))
+
+    def value(column: StructField) -> str:
+        typed = f"CAST({column.name if column.name in available else 'NULL'} AS {column.dataType.simpleString()})"
+        return f"nanvl({typed}, NULL)" if column.dataType == NUMBER else typed
+
+    return rows.selectExpr(*keep, *(f"{value(column)} AS {column.name}" for column in schema))
 
 
 def normalize_youtube(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from reachledger.functions.numeric import number, or_zero, rounded, total_withou
 from reachledger.operators.keyed import attach
 from reachledger.operators.measures import summarize
 from reachledger.rules import TIERS
-from reachledger.schemas import require_columns
+from reachledger.sources.workspace import work_table
 
 CHECKED_COLUMNS = (
     "snapshot_ts",
@@ -35,11 +35,12 @@ def _fails(test: Column) -> Column:
     return ~F.coalesce(test, F.lit(False))
 
 
-def with_verdicts(extracts: DataFrame, description: str = "The extract") -> DataFrame:
+def with_verdicts(extracts: DataFrame) -> DataFrame:
     """One platform's raw rows, unchanged, with a ``verdict``: the first check that fails, or ``ok``."""
-    require_columns(extracts, CHECKED_COLUMNS, description)
     video = ["snapshot_ts", "video_id"]
-    repeated = extracts.where(present("video_id")).groupBy(*video).agg(F.count("*").alias("_copies"))
+    copies = extracts.where(present("video_id")).groupBy(*video).agg(F.count("*").alias("_copies"))
+    # Repeats are normally rare. Once Spark knows that, the wide raw rows need not be shuffled to find them.
+    repeated = work_table(copies.where(F.col("_copies") > 1))
     counts_valid = F.expr("view_count >= 0 AND like_count >= 0 AND comment_count >= 0")
     verdict = first_match(
         [
@@ -52,8 +53,7 @@ def with_verdicts(extracts: DataFrame, description: str = "The extract") -> Data
         ],
         ACCEPTED,
     )
-    marked = attach(extracts, repeated.where(F.col("_copies") > 1), video)
-    return marked.select(*extracts.columns, verdict.alias("verdict"))
+    return attach(extracts, repeated, video).select(*extracts.columns, verdict.alias("verdict"))
 
 
 def tiktok_metric_audit(tiktok: DataFrame) -> DataFrame:

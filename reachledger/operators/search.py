@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions.conditions import present
-from reachledger.functions.numeric import or_zero, total
+from reachledger.functions.numeric import total
 from reachledger.rules import DEFAULT_RULES, Rules
 
 
@@ -53,7 +53,7 @@ def branded_search_lift(
     )
 
 
-def varies(name: str) -> Column:
+def _varies(name: str) -> Column:
     """Whether a column takes more than one value in a group."""
     return F.min(name) < F.max(name)
 
@@ -78,7 +78,7 @@ def search_lag_correlation(facts: DataFrame, search: DataFrame, max_lag_weeks: i
         .agg(F.count_distinct("platform", "video_id").alias("posts"))
     )
     pearson = F.covar_pop("search_index", "posts") / (F.stddev_pop("search_index") * F.stddev_pop("posts"))
-    defined = (F.count("*") >= 3) & varies("search_index") & varies("posts")
+    defined = (F.count("*") >= 3) & _varies("search_index") & _varies("posts")
     return (
         pairs.join(posts, week, "left")
         .fillna({"posts": 0})

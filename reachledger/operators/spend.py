@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachledger.functions import metrics
 from reachledger.functions.conditions import on_platform, present
-from reachledger.functions.numeric import number, or_zero, total
+from reachledger.functions.numeric import number, total
 from reachledger.operators.keyed import attach
 from reachledger.operators.measures import summarize
 from reachledger.operators.ordering import running_totals

@@ -16,6 +16,7 @@ from reachledger.operators.trends import creator_monthly_trend
 from reachledger.rules import DEFAULT_RULES, FUNNEL_STAGES, TIERS, Rules
 
 FACT_VIEW = "analytics"
+CREATOR_KEYS = ("creator_handle", "platform", "tier")
 FORMAT_KEYS = ("platform", "content_format", "funnel_stage")
 
 
@@ -44,7 +45,7 @@ def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """Results per creator, platform and tier, with labels that are judged on the unrounded means."""
     scorecard = summarize(
         facts,
-        ["creator_handle", "platform", "tier"],
+        CREATOR_KEYS,
         "audience_size",
         "video_count",
         "total_views",
@@ -181,7 +182,7 @@ def dashboard_views(rules: Rules = DEFAULT_RULES) -> dict[str, View]:
         "vw_creator_video_metrics": View(lambda facts: video_metrics(facts, rules), grows=True),
         "vw_creator_scorecard": View(
             lambda facts: creator_scorecard(facts, rules),
-            lambda: [F.desc("avg_er"), "creator_handle", "platform", "tier"],
+            lambda: [F.desc("avg_er"), *CREATOR_KEYS],
             grows=True,
         ),
         "vw_funnel_stage": View(

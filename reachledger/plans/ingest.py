@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reachledger.operators import pull
 from reachledger.operators import responses as api
-from reachledger.operators.extracts import creator_profile, newest_snapshots, tier_profile
+from reachledger.operators.extracts import creator_profile, snapshot_sizes, taken_at, tier_profile
 from reachledger.plans.output import run_together, write_counted
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import TIKTOK_EXTRACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
@@ -41,23 +41,15 @@ def pull_youtube(
     spark = roster.sparkSession
     report_dir = f"{raw_dir}/pull_reports/{snapshots.time_stamp(run_time)}"
     # The snapshot and the list of skipped creators both need these, and parsing is the costly part.
-    channels, recent = run_together(
-        spark,
-        {
-            "channels": lambda: work_table(pull.look_up_channels(roster, responses)),
-            "recent": lambda: work_table(api.recent_videos(responses, rules)),
-        },
-    ).values()
+    shared = {"channels": pull.look_up_channels(roster, responses), "recent": api.recent_videos(responses, rules)}
+    channels, recent = run_together(spark, {name: partial(work_table, shared[name]) for name in shared}).values()
+
     extract = pull.assemble_extract(channels, recent, api.video_stats(responses, rules), rules)
-    path, skipped = run_together(
-        spark,
-        {
-            "path": partial(snapshots.write_snapshot, extract, raw_dir, snapshots.YOUTUBE_PREFIX, run_time),
-            "skipped": lambda: write_counted(
-                pull.skipped_creators(channels, recent), f"{report_dir}/skipped_creators"
-            ),
-        },
-    ).values()
+    writes = {
+        "snapshot": partial(snapshots.write_snapshot, extract, raw_dir, snapshots.YOUTUBE_PREFIX, run_time),
+        "skipped": partial(write_counted, pull.skipped_creators(channels, recent), f"{report_dir}/skipped_creators"),
+    }
+    path, skipped = run_together(spark, writes).values()
     if skipped:
         log.warning("Skipped %d roster entries; see %s/skipped_creators", skipped, report_dir)
     if path is None:
@@ -75,11 +67,17 @@ def land_tiktok(tiktok: DataFrame, raw_dir: str) -> DataFrame:
     return tier_profile(written, per=["snapshot_name"])
 
 
-def land_newest_extracts(youtube: DataFrame, tiktok: DataFrame, raw_dir: str) -> None:
-    """Publish each platform's newest extract, for modelling extracts that are kept in tables."""
+def land_newest(extracts: DataFrame, raw_dir: str, prefix: str) -> str | None:
+    """Publish only the newest extract of a table and return its path, or None if the table is empty."""
+    newest = max(snapshot_sizes(extracts), default=None)
+    if newest is None:
+        return None
+    rows = extracts.where(taken_at(newest)).drop("snapshot_ts")
+    return snapshots.write_snapshot(rows, raw_dir, prefix, datetime.fromtimestamp(newest // 10**6, UTC))
 
-    def land(extracts: DataFrame, prefix: str) -> None:
-        snapshots.write_snapshots(newest_snapshots(extracts).drop("is_newest"), raw_dir, prefix)
 
+def land_both_platforms(youtube: DataFrame, tiktok: DataFrame, raw_dir: str) -> None:
+    """Publish each platform's newest extract, so that extracts kept in tables can be modelled."""
     sources = {snapshots.YOUTUBE_PREFIX: youtube, snapshots.TIKTOK_PREFIX: tiktok}
-    run_together(youtube.sparkSession, {prefix: partial(land, rows, prefix) for prefix, rows in sources.items()})
+    landings = {prefix: partial(land_newest, rows, raw_dir, prefix) for prefix, rows in sources.items()}
+    run_together(youtube.sparkSession, landings)

@@ -1,17 +1,20 @@
 """The modelling job: from the newest snapshots to the fact table, the scorecard and the platform summary."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reachledger.operators.normalize import build_facts
+from reachledger.operators.normalize import TIKTOK_INPUTS, YOUTUBE_INPUTS, build_facts
 from reachledger.operators.scorecard import platform_summary, score_order, scored_scorecard
 from reachledger.plans.output import run_together, write_counted, write_parquet
 from reachledger.rules import DEFAULT_RULES, PLATFORMS, Rules
-from reachledger.schemas import FACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
+from reachledger.schemas import FACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT, require_columns
 from reachledger.sources.csv_files import read_export
 from reachledger.sources.snapshots import TIKTOK_PREFIX, YOUTUBE_PREFIX, read_latest_snapshot
+from reachledger.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +29,28 @@ class RowCounts:
     platforms: dict[str, int]
 
 
-def build_model(spark: SparkSession, raw_dir: str, model_dir: str, rules: Rules = DEFAULT_RULES) -> RowCounts:
+def build_model(
+    spark: SparkSession, raw_dir: str, model_dir: str, rules: Rules = DEFAULT_RULES, *, need_both: bool = True
+) -> RowCounts:
     """Overwrite the three modelled tables in ``model_dir`` from each platform's newest snapshot.
 
-    Nothing is written if a platform has no snapshot. The CSV is parsed once: the facts are stored as
-    Parquet, and the scorecard and summary, which people open as CSV, are computed from that.
+    If a platform has no snapshot, the job fails before it writes anything, unless ``need_both`` is off. The
+    CSV is parsed once: the facts are stored as Parquet, and the two CSV tables are computed from that.
     """
-    youtube = read_latest_snapshot(spark, raw_dir, YOUTUBE_PREFIX, YOUTUBE_SNAPSHOT)
-    tiktok = read_latest_snapshot(spark, raw_dir, TIKTOK_PREFIX, TIKTOK_SNAPSHOT)
+
+    def newest(prefix: str, schema: StructType, needed: Sequence[str]) -> DataFrame:
+        try:
+            rows = read_latest_snapshot(spark, raw_dir, prefix, schema)
+        except FileNotFoundError as absence:
+            if need_both:
+                raise
+            log.warning("%s; modelling without it", absence)
+            return small_table(spark, [], schema)
+        require_columns(rows, needed, f"The newest {prefix}* snapshot")
+        return rows
+
+    youtube = newest(YOUTUBE_PREFIX, YOUTUBE_SNAPSHOT, YOUTUBE_INPUTS)
+    tiktok = newest(TIKTOK_PREFIX, TIKTOK_SNAPSHOT, TIKTOK_INPUTS)
     facts = write_parquet(build_facts(youtube, tiktok, rules), f"{model_dir}/{FACT_TABLE}")
     counts = run_together(
         spark,

@@ -1,15 +1,16 @@
 """Jobs that separate usable input from what must be looked at or fetched again."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.operators.measures import summarize
-from reachledger.operators.quality import ACCEPTED, with_verdicts
+from reachledger.operators.quality import ACCEPTED, CHECKED_COLUMNS, with_verdicts
 from reachledger.operators.responses import failure_reason, with_recovery
 from reachledger.plans.output import run_together
 from reachledger.rules import TIKTOK, YOUTUBE
+from reachledger.schemas import require_columns
 
 
 def _write_divided(rows: DataFrame, is_accepted: Column, path: str) -> DataFrame:
@@ -35,16 +36,14 @@ def validate_snapshots(youtube: DataFrame, tiktok: DataFrame, output_dir: str) -
 
     If either extract lacks a column that the checks need, the job fails before it writes anything.
     """
-    checked = {
-        platform: with_verdicts(extracts, f"The {platform} extract")
-        for platform, extracts in ((YOUTUBE, youtube), (TIKTOK, tiktok))
-    }
-    stored = run_together(
-        youtube.sparkSession,
-        {
-            platform: partial(_write_divided, rows, F.col("verdict") == ACCEPTED, f"{output_dir}/{platform.lower()}")
-            for platform, rows in checked.items()
-        },
-    )
-    verdicts = (rows.select(F.lit(name).alias("platform"), "snapshot_ts", "verdict") for name, rows in stored.items())
-    return summarize(reduce(DataFrame.union, verdicts), ["platform", "snapshot_ts", "verdict"], "row_count")
+    sources = {YOUTUBE: youtube, TIKTOK: tiktok}
+    for platform, extracts in sources.items():
+        require_columns(extracts, CHECKED_COLUMNS, f"The {platform} extract")
+
+    def validate(platform: str) -> DataFrame:
+        path = f"{output_dir}/{platform.lower()}"
+        stored = _write_divided(with_verdicts(sources[platform]), F.col("verdict") == ACCEPTED, path)
+        return stored.select(F.lit(platform).alias("platform"), "snapshot_ts", "verdict")
+
+    first, second = run_together(youtube.sparkSession, {name: partial(validate, name) for name in sources}).values()
+    return summarize(first.union(second), ["platform", "snapshot_ts", "verdict"], "row_count")

@@ -1,35 +1,47 @@
 """The readout job: every number and table of the executive review, from one fact table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from reachledger.operators import readout
 from reachledger.operators.scorecard import scored_scorecard
-from reachledger.operators.views import dashboard_views, format_performance
+from reachledger.operators.views import dashboard_views
 from reachledger.plans.output import export_tables
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.sources.csv_files import read_export
 from reachledger.sources.workspace import materialize
 
 
-def readout_sections(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The sections in the order in which they are presented. Each has a handful of rows."""
-    views = dashboard_views(rules)
-    tiers, stages = (views[name].sort(views[name].build(facts)) for name in ("vw_tier_analysis", "vw_funnel_stage"))
-    scorecard = materialize(scored_scorecard(facts, rules))
-    return {
+def deliver_readout(
+    facts: DataFrame,
+    readout_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    scorecard: DataFrame | None = None,
+    read_view: Callable[[str], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Overwrite one CSV per section of the readout in ``readout_dir``, and return the sections as written.
+
+    A job that has already stored the scorecard or the views of these facts can pass them in, which saves
+    computing them again.
+    """
+    spark = facts.sparkSession
+
+    def view(name: str) -> DataFrame:
+        definition = dashboard_views(rules)[name]
+        return definition.sort(read_view(name) if read_view else definition.build(facts))
+
+    if scorecard is None:
+        scorecard = materialize(scored_scorecard(facts, rules))
+    sections = {
         "program_numbers": readout.program_numbers(facts),
         "top_performers": readout.top_performers(scorecard),
-        "tier_comparison": readout.tier_comparison(tiers),
-        "top_formats": readout.top_formats(format_performance(facts)),
-        "funnel_distribution": readout.funnel_distribution(stages),
+        "tier_comparison": readout.tier_comparison(view("vw_tier_analysis")),
+        "top_formats": readout.top_formats(view("vw_format_performance")),
+        "funnel_distribution": readout.funnel_distribution(view("vw_funnel_stage")),
         "budget_reallocation": readout.budget_reallocation(scorecard),
         "cpe_gap": readout.cpe_gap(scorecard),
     }
-
-
-def deliver_readout(facts: DataFrame, readout_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Overwrite one CSV per section in ``readout_dir``, and return the sections as written."""
-    spark = facts.sparkSession
-    sections = readout_sections(facts, rules)
     export_tables(spark, sections, readout_dir)
     return {name: read_export(spark, f"{readout_dir}/{name}", rows.schema) for name, rows in sections.items()}

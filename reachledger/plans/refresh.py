@@ -15,7 +15,7 @@ from reachledger.plans.output import run_together
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import COUNT, TEXT, layout
 from reachledger.sources import filesystem
-from reachledger.sources.snapshots import time_stamp
+from reachledger.sources.snapshots import TIKTOK_PREFIX, time_stamp
 from reachledger.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -64,32 +64,41 @@ def refresh(
     """Fill ``raw``, ``model``, ``dashboard`` and ``readout`` in ``output_dir``, and return the row counts.
 
     Called again with the same run time, it resumes after the last finished stages. A stage starts only
-    when those that it reads from have finished, so it never sees a half-written output.
+    when those that it reads from have finished, so it never sees a half-written output. A platform that
+    delivers no rows keeps its previous snapshot, if it has one.
     """
     spark = roster.sparkSession
     progress = _Progress(spark, output_dir, run_time, rules)
-    raw_dir, model_dir = f"{output_dir}/raw", f"{output_dir}/model"
+    raw_dir, model_dir, export_dir, readout_dir = (
+        f"{output_dir}/{name}" for name in ("raw", "model", "dashboard", "readout")
+    )
 
     def pull_youtube() -> dict:
         pull = ingest.pull_youtube(roster, responses, raw_dir, run_time, rules)
         return {"snapshot": pull.snapshot_path, "skipped_creators": pull.skipped_creators}
 
     def land_tiktok() -> dict:
-        ingest.land_tiktok(tiktok, raw_dir)
-        return {}
+        return {"snapshot": ingest.land_newest(tiktok, raw_dir, TIKTOK_PREFIX)}
 
     def build_model() -> dict:
-        return asdict(model.build_model(spark, raw_dir, model_dir, rules))
+        return asdict(model.build_model(spark, raw_dir, model_dir, rules, need_both=False))
 
     def export_views() -> dict:
-        return report.export_views(model.read_facts(spark, model_dir), f"{output_dir}/dashboard", rules).row_counts
+        return report.export_views(model.read_facts(spark, model_dir), export_dir, rules)
 
     def deliver_readout() -> dict:
-        sections = readout.deliver_readout(model.read_facts(spark, model_dir), f"{output_dir}/readout", rules)
+        sections = readout.deliver_readout(
+            model.read_facts(spark, model_dir),
+            readout_dir,
+            rules,
+            scorecard=model.read_scorecard(spark, model_dir),
+            read_view=partial(report.read_view, spark, export_dir, rules=rules),
+        )
         return {"sections": list(sections)}
 
-    outcomes = {}
-    for stages in ([pull_youtube, land_tiktok], [build_model], [export_views], [deliver_readout]):
-        outcomes |= run_together(spark, {work.__name__: partial(progress.once, work.__name__, work) for work in stages})
-    modelled = model.RowCounts(**outcomes["build_model"])
-    return row_count_table(spark, model.RowCounts(modelled.tables | outcomes["export_views"], modelled.platforms))
+    landings = {"youtube": pull_youtube, "tiktok": land_tiktok}
+    run_together(spark, {stage: partial(progress.once, stage, work) for stage, work in landings.items()})
+    modelled = model.RowCounts(**progress.once("model", build_model))
+    exported = progress.once("report", export_views)
+    progress.once("readout", deliver_readout)
+    return row_count_table(spark, model.RowCounts(modelled.tables | exported, modelled.platforms))

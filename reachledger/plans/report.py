@@ -1,39 +1,38 @@
 """The reporting job: publish the dashboard views and export each as CSV."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.operators.views import dashboard_views, register_views
 from reachledger.plans.output import export_tables
 from reachledger.rules import DEFAULT_RULES, Rules
+from reachledger.schemas import FACTS
 from reachledger.sources.csv_files import read_export
+from reachledger.sources.tables import small_table
 
 
-@dataclass(frozen=True)
-class Exports:
-    """Each view's exported rows, as read back from its files, and their number."""
+def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Publish the eight views for SQL users and overwrite one CSV export per view, in the view's order.
 
-    views: dict[str, DataFrame]
-    row_counts: dict[str, int]
-
-
-def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> Exports:
-    """Publish the eight views for SQL users and overwrite one export per view, in the view's order."""
-    spark = facts.sparkSession
+    Returns the number of rows in each export.
+    """
     published = register_views(facts, rules)
     ordered = {name: view.sort(published[name]) for name, view in dashboard_views(rules).items()}
-    row_counts = export_tables(spark, ordered, export_dir)
-    views = {name: read_export(spark, f"{export_dir}/{name}", rows.schema) for name, rows in published.items()}
-    return Exports(views, row_counts)
+    return export_tables(facts.sparkSession, ordered, export_dir)
+
+
+def read_view(spark: SparkSession, export_dir: str, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A view as ``export_views`` wrote it under the same rules."""
+    schema = dashboard_views(rules)[name].build(small_table(spark, [], FACTS)).schema
+    return read_export(spark, f"{export_dir}/{name}", schema)
 
 
-def reconcile(views: Mapping[str, DataFrame]) -> DataFrame:
-    """Each view's size and its total of views, which must be the same wherever a view carries them."""
+def reconcile(spark: SparkSession, export_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each export's size and its total of views, which must be the same wherever an export carries them."""
 
-    def measured(name: str, rows: DataFrame) -> DataFrame:
+    def measured(name: str) -> DataFrame:
+        rows = read_view(spark, export_dir, name, rules)
         carrier = next((column for column in ("view_count", "total_views") if column in rows.columns), "NULL")
         return rows.selectExpr(
             f"'{name}' AS view_name",
@@ -42,4 +41,4 @@ def reconcile(views: Mapping[str, DataFrame]) -> DataFrame:
             f"sum(bigint({carrier})) AS total_views",
         )
 
-    return reduce(DataFrame.unionByName, (measured(name, rows) for name, rows in views.items()))
+    return reduce(DataFrame.unionByName, map(measured, dashboard_views(rules)))

@@ -62,8 +62,8 @@ def _merge_snapshots(
                 table.replace(merge(table.read(), snapshot), label)
         return table
 
-    sources = {YOUTUBE: youtube, TIKTOK: tiktok}
-    return list(run_together(spark, {name: partial(merge_platform, name, rows) for name, rows in sources.items()}).values())
+    merges = {YOUTUBE: partial(merge_platform, YOUTUBE, youtube), TIKTOK: partial(merge_platform, TIKTOK, tiktok)}
+    return list(run_together(spark, merges).values())
 
 
 def upsert_video_metrics(youtube: DataFrame, tiktok: DataFrame, store_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that run a report, an experiment or a model, and keep what is needed to judge or repeat it."""
+"""Jobs that run a report, an experiment or a model, and keep what is needed to assess or repeat it."""
 
 from datetime import date
 
@@ -60,6 +60,11 @@ def train_strong_er(facts: DataFrame, output_dir: str, test_from: date = date(20
     return predictions
 
 
+def score_strong_er(planned: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Store the ``scores`` that a model from ``train_strong_er`` gives to planned videos."""
+    return write_parquet(strong_er.score(planned, model_dir), f"{output_dir}/scores")
+
+
 def suggest_formats(youtube: DataFrame, output_dir: str, test_from: date = date(2025, 3, 17)) -> DataFrame:
     """Store the ``predictions`` of formats from tags, and their ``accuracy`` on videos from ``test_from`` on."""
     suggested = tag_formats.predict_formats(tag_formats.tagged_videos(youtube, test_from))
@@ -70,6 +75,6 @@ def suggest_formats(youtube: DataFrame, output_dir: str, test_from: date = date(
 
 def segment_creators(facts: DataFrame, output_dir: str, seed: int = 42) -> DataFrame:
     """Store the ``members`` of five performance segments, and the segments' sizes and ``centres``."""
-    members = write_parquet(segments.segment_creators(facts, seed=seed).drop("point"), f"{output_dir}/members")
+    members = write_parquet(segments.segment_creators(facts, seed=seed), f"{output_dir}/members")
     report_figures(segments.describe_segments(members), f"{output_dir}/centres")
     return members.drop(*segments.FEATURES)

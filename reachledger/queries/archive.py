@@ -1,4 +1,8 @@
-"""Queries over the archive of extracts in the older layout."""
+"""Queries over the archive of extracts in the older layout.
+
+They read the archive as a table. For files on disk, ``archive.read_folder`` gives the same table, and
+``archive.read_latest_from_folder`` picks the newest snapshot from the folder's listing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

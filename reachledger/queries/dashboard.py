@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachledger.functions import labels
+from reachledger.functions.numeric import mean
 from reachledger.operators import breakdowns, trends, views
-from reachledger.plans.report import export_views, reconcile
+from reachledger.operators.measures import summarize
+from reachledger.plans.report import export_views, read_view, reconcile
 from reachledger.rules import DOCUMENTED_RULES
 from reachledger.sources.tables import read_facts
 from reachledger.sources.workspace import new_folder
@@ -55,17 +58,52 @@ def vw_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and export the eight views, and reconcile the exported files."""
-    return reconcile(export_views(read_facts(spark, data_dir), new_folder(spark, "dashboard")).views)
+    export_dir = new_folder(spark, "dashboard")
+    export_views(read_facts(spark, data_dir), export_dir)
+    return reconcile(spark, export_dir)
 
 
 def documented_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and export the views as documented, and return the scorecard's best formats and advice."""
-    exports = export_views(read_facts(spark, data_dir), new_folder(spark, "dashboard"), DOCUMENTED_RULES)
-    return exports.views["vw_creator_scorecard"].select(
+    export_dir = new_folder(spark, "dashboard")
+    export_views(read_facts(spark, data_dir), export_dir, DOCUMENTED_RULES)
+    return read_view(spark, export_dir, "vw_creator_scorecard", DOCUMENTED_RULES).select(
         "creator_handle", "platform", "tier", "avg_er", "best_format", "recommendation"
     )
 
 
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views and ask them, in SQL, in which months creators rated Scale lost over 20% engagement."""
+    views.register_views(read_facts(spark, data_dir))
+    return spark.sql(
+        """
+        SELECT * FROM vw_alerts
+        SEMI JOIN (SELECT * FROM vw_creator_scorecard WHERE recommendation = 'Scale') USING (creator_handle, platform)
+        WHERE alert_status LIKE 'Declining%'
+        """
+    )
+
+
+def cpe_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard scorecard row's cost label, beside the unrounded mean that decides it."""
+    cost = mean("cost_per_engagement")
+    label = labels.cpe_efficiency(cost).alias("cpe_efficiency")
+    return summarize(read_facts(spark, data_dir), views.CREATOR_KEYS, cost.alias("mean_cpe"), label)
+
+
+def rule_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard scorecard row's advice in both variants, beside the unrounded means that decide it."""
+    engagement, reach = mean("engagement_rate"), mean("view_reach_ratio")
+    return summarize(
+        read_facts(spark, data_dir),
+        views.CREATOR_KEYS,
+        engagement.alias("mean_er"),
+        reach.alias("mean_reach_ratio"),
+        labels.rule_recommendation(engagement, reach).alias("recommendation"),
+        labels.rule_recommendation(engagement, reach, DOCUMENTED_RULES).alias("documented_recommendation"),
+    )
+
+
 def best_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creator's most engaging format on each platform."""
     return views.best_format(read_facts(spark, data_dir))

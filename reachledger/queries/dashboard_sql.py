@@ -24,6 +24,9 @@ FACT_COLUMNS = ", ".join(
 )
 _RATE = units("engagement_rate")
 _CREATORS = "count(DISTINCT creator_handle)"
+_COST_LABEL = f"""
+if({mean_is("cost_per_engagement", "<=", 0.03)}, 'Efficient',
+   if({mean_is("cost_per_engagement", "<=", 0.05)}, 'Average', 'Expensive')) AS cpe_efficiency"""
 
 
 def rule(youtube_floor: float = 0.01) -> str:
@@ -50,9 +53,7 @@ FROM video_facts"""
 _CREATOR_ROWS = f"""
 SELECT creator_handle, platform, tier, max(audience_size) AS audience_size, {VIDEO_COUNT}, {TOTAL_VIEWS},
        {TOTAL_ENGAGEMENTS}, {AVG_ER}, {AVG_REACH}, {TOTAL_SPEND}, {AVG_CPE}, {AVG_WTI}, {PCT_STRONG},
-       if({mean_is("cost_per_engagement", "<=", 0.03)}, 'Efficient',
-          if({mean_is("cost_per_engagement", "<=", 0.05)}, 'Average', 'Expensive')) AS cpe_efficiency,
-       {rule()} AS recommendation
+       {_COST_LABEL}, {rule()} AS recommendation
 FROM video_facts GROUP BY 1, 2, 3"""
 CREATOR_SCORECARD = positioned(_CREATOR_ROWS, "avg_er DESC", "creator_handle", "platform", "tier")
 
@@ -131,6 +132,20 @@ EXPORT_SIZES = " UNION ALL ".join(
     for name, (rows, columns, carrier) in _EXPORTS.items()
 )
 
+DECLINES_OF_SCALED_CREATORS = f"""
+FROM ({_ALERT_ROWS}) SEMI JOIN (FROM ({_CREATOR_ROWS}) WHERE recommendation = 'Scale') USING (creator_handle, platform)
+WHERE alert_status = 'Declining ER (>20% drop)'"""
+
+CPE_EFFICIENCY = f"""
+SELECT creator_handle, platform, tier, avg({number("cost_per_engagement")}) AS mean_cpe, {_COST_LABEL}
+FROM video_facts GROUP BY 1, 2, 3"""
+
+RULE_RECOMMENDATIONS = f"""
+SELECT creator_handle, platform, tier, avg({number("engagement_rate")}) AS mean_er,
+       avg({number("view_reach_ratio")}) AS mean_reach_ratio, {rule()} AS recommendation,
+       {rule(youtube_floor=0.018)} AS documented_recommendation
+FROM video_facts GROUP BY 1, 2, 3"""
+
 BEST_FORMAT = f"""
 SELECT creator_handle, platform,
        first(content_format ORDER BY er DESC NULLS LAST, content_format NULLS FIRST) AS best_format

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachledger.operators import normalize, quality
 from reachledger.operators.extracts import newest_snapshots
 from reachledger.plans import model, quarantine, stores
-from reachledger.plans.ingest import land_newest_extracts
+from reachledger.plans.ingest import land_both_platforms
 from reachledger.plans.refresh import refresh
 from reachledger.sources.tables import read_extracts, read_facts, read_table
 from reachledger.sources.workspace import new_folder
@@ -31,7 +31,7 @@ def analytics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest extracts as snapshots, run the modelling job on them and return its scorecard."""
     folder = new_folder(spark, "campaign-model")
-    land_newest_extracts(*read_extracts(spark, data_dir), f"{folder}/raw")
+    land_both_platforms(*read_extracts(spark, data_dir), f"{folder}/raw")
     model.build_model(spark, f"{folder}/raw", f"{folder}/model")
     return model.read_scorecard(spark, f"{folder}/model")
 

@@ -85,7 +85,8 @@ METRIC_DISAGREEMENTS = " UNION ALL ".join(
     f"""FROM (SELECT snapshot_ts, video_id, '{metric}' AS metric, {number(metric + "::DOUBLE")} AS supplied,
                      ({formula})::DOUBLE AS recomputed FROM tiktok_raw)
         WHERE recomputed IS NOT NULL
-          AND (supplied IS NULL OR abs({units("supplied")} - {units("recomputed")}) > {units(slack)})"""
+          AND (supplied IS NULL OR abs(supplied - recomputed) > 2
+               OR abs({units("supplied")} - {units("recomputed")}) > {units(slack)})"""
     for metric, (formula, slack) in _AUDITS.items()
 )
 

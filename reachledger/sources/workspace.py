@@ -22,7 +22,8 @@ def workspace_root(spark: SparkSession) -> str:
     with _SETUP:
         configured = spark.conf.get(_SETTING, None)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            folder = configured or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
         return (configured or context.getCheckpointDir()).rstrip("/")
 
 

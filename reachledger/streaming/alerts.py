@@ -66,7 +66,7 @@ def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _apply_batch(job_dir: str, changed_months: DataFrame, batch: int) -> None:
-    """Store the changed months, then judge their creators afresh, since a late month shifts its neighbours.
+    """Store the changed months, then check their creators afresh, since a late month shifts its neighbours.
 
     Each table takes a batch only once and each step reads what the one before it stored, so a replay
     completes an interrupted batch without repeating any of it.

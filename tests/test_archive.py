@@ -25,8 +25,10 @@ def typed(value, kind):
     if value in (None, "") or kind == TEXT:
         return value or None
     try:
+        if kind == DATE and isinstance(value, str):
+            return date.fromisoformat(value)
         if kind == DATE:
-            return date.fromisoformat(value) if isinstance(value, str) else date(1970, 1, 1) + timedelta(milliseconds=value)
+            return date(1970, 1, 1) + timedelta(milliseconds=value)
         number = float(value)
     except ValueError:
         return None
@@ -46,7 +48,7 @@ def parsed(path, text):
 
 def expected_records(spark, files, suffix=(".csv", ".json")):
     rows = [
-        {"file_path": path, **{column.name: typed(record.get(column.name), column.dataType) for column in LEGACY_EXTRACT}}
+        {"file_path": path, **{field.name: typed(record.get(field.name), field.dataType) for field in LEGACY_EXTRACT}}
         for path, text in files.items()
         if path.endswith(suffix)
         for record in parsed(path, text)
@@ -97,7 +99,8 @@ def test_the_backfill_of_the_sample_archive(spark, sample_dir, sample_files, tmp
 def test_a_folder_on_disk_reads_like_the_table(spark, sample_files, tmp_path):
     folder = tmp_path / "old extracts ü"
     write_files(folder, sample_files)
-    assert_same_rows(archive.all_records(archive.read_folder(spark, f"{folder}/")), expected_records(spark, sample_files))
+    files = archive.read_folder(spark, f"{folder}/")
+    assert_same_rows(archive.all_records(files), expected_records(spark, sample_files))
 
 
 def test_any_text_survives_csv_quoting(spark):

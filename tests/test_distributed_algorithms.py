@@ -6,7 +6,6 @@ from collections import defaultdict
 from itertools import accumulate, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from reachledger.operators import content, identity, ordering
 from reachledger.operators.components import connected_components
@@ -39,7 +38,8 @@ def test_rankings_across_slices(spark, awkward_dir, query, statement):
 
 def test_running_totals_of_hot_small_and_null_groups(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot", "hot", None, str(chance.randrange(50))]), i, chance.randint(-5, 9)) for i in range(2000)]
+    teams = [chance.choice(["hot", "hot", None, str(chance.randrange(50))]) for _ in range(2000)]
+    rows = [(team, i, chance.randint(-5, 9)) for i, team in enumerate(teams)]
     table = small_table(spark, chance.sample(rows, len(rows)), layout(team=TEXT, id=COUNT, x=COUNT))
     expected = {}
     for team in {row[0] for row in rows}:

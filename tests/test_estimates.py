@@ -40,7 +40,10 @@ def test_distinct_estimates(spark, awkward_dir):
 
 def test_large_estimates_ignore_repeats_and_partitioning(spark):
     rows = spark.range(300_000).selectExpr(
-        "'TikTok' AS platform", "string(id % 3) AS period_month", "string(id % 70001) AS creator_handle", "string(id) AS video_id"
+        "'TikTok' AS platform",
+        "string(id % 3) AS period_month",
+        "string(id % 70001) AS creator_handle",
+        "string(id) AS video_id",
     )
     once, twice = (
         sketches.distinct_estimates(sketches.monthly_sketches(table)).drop("row_count")
@@ -71,7 +74,8 @@ def test_quantiles_have_the_right_ranks(spark, awkward_dir):
 def test_frequent_tags_of_the_sample(spark, sample_dir):
     uses = run_sql(sample_dir, f"SELECT snapshot_ts, tag FROM ({content_sql.TAG_USES})").to_pandas()
     shares = uses.groupby("snapshot_ts").tag.value_counts(normalize=True)
-    found = {(at, tag): count / total for at, tag, count, total in values(estimates.approx_frequent_tags(spark, sample_dir))}
+    frequent = values(estimates.approx_frequent_tags(spark, sample_dir))
+    found = {(at, tag): count / total for at, tag, count, total in frequent}
     assert set(shares[shares >= 0.005].index) <= found.keys() <= set(shares[shares >= 0.004].index)
     assert all(abs(share - shares[key]) <= 0.001 for key, share in found.items())
 
@@ -166,7 +170,8 @@ def test_the_forecast_beats_the_platform_mean_without_seeing_the_future(facts, t
     past = facts.where("published_date < DATE'2025-04-01' AND creator_handle IS NOT NULL")
     baseline = past.toArrow().to_pandas().groupby("platform").engagement_rate.mean()
     checked = forecasts.toArrow().to_pandas().dropna(subset="actual_er")
-    errors = [(guess - checked.actual_er).abs().mean() for guess in (checked.forecast_er, checked.platform.map(baseline))]
+    guesses = (checked.forecast_er, checked.platform.map(baseline))
+    errors = [(guess - checked.actual_er).abs().mean() for guess in guesses]
     assert len(checked) >= 200
     assert errors[0] <= 0.75 * errors[1]
     assert list(map(float, exported_rows(tmp_path / "error")[0].values())) == pytest.approx([len(checked), *errors])
@@ -185,7 +190,8 @@ def test_the_classifier_beats_the_platform_share_and_can_be_reused(spark, facts,
     training = rows[rows.published_date < date(2025, 3, 1)]
     shares = (training.er_flag == "Strong").groupby(training.platform).mean()
     held_out = predictions.toArrow().to_pandas()
-    errors = [((guess - held_out.is_strong) ** 2).mean() for guess in (held_out.strong_probability, held_out.platform.map(shares))]
+    guesses = (held_out.strong_probability, held_out.platform.map(shares))
+    errors = [((guess - held_out.is_strong) ** 2).mean() for guess in guesses]
     assert len(held_out) == len(rows) - len(training)
     assert errors[0] <= 0.85 * errors[1]
     assert list(map(float, exported_rows(tmp_path / "error")[0].values())) == pytest.approx([len(held_out), *errors])
@@ -254,8 +260,8 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, rates):
 
 
 def test_themes_products_and_their_lift(spark):
-    def video(number, creator, title, tags, rate):
-        return {"video_id": str(number), "creator_handle": creator, "title": title, "tags": tags, "engagement_rate": rate}
+    def video(number, *described):
+        return dict(zip(("creator_handle", "title", "tags", "engagement_rate"), described), video_id=str(number))
 
     rows = [
         video(1, "a", "Dew &amp; Co LIP OIL!", "lip oil|vlog|mine", 0.03),
@@ -267,8 +273,8 @@ def test_themes_products_and_their_lift(spark):
     older = [video(5, "b", "lip oil", "lip oil", 0.9) | {"snapshot_ts": NOON - timedelta(weeks=1)}]
     youtube = frame(spark, YOUTUBE_EXTRACTS, rows * 2 + older, snapshot_ts=NOON, brand="Dew & Co", view_count=10)
     assert sorted(values(themes.discover_themes(youtube))) == [
-        ("lip oil", "product", 4, 3, 3, 40, 0.0525, 1.105),
-        ("vlog", "topic", 3, 3, 0, 30, 0.04667, 0.875),
+        ("lip oil", "product", 4, 3, 3, 3, 40, 0.0525, 1.105),
+        ("vlog", "topic", 3, 3, 3, 0, 30, 0.04667, 0.875),
     ]
 
 
@@ -300,8 +306,8 @@ def test_a_planted_search_lift_is_recovered(spark):
         name = f"brand {active}"
         playbooks.append({"campaign": name, "brand": name, "mid_date": start})
         for creator in range(4):
-            days = [-10, 10] if creator < active else [-10, 40]
-            posts += [{"campaign": name, "creator_handle": str(creator), "published_date": start + timedelta(day)} for day in days]
+            days = [start + timedelta(offset) for offset in (-10, 10 if creator < active else 40)]
+            posts += [{"campaign": name, "creator_handle": str(creator), "published_date": day} for day in days]
         # Search rises by 10% anyway, and by another 40% if every creator keeps posting.
         for week in range(-4, 4):
             index = 50 if week < 0 else 55 + 5 * active

@@ -67,7 +67,8 @@ def test_modelling_reads_only_the_last_named_snapshots(spark, tmp_path):
     assert not out.exists()
 
     tiktok = f"{header},follower_count,view_follower_ratio,duration_sec,tiktok_handle\n"
-    (raw / "tiktok_synthetic_20250101_000000.csv").write_text(f"{tiktok}bo,Nano,c,t,2025-02-01,Haul,9,0.12,9,1,600,@bo\n")
+    tiktok += "bo,Nano,c,t,2025-02-01,Haul,9,0.12,9,1,600,@bo\n"
+    (raw / "tiktok_synthetic_20250101_000000.csv").write_text(tiktok)
     for _ in range(2):
         counts = model.build_model(spark, str(raw), str(out))
     assert counts.tables == {"analytics": 2, "creator_scorecard": 2, "platform_summary": 2}
@@ -79,14 +80,15 @@ def test_modelling_reads_only_the_last_named_snapshots(spark, tmp_path):
 def test_exports_hold_the_views_in_their_order(spark, tiny_dir, tmp_path):
     facts = read_facts(spark, tiny_dir)
     spark.range(1).createOrReplaceTempView("vw_alerts")
-    exports = report.export_views(facts, str(tmp_path))
+    row_counts = report.export_views(facts, str(tmp_path))
     assert spark.sql("SELECT * FROM analytics").count() == facts.count()
     for name, view in views.dashboard_views().items():
-        assert_same_rows(exports.views[name], spark.sql(f"SELECT * FROM {name}"))
+        exported = report.read_view(spark, str(tmp_path), name)
+        assert_same_rows(exported, spark.sql(f"SELECT * FROM {name}"))
         written = exported_rows(tmp_path / name)
-        assert len(written) == exports.row_counts[name]
+        assert len(written) == row_counts[name]
         if view.order:
-            keys = [key for key, kind in exports.views[name].dtypes if kind == "string"]
+            keys = [key for key, kind in exported.dtypes if kind == "string"]
             expected = view.with_positions(facts).orderBy("sort_position").fillna("")
             assert [tuple(row[key] for key in keys) for row in written] == values(expected, *keys)
 
@@ -136,8 +138,8 @@ def test_a_refresh_resumes_after_a_stop_at_every_stage(spark, tiny_dir, tmp_path
     def stop_once_after(module, name):
         work = getattr(module, name)
 
-        def interrupted(*arguments):
-            outcome = work(*arguments)
+        def interrupted(*arguments, **options):
+            outcome = work(*arguments, **options)
             calls.append(name)
             if calls.count(name) == 1:
                 raise InterruptedError(name)

@@ -92,6 +92,9 @@ STATEMENTS = {
     dashboard.vw_alerts: dashboard_sql.ALERTS,
     dashboard.report_export_job: dashboard_sql.EXPORT_SIZES,
     dashboard.documented_report_job: dashboard_sql.DOCUMENTED_SCORECARD,
+    dashboard.register_views: dashboard_sql.DECLINES_OF_SCALED_CREATORS,
+    dashboard.cpe_efficiency: dashboard_sql.CPE_EFFICIENCY,
+    dashboard.rule_recommendation: dashboard_sql.RULE_RECOMMENDATIONS,
     dashboard.best_format: dashboard_sql.BEST_FORMAT,
     dashboard.creator_monthly_trend: dashboard_sql.CREATOR_MONTHLY_TREND,
     dashboard.weekly_platform_trend: dashboard_sql.WEEKLY_PLATFORM_TREND,

@@ -73,7 +73,10 @@ def test_alerts_compare_with_the_previous_active_month(spark):
 
 @pytest.mark.parametrize(
     ("rules", "expected"),
-    [(DEFAULT_RULES, ["Mega", "Micro", None, "Nano", "Partner"]), (DOCUMENTED_RULES, [None, "Partner", "Mega", "Micro", "Nano"])],
+    [
+        (DEFAULT_RULES, ["Mega", "Micro", None, "Nano", "Partner"]),
+        (DOCUMENTED_RULES, [None, "Partner", "Mega", "Micro", "Nano"]),
+    ],
 )
 def test_where_unknown_tiers_sort(spark, rules, expected):
     facts = fact_frame(spark, [{"tier": tier} for tier in reversed(expected)])
