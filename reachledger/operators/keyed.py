@@ -9,6 +9,8 @@ from reachledger.sources.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 100_000
+_SALTED_FROM_ROWS = 10_000
+_SAMPLED_SHARE = 0.02
 
 
 def top_per_key(
@@ -38,7 +40,9 @@ def attach(
     sides shuffle afresh, and gives the sort a cheap numeric prefix.
     """
     join_keys = ["_key_hash", *keys]
-    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    # Equal values of different types hash differently.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     if not match_nulls:
         return rows.join(lookup, join_keys, how).drop("_key_hash")
     renamed = {name: f"_lookup_{name}" for name in join_keys}
@@ -46,6 +50,29 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_key_hash", *renamed.values())
 
 
+def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach`` for rows that are cheap to read twice, with hot keys split whatever their size in bytes.
+
+    Adaptive execution goes by compressed size, so it overlooks masses of identical rows, and rows that the
+    lookup will multiply. Here a sample finds the keys with 1% of the rows or more. Their rows are salted with
+    the task that read them, which a retry repeats, and their lookup rows are copied to every salt.
+    """
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    size, commonest = sample.selectExpr("count(*)", "approx_top_k(key, 100, 2000)").first()
+    enough = max(size / 100, _SALTED_FROM_ROWS * _SAMPLED_SHARE)
+    hot = [key for key, count in commonest if count >= enough]
+    if not hot:
+        return attach(rows, lookup, keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot), tasks).otherwise(1)
+    return attach(
+        rows.withColumn("_salt", F.spark_partition_id() % salts),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The keys with too many rows for one task, heaviest first, as a table small enough to broadcast."""
     sizes = rows.groupBy(*keys).count().where(F.col("count") >= min_rows)

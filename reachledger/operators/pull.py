@@ -8,7 +8,7 @@ from reachledger.functions.conditions import first_match, present
 from reachledger.functions.dates import published_date
 from reachledger.functions.labels import content_format
 from reachledger.operators import responses as api
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach, attach_salted
 from reachledger.operators.normalize import conform
 from reachledger.rules import DEFAULT_RULES, YOUTUBE, Rules
 from reachledger.schemas import ROSTER, YOUTUBE_SNAPSHOT
@@ -23,7 +23,7 @@ def look_up_channels(roster: DataFrame, responses: DataFrame) -> DataFrame:
     """
     hits = api.channel_search_hits(responses).where(F.col("channel_id") != "")
     subscribers = api.channel_stats(responses).select("channel_id", "subscriber_count")
-    looked_up = attach(attach(roster, hits, ["search_text"]), subscribers, ["channel_id"])
+    looked_up = attach_salted(roster, attach(hits, subscribers, ["channel_id"]), ["search_text"])
     return looked_up.select(*ROSTER.names, "channel_id", "channel_name", "subscriber_count")
 
 
@@ -48,19 +48,15 @@ def assemble_extract(
     channels: DataFrame, recent: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The snapshot layout: a row per roster row and recent video, with zeros where statistics are missing."""
-    videos = attach(resolved_channels(channels), recent.drop("recency_rank"), ["channel_id"], "inner")
-    measured = (
-        attach(videos, stats, ["video_id"])
-        .fillna(_WITHOUT_STATS)
-        .withColumns(
-            {
-                "platform": F.lit(YOUTUBE),
-                "published_date": published_date(),
-                "content_format": content_format(rules),
-                "engagement_rate": metrics.engagement_rate("subscriber_count"),
-                "view_reach_ratio": metrics.reach_ratio("subscriber_count"),
-            }
-        )
+    videos = attach(recent.drop("recency_rank"), stats, ["video_id"]).fillna(_WITHOUT_STATS)
+    measured = attach_salted(resolved_channels(channels), videos, ["channel_id"], "inner").withColumns(
+        {
+            "platform": F.lit(YOUTUBE),
+            "published_date": published_date(),
+            "content_format": content_format(rules),
+            "engagement_rate": metrics.engagement_rate("subscriber_count"),
+            "view_reach_ratio": metrics.reach_ratio("subscriber_count"),
+        }
     )
     return conform(measured.withColumn("watch_time_index", metrics.watch_time_index()), YOUTUBE_SNAPSHOT)
 

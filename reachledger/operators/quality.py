@@ -7,7 +7,7 @@ from reachledger.functions import metrics
 from reachledger.functions.conditions import first_match, present
 from reachledger.functions.dates import utc_date
 from reachledger.functions.numeric import number, or_zero, rounded, total_without_greatest
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach_salted
 from reachledger.operators.measures import summarize
 from reachledger.rules import TIERS
 from reachledger.sources.workspace import work_table
@@ -53,7 +53,7 @@ def with_verdicts(extracts: DataFrame) -> DataFrame:
         ],
         ACCEPTED,
     )
-    return attach(extracts, repeated, video).select(*extracts.columns, verdict.alias("verdict"))
+    return attach_salted(extracts, repeated, video).select(*extracts.columns, verdict.alias("verdict"))
 
 
 def tiktok_metric_audit(tiktok: DataFrame) -> DataFrame:

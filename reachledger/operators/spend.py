@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachledger.functions import metrics
 from reachledger.functions.conditions import on_platform, present
 from reachledger.functions.numeric import number, total
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach, attach_salted
 from reachledger.operators.measures import summarize
 from reachledger.operators.ordering import running_totals
 from reachledger.rules import DEFAULT_RULES, TIKTOK, YOUTUBE, Rules
@@ -51,7 +51,7 @@ def with_contracted_rate(facts: DataFrame, rates: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*CREATOR).orderBy("published_date").rowsBetween(Window.unboundedPreceding, 0)
     in_force = calendar.withColumn("rate_usd", F.last("rate_usd", ignorenulls=True).over(so_far))
-    return attach(facts, in_force.where(present("rate_usd")), day)
+    return attach_salted(facts, in_force.where(present("rate_usd")), day)
 
 
 def contracted_spend(facts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -59,8 +59,9 @@ def contracted_spend(facts: DataFrame, rates: DataFrame) -> DataFrame:
     rate = F.col("rate_usd")
     at_rate = on_platform(YOUTUBE, metrics.spend_from_views(rate), metrics.spend_from_engagements(rate))
     cost = F.when(rate.isNull(), F.col("modeled_spend_usd")).otherwise(at_rate)
+    videos = facts.select(*CREATOR, "published_date", "view_count", "total_engagements", "modeled_spend_usd")
     return summarize(
-        with_contracted_rate(facts, rates).withColumn("cost", cost),
+        with_contracted_rate(videos, rates).withColumn("cost", cost),
         CREATOR,
         "row_count",
         F.count(rate).alias("contracted_rows"),

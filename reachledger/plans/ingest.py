@@ -41,8 +41,11 @@ def pull_youtube(
     spark = roster.sparkSession
     report_dir = f"{raw_dir}/pull_reports/{snapshots.time_stamp(run_time)}"
     # The snapshot and the list of skipped creators both need these, and parsing is the costly part.
-    shared = {"channels": pull.look_up_channels(roster, responses), "recent": api.recent_videos(responses, rules)}
-    channels, recent = run_together(spark, {name: partial(work_table, shared[name]) for name in shared}).values()
+    shared = {
+        "channels": lambda: work_table(pull.look_up_channels(roster, responses)),
+        "recent": lambda: work_table(api.recent_videos(responses, rules)),
+    }
+    channels, recent = run_together(spark, shared).values()
 
     extract = pull.assemble_extract(channels, recent, api.video_stats(responses, rules), rules)
     writes = {

@@ -9,7 +9,7 @@ from reachledger.operators import responses as api
 from reachledger.plans import ingest
 from reachledger.plans.quarantine import quarantine_responses
 from reachledger.sources.tables import read_table
-from reachledger.sources.workspace import new_folder
+from reachledger.sources.workspace import new_folder, work_table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +62,8 @@ def classify_video_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_youtube_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a YouTube pull would write, without writing them."""
-    return pull.assemble_extract(
-        _channels(spark, data_dir), recent_videos(spark, data_dir), flatten_video_stats(spark, data_dir)
-    )
+    channels = work_table(_channels(spark, data_dir))
+    return pull.assemble_extract(channels, recent_videos(spark, data_dir), flatten_video_stats(spark, data_dir))
 
 
 def youtube_pull_job(spark: SparkSession, data_dir: str) -> DataFrame:

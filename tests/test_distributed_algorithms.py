@@ -6,10 +6,11 @@ from collections import defaultdict
 from itertools import accumulate, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachledger.operators import content, identity, ordering
 from reachledger.operators.components import connected_components
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach, attach_salted
 from reachledger.queries import dashboard, dashboard_sql, scorecards, scorecards_sql, spend, spend_sql
 from reachledger.schemas import COUNT, TEXT, layout
 from reachledger.sources.tables import small_table
@@ -62,6 +63,35 @@ def test_a_hot_key_is_split_when_its_own_aggregate_is_attached(spark, match_null
         assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, how):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("array(id, 0, NULL)[id % 3] AS key")
+    lookup = spark.range(0, 1000).selectExpr("id DIV 2 AS key", "id AS value")
+    joined = attach_salted(rows, lookup, ["key"], how)
+    assert_same_table(joined.toArrow(), rows.join(lookup, "key", how).toArrow())
+    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads) < 0.4 * sum(loads)
+
+
+def test_top_videos_with_ties_and_repeats(spark):
+    chance = random.Random(8)
+    rows = [
+        (str(campaign), str(chance.randrange(videos)), chance.randrange(12))
+        for campaign, videos in enumerate([3, 10, 11, 30, 2000])
+        for _ in range(4 * videos)
+    ]
+    best = defaultdict(dict)
+    for campaign, video, engagements in sorted(rows):
+        best[campaign][video] = engagements
+    expected = [
+        (campaign, rank, video)
+        for campaign, videos in best.items()
+        for rank, video in enumerate(sorted(videos, key=videos.get, reverse=True)[:10], start=1)
+    ]
+    facts = fact_frame(spark, [dict(zip(("campaign", "video_id", "total_engagements"), row)) for row in rows])
+    assert sorted(values(content.top_videos(facts), "campaign", "video_rank", "video_id")) == expected
+
+
 @pytest.mark.parametrize("shape", ["chain", "scattered", "star", "nothing"])
 def test_connected_components(spark, shape):
     chance = random.Random(2)
