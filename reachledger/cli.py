@@ -1,4 +1,4 @@
-"""The command line. Each command runs one job, and its options are that job's parameters."""
+"""The command line. A command runs one job, whose parameters are its options, or one ready-made query."""
 
 import argparse
 import inspect
@@ -13,8 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reachledger import schemas
+from reachledger import queries, schemas
 from reachledger.plans import ingest, model, quarantine, readout, refresh, report, stores, studies
+from reachledger.plans.output import export_tables
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.session import build_session
 from reachledger.sources import archive
@@ -98,6 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         for parameter in _parameters(job):
             _add_options(command, parameter)
+
+    names = commands.add_parser("query", help="Answer a ready-made question about a folder of tables.").add_subparsers(
+        dest="query", required=True, metavar="NAME"
+    )
+    for name, query in queries.catalog().items():
+        command = names.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        command.add_argument("--data-dir", required=True, metavar="FOLDER", help="holds the <name>.parquet tables")
+        command.add_argument("--output-dir", metavar="FOLDER", help="export all rows as CSV instead of showing some")
     return parser
 
 
@@ -121,6 +130,14 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
     return getattr(options, name)
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> object:
+    if options.command == "query":
+        answer = queries.catalog()[options.query](spark, options.data_dir)
+        return export_tables(spark, {options.query: answer}, options.output_dir) if options.output_dir else answer
+    job = JOBS[options.command]
+    return job(*(_argument(spark, options, parameter.name) for parameter in _parameters(job)))
+
+
 def _present(outcome: object) -> None:
     match outcome:
         case StreamingQuery():
@@ -144,10 +161,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reachledger").setLevel(logging.INFO)
-    job = JOBS[options.command]
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        _present(job(*(_argument(spark, options, parameter.name) for parameter in _parameters(job))))
+        _present(_run(spark, options))
     except (OSError, ValueError, AnalysisException) as problem:
         print(f"reachledger {options.command}: {problem}", file=sys.stderr)
         return 1

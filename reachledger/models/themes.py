@@ -28,7 +28,7 @@ def _tag_mentions(videos: DataFrame) -> DataFrame:
 def _title_mentions(videos: DataFrame, max_words: int) -> DataFrame:
     """Every run of up to ``max_words`` words in a title, marked where it directly follows the brand's name."""
     words = videos.withColumns({"words": F.split(_plain("title"), " "), "name": F.split(_plain("brand"), " ")})
-    after_brand = "start > size(name) AND slice(words, greatest(start - size(name), 1), size(name)) = name"
+    after_brand = "if(start > array_size(name), slice(words, start - array_size(name), array_size(name)) = name, false)"
     runs = f"""flatten(transform(sequence(1, size(words)), start -> transform(
         sequence(1, least({max_words}, size(words) - start + 1)),
         length -> struct(

@@ -21,7 +21,7 @@ def _volume() -> list[Column]:
     ]
 
 
-def _rolled_up(facts: DataFrame, *extra: Column) -> DataFrame:
+def _rolled_up(facts: DataFrame, *extra: Column, spend_places: int | None = 5) -> DataFrame:
     return summarize(
         facts,
         SCORECARD_KEYS,
@@ -30,7 +30,7 @@ def _rolled_up(facts: DataFrame, *extra: Column) -> DataFrame:
         *_volume(),
         "avg_er",
         mean("view_reach_ratio", 5).alias("avg_reach_ratio"),
-        or_zero(total("modeled_spend_usd", 5)).alias("total_spend"),
+        or_zero(total("modeled_spend_usd", spend_places)).alias("total_spend"),
         mean("cost_per_engagement", 5).alias("avg_cpe"),
         mean("watch_time_index", 5).alias("avg_wti"),
         "pct_strong_er",
@@ -38,9 +38,12 @@ def _rolled_up(facts: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def creator_rollup(facts: DataFrame, *extra: Column) -> DataFrame:
-    """Totals and means per creator, platform, tier and campaign. Rows that lack one of these are left out."""
-    return _rolled_up(facts.where(present(*SCORECARD_KEYS)), *extra)
+def creator_rollup(facts: DataFrame, spend_places: int | None = 5) -> DataFrame:
+    """Totals and means per creator, platform, tier and campaign. Rows that lack one of these are left out.
+
+    Budgets that add the rows' spend up again can ask for it unrounded, with ``spend_places=None``.
+    """
+    return _rolled_up(facts.where(present(*SCORECARD_KEYS)), spend_places=spend_places)
 
 
 def performance_score(rules: Rules = DEFAULT_RULES) -> Column:

@@ -161,8 +161,10 @@ class View:
     grows: bool = False
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        """The view's rows in display order."""
-        return rows.orderBy(*self.order()) if self.order else rows
+        """The view's rows in display order. A summary is kept in one piece, so that it is exported as one file."""
+        if self.order is None:
+            return rows
+        return rows.orderBy(*self.order()) if self.grows else rows.repartition(1).sortWithinPartitions(*self.order())
 
     def with_positions(self, facts: DataFrame) -> DataFrame:
         """The view with its display order as a ``sort_position`` column, for tools that do not keep order."""

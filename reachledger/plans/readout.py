@@ -35,7 +35,7 @@ def deliver_readout(
     if scorecard is None:
         scorecard = materialize(scored_scorecard(facts, rules))
     sections = {
-        "program_numbers": readout.program_numbers(facts),
+        "program_numbers": readout.program_numbers(facts).coalesce(1),
         "top_performers": readout.top_performers(scorecard),
         "tier_comparison": readout.tier_comparison(view("vw_tier_analysis")),
         "top_formats": readout.top_formats(view("vw_format_performance")),

@@ -4,3 +4,21 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. Queries that ru
 folder in the shared workspace and return what they stored. The ``*_sql`` modules state the same results
 in DuckDB SQL, with exact integer arithmetic; the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions that this package's query modules define."""
+    topics = (topic.name for topic in pkgutil.iter_modules(__path__) if not topic.name.endswith("_sql"))
+    return {
+        name: query
+        for module in (import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

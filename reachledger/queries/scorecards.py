@@ -70,7 +70,8 @@ def funnel_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of Scale and Cut candidates, and the spend that cutting would free."""
-    return readout.budget_reallocation(_scorecard(spark, data_dir))
+    rollup = scorecard.creator_rollup(read_facts(spark, data_dir), spend_places=None)
+    return readout.budget_reallocation(scorecard.with_scores(rollup))
 
 
 def cpe_gap(spark: SparkSession, data_dir: str) -> DataFrame:

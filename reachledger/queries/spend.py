@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.operators import spend
-from reachledger.operators.scorecard import scored_scorecard
+from reachledger.operators.scorecard import creator_rollup, with_scores
 from reachledger.sources.tables import read_facts, read_table
 
 
@@ -28,4 +28,4 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra budget for each campaign's best small TikTok creators, paid for by its cuts."""
-    return spend.capped_budget_plan(scored_scorecard(read_facts(spark, data_dir)))
+    return spend.capped_budget_plan(with_scores(creator_rollup(read_facts(spark, data_dir), spend_places=None)))

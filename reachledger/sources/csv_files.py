@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachledger.functions.text import typed_sql
+from reachledger.sources.filesystem import name_only_file
+
+LONE_PART = "data.csv"
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -15,6 +18,7 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
+    "partitionOverwriteMode": "static",
 }
 
 # Naming a Unicode non-character as the null marker makes a bare empty field null while a quoted one stays
@@ -25,9 +29,12 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF), "enfor
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as a folder of CSV parts, replacing an earlier export.
 
-    Sorted rows stay in order when the parts are read by name.
+    Sorted rows stay in order when the parts are read by name. A lone part is named ``LONE_PART``, so that a
+    dashboard can point to the same file after every refresh.
     """
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    if not partition_by:
+        name_only_file(rows.sparkSession, path, LONE_PART)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
@@ -31,26 +32,35 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def _visible_entries(spark: SparkSession, path: str) -> Iterator[tuple[str, Any]]:
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        for status in system.listStatus(location):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name, _ in _visible_entries(spark, folder))
 
 
 def holds_file(spark: SparkSession, path: str, suffix: str) -> bool:
-    """Whether the path is a file with this suffix, or a folder with one at any depth."""
-    system, location = _locate(spark, path)
+    """Whether the path is a file with this suffix, or a folder with a visible one at any depth."""
     return any(
-        holds_file(spark, entry.getPath().toString(), suffix)
-        if entry.isDirectory()
-        else entry.getPath().getName().endswith(suffix)
-        for entry in system.listStatus(location)
+        holds_file(spark, f"{path}/{name}", suffix) if status.isDirectory() else name.endswith(suffix)
+        for name, status in _visible_entries(spark, path)
     )
 
 
+def name_only_file(spark: SparkSession, folder: str, name: str) -> None:
+    """If a folder that was just written holds a single file, call it ``name`` in place of Spark's random name."""
+    first_two = [part for part, _ in islice(_visible_entries(spark, folder), 2)]
+    if len(first_two) == 1:
+        publish(spark, f"{folder}/{first_two[0]}", f"{folder}/{name}")
+
+
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished file or folder its final name in one step. Nothing is ever replaced."""
     system, source = _locate(spark, finished)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reachledger.schemas import TABLES, require_columns
 from reachledger.sources.csv_files import read_csv
-from reachledger.sources.filesystem import is_folder
+from reachledger.sources.filesystem import exists, is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,6 +50,8 @@ def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A folder in which Parquet files land, or a single such file, as a stream."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No landing folder or file at {path}")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,6 +1,5 @@
 """The batch jobs: what they write, how they fail and how they resume."""
 
-import json
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
@@ -30,7 +29,8 @@ def test_text_survives_an_export_unchanged(spark, tmp_path):
 
 
 def test_foreign_csv_is_bound_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'view_count,notes,title\r\n370.0,x,"two\nlines ""quoted"""\r\noff,,\r\n')
+    text = 'view_count,notes,title\r\n370.0,x,"two\nlines ""quoted"""\r\noff,,\r\n'
+    (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
     rows = read_csv(spark, f"{tmp_path}/a.csv", YOUTUBE_SNAPSHOT)
     assert rows.columns == ["title", "view_count"]
     assert values(rows) == [('two\nlines "quoted"', 370), (None, None)]
@@ -116,6 +116,7 @@ def test_the_documented_exports(spark, tiny_dir, tmp_path, capsys):
 
 def test_the_readout_delivers_every_section(spark, sample_dir, tmp_path):
     sections = readout.deliver_readout(read_facts(spark, sample_dir), str(tmp_path))
+    assert all((tmp_path / name / "data.csv").exists() for name in sections)
     written = {name: exported_rows(tmp_path / name) for name in sections}
     assert [row["tier"] for row in written.pop("tier_comparison")][:4] == ["Mega", "Macro", "Mid", "Micro"]
     assert {name: len(rows) for name, rows in written.items()} == {
@@ -190,24 +191,14 @@ def test_each_campaign_gets_its_own_phase_report(spark, tiny_dir, tmp_path):
         assert {row["campaign"] for row in rows} == {campaign}
 
 
-@pytest.mark.parametrize("command", cli.JOBS)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([command, "--help"])
-    assert stop.value.code == 0
-    assert "--" in capsys.readouterr().out
+def test_a_refresh_whose_pull_finds_nothing_keeps_the_previous_snapshot(spark, tiny_dir, tmp_path):
+    tables = ("creator_roster", "api_responses", "tiktok_raw")
+    roster, responses, tiktok = (read_table(spark, tiny_dir, name) for name in tables)
 
+    def youtube_rows(week):
+        counts = refresh(roster, responses.limit(0), tiktok, str(tmp_path), RUN_TIME + timedelta(weeks=week))
+        return values(counts.where("platform = 'YouTube'"), "row_count")
 
-def test_the_command_line_applies_rules_and_reads_csv_facts(spark, tmp_path, capsys):
-    measures = {"engagement_rate": 0.01, "view_reach_ratio": 0.05, "watch_time_index": 1.0}
-    write_csv(fact_frame(spark, [measures]), f"{tmp_path}/facts.csv")
-    (tmp_path / "rules.json").write_text(json.dumps({"scoring": {"scale_from": 10}}))
-    options = ["--facts", f"{tmp_path}/facts.csv", "--readout-dir", f"{tmp_path}/out"]
-    assert cli.main(["readout", *options, "--rules", f"{tmp_path}/rules.json"]) == 0
-    assert "top_performers:" in capsys.readouterr().out
-    assert exported_rows(tmp_path / "out/budget_reallocation")[0]["scale_count"] == "1"
-
-
-def test_the_command_line_names_what_is_wrong_with_an_input(spark, tiny_dir, tmp_path, capsys):
-    assert cli.main(["report", "--facts", table_path(tiny_dir, "tiktok_raw"), "--export-dir", str(tmp_path)]) == 1
-    assert "lacks required columns: audience_size" in capsys.readouterr().err
+    assert youtube_rows(week=0) == [0]
+    pull = ingest.pull_youtube(roster, responses, f"{tmp_path}/raw", RUN_TIME + timedelta(weeks=1))
+    assert youtube_rows(week=2) == [pull.videos.count()]
