@@ -85,6 +85,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=datetime.fromisoformat, default=now, help="ISO time; now by default")
     elif name == "every":
         command.add_argument(option, metavar="INTERVAL", help="such as '1 minute'; or catch up and stop")
+        command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have landed")
     elif name != "spark":
         parse = date.fromisoformat if parameter.annotation is date else parameter.annotation
         command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
@@ -124,9 +125,10 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
         return _rules(options)
     if name == "files":
         return archive.read_folder(spark, options.files)
+    if name in TABLE_PARAMETERS and "every" in options:
+        return read_landing(spark, getattr(options, name), TABLE_PARAMETERS[name], options.files_per_batch)
     if name in TABLE_PARAMETERS:
-        read = read_landing if options.command.startswith("stream-") else read_input
-        return read(spark, getattr(options, name), TABLE_PARAMETERS[name])
+        return read_input(spark, getattr(options, name), TABLE_PARAMETERS[name])
     return getattr(options, name)
 
 

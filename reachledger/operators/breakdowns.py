@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from reachledger.functions import labels, metrics
 from reachledger.functions.conditions import on_platform, present
-from reachledger.functions.numeric import (
-    mean,
-    number,
-    or_zero,
-    percentage,
-    pooled_mean,
-    pooled_total,
-    subtotals,
-)
-from reachledger.operators.measures import summarize
+from reachledger.functions.numeric import mean, number, percentage, pooled_mean, pooled_total, subtotals
+from reachledger.operators.measures import side_by_side, summarize
 from reachledger.rules import DEFAULT_RULES, DOCUMENTED_RULES, TIKTOK, Rules
 
 CUBE_FILTERS = ("campaign", "platform", "tier", "funnel_stage")
@@ -111,13 +103,9 @@ def dashboard_cube(facts: DataFrame) -> DataFrame:
         "total_spend": F.round(pooled_total("modeled_spend_usd"), 2),
         "avg_er": F.round(pooled_mean("engagement_rate"), 5),
     }
-    return (
-        _at_every_level(cells, *(value.alias(name) for name, value in sums.items()))
-        .unionByName(_creators_at_every_level(facts), allowMissingColumns=True)
-        .unionByName(_videos_at_every_level(facts), allowMissingColumns=True)
-        .groupBy("rollup_level", *CUBE_FILTERS)
-        .agg(
-            *(or_zero(F.max(name)).alias(name) for name in ("creator_count", "video_count")),
-            *(F.max(name).alias(name) for name in sums),
-        )
-    )
+    return side_by_side(
+        ["rollup_level", *CUBE_FILTERS],
+        _creators_at_every_level(facts),
+        _videos_at_every_level(facts),
+        _at_every_level(cells, *(value.alias(name) for name, value in sums.items())),
+    ).fillna(0, ["creator_count", "video_count"])

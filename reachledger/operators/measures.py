@@ -1,6 +1,7 @@
 """The aggregates that the reports share, so that a name means the same everywhere."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,28 @@ _MEASURES: dict[str, Callable[[], Column]] = {
 }
 
 
-def measures(*wanted: str | Column) -> list[Column]:
-    """Aggregates in the order given: shared ones by name, any other as a column."""
-    return [_MEASURES[item]().alias(item) if isinstance(item, str) else item for item in wanted]
+def _aggregated(facts: DataFrame, keys: Sequence[str | Column], wanted: Sequence[str | Column]) -> DataFrame:
+    aggregates = (_MEASURES[item]().alias(item) if isinstance(item, str) else item for item in wanted)
+    return facts.groupBy(*keys).agg(*aggregates)
+
+
+def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """Combine summaries that have the same keys and different measures. Unlike a join, this matches null keys."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
 def summarize(facts: DataFrame, keys: Sequence[str | Column], *wanted: str | Column) -> DataFrame:
-    """One row per combination of ``keys``, null keys included, with the ``wanted`` measures."""
-    return facts.groupBy(*keys).agg(*measures(*wanted))
+    """One row per combination of ``keys``, nulls included, with shared measures by name and others as columns.
+
+    Counting distinct videos shuffles a row per video, and Spark attaches the partial sums of all other measures
+    to each, unless creators are counted as well. Counting videos in a pass of their own halves that shuffle.
+    """
+    names = [item if isinstance(item, str) else None for item in wanted]
+    if "video_count" not in names or len(names) == 1 or {"creator_count", "active_creators"}.intersection(names):
+        return _aggregated(facts, keys, wanted)
+    place = names.index("video_count")
+    sums = _aggregated(facts, keys, wanted[:place] + wanted[place + 1 :])
+    columns = sums.columns
+    columns.insert(len(keys) + place, "video_count")
+    return side_by_side(columns[: len(keys)], sums, _aggregated(facts, keys, ["video_count"])).select(*columns)

@@ -32,8 +32,14 @@ def resolved_channels(channels: DataFrame) -> DataFrame:
     return channels.where(present("channel_id", "subscriber_count"))
 
 
+def channel_videos(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each channel's recent videos with their statistics. A video without any is kept, with zeros."""
+    recent, stats = api.recent_videos(responses, rules), api.video_stats(responses, rules)
+    return attach(recent, stats, ["video_id"]).fillna(_WITHOUT_STATS)
+
+
 def skipped_creators(channels: DataFrame, recent: DataFrame) -> DataFrame:
-    """The rows of ``look_up_channels`` that yield no videos, each with the first step that failed."""
+    """The rows of ``look_up_channels`` that yield no ``recent`` videos, each with the first step that failed."""
     listed = recent.where(F.col("recency_rank") == 1).select("channel_id", "video_id")
     steps = {"channel_id": "no_channel", "subscriber_count": "no_stats", "video_id": "no_videos"}
     reason = first_match((F.col(found).isNull(), label) for found, label in steps.items())
@@ -44,11 +50,8 @@ def skipped_creators(channels: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
 
-def assemble_extract(
-    channels: DataFrame, recent: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The snapshot layout: a row per roster row and recent video, with zeros where statistics are missing."""
-    videos = attach(recent.drop("recency_rank"), stats, ["video_id"]).fillna(_WITHOUT_STATS)
+def assemble_extract(channels: DataFrame, videos: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The snapshot layout: one row for each row of ``look_up_channels`` and each of its ``channel_videos``."""
     measured = attach_salted(resolved_channels(channels), videos, ["channel_id"], "inner").withColumns(
         {
             "platform": F.lit(YOUTUBE),

@@ -90,9 +90,14 @@ def tiktok_metric_audit(tiktok: DataFrame) -> DataFrame:
 
 
 def duplicate_videos(facts: DataFrame) -> DataFrame:
-    """Videos that the fact table holds more than once, with the views and spend that are counted twice."""
+    """Videos that the fact table holds more than once, with the views and spend that are counted twice.
+
+    Suspects are found by shuffling only a hash per row; the exact figures are then computed for them alone.
+    """
+    videos = facts.where(present("video_id")).withColumn("video", F.xxhash64("platform", "video_id"))
+    suspects = work_table(videos.groupBy("video").count().where(F.col("count") > 1).select("video"))
     return summarize(
-        facts.where(present("video_id")),
+        attach_salted(videos, suspects, ["video"], "left_semi"),
         ["platform", "video_id"],
         "row_count",
         F.count_distinct("campaign").alias("campaign_count"),

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reachledger.operators import pull
-from reachledger.operators import responses as api
 from reachledger.operators.extracts import creator_profile, snapshot_sizes, taken_at, tier_profile
 from reachledger.plans.output import run_together, write_counted
 from reachledger.rules import DEFAULT_RULES, Rules
@@ -43,11 +42,11 @@ def pull_youtube(
     # The snapshot and the list of skipped creators both need these, and parsing is the costly part.
     shared = {
         "channels": lambda: work_table(pull.look_up_channels(roster, responses)),
-        "recent": lambda: work_table(api.recent_videos(responses, rules)),
+        "videos": lambda: work_table(pull.channel_videos(responses, rules)),
     }
     channels, recent = run_together(spark, shared).values()
 
-    extract = pull.assemble_extract(channels, recent, api.video_stats(responses, rules), rules)
+    extract = pull.assemble_extract(channels, recent, rules)
     writes = {
         "snapshot": partial(snapshots.write_snapshot, extract, raw_dir, snapshots.YOUTUBE_PREFIX, run_time),
         "skipped": partial(write_counted, pull.skipped_creators(channels, recent), f"{report_dir}/skipped_creators"),

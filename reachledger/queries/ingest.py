@@ -63,7 +63,7 @@ def classify_video_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_youtube_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a YouTube pull would write, without writing them."""
     channels = work_table(_channels(spark, data_dir))
-    return pull.assemble_extract(channels, recent_videos(spark, data_dir), flatten_video_stats(spark, data_dir))
+    return pull.assemble_extract(channels, pull.channel_videos(_responses(spark, data_dir)))
 
 
 def youtube_pull_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,11 @@ WINDOW whole AS (PARTITION BY platform),
 
 # A recipient is capped if the pool could pay everybody at the level at which that recipient's cap binds.
 CAPPED_BUDGET_PLAN = f"""
-WITH scorecard AS ({SCORECARD}),
+WITH scorecard AS (
+    SELECT * REPLACE (spend AS total_spend)
+    FROM ({SCORECARD})
+    JOIN (SELECT creator_handle, platform, tier, campaign, sum({units("modeled_spend_usd")}) / {ONE} AS spend
+          FROM video_facts GROUP BY ALL) USING (creator_handle, platform, tier, campaign)),
 pools AS (
     SELECT campaign, coalesce(sum(greatest(total_spend, 0)) FILTER (recommendation = 'Cut'), 0) AS pool
     FROM scorecard GROUP BY 1),

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run half an hour off any whole UTC hour.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A task gets two attempts, so that tests can fail the first.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

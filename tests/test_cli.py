@@ -34,7 +34,7 @@ INPUT_TABLES = {
         "assign-holdouts --roster --output-dir out --seed=3",
         "forecast --facts --output-dir out --first-day=2025-03-01",
         "train-strong-er --facts --output-dir fit; score-strong-er --planned --model-dir fit/model --output-dir out",
-        "stream-pull-health --responses --job-dir out",
+        "stream-pull-health --responses --job-dir out --files-per-batch=1",
     ],
     ids=lambda script: script.split()[0],
 )
