@@ -31,6 +31,7 @@ JOBS: dict[str, Callable] = {
     "readout": readout.deliver_readout,
     "quarantine-responses": quarantine.quarantine_responses,
     "validate-snapshots": quarantine.validate_snapshots,
+    "check-archive": stores.report_unreadable_files,
     "backfill": stores.backfill_archive,
     "store-months": stores.store_facts_by_month,
     "upsert-videos": stores.upsert_video_metrics,

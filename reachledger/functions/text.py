@@ -1,6 +1,6 @@
 """Reading values out of text: typed fields, complete JSON documents and tag lists."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -9,6 +9,9 @@ from reachledger.schemas import COUNT, DATE, NUMBER, TEXT
 _NUMERAL = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# A bar with the spaces around it. The look-behind keeps a long run of spaces from being scanned over and over.
+_TAG_SEPARATOR = r"(?:(?<! ) ++)?\| *+"
+
 
 def typed_sql(text: str, kind: DataType) -> str:
     """SQL that reads the text expression ``text`` as ``kind``; null if it is unreadable or NaN.
@@ -39,7 +42,14 @@ def parse_json(text: str, schema: str, *, allow_nan: bool = False) -> Column:
     return F.from_json(envelope, f"content {schema}, complete BOOLEAN", options)
 
 
+def with_parsed_json(rows: DataFrame, text: str, schema: str, *, allow_nan: bool = False) -> DataFrame:
+    """Add the ``content`` and ``complete`` of ``parse_json`` as columns, parsing each text only once.
+
+    They come out of a one-element generator, because Spark would copy a plain expression into every later filter.
+    """
+    return rows.select("*", F.inline(F.array(parse_json(text, schema, allow_nan=allow_nan))))
+
+
 def tag_set(tags: Column | str = "tags") -> Column:
     """The distinct lower-cased tags of a ``|``-separated list, without outer spaces or empty pieces."""
-    cleaned = F.trim(F.lower(tags))
-    return F.array_distinct(F.array_remove(F.split(cleaned, r" *\| *"), ""))
+    return F.array_distinct(F.array_remove(F.split(F.trim(F.lower(tags)), _TAG_SEPARATOR), ""))

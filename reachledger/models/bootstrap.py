@@ -11,7 +11,7 @@ from reachledger.functions.conditions import present
 from reachledger.functions.numeric import number
 from reachledger.operators.keyed import attach
 from reachledger.rules import DEFAULT_RULES, Rules
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 _GROUP = ["platform", "tier"]
 _SIDE = [*_GROUP, "is_post"]

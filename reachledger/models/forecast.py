@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachledger.functions.conditions import present
 from reachledger.functions.numeric import is_finite, mean, number, pooled_mean, subtotals
 from reachledger.operators.keyed import attach
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 
 def forecast_engagement(

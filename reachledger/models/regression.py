@@ -11,7 +11,7 @@ from reachledger.functions.conditions import present
 from reachledger.functions.numeric import is_finite
 from reachledger.models import ridge
 from reachledger.operators.keyed import attach
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 
 def _with_log_rate(facts: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from reachledger.operators.keyed import attach
 from reachledger.schemas import NUMBER, TEXT, layout
-from reachledger.sources.tables import small_table
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize, small_table
 
 TERM = ["platform", "term"]
 DIRECT_LIMIT = 250

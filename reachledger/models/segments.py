@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reachledger.functions.conditions import present
 from reachledger.functions.numeric import is_finite, mean
-from reachledger.sources.workspace import work_table
+from reachledger.schemas import CREATOR
+from reachledger.workspace import work_table
 
-CREATOR = ("creator_handle", "platform")
 FEATURES = ("engagement_rate", "view_reach_ratio", "watch_time_index", "cost_per_engagement")
 
 _AXES = tuple(f"standard_{name}" for name in FEATURES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reachledger.functions.numeric import or_zero
 from reachledger.operators.keyed import attach
 from reachledger.schemas import NUMBER, prefixed
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 STAGES = {
     "tier": ("platform", "tier"),

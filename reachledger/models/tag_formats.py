@@ -16,7 +16,7 @@ from reachledger.functions.numeric import or_zero
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import attach, first_per_key
 from reachledger.rules import FORMAT_KEYWORDS, UNCLASSIFIED_FORMAT
-from reachledger.sources.workspace import work_table
+from reachledger.workspace import work_table
 
 # Evidence is added in whole millionths, so that neither tag order nor partitioning can decide a near tie.
 _EVIDENCE_UNITS = 1e6

@@ -12,7 +12,7 @@ from reachledger.functions.numeric import mean, pooled_mean, pooled_total, round
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import attach, first_per_key
 from reachledger.operators.measures import summarize
-from reachledger.sources.workspace import work_table
+from reachledger.workspace import work_table
 
 
 def _plain(text: Column | str) -> Column:

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is kept."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that rank, iterate or look for hot keys compute an intermediate result when they are called.
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.operators.keyed import attach
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

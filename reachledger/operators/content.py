@@ -8,9 +8,9 @@ from reachledger.functions.conditions import present
 from reachledger.functions.text import tag_set
 from reachledger.operators.keyed import HOT_KEY_ROWS, attach, first_per_key, hot_keys, top_per_key
 from reachledger.operators.measures import summarize
-from reachledger.sources.workspace import work_table
+from reachledger.schemas import CREATOR
+from reachledger.workspace import work_table
 
-CREATOR = ("creator_handle", "platform")
 RANKING = ("campaign", "platform")
 
 

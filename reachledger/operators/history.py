@@ -10,8 +10,8 @@ from reachledger.functions.numeric import MILLION, mean
 from reachledger.operators.keyed import first_per_key
 from reachledger.rules import DEFAULT_RULES, Rules
 
-VIDEO = ("platform", "video_id")
-CREATOR = ("platform", "creator_handle")
+_VIDEO_KEYS = ("platform", "video_id")
+_CREATOR_KEYS = ("platform", "creator_handle")
 _COUNTS = {"view_count": "views", "like_count": "likes", "comment_count": "comments"}
 
 
@@ -25,7 +25,7 @@ def snapshot_changes(two_snapshots: DataFrame) -> DataFrame:
     is_newest, old, new = F.col("is_newest"), F.col("old"), F.col("new")
     readings = (
         two_snapshots.where(present("video_id"))
-        .groupBy(*VIDEO)
+        .groupBy(*_VIDEO_KEYS)
         .agg(F.max(F.when(~is_newest, _counts())).alias("old"), F.max(F.when(is_newest, _counts())).alias("new"))
     )
     change = first_match([(old.isNull(), "added"), (new.isNull(), "removed")], "changed")
@@ -34,18 +34,18 @@ def snapshot_changes(two_snapshots: DataFrame) -> DataFrame:
         for name, short in _COUNTS.items()
         for side in ("old", "new")
     )
-    return readings.where(~old.eqNullSafe(new)).select(*VIDEO, change.alias("change_type"), *sides)
+    return readings.where(~old.eqNullSafe(new)).select(*_VIDEO_KEYS, change.alias("change_type"), *sides)
 
 
 def view_growth(extracts: DataFrame) -> DataFrame:
     """The views that each video gained since its previous count. Downward corrections stay negative."""
     counted = extracts.where(present("video_id", "view_count"))
-    readings = counted.groupBy(*VIDEO, "snapshot_ts").agg(F.max("view_count").alias("view_count"))
-    history = Window.partitionBy(*VIDEO).orderBy("snapshot_ts")
+    readings = counted.groupBy(*_VIDEO_KEYS, "snapshot_ts").agg(F.max("view_count").alias("view_count"))
+    history = Window.partitionBy(*_VIDEO_KEYS).orderBy("snapshot_ts")
     days = (F.unix_micros("snapshot_ts") - F.unix_micros("prior_snapshot_ts")) / (SECONDS_PER_DAY * MILLION)
     return (
         readings.select(
-            *VIDEO,
+            *_VIDEO_KEYS,
             "snapshot_ts",
             F.lag("snapshot_ts").over(history).alias("prior_snapshot_ts"),
             "view_count",
@@ -59,13 +59,13 @@ def view_growth(extracts: DataFrame) -> DataFrame:
 def recommendation_changes(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each snapshot in which a creator's rule-based recommendation differs from their previous one."""
     recommendation = rule_recommendation(mean("engagement_rate"), mean("view_reach_ratio"), rules)
-    history = Window.partitionBy(*CREATOR).orderBy("snapshot_ts")
+    history = Window.partitionBy(*_CREATOR_KEYS).orderBy("snapshot_ts")
     return (
         extracts.where(present("creator_handle"))
-        .groupBy(*CREATOR, "snapshot_ts")
+        .groupBy(*_CREATOR_KEYS, "snapshot_ts")
         .agg(recommendation.alias("recommendation"))
         .select(
-            *CREATOR,
+            *_CREATOR_KEYS,
             "snapshot_ts",
             F.lag("snapshot_ts").over(history).alias("prior_snapshot_ts"),
             "recommendation",
@@ -81,16 +81,16 @@ def merge_video_metrics(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     The merge only takes minima and maxima, so neither the order of snapshots nor a repeat matters.
     """
     arrived = snapshot.where(present("video_id")).selectExpr(
-        *VIDEO, "snapshot_ts AS first_seen_ts", "snapshot_ts AS last_seen_ts", *_COUNTS
+        *_VIDEO_KEYS, "snapshot_ts AS first_seen_ts", "snapshot_ts AS last_seen_ts", *_COUNTS
     )
     return (
         current.unionByName(arrived)
-        .groupBy(*VIDEO)
+        .groupBy(*_VIDEO_KEYS)
         .agg(
             F.min("first_seen_ts").alias("first_seen_ts"),
             F.max(F.struct("last_seen_ts", *_COUNTS)).alias("latest"),
         )
-        .select(*VIDEO, "first_seen_ts", "latest.*")
+        .select(*_VIDEO_KEYS, "first_seen_ts", "latest.*")
     )
 
 
@@ -100,18 +100,18 @@ def merge_tier_history(periods: DataFrame, snapshot: DataFrame) -> DataFrame:
     A period lists the ``snapshots`` that confirmed it. That lets a snapshot be applied again without
     effect, and lets one that arrives out of order split the period into which it falls.
     """
-    sighting = (*CREATOR, "snapshot_ts")
+    sighting = (*_CREATOR_KEYS, "snapshot_ts")
     votes = snapshot.where(present("creator_handle", "tier")).groupBy(*sighting, "tier").count()
-    recorded = periods.selectExpr(*CREATOR, "explode(snapshots) AS snapshot_ts", "tier", "0L AS count")
-    candidates = votes.unionByName(recorded).repartition(*CREATOR)
+    recorded = periods.selectExpr(*_CREATOR_KEYS, "explode(snapshots) AS snapshot_ts", "tier", "0L AS count")
+    candidates = votes.unionByName(recorded).repartition(*_CREATOR_KEYS)
     tiers = first_per_key(candidates, sighting, [F.desc("count"), "tier"])
 
-    history = Window.partitionBy(*CREATOR).orderBy("snapshot_ts")
+    history = Window.partitionBy(*_CREATOR_KEYS).orderBy("snapshot_ts")
     starts_period = ~F.col("tier").eqNullSafe(F.lag("tier").over(history))
     return (
         tiers.withColumn("start", F.when(starts_period, F.col("snapshot_ts")))
         .withColumn("valid_from", F.max("start").over(history))
-        .groupBy(*CREATOR, "valid_from", "tier")
+        .groupBy(*_CREATOR_KEYS, "valid_from", "tier")
         .agg(F.count("*").alias("snapshot_count"), F.sort_array(F.collect_list("snapshot_ts")).alias("snapshots"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*CREATOR).orderBy("valid_from")))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_CREATOR_KEYS).orderBy("valid_from")))
     )

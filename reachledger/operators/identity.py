@@ -8,7 +8,7 @@ from reachledger.functions.numeric import mean, or_zero, total
 from reachledger.operators.components import connected_components
 from reachledger.operators.keyed import attach
 from reachledger.rules import PLATFORMS, TIKTOK, YOUTUBE
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 # Shorter stems are one edit apart by chance too often to suggest anything.
 MIN_STEM_FOR_EDIT = 6
@@ -56,9 +56,8 @@ def _wildcard_patterns(handles: DataFrame, name: str) -> DataFrame:
         .select(name)
         .distinct()
         .selectExpr(name, f"explode(sequence(0, 2 * length({name}))) AS slot")
-        .selectExpr(
-            name, f"xxhash64(concat(left({name}, slot >> 1), '*', substr({name}, (slot + 3) >> 1))) AS pattern"
-        )
+        # Even slots are the gaps, and odd slots the characters.
+        .selectExpr(name, f"concat(left({name}, slot >> 1), '*', substr({name}, (slot + 3) >> 1)) AS pattern")
     )
 
 
@@ -79,7 +78,7 @@ def handle_match_candidates(facts: DataFrame) -> DataFrame:
     one_edit_apart = (
         _wildcard_patterns(youtube, "youtube_stem")
         .join(_wildcard_patterns(tiktok, "tiktok_stem"), "pattern")
-        .where("youtube_stem != tiktok_stem AND levenshtein(youtube_stem, tiktok_stem, 1) = 1")
+        .where("youtube_stem != tiktok_stem")
         .drop("pattern")
     )
     equal = youtube.selectExpr("youtube_stem", "youtube_stem AS tiktok_stem")

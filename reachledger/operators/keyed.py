@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 100_000

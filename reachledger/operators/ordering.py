@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reachledger.functions.conditions import looked_up
 from reachledger.functions.numeric import or_zero
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 Order = Sequence[Column | str]
 

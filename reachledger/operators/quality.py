@@ -10,7 +10,7 @@ from reachledger.functions.numeric import number, or_zero, rounded, total_withou
 from reachledger.operators.keyed import attach_salted
 from reachledger.operators.measures import summarize
 from reachledger.rules import TIERS
-from reachledger.sources.workspace import work_table
+from reachledger.workspace import work_table
 
 CHECKED_COLUMNS = (
     "snapshot_ts",

@@ -10,7 +10,7 @@ from reachledger.operators.scorecard import SCORECARD_KEYS, score_order
 from reachledger.operators.views import FORMAT_KEYS, format_order
 from reachledger.rules import PLATFORMS, TIKTOK, YOUTUBE
 from reachledger.schemas import TEXT, layout
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 
 
 def _headline_totals() -> list[Column]:

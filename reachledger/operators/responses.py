@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reachledger.functions.conditions import first_match, present
 from reachledger.functions.dates import duration_seconds
 from reachledger.functions.numeric import or_zero
-from reachledger.functions.text import parse_json
+from reachledger.functions.text import parse_json, with_parsed_json
 from reachledger.operators.keyed import attach, first_per_key, top_per_key
 from reachledger.rules import DEFAULT_RULES, Rules
 
@@ -41,14 +41,11 @@ def _count(field: str) -> Column:
 
 def usable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's usable responses, each with its ``items`` parsed. Works on batches and streams."""
-    reply = parse_json("body", f"STRUCT<items: ARRAY<STRUCT<{ITEM_FIELDS[endpoint]}>>>")
-    envelope = ("response_id", "request_key", "fetched_at")
+    answered = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK))
     return (
-        responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK))
-        # After a plain projection, the filter would be pushed down and parse each body again.
-        .select(*envelope, F.inline(F.array(reply)))
+        with_parsed_json(answered, "body", f"STRUCT<items: ARRAY<STRUCT<{ITEM_FIELDS[endpoint]}>>>")
         .where("complete AND content IS NOT NULL")
-        .select(*envelope, "content.items")
+        .select("response_id", "request_key", "fetched_at", "content.items")
     )
 
 

@@ -12,8 +12,7 @@ from reachledger.operators.keyed import attach, attach_salted
 from reachledger.operators.measures import summarize
 from reachledger.operators.ordering import running_totals
 from reachledger.rules import DEFAULT_RULES, TIKTOK, YOUTUBE, Rules
-
-CREATOR = ("creator_handle", "platform")
+from reachledger.schemas import CREATOR
 
 
 def price_from_rate_card(tiktok: DataFrame, rules: Rules = DEFAULT_RULES, *, strict: bool = False) -> DataFrame:

@@ -12,8 +12,7 @@ from reachledger.functions.dates import week_start
 from reachledger.functions.labels import DECLINE_SHARE
 from reachledger.functions.numeric import falls_below, mean, pooled_mean, subtotals
 from reachledger.operators.measures import summarize
-
-CREATOR = ("creator_handle", "platform")
+from reachledger.schemas import CREATOR
 
 
 def creator_months(facts: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from reachledger.operators.normalize import conform
 from reachledger.operators.ordering import Order, category_rank, numbered, numbered_summary
 from reachledger.operators.trends import creator_monthly_trend
 from reachledger.rules import DEFAULT_RULES, FUNNEL_STAGES, TIERS, Rules
+from reachledger.schemas import CREATOR
 
 FACT_VIEW = "analytics"
-CREATOR_KEYS = ("creator_handle", "platform", "tier")
+CREATOR_KEYS = (*CREATOR, "tier")
 FORMAT_KEYS = ("platform", "content_format", "funnel_stage")
 
 
@@ -34,11 +35,9 @@ def video_metrics(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def best_format(facts: DataFrame) -> DataFrame:
     """Each creator's format with the highest mean engagement rate on a platform; ties go by name."""
-    creator = ("creator_handle", "platform")
-    formats = facts.groupBy(*creator, F.col("content_format").alias("best_format")).agg(
-        mean("engagement_rate").alias("er")
-    )
-    return first_per_key(formats, creator, [F.desc("er"), "best_format"]).drop("er")
+    formats = facts.groupBy(*CREATOR, "content_format").agg(mean("engagement_rate").alias("er"))
+    best = first_per_key(formats, CREATOR, [F.desc("er"), "content_format"])
+    return best.selectExpr(*CREATOR, "content_format AS best_format")
 
 
 def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -65,7 +64,7 @@ def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         return scorecard
     columns = scorecard.columns
     columns.insert(columns.index("avg_wti") + 1, "best_format")
-    return attach(scorecard, best_format(facts), ["creator_handle", "platform"]).select(*columns)
+    return attach(scorecard, best_format(facts), CREATOR).select(*columns)
 
 
 def funnel_stage(facts: DataFrame) -> DataFrame:
@@ -133,8 +132,7 @@ def alerts(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         creator_monthly_trend(facts)
         .where(prior.isNotNull())
         .select(
-            "creator_handle",
-            "platform",
+            *CREATOR,
             "period_month",
             F.round(current, 5).alias("current_er"),
             F.round(prior, 5).alias("prior_er"),
@@ -198,7 +196,7 @@ def dashboard_views(rules: Rules = DEFAULT_RULES) -> dict[str, View]:
         ),
         "vw_alerts": View(
             lambda facts: alerts(facts, rules),
-            lambda: ["er_pct_change", "creator_handle", "platform", "period_month"],
+            lambda: ["er_pct_change", *CREATOR, "period_month"],
             grows=True,
         ),
     }

@@ -14,7 +14,7 @@ from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import TIKTOK_EXTRACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
 from reachledger.sources import snapshots
 from reachledger.sources.csv_files import read_export
-from reachledger.sources.workspace import work_table
+from reachledger.workspace import work_table
 
 log = logging.getLogger(__name__)
 

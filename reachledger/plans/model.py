@@ -14,7 +14,7 @@ from reachledger.rules import DEFAULT_RULES, PLATFORMS, Rules
 from reachledger.schemas import FACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT, require_columns
 from reachledger.sources.csv_files import read_export
 from reachledger.sources.snapshots import TIKTOK_PREFIX, YOUTUBE_PREFIX, read_latest_snapshot
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from reachledger.operators.views import dashboard_views
 from reachledger.plans.output import export_tables
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.sources.csv_files import read_export
-from reachledger.sources.workspace import materialize
+from reachledger.workspace import materialize
 
 
 def deliver_readout(

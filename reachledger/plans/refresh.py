@@ -16,7 +16,7 @@ from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import COUNT, TEXT, layout
 from reachledger.sources import filesystem
 from reachledger.sources.snapshots import TIKTOK_PREFIX, time_stamp
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from reachledger.plans.output import export_tables
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import FACTS
 from reachledger.sources.csv_files import read_export
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 
 
 def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:

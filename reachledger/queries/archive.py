@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachledger.plans.stores import backfill_archive, report_unreadable_files
 from reachledger.sources import archive
 from reachledger.sources.tables import read_table
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def read_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reachledger.operators.measures import summarize
 from reachledger.plans.report import export_views, read_view, reconcile
 from reachledger.rules import DOCUMENTED_RULES
 from reachledger.sources.tables import read_facts
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from reachledger.models.themes import discover_themes
 from reachledger.operators import sketches
 from reachledger.plans import studies
 from reachledger.sources.tables import read_facts, read_table
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def approx_distinct_trend(spark: SparkSession, data_dir: str) -> DataFrame:

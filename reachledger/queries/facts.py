@@ -10,7 +10,7 @@ from reachledger.plans import model, quarantine, stores
 from reachledger.plans.ingest import land_both_platforms
 from reachledger.plans.refresh import refresh
 from reachledger.sources.tables import read_extracts, read_facts, read_table
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def normalize_youtube(spark: SparkSession, data_dir: str) -> DataFrame:

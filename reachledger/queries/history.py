@@ -6,7 +6,7 @@ from reachledger.operators import history
 from reachledger.operators.extracts import newest_snapshots, stack_platforms
 from reachledger.plans import stores
 from reachledger.sources.tables import read_extracts
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

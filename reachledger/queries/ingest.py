@@ -9,7 +9,7 @@ from reachledger.operators import responses as api
 from reachledger.plans import ingest
 from reachledger.plans.quarantine import quarantine_responses
 from reachledger.sources.tables import read_table
-from reachledger.sources.workspace import new_folder, work_table
+from reachledger.workspace import new_folder, work_table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

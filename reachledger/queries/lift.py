@@ -6,7 +6,7 @@ from reachledger.models.bootstrap import phase_lift_interval
 from reachledger.operators import holdout, lift, search
 from reachledger.plans import studies
 from reachledger.sources.tables import read_facts, read_table
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def _playbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from reachledger.operators import readout, scorecard, views
 from reachledger.operators.ordering import numbered
 from reachledger.plans.readout import deliver_readout
 from reachledger.sources.tables import read_facts
-from reachledger.sources.workspace import new_folder
+from reachledger.workspace import new_folder
 
 
 def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

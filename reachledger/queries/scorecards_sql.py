@@ -1,17 +1,7 @@
 """DuckDB statements of the scorecard and readout queries."""
 
 from reachledger.queries import dashboard_sql as dashboard
-from reachledger.queries.exact_sql import (
-    AVG_CPE,
-    AVG_ER,
-    ONE,
-    PCT_STRONG,
-    VIDEO_COUNT,
-    mean,
-    quotient,
-    total,
-    units,
-)
+from reachledger.queries.exact_sql import AVG_CPE, AVG_ER, ONE, PCT_STRONG, VIDEO_COUNT, mean, quotient, total, units
 
 _KEYS = "creator_handle, platform, tier, campaign"
 _VIEWS = "coalesce(sum(view_count), 0)::BIGINT AS total_views"

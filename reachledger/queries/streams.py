@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.sources.tables import stream_table
-from reachledger.sources.workspace import new_folder
 from reachledger.streaming import alerts, facts, matching, responses
+from reachledger.workspace import new_folder
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:

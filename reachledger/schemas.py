@@ -22,6 +22,9 @@ NUMBER = DoubleType()
 DATE = DateType()
 TIMESTAMP = TimestampType()
 
+# A handle identifies a creator only within one platform.
+CREATOR = ("creator_handle", "platform")
+
 
 def layout(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

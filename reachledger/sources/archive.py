@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachledger.functions.dates import SECONDS_PER_DAY
-from reachledger.functions.text import parse_json, typed_sql
+from reachledger.functions.text import typed_sql, with_parsed_json
 from reachledger.schemas import DATE, LEGACY_EXTRACT, NUMBER
 from reachledger.sources.filesystem import qualified
 from reachledger.sources.snapshots import YOUTUBE_PREFIX, latest_snapshot_path
@@ -76,11 +76,10 @@ def _typed(text: DataFrame, date_sql: str) -> DataFrame:
 
 def _json_files(files: DataFrame) -> DataFrame:
     """Every JSON file with its ``records``, which are null unless it is one complete array of objects."""
-    parsed = files.where(F.col("file_path").endswith(".json")).select(
-        "file_path", parse_json("file_text", _JSON_RECORDS, allow_nan=True).alias("json")
-    )
-    readable = F.col("json.complete") & F.forall("json.content", lambda record: record.isNotNull())
-    return parsed.select("file_path", F.when(readable, F.col("json.content")).alias("records"))
+    json_files = files.where(F.col("file_path").endswith(".json"))
+    parsed = with_parsed_json(json_files, "file_text", _JSON_RECORDS, allow_nan=True)
+    readable = F.col("complete") & F.forall("content", lambda record: record.isNotNull())
+    return parsed.select("file_path", F.when(readable, F.col("content")).alias("records"))
 
 
 def json_records(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Timestamped full extracts in a raw folder. The newest replaces all others, and none is ever changed."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from reachledger.sources import filesystem
 from reachledger.sources.csv_files import read_csv, read_export, write_csv
 
+log = logging.getLogger(__name__)
+
 # A snapshot is named by its platform's prefix and its UTC time.
 YOUTUBE_PREFIX = "youtube_raw_"
 TIKTOK_PREFIX = "tiktok_synthetic_"
@@ -56,21 +59,24 @@ def write_snapshot(rows: DataFrame, folder: str, prefix: str, taken_at: datetime
 def write_snapshots(extracts: DataFrame, folder: str, prefix: str) -> list[str]:
     """Publish one snapshot per second of ``snapshot_ts``, in a single write, and return all their paths.
 
-    Snapshots that are already there are left as they are.
+    Snapshots that are already there are left as they are, with a warning if their extract has since changed size.
     """
     spark = extracts.sparkSession
     rows = extracts.withColumn("second", F.unix_seconds("snapshot_ts")).drop("snapshot_ts")
-    paths = {
-        second: f"{folder}/{prefix}{time_stamp(datetime.fromtimestamp(second, UTC))}"
-        for (second,) in rows.select("second").distinct().collect()
-    }
-    pending = sorted(second for second, path in paths.items() if not filesystem.exists(spark, path))
+    sizes = dict(rows.groupBy("second").count().collect())
+    paths = {second: f"{folder}/{prefix}{time_stamp(datetime.fromtimestamp(second, UTC))}" for second in sorted(sizes)}
+    pending = []
+    for second, path in paths.items():
+        if not filesystem.exists(spark, path):
+            pending.append(second)
+        elif (published := read_export(spark, path, rows.drop("second").schema).count()) != sizes[second]:
+            log.warning("%s keeps its %d rows, although its extract now has %d", path, published, sizes[second])
     if pending:
         with filesystem.staged(spark, folder) as staging:
             write_csv(rows.where(F.col("second").isin(pending)), staging, partition_by=["second"])
             for second in pending:
                 filesystem.publish(spark, f"{staging}/second={second}", paths[second])
-    return sorted(paths.values())
+    return list(paths.values())
 
 
 def read_snapshots(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from reachledger.operators.keyed import first_per_key
 from reachledger.schemas import COUNT, prefixed
 from reachledger.sources import filesystem
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 
 _WHOLE, _CHANGES = "whole", "changes"
 

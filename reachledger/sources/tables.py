@@ -1,11 +1,8 @@
 """The input tables, read with their declared schemas as batches or as streams."""
 
 import posixpath
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachledger.schemas import TABLES, require_columns
@@ -65,9 +62,3 @@ def read_landing(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``schemas.TABLES`` as a stream."""
     return read_landing(spark, table_path(data_dir, name), TABLES[name])
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows as a DataFrame. Handing them over through Arrow starts no Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reachledger.functions.conditions import first_match, present
 from reachledger.functions.labels import DECLINE_SHARE
 from reachledger.functions.numeric import falls_below
-from reachledger.operators.trends import CREATOR, creator_months, with_prior_month
-from reachledger.schemas import COUNT, NUMBER, TEXT, layout, prefixed
+from reachledger.operators.trends import creator_months, with_prior_month
+from reachledger.schemas import COUNT, CREATOR, NUMBER, TEXT, layout, prefixed
 from reachledger.sources.stored_table import StoredTable
 from reachledger.streaming.runner import start_batches, upsert_into
 

@@ -1,12 +1,16 @@
-"""Shared storage for intermediate results, so that losing an executor loses nothing."""
+"""Intermediate results. They are kept in shared storage, so that losing an executor loses nothing."""
 
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterable, Sequence
 from threading import Lock
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SETTING = "spark.checkpoint.dir"
 _SETUP = Lock()
@@ -54,3 +58,9 @@ def work_table(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "work-table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. Handing them over through Arrow starts no Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

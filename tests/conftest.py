@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # No result may depend on the session's zone, so the tests run half an hour off any whole UTC hour.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachledger.schemas import API_RESPONSES, FACTS, TABLES
-from reachledger.sources.tables import small_table, table_path
+from reachledger.sources.tables import table_path
+from reachledger.workspace import small_table
 
 NOON = datetime(2025, 7, 7, 12, tzinfo=UTC)
 

@@ -13,7 +13,7 @@ from reachledger.operators.components import connected_components
 from reachledger.operators.keyed import attach, attach_salted
 from reachledger.queries import dashboard, dashboard_sql, scorecards, scorecards_sql, spend, spend_sql
 from reachledger.schemas import COUNT, TEXT, layout
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 from tests.support import assert_same_table, fact_frame, final_plan, run_sql, settings, values
 
 

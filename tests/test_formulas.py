@@ -83,8 +83,9 @@ def test_publication_dates(spark):
 
 
 def test_tags_lose_case_outer_spaces_and_repeats(spark):
-    tags = [" SPF |spf||  | Lip  Oil|\tCrème ", "", None]
-    assert apply(spark, tag_set("title"), title=tags) == [["spf", "lip  oil", "\tcrème"], [], None]
+    spaced = f"a{' ' * 200_000}b"
+    tags = [" SPF |spf||  | Lip  Oil|\tCrème ", "", None, spaced]
+    assert apply(spark, tag_set("title"), title=tags) == [["spf", "lip  oil", "\tcrème"], [], None, [spaced]]
 
 
 def test_a_youtube_video_from_raw_row_to_dashboard(spark):

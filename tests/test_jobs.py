@@ -40,7 +40,7 @@ def test_snapshot_names_are_in_utc():
     assert snapshots.time_stamp(datetime(2025, 1, 1, 1, 2, 3, tzinfo=timezone(timedelta(hours=2)))) == "20241231_230203"
 
 
-def test_landing_is_all_or_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path):
+def test_landing_is_all_or_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path, caplog):
     tiktok = read_table(spark, tiny_dir, "tiktok_raw")
     with pytest.raises(Exception, match="made-up failure"):
         ingest.land_tiktok(tiktok.withColumn("brand", F.raise_error("made-up failure").cast("string")), str(tmp_path))
@@ -49,6 +49,9 @@ def test_landing_is_all_or_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path
     ingest.land_tiktok(tiktok, str(tmp_path))
     landed = file_contents(tmp_path)
     ingest.land_tiktok(tiktok, str(tmp_path))
+    assert "although" not in caplog.text
+    ingest.land_tiktok(tiktok.union(tiktok.limit(1)), str(tmp_path))
+    assert caplog.text.count("although its extract now has") == 1
     assert file_contents(tmp_path) == landed
     folders = [str(path) for path in tmp_path.glob("tiktok_synthetic_2025????_??????")]
     assert len(folders) == 4

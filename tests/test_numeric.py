@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reachledger.functions import metrics, numeric
 from reachledger.schemas import COUNT, NUMBER, layout
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 from tests.support import fact_frame, values
 
 GROUPED = layout(key=COUNT, x=NUMBER)

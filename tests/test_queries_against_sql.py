@@ -1,5 +1,7 @@
 """Every query with an exact result equals its SQL statement, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reachledger.queries import (
@@ -130,16 +132,25 @@ STATEMENTS = {
     streams.stream_video_stats_upsert: streams_sql.LATEST_VIDEO_COUNTS,
     streams.stream_listing_stats_match: streams_sql.LISTING_MATCHES,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    expected = run_sql(sample_dir, STATEMENTS[query])
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, sample_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def answers(request, spark, sample_dir, awkward_dir):
+    """Spark's and DuckDB's answer for each selected test. Small queries leave cores idle, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def answer(tables, query):
+        return query(spark.newSession(), folders[tables]).toArrow(), run_sql(folders[tables], STATEMENTS[query])
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(answer, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, STATEMENTS[query]))
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_statement(request, answers, tables, query):
+    actual, expected = answers[request.node.name].result()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)

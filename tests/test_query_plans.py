@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from reachledger import workspace
 from reachledger.queries import archive, content, dashboard, facts, history, identity, ingest, lift, scorecards, spend
-from reachledger.sources import fact_store, workspace
+from reachledger.sources import fact_store
 from tests.support import fact_frame, final_plan
 
 
@@ -59,6 +60,10 @@ def test_only_one_endpoint_is_parsed_and_only_once(spark, sample_dir, query):
     assert "EqualTo(endpoint," in plan
 
 
+def test_an_archived_json_file_is_parsed_once(spark, sample_dir):
+    assert final_plan(archive.read_legacy_json(spark, sample_dir)).count("from_json(") == 1
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*, 10, Partial", final_plan(content.top_videos_per_campaign(spark, sample_dir)))
 

@@ -9,7 +9,7 @@ from reachledger import DEFAULT_RULES
 from reachledger.operators import readout, scorecard, spend, views
 from reachledger.rules import DOCUMENTED_RULES
 from reachledger.schemas import NUMBER, TEXT, TIKTOK_SNAPSHOT, layout
-from reachledger.sources.tables import small_table
+from reachledger.workspace import small_table
 from tests.support import fact_frame, frame, values
 
 MEASURES = ("platform", "engagement_rate", "view_reach_ratio", "watch_time_index", "cost_per_engagement")

@@ -13,7 +13,8 @@ from reachledger.plans import stores
 from reachledger.schemas import COUNT, TEXT, TIKTOK_EXTRACTS, YOUTUBE_EXTRACTS, layout
 from reachledger.sources import fact_store
 from reachledger.sources.stored_table import StoredTable
-from reachledger.sources.tables import read_extracts, small_table
+from reachledger.sources.tables import read_extracts
+from reachledger.workspace import small_table
 from tests.support import NOON, assert_same_rows, fact_frame, file_contents, frame, values
 
 PAIRS = layout(key=TEXT, value=COUNT)
