@@ -36,6 +36,7 @@ def solve(terms: DataFrame, vectors: DataFrame, direct_limit: int = DIRECT_LIMIT
 
 
 def _solve_directly(terms: list[Row], vectors: DataFrame) -> DataFrame:
+    """Sum the matrix in Spark. The checked number of terms bounds both a vector's length and the matrix."""
     products = (
         vectors.groupBy(*_VECTOR, "weight")
         .agg(F.collect_list(F.struct("term", "value")).alias("entries"))

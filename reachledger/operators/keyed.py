@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from reachledger.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
+
+# This bounds the broadcast of hot keys. Any beyond it are the lightest, and are handled like ordinary keys.
 _MOST_HOT_KEYS = 100_000
+
 _SALTED_FROM_ROWS = 10_000
 _SAMPLED_SHARE = 0.02
 

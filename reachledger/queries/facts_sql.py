@@ -47,7 +47,9 @@ NEWEST_SCORECARD = f"WITH video_facts AS ({NEWEST_FACTS}) {SCORECARD}"
 REFRESH_ROW_COUNTS = f"""
 WITH video_facts AS MATERIALIZED (
     {youtube_facts(f"({YOUTUBE_EXTRACT})")} UNION ALL {_tiktok_facts(_newest("tiktok_raw"))})
-SELECT 'analytics' AS table_name, platform, count(*) AS row_count FROM video_facts GROUP BY ROLLUP (platform)
+SELECT 'analytics' AS table_name, platform, count(er_flag) AS row_count
+FROM (VALUES ('YouTube'), ('TikTok')) AS platforms (platform) LEFT JOIN video_facts USING (platform)
+GROUP BY ROLLUP (platform)
 UNION ALL SELECT 'creator_scorecard', NULL, count(*) FROM ({SCORECARD})
 UNION ALL SELECT 'platform_summary', NULL, count(*) FROM ({PLATFORM_SUMMARY})
 UNION ALL SELECT view_name, NULL, row_count FROM ({EXPORT_SIZES})"""

@@ -95,7 +95,10 @@ class Rules:
     documented_youtube_optimize_er: float = 0.018
 
     def with_overrides(self, overrides: Mapping[str, Any]) -> "Rules":
-        """A copy changed by a JSON-style mapping, such as ``{"tiktok": {"good_er": 0.08}}``."""
+        """A copy changed by a JSON-style mapping, such as ``{"tiktok": {"good_er": 0.08}}``.
+
+        Benchmarks and scoring are changed field by field; a rate card or keyword table is replaced as a whole.
+        """
         return _overridden(self, overrides)
 
 

@@ -161,7 +161,13 @@ YOUTUBE_EXTRACTS = prefixed(YOUTUBE_SNAPSHOT, snapshot_ts=TIMESTAMP)
 TIKTOK_EXTRACTS = prefixed(TIKTOK_SNAPSHOT, snapshot_ts=TIMESTAMP)
 
 PLANNED_VIDEOS = layout(
-    platform=TEXT, creator_handle=TEXT, tier=TEXT, content_format=TEXT, duration_sec=COUNT, audience_size=COUNT
+    video_id=TEXT,
+    platform=TEXT,
+    creator_handle=TEXT,
+    tier=TEXT,
+    content_format=TEXT,
+    duration_sec=COUNT,
+    audience_size=COUNT,
 )
 
 ARCHIVE_FILES = layout(file_path=TEXT, modified_at=TIMESTAMP, file_text=TEXT)
