@@ -12,6 +12,8 @@ from reachledger.rules import PLATFORMS, TIKTOK, YOUTUBE
 from reachledger.schemas import TEXT, layout
 from reachledger.workspace import small_table
 
+_FORMAT_MEASURES = ("avg_er", "avg_cpe", "pct_strong_er")
+
 
 def _headline_totals() -> list[Column]:
     views = or_zero(F.sum("view_count"))
@@ -77,9 +79,14 @@ def top_performers(scorecard: DataFrame, count: int = 3) -> DataFrame:
     return _leaders(scorecard.where(F.col("recommendation") == "Scale"), score_order(), count, *shown)
 
 
+def format_results(facts: DataFrame) -> DataFrame:
+    """Just the part of the format view that ``top_formats`` shows, which takes one pass instead of two."""
+    return summarize(facts, FORMAT_KEYS, *_FORMAT_MEASURES)
+
+
 def top_formats(formats: DataFrame, count: int = 5) -> DataFrame:
-    """The rows of the format view with the highest mean engagement rate."""
-    return _leaders(formats, format_order(), count, *FORMAT_KEYS, "avg_er", "avg_cpe", "pct_strong_er")
+    """The rows of the format view, or of ``format_results``, with the highest mean engagement rate."""
+    return _leaders(formats, format_order(), count, *FORMAT_KEYS, *_FORMAT_MEASURES)
 
 
 def tier_comparison(tiers: DataFrame, platform: str = TIKTOK) -> DataFrame:

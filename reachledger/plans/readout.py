@@ -34,11 +34,12 @@ def deliver_readout(
 
     if scorecard is None:
         scorecard = materialize(scored_scorecard(facts, rules))
+    formats = read_view("vw_format_performance") if read_view else readout.format_results(facts)
     sections = {
         "program_numbers": readout.program_numbers(facts).coalesce(1),
         "top_performers": readout.top_performers(scorecard),
         "tier_comparison": readout.tier_comparison(view("vw_tier_analysis")),
-        "top_formats": readout.top_formats(view("vw_format_performance")),
+        "top_formats": readout.top_formats(formats),
         "funnel_distribution": readout.funnel_distribution(view("vw_funnel_stage")),
         "budget_reallocation": readout.budget_reallocation(scorecard),
         "cpe_gap": readout.cpe_gap(scorecard),

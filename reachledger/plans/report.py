@@ -1,14 +1,14 @@
 """The reporting job: publish the dashboard views and export each as CSV."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.operators.views import dashboard_views, register_views
-from reachledger.plans.output import export_tables
+from reachledger.plans.output import export_tables, run_together
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import FACTS
-from reachledger.sources.csv_files import read_export
+from reachledger.sources.csv_files import read_csv_text, read_export
 from reachledger.workspace import small_table
 
 
@@ -28,11 +28,11 @@ def read_view(spark: SparkSession, export_dir: str, name: str, rules: Rules = DE
     return read_export(spark, f"{export_dir}/{name}", schema)
 
 
-def reconcile(spark: SparkSession, export_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each export's size and its total of views, which must be the same wherever an export carries them."""
+def reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each export's size and total of views, from its files alone. All totals that there are must be equal."""
 
     def measured(name: str) -> DataFrame:
-        rows = read_view(spark, export_dir, name, rules)
+        rows = read_csv_text(spark, f"{export_dir}/{name}")
         carrier = next((column for column in ("view_count", "total_views") if column in rows.columns), "NULL")
         return rows.selectExpr(
             f"'{name}' AS view_name",
@@ -41,4 +41,5 @@ def reconcile(spark: SparkSession, export_dir: str, rules: Rules = DEFAULT_RULES
             f"sum(bigint({carrier})) AS total_views",
         )
 
-    return reduce(DataFrame.unionByName, map(measured, dashboard_views(rules)))
+    sizes = run_together(spark, {name: partial(measured, name) for name in dashboard_views()})
+    return reduce(DataFrame.unionByName, sizes.values())

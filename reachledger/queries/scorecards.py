@@ -55,7 +55,7 @@ def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most engaging content formats."""
-    return readout.top_formats(views.format_performance(read_facts(spark, data_dir)))
+    return readout.top_formats(readout.format_results(read_facts(spark, data_dir)))
 
 
 def tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

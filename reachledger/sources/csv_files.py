@@ -37,13 +37,18 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         name_only_file(rows.sparkSession, path, LONE_PART)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of parts with one header, with every column of that header as text."""
+    return spark.read.options(**_READ_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file of any origin, or a folder of parts with one header, binding columns by name.
 
     The result has those columns of ``schema`` that the header names. Values that cannot be read as their
     type become null, and the record stays.
     """
-    text = spark.read.options(**_READ_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True).csv(path)
+    text = read_csv_text(spark, path)
     header = set(text.columns)
     found = [column for column in schema if column.name in header]
     return text.selectExpr(*(f"{typed_sql(column.name, column.dataType)} AS {column.name}" for column in found))
