@@ -15,7 +15,7 @@ from reachledger.plans import studies
 from reachledger.queries import content_sql, estimates, lift
 from reachledger.schemas import PLAYBOOKS, ROSTER, SEARCH_INTEREST, YOUTUBE_EXTRACTS
 from reachledger.sources.tables import read_facts, read_table
-from tests.support import NOON, assert_same_rows, exported_rows, fact_frame, frame, run_sql, values
+from tests.support import NOON, assert_same_rows, exported_rows, fact_frame, frame, run_sql, settings, values
 
 
 @pytest.fixture(scope="module")
@@ -278,6 +278,14 @@ def test_themes_products_and_their_lift(spark):
     ]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_themes_of_videos_without_a_brand(spark, ansi):
+    rows = [{"video_id": name, "creator_handle": name} for name in "abc"]
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        youtube = frame(spark, YOUTUBE_EXTRACTS, rows, snapshot_ts=NOON, title="My toner", tags="toner")
+        assert values(themes.discover_themes(youtube), "theme", "theme_kind", "title_videos") == [("toner", "topic", 3)]
+
+
 def test_themes_of_the_sample(spark, sample_dir):
     kinds = dict(values(estimates.title_theme_discovery(spark, sample_dir), "theme", "theme_kind"))
     assert kinds["skincare"] == "topic"

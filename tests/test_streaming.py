@@ -63,6 +63,27 @@ def test_shuffled_batches_with_a_replay_give_the_batch_answer(spark, awkward_dir
     assert_same_table(read_result(spark, str(job_dir)).toArrow(), run_sql(awkward_dir, statement))
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    job_dir, landing = str(tmp_path / "job"), tmp_path / "landing"
+    with pytest.raises(FileNotFoundError):
+        read_landing(spark, str(landing), FACTS)
+    landing.mkdir()
+    session_settings = spark.conf.getAll
+    query = facts.start_platform_trend(read_landing(spark, str(landing), FACTS), job_dir, every="100 milliseconds")
+    try:
+        assert spark.conf.getAll == session_settings
+        for number, (video, expected) in enumerate([("v", (1, 1, 5)), ("v", (1, 1, 10)), ("w", (1, 2, 15))]):
+            pq.write_table(fact_frame(spark, [{"video_id": video, "view_count": 5}]).toArrow(), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{number}.parquet")
+            # A look for files that began just before the landing would end the first wait too early.
+            for _ in range(2):
+                query.processAllAvailable()
+            trend = facts.platform_trend(spark, job_dir)
+            assert values(trend, "active_creators", "video_count", "total_views") == [expected]
+    finally:
+        query.stop()
+
+
 def test_alerts_are_raised_revised_and_withdrawn_with_one_notification_each(spark, tmp_path, monkeypatch):
     job_dir, landing = str(tmp_path / "job"), tmp_path / "landing"
 
