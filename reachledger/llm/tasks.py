@@ -20,11 +20,24 @@ from reachledger.workspace import new_folder
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks over whole texts.
+
+    Unless the session says otherwise, Arrow batches are limited to a few megabytes. By default Spark fills them
+    with up to 64 MB, of which the JVM and each Python worker hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import the library when it runs from a source folder rather than from ``--py-files``."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -41,7 +54,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -74,7 +87,7 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def records_to_batches(records: Iterable[tuple], schema: pa.Schema, batch_bytes: int = 4 * SLICE_BYTES) -> Batches:
+def records_to_batches(records: Iterable[tuple], schema: pa.Schema, batch_bytes: int = SLICE_BYTES) -> Batches:
     """Gather tuples into batches, closing a batch when its texts and bytes reach ``batch_bytes``."""
     pending, size = [], 0
     for record in records:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachledger.llm.tasks import id_and_text, ship_library, text_ranges
+from reachledger.llm.tasks import id_and_text, prepare_session, text_ranges
 from reachledger.llm.toxicity_model import Settings, ToxicityModel, fit
 from reachledger.workspace import work_table
 
@@ -50,7 +50,7 @@ def train_toxicity(
 
 
 def _toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
