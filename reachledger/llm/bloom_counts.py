@@ -50,20 +50,20 @@ class LogFrequencyCode:
         return np.packbits(bits, bitorder="little")
 
     def probe(self, filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key; 0 if it is absent."""
-        levels, alive = np.zeros(len(keys), np.uint16), np.arange(len(keys))
-        for level in range(1, len(self.estimates)):
-            present = np.ones(len(alive), np.uint8)
-            for positions in self._positions(keys[alive], level, 8 * len(filter_bytes)):
-                present &= filter_bytes[positions >> 3] >> (positions.astype(np.uint8) & 7)
-            if not len(alive := alive[present.view(bool)]):
-                break
-            levels[alive] = level
+        """The level of each key; 0 if it is absent. The few keys that get far try more and more levels at once."""
+        levels, alive, reached = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+        while len(alive) and len(tried := np.arange(reached + 1, min(reached**2 + 2, len(self.estimates)))):
+            present = np.ones((len(tried), len(alive)), np.uint8)
+            for positions in self._positions(keys[alive], tried[:, None], 8 * len(filter_bytes)):
+                present &= filter_bytes.take(positions >> 3) >> (positions.astype(np.uint8) & 7)
+            unbroken = np.where(present.all(axis=0), len(tried), present.argmin(axis=0) if len(tried) > 1 else 0)
+            levels[alive] += unbroken
+            alive, reached = alive[unbroken == len(tried)], tried[-1]
         return levels
 
-    def _positions(self, keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-        """For each hash function, the bit of each key at one level, by double hashing."""
-        hashed = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
+    def _positions(self, keys: np.ndarray, level: int | np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """For each hash function, the bit of each key at a level, by double hashing."""
+        hashed = mix(keys + np.array(level, np.uint64, ndmin=1) * GOLDEN)
         spread, step = hashed.astype(np.uint32), (hashed >> 32).astype(np.uint32)
         for _ in range(self.hashes):
             spread += step

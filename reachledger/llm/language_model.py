@@ -40,6 +40,9 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 _END, _START = GOLDEN, ~GOLDEN
 _SLICE_BYTES = 4 << 20
 
+# The filter errs far more often than 48-bit hashes collide, so only words, which are counted exactly, keep 64.
+_NGRAM_BITS = ~np.uint64(0xFFFF)
+
 
 @dataclass(frozen=True)
 class Statistics:
@@ -74,7 +77,8 @@ class _Shard(NamedTuple):
         if len(words := np.frombuffer(self.words, np.uint64)):
             asked = np.flatnonzero(keys & 1)
             found = np.minimum(np.searchsorted(words, keys[asked]), len(words) - 1)
-            answers[asked, 1] = np.frombuffer(self.word_counts, np.int64)[found] * (words[found] == keys[asked])
+            counts = np.frombuffer(self.word_counts, f"u{len(self.word_counts) // len(words)}")
+            answers[asked, 1] = counts[found] * (words[found] == keys[asked])
         return answers
 
 
@@ -86,7 +90,7 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(order - 1):
         history = np.roll(keys[-1], 1)
         history[bounds[:-1]] = _START
-        keys.append(mix(history * GOLDEN + keys[0]) & ~np.uint64(1))
+        keys.append(mix(history * GOLDEN + keys[0]) & _NGRAM_BITS)
     return np.stack(keys), bounds
 
 
@@ -106,7 +110,14 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _packed_keys(sorted_keys: np.ndarray) -> bytes:
-    return _packed(np.diff(sorted_keys, prepend=np.uint64(0)))
+    """Sorted keys with the steps between their upper halves in place of those halves."""
+    steps = np.diff(sorted_keys >> 32, prepend=np.uint64(0))
+    return _packed(steps << 32 | sorted_keys.astype(np.uint32))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    numbers = _unpacked(data)
+    return (numbers >> 32).cumsum() << 32 | numbers.astype(np.uint32)
 
 
 def _size(texts: DataFrame) -> tuple[int, int]:
@@ -133,7 +144,7 @@ def train_language_model(
     count = partial(_count, order=len(weights) + 1, n_shards=n_shards)
     counts = dealt_in_turn(map_batches(texts, count, "shard long, keys binary, counts binary"), F.col("shard"))
     shards = work_table(map_batches(counts.sortWithinPartitions("shard"), partial(_build, code=code), _SHARDS))
-    shard_bytes = F.length("filter") + 16 * F.col("n_words")
+    shard_bytes = sum(map(F.length, _Shard._fields))
     size_bytes, n_tokens, n_words = shards.agg(F.sum(shard_bytes), F.sum("n_tokens"), F.sum("n_words")).first()
     statistics = Statistics(code, tuple(weights), n_shards, n_docs, n_tokens or 0, n_words or 0)
     return LanguageModel(shards, size_bytes or 0, statistics)
@@ -152,14 +163,15 @@ def _count(batches: Batches, order: int, n_shards: int) -> Batches:
 
 def _build(batches: Batches, code: LogFrequencyCode) -> Batches:
     for parts in consecutive_groups(batches, ["shard"]):
-        keys = np.concatenate([_unpacked(part).cumsum() for part in parts["keys"].to_pylist()])
+        keys = np.concatenate([_unpacked_keys(part) for part in parts["keys"].to_pylist()])
         counts = np.concatenate([_unpacked(part) for part in parts["counts"].to_pylist()]).view(np.int64)
         counts = counts[np.argsort(keys)]
         keys.sort()
         firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
         words = np.flatnonzero(keys & 1)
-        shard = _Shard(code.build(keys, counts).tobytes(), keys[words].tobytes(), counts[words].tobytes())
+        word_counts = counts[words].astype(np.min_scalar_type(counts[words].max(initial=0)))
+        shard = _Shard(code.build(keys, counts).tobytes(), keys[words].tobytes(), word_counts.tobytes())
         totals = {"n_ngrams": len(keys), "n_words": len(words), "n_tokens": counts[words].sum()}
         yield pa.RecordBatch.from_pylist([{"shard": parts["shard"][0].as_py(), **shard._asdict(), **totals}])
 
@@ -180,7 +192,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
 
 
 def _score_in_place(batches: Batches, shards: Broadcast, statistics: Statistics) -> Batches:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches):
         keys, bounds = _ngram_keys(batch["text"], len(statistics.weights) + 1)
         distinct, positions = np.unique(keys, return_inverse=True)
         answers = np.zeros((len(distinct), 2), np.int64)
@@ -232,7 +244,7 @@ def _score_by_routing(texts: DataFrame, model: LanguageModel) -> DataFrame:
             if lot is None:
                 loaded = {shard: _Shard(*parts)}
             elif shard in loaded:
-                yield lot, shard, _packed(loaded[shard].answer(_unpacked(keys).cumsum(), statistics.code))
+                yield lot, shard, _packed(loaded[shard].answer(_unpacked_keys(keys), statistics.code))
 
     def score(docs: pa.Table, replies: pa.Table) -> pa.Table:
         keys, bounds = _ngram_keys(docs["text"].combine_chunks(), order)
