@@ -2,10 +2,12 @@
 
 A count is rounded down to a level on a logarithmic scale, and the key is inserted once for every level up to its
 own. A lookup probes level after level until one is missing. The level found is never too low.
+
+The filter is blocked (Putze et al., 2007): an entry sets a pattern of bits in one 64-bit word, and the levels of
+a key use neighbouring words. So most lookups touch a single cache line, however large the filter is.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,17 +15,20 @@ import numpy as np
 
 from reachledger.llm.words import GOLDEN, mix
 
+_PATTERN_BITS = 14
+
 
 @dataclass(frozen=True)
 class LogFrequencyCode:
-    """Successive levels are ``base`` times as large. A missing level is mistaken for present once in 2^``hashes``."""
+    """Successive levels are ``base`` times as large. By default one missing level in fourteen seems present."""
 
     base: float = 1.5
     hashes: int = 4
+    bits_per_entry: float = 6.0
 
     def __post_init__(self) -> None:
-        if self.base <= 1 or self.hashes < 1:
-            raise ValueError("The base must be above 1, and there must be a hash function")
+        if self.base <= 1 or self.hashes < 1 or self.bits_per_entry <= 0:
+            raise ValueError("The base must be above 1, and an entry needs a hash function and some room")
 
     @cached_property
     def floors(self) -> np.ndarray:
@@ -36,35 +41,38 @@ class LogFrequencyCode:
         """The middle count of each level."""
         return (self.floors[:-1] + self.floors[1:] - 1) / 2
 
+    @cached_property
+    def _patterns(self) -> np.ndarray:
+        draws = mix(np.arange(1, (self.hashes << _PATTERN_BITS) + 1, dtype=np.uint64) * GOLDEN)
+        return np.bitwise_or.reduce(np.uint64(1) << (draws.reshape(self.hashes, -1) >> 58))
+
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.floors, counts, "right") - 1
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bytes of a filter for distinct keys, sized so that half of its bits are set."""
-        levels = self.levels(counts)
-        bits = np.zeros(8 * math.ceil(levels.sum() * self.hashes / math.log(2) / 8 + 1), bool)
+        """The 64-bit words of a filter for distinct keys."""
+        levels, keys = self.levels(counts), mix(keys)
+        words = np.zeros(math.ceil(levels.sum() * self.bits_per_entry / 64) + 1, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for positions in self._positions(keys, level, len(bits)):
-                bits[positions] = True
-        return np.packbits(bits, bitorder="little")
+            places, patterns = self._entries(keys, np.array([level]), len(words))
+            np.bitwise_or.at(words, places % len(words), patterns)
+        return words
 
-    def probe(self, filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def probe(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it is absent. The few keys that get far try more and more levels at once."""
-        levels, alive, reached = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+        levels, alive, keys, reached = np.zeros(len(keys), np.int64), np.arange(len(keys)), mix(keys), 0
         while len(alive) and len(tried := np.arange(reached + 1, min(reached**2 + 2, len(self.estimates)))):
-            present = np.ones((len(tried), len(alive)), np.uint8)
-            for positions in self._positions(keys[alive], tried[:, None], 8 * len(filter_bytes)):
-                present &= filter_bytes.take(positions >> 3) >> (positions.astype(np.uint8) & 7)
-            unbroken = np.where(present.all(axis=0), len(tried), present.argmin(axis=0) if len(tried) > 1 else 0)
-            levels[alive] += unbroken
-            alive, reached = alive[unbroken == len(tried)], tried[-1]
+            places, patterns = self._entries(keys[alive], tried[:, None], len(words))
+            present = words.take(places, mode="wrap") & patterns == patterns
+            if len(tried) > 1:
+                levels[alive] += present.argmin(axis=0)
+            alive, reached = alive[present.all(axis=0)], tried[-1]
+            levels[alive] = reached
         return levels
 
-    def _positions(self, keys: np.ndarray, level: int | np.ndarray, size: int) -> Iterator[np.ndarray]:
-        """For each hash function, the bit of each key at a level, by double hashing."""
-        hashed = mix(keys + np.array(level, np.uint64, ndmin=1) * GOLDEN)
-        spread, step = hashed.astype(np.uint32), (hashed >> 32).astype(np.uint32)
-        for _ in range(self.hashes):
-            spread += step
-            yield (spread * np.uint64(size) >> 32).view(np.int64)
+    def _entries(self, keys: np.ndarray, levels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word, counting on past the end, and the pattern of bits of each scrambled key at each level."""
+        home = ((keys >> 32) * np.uint64(size) >> 32).view(np.int64)
+        choice = keys * (mix(levels.astype(np.uint64)) | 1) >> 64 - _PATTERN_BITS
+        return home + levels, self._patterns.take(choice.view(np.int64))

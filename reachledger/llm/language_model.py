@@ -73,7 +73,7 @@ class _Shard(NamedTuple):
     def answer(self, keys: np.ndarray, code: LogFrequencyCode) -> np.ndarray:
         """For each key, its level in the filter and, if it is a word, its exact count."""
         answers = np.zeros((len(keys), 2), np.int64)
-        answers[:, 0] = code.probe(np.frombuffer(self.filter, np.uint8), keys)
+        answers[:, 0] = code.probe(np.frombuffer(self.filter, np.uint64), keys)
         if len(words := np.frombuffer(self.words, np.uint64)):
             asked = np.flatnonzero(keys & 1)
             found = np.minimum(np.searchsorted(words, keys[asked]), len(words) - 1)
