@@ -87,9 +87,9 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     words = spaced_words(pc.ascii_lower(texts))
     bounds = words.bounds + np.arange(len(words.bounds))
     keys = [np.insert(words.hashes(), words.bounds[1:], _END) | 1]
-    for _ in range(order - 1):
+    for length in range(1, order):
         history = np.roll(keys[-1], 1)
-        history[bounds[:-1]] = _START
+        history[bounds[:-1]] = _START + np.uint64(length)
         keys.append(mix(history * GOLDEN + keys[0]) & _NGRAM_BITS)
     return np.stack(keys), bounds
 
