@@ -30,24 +30,44 @@ def typed_sql(text: str, kind: DataType) -> str:
     return conversions.get(kind, f"try_cast({text} AS {kind.simpleString()})")
 
 
-def parse_json(text: str, schema: str, *, allow_nan: bool = False) -> Column:
+def _in_envelope(text: str, schema: str, allow_nan: bool = False) -> Column:
     """Parse a text column into a struct of ``content`` and ``complete``.
 
     Spark's parser stops after the first value and salvages what it can from a damaged one. Here the text
-    is placed in an envelope with a closing field, ``complete``, which the parser only reaches if the text
-    is exactly one well-formed value. ``content`` is null if that value is not of the kind ``schema`` names.
+    is placed in an object with a closing field, ``complete``, which the parser only reaches through
+    well-formed JSON. ``content`` is null if the value is not of the kind that ``schema`` names.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
     options = {**_STRICT_JSON, "allowNonNumericNumbers": str(allow_nan).lower()}
     return F.from_json(envelope, f"content {schema}, complete BOOLEAN", options)
 
 
+def _is_one_element(text: Column | str, followed_by: int = 0) -> Column:
+    """Whether the text makes one element of an array. No tail is valid both there and inside an object."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0" * followed_by + "]"))) == 1 + followed_by
+
+
+def is_json_object(text: str) -> Column:
+    """Whether a text column is exactly one well-formed JSON object."""
+    return F.col(text).rlike(r"^\s*\{") & _in_envelope(text, "STRUCT<>")["complete"] & _is_one_element(text)
+
+
+def json_object_variant(text: str) -> Column:
+    """The text as a variant, if it is exactly one JSON object. This is slower than parsing with a schema."""
+    # Text that closes the array early cannot give the right length under two different endings.
+    is_one_object = F.col(text).rlike(r"^\s*\{") & _is_one_element(text) & _is_one_element(text, followed_by=1)
+    return F.when(is_one_object, F.try_parse_json(text))
+
+
 def with_parsed_json(rows: DataFrame, text: str, schema: str, *, allow_nan: bool = False) -> DataFrame:
-    """Add the ``content`` and ``complete`` of ``parse_json`` as columns, parsing each text only once.
+    """Add ``content``, the text parsed with ``schema``, and ``complete``: whether it is exactly one JSON value.
 
     They come out of a one-element generator, because Spark would copy a plain expression into every later filter.
     """
-    return rows.select("*", F.inline(F.array(parse_json(text, schema, allow_nan=allow_nan))))
+    plain = F.regexp_replace(text, "NaN|[+-]?(?:Infinity|INF)", "0") if allow_nan else text
+    both = F.struct(_in_envelope(text, schema, allow_nan).alias("_parsed"), _is_one_element(plain).alias("_alone"))
+    parsed = rows.select("*", F.inline(F.array(both)))
+    return parsed.select(*rows.columns, "_parsed.content", F.expr("_parsed.complete AND _alone AS complete"))
 
 
 def tag_set(tags: Column | str = "tags") -> Column:

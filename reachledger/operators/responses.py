@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reachledger.functions.conditions import first_match, present
 from reachledger.functions.dates import duration_seconds
 from reachledger.functions.numeric import or_zero
-from reachledger.functions.text import parse_json, with_parsed_json
+from reachledger.functions.text import is_json_object, json_object_variant, with_parsed_json
 from reachledger.operators.keyed import attach, first_per_key, top_per_key
 from reachledger.rules import DEFAULT_RULES, Rules
 
@@ -40,21 +40,29 @@ def _count(field: str) -> Column:
 
 
 def usable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's usable responses, each with its ``items`` parsed. Works on batches and streams."""
+    """An endpoint's usable responses, each with its ``items`` parsed. Works on batches and streams.
+
+    An element that is not an object becomes null in its place. The quick parser gives up on such an array,
+    so bodies in which it finds no items are read again, element by element.
+    """
     answered = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK))
+    items = f"ARRAY<STRUCT<{ITEM_FIELDS[endpoint]}>>"
+    is_read = F.expr("complete AND content.items IS NOT NULL")
+    again = F.when(is_read, None).otherwise(json_object_variant("body"))
+    found = F.when(is_read, F.col("content.items")).otherwise(F.try_variant_get("again", "$.items", items))
     return (
-        with_parsed_json(answered, "body", f"STRUCT<items: ARRAY<STRUCT<{ITEM_FIELDS[endpoint]}>>>")
-        .where("complete AND content IS NOT NULL")
-        .select("response_id", "request_key", "fetched_at", "content.items")
+        with_parsed_json(answered, "body", f"STRUCT<items: {items}>")
+        .withColumn("again", again)
+        .where("(complete AND content IS NOT NULL) OR again IS NOT NULL")
+        .select("response_id", "request_key", "fetched_at", found.alias("items"))
     )
 
 
 def failure_reason() -> Column:
     """Why a response is unusable: ``no_reply``, ``http_error`` or ``bad_body``; null if it is usable."""
     status = F.col("http_status")
-    is_object = F.col("body").rlike(r"^\s*\{") & parse_json("body", "STRUCT<>")["complete"].isNotNull()
     return first_match(
-        [(status.isNull(), "no_reply"), (status != HTTP_OK, "http_error"), (is_object, None)], "bad_body"
+        [(status.isNull(), "no_reply"), (status != HTTP_OK, "http_error"), (is_json_object("body"), None)], "bad_body"
     )
 
 

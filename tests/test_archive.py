@@ -137,6 +137,7 @@ def test_unreadable_json_gives_no_rows_and_is_reported(spark, tmp_path):
         "mixed.json": '[{"title": "a"}, 3]',
         "gap.json": '[{"title": "a"}, null]',
         "trailing.json": '[{"title": "a"}] []',
+        "members.json": '[{"title": "a"}],"x":1',
         "blank.json": "",
     }
     readable = {

@@ -13,6 +13,7 @@ from tests.support import exported_rows, file_contents, frame, response, values
 
 COMPLETE = ['{"items":[]}', " {\n} ", '{"items":5}', '{"a":1,"a":2}', '{"items":[{"snippet":7}],"x":[[]]}']
 DAMAGED = [None, "", "null", "[{}]", '"{}"', "{} x", "{}{}", "{}}", "{'items':[]}", '{"a":NaN}', '{"items":[{}]']
+DAMAGED += ['{"items":[{}]},"etag":"x"', '{},"complete":true}', "{}],[1", "{},{}", '{"items":[5,{}]},"x":1']
 
 
 def listing(*videos):
@@ -30,6 +31,26 @@ def test_only_one_complete_json_object_is_usable(spark):
     assert sorted(values(api.channel_search_hits(responses))) == [(str(i), None, None) for i in range(len(COMPLETE))]
 
 
+@pytest.mark.parametrize("stray", [5, '{"id":"x"}', None, [{}], True])
+def test_an_element_that_is_no_object_spares_its_neighbours(spark, stray):
+    hit = {"snippet": {"channelId": "c", "title": "t"}, "statistics": {"viewCount": 7}}
+    counted = {"id": "v", "statistics": {"viewCount": "8"}, "snippet": {"tags": ["a", "b"]}, "contentDetails": 1}
+    first, last = listing(("v", "2025"), ("w", None))
+    rows = [
+        response(1, "channel_search", "first", [hit, stray]),
+        response(2, "channel_search", "second", [stray, hit]),
+        response(3, "channel_stats", "first", [hit, stray]),
+        response(4, "channel_stats", "second", [stray, hit]),
+        response(5, "video_listing", "c", [first, stray, last]),
+        response(6, "video_stats", None, [stray, counted]),
+    ]
+    responses = frame(spark, API_RESPONSES, rows)
+    assert sorted(values(api.channel_search_hits(responses))) == [("first", "c", "t"), ("second", None, None)]
+    assert sorted(values(api.channel_stats(responses))) == [("first", "t", 0, 7, 0), ("second", "", 0, 0, 0)]
+    assert values(api.listed_videos(responses)) == [(5, 1, "c", "v", "2025", "Haul"), (5, 3, "c", "w", None, "Haul")]
+    assert values(api.video_stats(responses)) == [("v", 8, 0, 0, 0, "a|b")]
+
+
 def test_an_empty_latest_response_hides_earlier_ones_but_a_failed_one_does_not(spark):
     item = [{"statistics": {"subscriberCount": "5000000000", "viewCount": "many"}}]
     rows = [
