@@ -1,6 +1,7 @@
 """A resampled confidence interval for the change in engagement after the campaign's ramp-up."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,18 @@ def _shard_resampler(resamples: int) -> Callable[[pa.Table], pa.Table]:
     def resample(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("rate")
         rates, counts = shard["rate"].to_numpy(), shard["count"].to_numpy()
-        random = np.random.default_rng(shard["seed"][0].as_py() % 2**64)
-        if shard["shards"][0].as_py() == 1:
-            drawn = random.multinomial(counts.sum(), counts / counts.sum(), size=resamples)
-        else:
-            drawn = random.poisson(counts, size=(resamples, len(counts)))
+        seed, number, rows = (shard[name][0].as_py() for name in ("seed", "shard", "rows_by_depth"))
+
+        def generator(depth: int) -> np.random.Generator:
+            return np.random.default_rng([seed % 2**64, depth, number % 2**depth])
+
+        # Every shard below a fork repeats the same draw there, so their sizes add up without any exchange.
+        sizes = np.full(resamples, rows[0])
+        for depth, (whole, own) in enumerate(pairwise(rows)):
+            goes_right = number >> depth & 1
+            left = generator(depth).binomial(sizes, (whole - own if goes_right else own) / whole)
+            sizes = sizes - left if goes_right else left
+        drawn = generator(len(rows) - 1).multinomial(sizes, counts / counts.sum())
         weights = np.vstack([counts, drawn])
         return pa.table(
             {
@@ -43,6 +51,37 @@ def _shard_resampler(resamples: int) -> Callable[[pa.Table], pa.Table]:
     return resample
 
 
+def resampled_sums(rates: DataFrame, resamples: int, seed: int, shard_size: int) -> DataFrame:
+    """Each shard's ``rows`` and ``rate_sum`` in every resample, from the ``count`` of each side's every ``rate``.
+
+    A side's shards are the leaves of a binary tree, in which a shard's lowest bits name its ancestors.
+    """
+    height = F.greatest(F.ceil(F.log2(F.count("*") / shard_size)), F.lit(0)).cast("int")
+    sharded = attach(rates, rates.groupBy(*_SIDE).agg(height.alias("height")), _SIDE, "inner", match_nulls=True)
+    sharded = sharded.withColumn("shard", F.expr("pmod(xxhash64(rate), shiftleft(1L, height))"))
+    lineage = (
+        sharded.groupBy(*_SIDE, "shard", "height")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "height")))
+        .withColumn("node", F.expr("pmod(shard, shiftleft(1L, depth))"))
+    )
+    node, shard = [*_SIDE, "depth", "node"], [*_SIDE, "shard"]
+    paths = (
+        attach(lineage, lineage.groupBy(*node).agg(F.sum("count").alias("rows")), node, "inner", match_nulls=True)
+        .groupBy(*shard)
+        .agg(F.sort_array(F.collect_list("rows"), asc=False).alias("rows_by_depth"))
+    )
+    # The work is in the draws, not in the bytes, so the shuffle must not be merged into fewer tasks.
+    tasks = int(rates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        attach(sharded, paths, shard, "inner", match_nulls=True)
+        .withColumn("seed", F.xxhash64(F.lit(seed), *_SIDE))
+        .repartition(tasks, *shard)
+        .groupBy(*shard)
+        .applyInArrow(_shard_resampler(resamples), _DRAWS)
+    )
+
+
 def phase_lift_interval(
     facts: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -54,11 +93,10 @@ def phase_lift_interval(
     """A 95% percentile bootstrap interval for the mean engagement rate after the ramp-up less that before.
 
     Rows are never copied. Each side of a platform and tier is reduced to its distinct rates with their
-    counts and cut into shards of about ``shard_size`` rates. Every shard draws its own Poisson weights for
-    all resamples, which needs no coordination between shards. A side that fits into one shard is resampled
-    to its exact size instead, so that even two rows never give an empty resample.
+    counts and cut into shards of up to about ``shard_size`` rates. Each resample's rows are dealt to the shards
+    by binomial draws, and then drawn within them. That is the ordinary bootstrap, exact in size, at every scale.
 
-    A shard's draws depend only on the seed and its content, so retried tasks repeat them.
+    A shard's draws depend only on the seed and the data, so retried tasks repeat them.
     """
     is_post = F.col("published_date") >= F.lit(rules.mid_campaign_from)
     rates = materialize(
@@ -66,17 +104,7 @@ def phase_lift_interval(
         .groupBy(*_GROUP, is_post.alias("is_post"), F.col("engagement_rate").alias("rate"))
         .count()
     )
-    sides = rates.groupBy(*_SIDE).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    shard = F.pmod(F.xxhash64("rate"), "shards")
-    # The work is in the draws, not in the bytes, so the shuffle must not be merged into fewer tasks.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = (
-        attach(rates, sides, _SIDE, "inner", match_nulls=True)
-        .withColumn("seed", F.xxhash64(F.lit(seed), *_SIDE, shard))
-        .repartition(tasks, "seed")
-        .groupBy(*_SIDE, "seed")
-        .applyInArrow(_shard_resampler(resamples), _DRAWS)
-    )
+    draws = resampled_sums(rates, resamples, seed, shard_size)
     sizes_and_means = [
         F.expr(sql)
         for side, rows in {"pre": "FILTER (WHERE NOT is_post)", "post": "FILTER (WHERE is_post)"}.items()

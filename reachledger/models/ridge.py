@@ -8,6 +8,8 @@ The system is ``(D + sum of weight * v * v') x = target``, given as two tables:
 Platforms share no terms, so solving them together gives each its own fit.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,18 +23,20 @@ DIRECT_LIMIT = 250
 
 _VECTOR = ["platform", "vector"]
 _TOLERANCE = 1e-11
+_NOT_FINITE = "The regression cannot be solved, because its sums are not finite"
 
 
-def solve(terms: DataFrame, vectors: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def solve(terms: DataFrame, vectors: DataFrame, direct_limit: int = DIRECT_LIMIT, max_passes: int = 1000) -> DataFrame:
     """The ``coefficient`` of every term.
 
     Tiers and formats are normally a few dozen labels, and their matrix is solved in memory. Beyond
     ``direct_limit`` terms the matrix is never formed, and conjugate gradients run on the tables instead.
+    Sums that are not finite, and a system that has not converged after ``max_passes``, are errors.
     """
     listed = terms.limit(direct_limit + 1).collect()
     if len(listed) <= direct_limit:
         return _solve_directly(listed, vectors)
-    return _solve_iteratively(materialize(terms), materialize(vectors))
+    return _solve_iteratively(materialize(terms), materialize(vectors), max_passes)
 
 
 def _solve_directly(terms: list[Row], vectors: DataFrame) -> DataFrame:
@@ -50,6 +54,8 @@ def _solve_directly(terms: list[Row], vectors: DataFrame) -> DataFrame:
     for platform, first, second, product in products.collect():
         matrix[index[platform, first], index[platform, second]] += product
     solution = np.linalg.solve(matrix, np.array([row.target for row in terms], dtype=float))
+    if not np.isfinite(solution).all():
+        raise ArithmeticError(_NOT_FINITE)
     rows = [(*term, float(solution[position])) for term, position in index.items()]
     return small_table(vectors.sparkSession, rows, layout(platform=TEXT, term=TEXT, coefficient=NUMBER))
 
@@ -67,18 +73,24 @@ def _with_product(state: DataFrame, vectors: DataFrame) -> DataFrame:
     return state.join(spread, TERM).withColumn("product", F.expr("diagonal * direction + spread")).drop("spread")
 
 
-def _solve_iteratively(terms: DataFrame, vectors: DataFrame) -> DataFrame:
+def _solve_iteratively(terms: DataFrame, vectors: DataFrame, max_passes: int) -> DataFrame:
     """Conjugate gradients, with every term scaled by the matrix's diagonal."""
 
     def error(state: DataFrame) -> float:
-        return state.agg(F.expr("sum(residual * residual / scale)")).first()[0]
+        size = state.agg(F.expr("sum(residual * residual / scale)")).first()[0]
+        if not math.isfinite(size):
+            raise ArithmeticError(_NOT_FINITE)
+        return size
 
     squares = vectors.groupBy(*TERM).agg(F.expr("sum(weight * value * value) AS square"))
     state = terms.join(squares, TERM).selectExpr(
         *TERM, "diagonal", "diagonal + square AS scale", "0D AS coefficient", "target AS residual", "0D AS direction"
     )
     remaining = previous = initial = error(state)
+    passes = 0
     while remaining > initial * _TOLERANCE**2:
+        if (passes := passes + 1) > max_passes:
+            raise ArithmeticError(f"The regression did not converge within {max_passes} passes")
         direction = F.col("residual") / F.col("scale") + F.col("direction") * (remaining / previous)
         state = materialize(_with_product(state.withColumn("direction", direction), vectors))
         step = remaining / state.agg(F.expr("sum(direction * product)")).first()[0]

@@ -1,12 +1,13 @@
 """Grouping creators by how they perform, as an alternative to the tiers that they were assigned.
 
 This is k-means. The measures have very long tails, and a single seeding often ends in a poor optimum, so
-several are tried on a small weighted sample (Bachem et al., "Scalable k-Means Clustering via Lightweight
-Coresets", 2018). The best one is then refined on all creators, one aggregation per pass. Unlike with
-MLlib's seeding, the result does not depend on how the rows are partitioned.
+several k-means++ seedings run side by side on all creators, one aggregation per step. The one with the least
+error is then refined until it settles. Unlike with MLlib's seeding, the result does not depend on how the
+rows are partitioned.
 """
 
-import numpy as np
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,8 @@ from reachledger.workspace import work_table
 FEATURES = ("engagement_rate", "view_reach_ratio", "watch_time_index", "cost_per_engagement")
 
 _AXES = tuple(f"standard_{name}" for name in FEATURES)
-_SAMPLE_SIZE = 2000
 _SEEDINGS = 12
-_SEEDING_PASSES = 30
+_SEEDING_PASSES = 6
 _MOST_PASSES = 300
 _SETTLED_SHARE = 0.005
 _SAME_POINT = 1e-12
@@ -56,29 +56,38 @@ def _nearest(centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _weighted_sample(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """At most ``_SAMPLE_SIZE`` points, favouring those far out, each followed by the number it stands for."""
-    importance = (F.get(_squared_distances([(0.0,) * len(_AXES)]), 0) / len(_AXES) + 1) / (2 * count)
-    lot = F.xxhash64(F.lit(seed), *CREATOR) / 2.0**64 + 0.5
-    weight = 1 / F.least(importance * _SAMPLE_SIZE, F.lit(1.0))
-    return np.array(points.orderBy(lot / importance).limit(_SAMPLE_SIZE).select(*_AXES, weight).collect())
-
-
-def _seed_once(sample: np.ndarray, segments: int, random: np.random.Generator) -> tuple[float, Centres]:
-    """Weighted k-means++ on the sample. Returns its error and its centres."""
-    points, weights = sample[:, :-1], sample[:, -1]
+def _under_each_seeding(points: DataFrame, seedings: list[Centres]) -> DataFrame:
+    """Every point once per ``seeding``, with its ``nearest`` centre there and the squared ``distance`` to it."""
+    listed = F.from_json(F.lit(json.dumps(seedings)), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
+    sums = (
+        " + ".join(f"pow({axis} - get(centres, {centre})[{index}], 2)" for index, axis in enumerate(_AXES))
+        for centre in range(max(1, *map(len, seedings)))
+    )
+    return (
+        points.select("*", F.posexplode(listed).alias("seeding", "centres"))
+        .withColumn("distances", F.expr(f"array({', '.join(sums)})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("nearest", F.expr("array_position(distances, distance)"))
+    )
 
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
-    centres, odds = [], weights
-    while len(centres) < segments and odds.any():
-        centres.append(random.choice(points, p=odds / odds.sum()))
-        odds = weights * distances(centres).min(axis=1)
+def _best_seeding(points: DataFrame, segments: int, seed: int) -> Centres:
+    """The centres of the seeding that has the least error on all points after a few passes."""
+    seedings: list[Centres] = [[] for _ in range(_SEEDINGS)]
+    for draw in range(segments):
+        # The least of exponential lots over weights picks a point with a chance in proportion to its weight.
+        lot = -F.log(F.xxhash64(F.lit(seed), F.lit(draw), "seeding", *CREATOR) / 2.0**64 + 0.5)
+        weight = F.coalesce("distance", F.lit(1.0))
+        eligible = _under_each_seeding(points, seedings).where(weight > _SAME_POINT**2)
+        for seeding, *point in eligible.groupBy("seeding").agg(*(F.min_by(x, lot / weight) for x in _AXES)).collect():
+            seedings[seeding].append(tuple(point))
     for _ in range(_SEEDING_PASSES):
-        nearest = distances(centres).argmin(axis=1)
-        centres = [np.average(points, 0, weights * (nearest == segment)) for segment in np.unique(nearest)]
-    return float(weights @ distances(centres).min(axis=1)), sorted(tuple(centre.tolist()) for centre in centres)
+        assigned = _under_each_seeding(points, seedings).groupBy("seeding", "nearest")
+        seedings, errors = [[] for _ in range(_SEEDINGS)], [0.0] * _SEEDINGS
+        for seeding, _, error, *centre in sorted(assigned.agg(F.sum("distance"), *map(F.avg, _AXES)).collect()):
+            seedings[seeding].append(tuple(centre))
+            errors[seeding] += error
+    return sorted(seedings[errors.index(min(errors))])
 
 
 def _next_centres(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, int]:
@@ -99,7 +108,7 @@ def _settle(points: DataFrame, centres: Centres, segments: int, may_move: int) -
     """Centres under which at most ``may_move`` points are nearer to another segment's mean, and those means."""
     means, _ = _next_centres(points, centres, centres)
     for _ in range(_MOST_PASSES):
-        # A segment can run empty, and the sample can miss rare points among many equal ones.
+        # A segment can run empty.
         proposed = sorted(means + _outlier(points, means)) if len(means) < segments else means
         following, moved = _next_centres(points, proposed, centres)
         if moved <= may_move and len(centres) == len(means) == len(proposed):
@@ -116,8 +125,7 @@ def segment_creators(facts: DataFrame, segments: int = 5, seed: int = 42) -> Dat
     points, count = _standardized(facts)
     centres = means = [(0.0,) * len(_AXES)]
     if count:
-        sample, random = _weighted_sample(points, count, seed), np.random.default_rng(seed)
-        _, seeded = min(_seed_once(sample, segments, random) for _ in range(_SEEDINGS))
+        seeded = _best_seeding(points, segments, seed)
         centres, means = _settle(points, seeded, segments, may_move=int(count * _SETTLED_SHARE))
     return (
         points.withColumn("segment", _nearest(centres))
