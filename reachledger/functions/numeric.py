@@ -2,10 +2,10 @@
 
 Rates and money are short decimals kept in doubles. Adding them directly leaves noise that depends on the
 partitioning, and that noise decides ties: a mean of exactly 0.03 could miss a 0.03 benchmark. So values
-are added as whole millionths. Doubles hold whole numbers exactly up to 2**53, which makes a total below
-nine billion exact in any order, and one final division yields the double nearest to the true result.
-Larger totals and longer decimals keep ordinary double precision and never overflow. Spark's wide decimal
-type would do the same job in about three times as long.
+are added as whole millionths, which doubles hold exactly up to 2**53, in any order. Totals can grow far
+beyond that, so their whole units are added apart from the remaining millionths, and the two sums are
+joined as decimals afterwards. Longer decimals keep ordinary double precision, and nothing overflows.
+Adding in Spark's wide decimal type would take about three times as long.
 
 Every aggregate here skips null and NaN, and is null when nothing remains.
 """
@@ -75,14 +75,33 @@ def _aggregate(sql: str, places: int | None) -> Column:
     return F.expr(sql if places is None else f"round({sql}, {places})")
 
 
+def _units(name: str) -> str:
+    return f"nanvl(rint(`{name}`), NULL)"
+
+
+def _remainder(name: str) -> str:
+    """The millionths by which a value misses the nearest whole unit. Their signs mostly cancel in a sum."""
+    return f"nanvl({_millionths(name)} - rint(`{name}`) * 1e6, 0)"
+
+
+def _joined(units: str, millionths: str, places: int | None) -> Column:
+    """``units + millionths / 1e6``, in decimals once a double could not hold all its millionths."""
+    in_doubles = f"(({units}) * 1e6 + ({millionths})) / 1e6"
+    in_decimals = f"try_cast({units} AS DECIMAL(28, 0)) + try_cast({millionths} AS DECIMAL(28, 0)) * 0.000001"
+    if places is not None:
+        in_doubles, in_decimals = f"round({in_doubles}, {places})", f"round({in_decimals}, {places})"
+    return F.expr(f"coalesce(if(abs({units}) > 1e9, double({in_decimals}), NULL), {in_doubles})")
+
+
 def total(name: str, places: int | None = None) -> Column:
     """The sum of a column, rounded if ``places`` is given."""
-    return _aggregate(f"sum({_millionths(name)}) / 1e6", places)
+    return _joined(f"sum({_units(name)})", f"sum({_remainder(name)})", places)
 
 
 def total_without_greatest(name: str, places: int | None = None) -> Column:
     """The sum of a column less its greatest value, rounded if ``places`` is given."""
-    return _aggregate(f"(sum({_millionths(name)}) - max({_millionths(name)})) / 1e6", places)
+    parts = (f"sum({part}) - max_by({part}, nanvl(`{name}`, NULL))" for part in (_units(name), _remainder(name)))
+    return _joined(*parts, places)
 
 
 def mean(name: str, places: int | None = None) -> Column:
@@ -91,16 +110,24 @@ def mean(name: str, places: int | None = None) -> Column:
 
 
 def subtotals(name: str) -> list[Column]:
-    """The aggregates ``<name>_sum`` and ``<name>_count``, for pooling over coarser groups later."""
+    """The aggregates ``<name>_sum`` and ``<name>_count``, for a ``pooled_mean`` over coarser groups later."""
     return [
         F.expr(f"sum({_millionths(name)}) AS `{name}_sum`"),
         F.expr(f"{_value_count(name)} AS `{name}_count`"),
     ]
 
 
-def pooled_total(name: str) -> Column:
-    """The sum of a column over several rows of its ``subtotals``."""
-    return F.sum(f"{name}_sum") / MILLION
+def partial_totals(name: str) -> list[Column]:
+    """The aggregates ``<name>_units`` and ``<name>_millionths``, for a ``pooled_total`` over coarser groups later."""
+    return [
+        F.expr(f"sum({_units(name)}) AS `{name}_units`"),
+        F.expr(f"sum({_remainder(name)}) AS `{name}_millionths`"),
+    ]
+
+
+def pooled_total(name: str, places: int | None = None) -> Column:
+    """The sum of a column over several rows of its ``partial_totals``, rounded if ``places`` is given."""
+    return _joined(f"sum(`{name}_units`)", f"sum(`{name}_millionths`)", places)
 
 
 def pooled_mean(name: str, *, over: WindowSpec | None = None, where: Column | None = None) -> Column:

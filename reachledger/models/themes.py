@@ -1,51 +1,107 @@
 """Discovering what YouTube videos are about from their titles and tags.
 
-Creators name their subjects in tags, so the phrases that several of them use as a tag make a vocabulary
-that needs no stop words and works in any language. Titles are searched for the same phrases, which also
-finds the theme on videos that were not tagged with it.
+The vocabulary needs no stop words and works in any language. It holds the tags that several creators use, and
+the phrases that their titles fall into when cut between all words that do not usually stand together. Every
+title is then searched for every phrase, whatever its length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachledger.functions.numeric import mean, pooled_mean, pooled_total, rounded, subtotals
+from reachledger.functions.numeric import MILLION, mean, pooled_mean, rounded, subtotals
 from reachledger.functions.text import tag_set
-from reachledger.operators.keyed import attach, first_per_key
+from reachledger.operators.keyed import attach, attach_salted, first_per_key
 from reachledger.operators.measures import summarize
 from reachledger.workspace import work_table
 
+_MENTION = ("video_id", "creator_handle", "view_count", "engagement_rate")
+
+# Two words stand together if one of them is found beside the other in this share of its uses.
+_TOGETHER_SHARE = 0.6
+
+# Plain text has no punctuation, so these cannot occur in it.
+_BRAND, _CUT = "*", "|"
+
 
 def _plain(text: Column | str) -> Column:
     """Lower-cased words with single spaces between them, without punctuation, emoji or HTML entities."""
     return F.trim(F.regexp_replace(F.lower(text), r"(?:&#?\w+;|[^\p{L}\p{M}\p{N}])++", " "))
 
 
+def _padded(text: str) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def _tag_mentions(videos: DataFrame) -> DataFrame:
-    tags = videos.withColumn("tag", F.explode(tag_set())).withColumn("theme", _plain("tag"))
-    return tags.where(F.col("theme") != "").withColumn("place", F.lit("tag"))
+    tags = videos.withColumn("tag", F.explode(tag_set()))
+    return tags.select(_plain("tag").alias("theme"), *_MENTION, F.lit("tag").alias("place")).where("theme != ''")
+
+
+def _title_phrases(videos: DataFrame, min_creators: int) -> DataFrame:
+    """The phrases of enough creators that follow the brand's name, or have several words and vary in context."""
+    marked = F.trim(F.coalesce(F.replace(_padded("title"), _padded("brand"), F.lit(f" {_BRAND} ")), "title"))
+    words = (
+        videos.where("title != ''")
+        .withColumn("words", F.split(marked, " "))
+        .select("video_id", "creator_handle", "words", F.posexplode("words").alias("position", "word"))
+        .withColumn("following", F.get("words", F.col("position") + 1))
+        .drop("words")
+    )
+    pairs = work_table(summarize(words, ["word", "following"], "row_count", "creator_count"))
+    uses = pairs.groupBy("word").agg(F.sum("row_count").alias("uses"))
+    shared = pairs.where(f"creator_count >= {min_creators} AND word != '{_BRAND}' AND following != '{_BRAND}'")
+    shared = attach(attach(shared, uses, ["word"]), uses.toDF("following", "following_uses"), ["following"])
+    together = shared.where(F.col("row_count") >= _TOGETHER_SHARE * F.least("uses", "following_uses"))
+
+    joints = attach_salted(words, together.select("word", "following", F.lit(" ").alias("joint")), ["word", "following"])
+    piece = F.struct("position", F.concat("word", F.coalesce("joint", F.lit(_CUT))).alias("piece"))
+    cut = joints.groupBy("video_id", "creator_handle").agg(
+        F.array_join(F.sort_array(F.collect_list(piece))["piece"], "").alias("cut")
+    )
+    phrases = (
+        cut.select("creator_handle", F.xxhash64("cut").alias("context"), F.split("cut", f"[{_CUT}]").alias("phrases"))
+        .select("*", F.posexplode("phrases").alias("position", "theme"))
+        .withColumn("branded", F.get("phrases", F.col("position") - 1) == _BRAND)
+        .where(~F.col("theme").isin("", _BRAND) & (F.col("branded") | F.col("theme").contains(" ")))
+    )
+    telling = F.expr("bool_or(branded) OR min(context) != max(context) AS telling")
+    found = summarize(phrases, ["theme"], "creator_count", telling)
+    return found.where(F.col("telling") & (F.col("creator_count") >= min_creators)).select("theme")
 
 
-def _title_mentions(videos: DataFrame, max_words: int) -> DataFrame:
-    """Every run of up to ``max_words`` words in a title, marked where it directly follows the brand's name."""
-    words = videos.withColumns({"words": F.split(_plain("title"), " "), "name": F.split(_plain("brand"), " ")})
-    after_brand = "if(start > array_size(name), slice(words, start - array_size(name), array_size(name)) = name, false)"
-    runs = f"""flatten(transform(sequence(1, size(words)), start -> transform(
-        sequence(1, least({max_words}, size(words) - start + 1)),
-        length -> struct(
-            array_join(slice(words, start, length), ' ') AS theme,
-            if({after_brand}, 'after_brand', 'title') AS place))))"""
-    return words.where(F.col("words").isNotNull()).selectExpr("*", f"inline({runs})")
+def _title_mentions(videos: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The runs of title words that start like a theme and are as long, marked where they follow the brand's name."""
+    shapes = vocabulary.select(F.substring_index("theme", " ", 1).alias("word"), F.size(F.split("theme", " ")))
+    shapes = shapes.toDF("word", "length").groupBy("word").agg(F.collect_set("length").alias("lengths"))
+    titled = videos.where("title != ''").withColumns({"words": F.split("title", " "), "name": F.split("brand", " ")})
+    # Positions travel without their titles, so that a very long title is not copied for each of its words.
+    starts = attach_salted(titled.select("video_id", F.posexplode("words").alias("start", "word")), shapes, ["word"])
+    starts = starts.where("lengths IS NOT NULL").groupBy("video_id")
+    starts = starts.agg(F.collect_list(F.struct("start", "lengths")).alias("starts"))
+    after_brand = "start >= array_size(name) AND slice(words, start + 1 - array_size(name), array_size(name)) = name"
+    return (
+        titled.join(starts, "video_id")
+        .select(*_MENTION, "words", "name", F.inline("starts"))
+        .withColumn("length", F.explode("lengths"))
+        .where("start + length <= size(words)")
+        .selectExpr(
+            "array_join(slice(words, start + 1, length), ' ') AS theme",
+            *_MENTION,
+            f"if({after_brand}, 'after_brand', 'title') AS place",
+        )
+    )
 
 
-def _video_themes(videos: DataFrame, min_creators: int, max_words: int) -> DataFrame:
+def _video_themes(videos: DataFrame, min_creators: int) -> DataFrame:
     """One row per video and theme, with flags for where the video mentions it."""
     tags = _tag_mentions(videos)
-    shared = summarize(tags, ["theme"], "creator_count").where(F.col("creator_count") >= min_creators)
-    mention = ["theme", "video_id", "creator_handle", "view_count", "engagement_rate"]
-    mentions = tags.select(*mention, "place").union(_title_mentions(videos, max_words).select(*mention, "place"))
+    shared_tags = summarize(tags, ["theme"], "creator_count").where(F.col("creator_count") >= min_creators)
+    candidates = _title_phrases(videos, min_creators).withColumn("is_phrase", F.lit(True))
+    candidates = candidates.union(shared_tags.select("theme", F.lit(False)))
+    vocabulary = work_table(candidates.groupBy("theme").agg(F.bool_or("is_phrase").alias("is_phrase")))
     return (
-        attach(mentions, work_table(shared.select("theme")), ["theme"], "left_semi")
-        .groupBy(*mention)
+        attach(tags.union(_title_mentions(videos, vocabulary)), vocabulary, ["theme"], "inner")
+        .groupBy("theme", "is_phrase", *_MENTION)
         .agg(
             F.expr("bool_or(place = 'tag') AS tagged"),
             F.expr("bool_or(place != 'tag') AS in_title"),
@@ -55,33 +111,35 @@ def _video_themes(videos: DataFrame, min_creators: int, max_words: int) -> DataF
 
 
 def discover_themes(
-    youtube: DataFrame, min_creators: int = 3, max_words: int = 3, min_tagged_share: float = 0.1
+    youtube: DataFrame, min_creators: int = 3, min_tagged_share: float = 0.1, min_branded_share: float = 0.2
 ) -> DataFrame:
-    """One row per phrase that at least ``min_creators`` creators use as a tag, with its videos' results.
+    """One row per tag or title phrase that at least ``min_creators`` creators use, with its videos' results.
 
-    Each video counts once, as last seen. A phrase that is a tag on less than ``min_tagged_share`` of its videos is
-    just a common word and is left out. A theme is a ``product`` if several titles name it right after the brand,
-    and otherwise a ``topic``. ``er_lift`` compares the videos' engagement with their own creators' means, so that a
-    theme does not look good merely because engaging creators favour it; 1 means no difference.
+    Each video counts once, as last seen. A tag that is no title phrase, and is a tag on less than
+    ``min_tagged_share`` of its videos, is just a common word and is left out. A theme is a ``product`` if
+    ``min_branded_share`` of the titles that name it do so right after the brand, and otherwise a ``topic``.
+    ``er_lift`` compares the videos' engagement with their own creators' means, so that a theme does not look good
+    merely because engaging creators favour it; 1 means no difference.
     """
-    described = ["creator_handle", "brand", "title", "tags", "view_count", "engagement_rate"]
+    described = ["creator_handle", "brand", "title", "tags", "engagement_rate"]
     latest = first_per_key(youtube, ["video_id"], [F.desc("snapshot_ts"), F.desc("view_count"), *described])
-    videos = work_table(latest.select("video_id", *described))
+    videos = work_table(latest.select(*_MENTION, "tags", *(_plain(name).alias(name) for name in ("brand", "title"))))
     usual = videos.groupBy("creator_handle").agg(mean("engagement_rate").alias("usual_er"))
     per_creator = summarize(
-        _video_themes(videos, min_creators, max_words),
-        ["theme", "creator_handle"],
+        _video_themes(videos, min_creators),
+        ["theme", "is_phrase", "creator_handle"],
         "row_count",
         "total_views",
         *subtotals("engagement_rate"),
         *(F.count_if(flag).alias(flag) for flag in ("tagged", "in_title", "branded")),
     )
-    lift = F.try_divide(pooled_total("engagement_rate"), F.expr("sum(usual_er * engagement_rate_count)"))
+    lift = F.try_divide(F.sum("engagement_rate_sum") / MILLION, F.expr("sum(usual_er * engagement_rate_count)"))
+    is_product = F.try_divide(F.sum("branded"), F.sum("in_title")) >= min_branded_share
     return (
         attach(per_creator, usual, ["creator_handle"], match_nulls=True)
-        .groupBy("theme")
+        .groupBy("theme", "is_phrase")
         .agg(
-            F.when(F.sum("branded") > 1, "product").otherwise("topic").alias("theme_kind"),
+            F.when(is_product, "product").otherwise("topic").alias("theme_kind"),
             F.sum("row_count").alias("video_count"),
             F.count("creator_handle").alias("creator_count"),
             F.sum("tagged").alias("tagged_videos"),
@@ -90,5 +148,6 @@ def discover_themes(
             F.round(pooled_mean("engagement_rate"), 5).alias("avg_er"),
             rounded(lift, 3).alias("er_lift"),
         )
-        .where(F.col("tagged_videos") >= F.col("video_count") * min_tagged_share)
+        .where(F.col("is_phrase") | (F.col("tagged_videos") >= F.col("video_count") * min_tagged_share))
+        .drop("is_phrase")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachledger.functions import labels, metrics
 from reachledger.functions.conditions import on_platform, present
-from reachledger.functions.numeric import mean, number, percentage, pooled_mean, pooled_total, subtotals
+from reachledger.functions.numeric import mean, number, partial_totals, percentage, pooled_mean, pooled_total, subtotals
 from reachledger.operators.measures import side_by_side, summarize
 from reachledger.rules import DEFAULT_RULES, DOCUMENTED_RULES, TIKTOK, Rules
 
@@ -94,13 +94,13 @@ def dashboard_cube(facts: DataFrame) -> DataFrame:
         CUBE_FILTERS,
         "total_views",
         "total_engagements",
-        *subtotals("modeled_spend_usd"),
+        *partial_totals("modeled_spend_usd"),
         *subtotals("engagement_rate"),
     )
     sums = {
         "total_views": F.sum("total_views"),
         "total_engagements": F.sum("total_engagements"),
-        "total_spend": F.round(pooled_total("modeled_spend_usd"), 2),
+        "total_spend": pooled_total("modeled_spend_usd", 2),
         "avg_er": F.round(pooled_mean("engagement_rate"), 5),
     }
     return side_by_side(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachledger.functions.numeric import pooled_mean, pooled_total, subtotals
+from reachledger.functions.numeric import partial_totals, pooled_mean, pooled_total, subtotals
 from reachledger.operators.measures import summarize
 from reachledger.operators.normalize import build_facts
 from reachledger.rules import DEFAULT_RULES, Rules
@@ -22,8 +22,8 @@ _MONTHLY_SUMS = layout(
     total_engagements=COUNT,
     engagement_rate_sum=NUMBER,
     engagement_rate_count=COUNT,
-    modeled_spend_usd_sum=NUMBER,
-    modeled_spend_usd_count=COUNT,
+    modeled_spend_usd_units=NUMBER,
+    modeled_spend_usd_millionths=NUMBER,
 )
 
 
@@ -55,7 +55,7 @@ def platform_trend(spark: SparkSession, job_dir: str) -> DataFrame:
         .groupBy(*_MONTH, "active_creators", "video_count", "total_views", "total_engagements")
         .agg(
             F.round(pooled_mean("engagement_rate"), 5).alias("avg_er"),
-            F.round(pooled_total("modeled_spend_usd"), 2).alias("total_spend"),
+            pooled_total("modeled_spend_usd", 2).alias("total_spend"),
         )
     )
 
@@ -79,7 +79,7 @@ def start_platform_trend(facts: DataFrame, job_dir: str, every: str | None = Non
             "total_views",
             "total_engagements",
             *subtotals("engagement_rate"),
-            *subtotals("modeled_spend_usd"),
+            *partial_totals("modeled_spend_usd"),
         )
 
     table = _monthly_sums(facts.sparkSession, job_dir)

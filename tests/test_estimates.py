@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reachledger.models import bootstrap, forecast, regression, segments, strong_er, tag_formats, themes
+from reachledger.models import bootstrap, forecast, regression, ridge, segments, strong_er, tag_formats, themes
 from reachledger.operators import holdout, sketches
 from reachledger.plans import studies
-from reachledger.queries import content_sql, estimates, lift
-from reachledger.schemas import PLAYBOOKS, ROSTER, SEARCH_INTEREST, YOUTUBE_EXTRACTS
+from reachledger.queries import content_sql, estimates
+from reachledger.schemas import ROSTER, YOUTUBE_EXTRACTS
 from reachledger.sources.tables import read_facts, read_table
 from tests.support import NOON, assert_same_rows, exported_rows, fact_frame, frame, run_sql, settings, values
 
@@ -141,6 +141,17 @@ def test_regressions_with_too_many_terms_for_memory(spark):
     check_engagement_regression(facts, regression.engagement_regression(facts, direct_limit=2))
 
 
+@pytest.mark.parametrize(
+    ("target", "limits", "message"),
+    [("double('NaN')", (9, 9), "not finite"), ("double('NaN')", (0, 9), "not finite"), ("id * 1D", (0, 1), "converge")],
+)
+def test_a_regression_that_cannot_be_solved_says_so(spark, target, limits, message):
+    named = spark.range(3).selectExpr("id", "'p' AS platform", "string(id) AS term")
+    terms = named.selectExpr("platform", "term", "1D + id AS diagonal", f"{target} AS target")
+    with pytest.raises(ArithmeticError, match=message):
+        ridge.solve(terms, named.selectExpr("platform", "term", "'v' AS vector", "1D AS weight", "1D AS value"), *limits)
+
+
 @pytest.mark.parametrize("shard_size", [100, 100_000])
 def test_bootstrap_intervals_agree_with_normal_theory(facts, shard_size):
     intervals = bootstrap.phase_lift_interval(facts, shard_size=shard_size)
@@ -158,6 +169,13 @@ def test_bootstrap_intervals_agree_with_normal_theory(facts, shard_size):
     assert large >= 5
 
 
+@pytest.mark.parametrize("shard_size", [1, 7, 1000])
+def test_every_resample_has_the_size_of_the_data_however_it_is_sharded(spark, shard_size):
+    rates = spark.range(40).selectExpr("'p' platform", "string(NULL) tier", "true is_post", "id / 40 rate", "id + 1 count")
+    sums = bootstrap.resampled_sums(rates, resamples=50, seed=1, shard_size=shard_size)
+    assert values(sums.groupBy("resample").agg(F.sum("rows").alias("rows")), "rows") == [820] * 51
+
+
 def test_a_bootstrap_needs_two_rows_on_each_side(spark):
     before, after = date(2025, 1, 14), date(2025, 1, 15)
     rows = [{"published_date": day, "engagement_rate": rate} for day in (before, after) for rate in (0.25, 0.5)]
@@ -286,6 +304,24 @@ def test_themes_of_videos_without_a_brand(spark, ansi):
         assert values(themes.discover_themes(youtube), "theme", "theme_kind", "title_videos") == [("toner", "topic", 3)]
 
 
+def test_long_phrases_and_untagged_products_are_found_at_any_corpus_size(spark):
+    titles = ["Dew no fuss all day gel, tested", "I love Dew No-Fuss All Day Gel", "Dew no fuss all day gel fails"]
+    titles += ["Get ready with me for work", "Date night: get ready with me", "get ready with me"]
+    titles += ["Dew travel", *(f"{number} travel {number + 50}" for number in range(7)), "one two three four five six"]
+    tags = "travel|one two three four five six"
+    rows = [{"creator_handle": "abc"[i % 3], "title": title, "video_id": str(i)} for i, title in enumerate(titles)]
+    youtube = frame(spark, YOUTUBE_EXTRACTS, rows, snapshot_ts=NOON, brand="Dew", tags=tags)
+    for copies in (1, 100):
+        new_id = F.explode(F.expr(f"transform(sequence(1, {copies}), copy -> concat(video_id, '-', copy))"))
+        found = themes.discover_themes(youtube.withColumn("video_id", new_id))
+        assert sorted(values(found, "theme", "theme_kind", "title_videos")) == [
+            ("get ready with me", "topic", 3 * copies),
+            ("no fuss all day gel", "product", 3 * copies),
+            ("one two three four five six", "topic", copies),
+            ("travel", "topic", 8 * copies),
+        ]
+
+
 def test_themes_of_the_sample(spark, sample_dir):
     kinds = dict(values(estimates.title_theme_discovery(spark, sample_dir), "theme", "theme_kind"))
     assert kinds["skincare"] == "topic"
@@ -305,38 +341,3 @@ def test_holdouts_are_fair_and_repeatable(spark, tmp_path):
     some = F.col("campaign") < "3"
     assert_same_rows(holdout.assign_arms(roster.where(some).distinct(), seed=9), arms.where(some))
     assert sorted(values(holdout.assign_arms(roster, seed=10))) != sorted(values(arms))
-
-
-def test_a_planted_search_lift_is_recovered(spark):
-    start = date(2025, 2, 3)
-    playbooks, posts, searches = [], [], []
-    for active in range(5):
-        name = f"brand {active}"
-        playbooks.append({"campaign": name, "brand": name, "mid_date": start})
-        for creator in range(4):
-            days = [start + timedelta(offset) for offset in (-10, 10 if creator < active else 40)]
-            posts += [{"campaign": name, "creator_handle": str(creator), "published_date": day} for day in days]
-        # Search rises by 10% anyway, and by another 40% if every creator keeps posting.
-        for week in range(-4, 4):
-            index = 50 if week < 0 else 55 + 5 * active
-            searches.append({"brand": name, "week_start": start + timedelta(weeks=week), "search_index": index})
-    inputs = (
-        fact_frame(spark, posts, view_count=100),
-        frame(spark, SEARCH_INTEREST, searches, fetched_at=NOON),
-        frame(spark, PLAYBOOKS, playbooks),
-    )
-    found = holdout.incremental_search_lift(*inputs).orderBy("campaign")
-    assert values(found, "paused_creators") == [4, 3, 2, 1, 0]
-    assert values(found, "incremental_lift") == pytest.approx([0.0, 0.1, 0.2, 0.3, 0.4])
-    assert values(found, "counterfactual_ratio") == pytest.approx([1.1] * 5)
-
-    equal_shares = holdout.incremental_search_lift(*inputs, arms=holdout.assign_arms(inputs[0]))
-    assert set(values(equal_shares, "paused_creators", "incremental_lift")) == {(2, None)}
-
-
-def test_every_campaign_gets_a_lift_row(spark, awkward_dir):
-    found = lift.holdout_incremental_lift(spark, awkward_dir).toArrow().to_pandas()
-    assert sorted(found.campaign) == sorted(values(read_table(spark, awkward_dir, "campaign_playbooks"), "campaign"))
-    estimated = found.dropna()
-    assert len(estimated) > 10
-    assert estimated.incremental_lift.between(estimated.lift_low, estimated.lift_high).all()

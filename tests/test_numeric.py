@@ -80,6 +80,27 @@ def test_a_mean_of_many_rows_lands_exactly_on_its_benchmark(spark, partitions):
     assert rates.agg(numeric.mean("x")).first()[0] == 0.03
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 64])
+def test_a_total_in_the_trillions_is_exact_to_the_cent(spark, partitions):
+    amounts = spark.range(0, 100_000_001, 1, partitions).selectExpr("if(id = 0, 0.005D, 12345.67D) AS x")
+    assert amounts.agg(numeric.total("x", 2)).first()[0] == 1_234_567_000_000.01
+
+
+def test_pooled_and_reduced_totals_are_exact_too(spark):
+    amounts = spark.range(3_000_001).selectExpr("id % 7 AS key", "1234567.89D AS x")
+    pooled = amounts.groupBy("key").agg(*numeric.partial_totals("x")).agg(numeric.pooled_total("x", 2))
+    assert pooled.first()[0] == float(Fraction(123456789, 100) * 3_000_001)
+    assert amounts.agg(numeric.total_without_greatest("x", 2)).first()[0] == 3_703_703_670_000.0
+
+
+def test_totals_beyond_any_decimal_fall_back_to_doubles(spark):
+    cells = [(0, 1e300), (0, 1e300), (1, math.inf), (1, 1.0), (2, 1 / 3), (2, 1e-12), (3, math.nan)]
+    totals = small_table(spark, cells, GROUPED).groupBy("key").agg(numeric.total("x").alias("total"))
+    *found, missing = values(totals.orderBy("key"), "total")
+    assert missing is None
+    assert found == pytest.approx([2e300, math.inf, 1 / 3 + 1e-12], rel=1e-15)
+
+
 def test_missing_values_are_skipped_and_long_decimals_are_kept(spark):
     cells = [(0, None), (0, math.nan), (1, 1 / 3), (1, math.nan), (2, 1e-12), (3, 1e300)]
     means = small_table(spark, cells, GROUPED).groupBy("key").agg(numeric.mean("x").alias("mean"))
