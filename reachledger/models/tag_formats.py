@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachledger.functions.conditions import first_match, present
 from reachledger.functions.numeric import or_zero
 from reachledger.functions.text import tag_set
-from reachledger.operators.keyed import attach, first_per_key
+from reachledger.operators.keyed import attach_salted, first_per_key
 from reachledger.rules import FORMAT_KEYWORDS, UNCLASSIFIED_FORMAT
 from reachledger.workspace import work_table
 
@@ -59,7 +59,7 @@ def predict_formats(videos: DataFrame, smoothing: float = 0.5) -> DataFrame:
         evidence = or_zero(F.sum(F.rint(likelihood * _EVIDENCE_UNITS))) + log(video_count) * _EVIDENCE_UNITS
         candidates.append(F.struct(evidence.alias("evidence"), F.lit(label).alias("label")))
     return (
-        attach(videos.withColumn("tag", F.explode_outer("tags")).drop("tags"), model, ["tag"])
+        attach_salted(videos.withColumn("tag", F.explode_outer("tags")).drop("tags"), model, ["tag"])
         .groupBy("video_id", "content_format", "data_role")
         .agg(F.array_max(F.array(*candidates))["label"].alias("predicted_format"))
     )

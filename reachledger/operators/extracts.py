@@ -19,10 +19,10 @@ def stack_platforms(youtube: DataFrame, tiktok: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_sizes(extracts: DataFrame) -> dict[int, int]:
-    """The row count of each snapshot, oldest first, keyed by its time in microseconds since 1970."""
-    sizes = extracts.groupBy(F.unix_micros("snapshot_ts")).count().collect()
-    return dict(sorted(tuple(row) for row in sizes))
+def newest_times(extracts: DataFrame, count: int = 1) -> list[int]:
+    """The times of the newest ``count`` snapshots, oldest first, in microseconds since 1970."""
+    times = extracts.where(present("snapshot_ts")).select(F.unix_micros("snapshot_ts").alias("instant")).distinct()
+    return sorted(instant for (instant,) in times.orderBy(F.desc("instant")).take(count))
 
 
 def taken_at(*microseconds: int) -> Column:
@@ -32,7 +32,7 @@ def taken_at(*microseconds: int) -> Column:
 
 def newest_snapshots(extracts: DataFrame, count: int = 1) -> DataFrame:
     """The rows of the newest ``count`` snapshots, with ``is_newest`` marking those of the very newest."""
-    instants = list(snapshot_sizes(extracts))[-count:]
+    instants = newest_times(extracts, count)
     return extracts.where(taken_at(*instants)).withColumn("is_newest", taken_at(*instants[-1:]))
 
 

@@ -53,6 +53,15 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_key_hash", *renamed.values())
 
 
+def is_dominant(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys with 1% of the rows or more, as a sample finds them; None if there are no such keys."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    size, commonest = sample.selectExpr("count(*)", "approx_top_k(key, 100, 2000)").first()
+    enough = max(size / 100, _SALTED_FROM_ROWS * _SAMPLED_SHARE)
+    hot = [key for key, count in commonest if count >= enough]
+    return F.xxhash64(*keys).isin(hot) if hot else None
+
+
 def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``attach`` for rows that are cheap to read twice, with hot keys split whatever their size in bytes.
 
@@ -60,14 +69,11 @@ def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     lookup will multiply. Here a sample finds the keys with 1% of the rows or more. Their rows are salted with
     the task that read them, which a retry repeats, and their lookup rows are copied to every salt.
     """
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    size, commonest = sample.selectExpr("count(*)", "approx_top_k(key, 100, 2000)").first()
-    enough = max(size / 100, _SALTED_FROM_ROWS * _SAMPLED_SHARE)
-    hot = [key for key, count in commonest if count >= enough]
-    if not hot:
+    is_hot = is_dominant(rows, keys)
+    if is_hot is None:
         return attach(rows, lookup, keys, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), tasks).otherwise(1)
+    salts = F.when(is_hot, tasks).otherwise(1)
     return attach(
         rows.withColumn("_salt", F.spark_partition_id() % salts),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

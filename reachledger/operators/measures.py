@@ -23,6 +23,11 @@ _MEASURES: dict[str, Callable[[], Column]] = {
     "avg_cpe": lambda: mean("cost_per_engagement", 4),
     "avg_wti": lambda: mean("watch_time_index", 3),
     "pct_strong_er": lambda: percentage(F.count_if(F.col("er_flag") == "Strong"), F.count("*")),
+    # Unrounded, for labels and ratios.
+    "spend": lambda: total("modeled_spend_usd"),
+    "mean_er": lambda: mean("engagement_rate"),
+    "mean_reach_ratio": lambda: mean("view_reach_ratio"),
+    "mean_cpe": lambda: mean("cost_per_engagement"),
 }
 
 

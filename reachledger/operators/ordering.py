@@ -24,7 +24,7 @@ def category_rank(name: str, known: Sequence[str], *, unknown_first: bool = Fals
 
 
 def numbered_summary(summary: DataFrame, order: Order) -> DataFrame:
-    """Add ``sort_position`` to a top-k list, or to a summary with one row per combination of labels."""
+    """Add ``sort_position`` to a top-k list, in one task."""
     return summary.withColumn("sort_position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 

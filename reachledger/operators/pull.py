@@ -44,7 +44,7 @@ def skipped_creators(channels: DataFrame, recent: DataFrame) -> DataFrame:
     steps = {"channel_id": "no_channel", "subscriber_count": "no_stats", "video_id": "no_videos"}
     reason = first_match((F.col(found).isNull(), label) for found, label in steps.items())
     return (
-        attach(channels, listed, ["channel_id"])
+        attach_salted(channels, listed, ["channel_id"])
         .select("creator_handle", "search_text", "campaign", reason.alias("reason"))
         .where(present("reason"))
     )

@@ -4,54 +4,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions.numeric import MILLION, mean, or_zero, rounded, total
-from reachledger.operators.measures import summarize
 from reachledger.operators.ordering import Order, numbered_summary
 from reachledger.operators.scorecard import SCORECARD_KEYS, score_order
+from reachledger.operators.shared_totals import Facts, summary
 from reachledger.operators.views import FORMAT_KEYS, format_order
 from reachledger.rules import PLATFORMS, TIKTOK, YOUTUBE
 from reachledger.schemas import TEXT, layout
 from reachledger.workspace import small_table
 
+_HEADLINE_MEASURES = ("total_views", "total_engagements", "spend")
 _FORMAT_MEASURES = ("avg_er", "avg_cpe", "pct_strong_er")
 
 
 def _headline_totals() -> list[Column]:
-    views = or_zero(F.sum("view_count"))
+    views = or_zero("total_views")
     return [
         views.alias("total_views"),
         F.round(views / MILLION, 1).alias("views_millions"),
-        or_zero(F.sum("total_engagements")).alias("total_engagements"),
-        or_zero(total("modeled_spend_usd", 0)).alias("total_spend"),
+        or_zero("total_engagements").alias("total_engagements"),
+        or_zero(F.round("spend")).alias("total_spend"),
     ]
 
 
-def platform_kpis(facts: DataFrame) -> DataFrame:
+def platform_kpis(facts: Facts) -> DataFrame:
     """Headline numbers of YouTube and TikTok. A platform without videos still gets its row."""
-    kpis = summarize(
-        facts.where(F.col("platform").isin(*PLATFORMS)),
-        ["platform"],
-        "creator_count",
-        "video_count",
-        *_headline_totals(),
-        rounded(mean("engagement_rate") * 100, 2).alias("avg_er_pct"),
-        "avg_cpe",
+    counts = ["creator_count", "video_count"]
+    kpis = summary(facts, ["platform"], *counts, *_HEADLINE_MEASURES, "mean_er", "avg_cpe")
+    platforms = small_table(kpis.sparkSession, [(name,) for name in PLATFORMS], layout(platform=TEXT))
+    engagement = rounded(F.col("mean_er") * 100, 2).alias("avg_er_pct")
+    return (
+        platforms.join(kpis.where(F.col("platform").isin(*PLATFORMS)), "platform", "left")
+        .fillna(0, counts)
+        .select("platform", *counts, *_headline_totals(), engagement, "avg_cpe")
     )
-    platforms = small_table(facts.sparkSession, [(name,) for name in PLATFORMS], layout(platform=TEXT))
-    sums = [name for name in kpis.columns if name != "platform" and not name.startswith("avg_")]
-    return platforms.join(kpis, "platform", "left").fillna(0, sums)
 
 
-def program_totals(facts: DataFrame) -> DataFrame:
+def program_totals(facts: Facts) -> DataFrame:
     """One row for the whole programme.
 
     ``blended_cpe`` is all spend over all engagements, so unlike ``avg_cpe`` it weighs large videos more.
     """
-    engagements = or_zero(F.sum("total_engagements"))
-    blended = rounded(F.try_divide(or_zero(total("modeled_spend_usd")), engagements), 4)
-    return facts.agg(*_headline_totals(), or_zero(blended).alias("blended_cpe"))
+    blended = or_zero(rounded(F.try_divide("spend", "total_engagements"), 4))
+    return summary(facts, [], *_HEADLINE_MEASURES).select(*_headline_totals(), blended.alias("blended_cpe"))
 
 
-def program_numbers(facts: DataFrame) -> DataFrame:
+def program_numbers(facts: Facts) -> DataFrame:
     """The first page of the readout: each platform's headline numbers and the combined totals."""
     platforms = platform_kpis(facts).withColumnRenamed("platform", "platform_scope")
     combined = program_totals(facts).withColumn("platform_scope", F.lit("Combined"))
@@ -79,9 +76,9 @@ def top_performers(scorecard: DataFrame, count: int = 3) -> DataFrame:
     return _leaders(scorecard.where(F.col("recommendation") == "Scale"), score_order(), count, *shown)
 
 
-def format_results(facts: DataFrame) -> DataFrame:
+def format_results(facts: Facts) -> DataFrame:
     """Just the part of the format view that ``top_formats`` shows, which takes one pass instead of two."""
-    return summarize(facts, FORMAT_KEYS, *_FORMAT_MEASURES)
+    return summary(facts, FORMAT_KEYS, *_FORMAT_MEASURES)
 
 
 def top_formats(formats: DataFrame, count: int = 5) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from reachledger.functions.conditions import present
 from reachledger.functions.dates import week_start
 from reachledger.functions.labels import DECLINE_SHARE
-from reachledger.functions.numeric import falls_below, mean, pooled_mean, subtotals
+from reachledger.functions.numeric import falls_below, pooled_mean, subtotals
 from reachledger.operators.measures import summarize
+from reachledger.operators.shared_totals import Facts, summary
 from reachledger.schemas import CREATOR
 
 
-def creator_months(facts: DataFrame) -> DataFrame:
+def creator_months(facts: Facts) -> DataFrame:
     """Each creator's number of rows and mean engagement rate per platform and month."""
-    return summarize(facts, [*CREATOR, "period_month"], "row_count", mean("engagement_rate").alias("period_er"))
+    return summary(facts, [*CREATOR, "period_month"], "row_count", "mean_er").withColumnRenamed("mean_er", "period_er")
 
 
 def with_prior_month(months: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def with_prior_month(months: DataFrame) -> DataFrame:
     )
 
 
-def creator_monthly_trend(facts: DataFrame) -> DataFrame:
+def creator_monthly_trend(facts: Facts) -> DataFrame:
     """Each creator's monthly engagement rate beside that of their previous active month."""
     return with_prior_month(creator_months(facts))
 

@@ -1,4 +1,4 @@
-"""The eight dashboard views over the fact table."""
+"""The eight dashboard views over the fact table. The seven summaries can also be built from its shared totals."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions import labels, metrics
-from reachledger.functions.numeric import mean, rounded, rounded_sum, total
+from reachledger.functions.numeric import mean, rounded, rounded_sum
 from reachledger.operators.keyed import attach, first_per_key
-from reachledger.operators.measures import summarize
 from reachledger.operators.normalize import conform
-from reachledger.operators.ordering import Order, category_rank, numbered, numbered_summary
+from reachledger.operators.ordering import Order, category_rank, numbered
+from reachledger.operators.shared_totals import Facts, SharedTotals, summary
 from reachledger.operators.trends import creator_monthly_trend
 from reachledger.rules import DEFAULT_RULES, FUNNEL_STAGES, TIERS, Rules
 from reachledger.schemas import CREATOR
@@ -21,9 +21,13 @@ CREATOR_KEYS = (*CREATOR, "tier")
 FORMAT_KEYS = ("platform", "content_format", "funnel_stage")
 
 
-def video_metrics(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _rows(facts: Facts) -> DataFrame:
+    return facts.rows if isinstance(facts, SharedTotals) else facts
+
+
+def video_metrics(facts: Facts, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every fact row with its cost per view, share rate, length class and overall label."""
-    return conform(facts).withColumns(
+    return conform(_rows(facts)).withColumns(
         {
             "cost_per_view": metrics.cost_per_view(),
             "share_rate": metrics.share_rate(),
@@ -33,16 +37,17 @@ def video_metrics(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def best_format(facts: DataFrame) -> DataFrame:
+def best_format(facts: Facts) -> DataFrame:
     """Each creator's format with the highest mean engagement rate on a platform; ties go by name."""
-    formats = facts.groupBy(*CREATOR, "content_format").agg(mean("engagement_rate").alias("er"))
+    formats = _rows(facts).groupBy(*CREATOR, "content_format").agg(mean("engagement_rate").alias("er"))
     best = first_per_key(formats, CREATOR, [F.desc("er"), "content_format"])
     return best.selectExpr(*CREATOR, "content_format AS best_format")
 
 
-def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def creator_scorecard(facts: Facts, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Results per creator, platform and tier, with labels that are judged on the unrounded means."""
-    scorecard = summarize(
+    means = ("mean_cpe", "mean_er", "mean_reach_ratio")
+    results = summary(
         facts,
         CREATOR_KEYS,
         "audience_size",
@@ -55,11 +60,15 @@ def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "avg_cpe",
         "avg_wti",
         "pct_strong_er",
-        labels.cpe_efficiency(mean("cost_per_engagement"), rules).alias("cpe_efficiency"),
-        labels.rule_recommendation(mean("engagement_rate"), mean("view_reach_ratio"), rules).alias(
-            "recommendation"
-        ),
+        *means,
     )
+    cost, engagement, reach = map(F.col, means)
+    scorecard = results.withColumns(
+        {
+            "cpe_efficiency": labels.cpe_efficiency(cost, rules),
+            "recommendation": labels.rule_recommendation(engagement, reach, rules),
+        }
+    ).drop(*means)
     if not rules.documented_views:
         return scorecard
     columns = scorecard.columns
@@ -67,9 +76,9 @@ def creator_scorecard(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return attach(scorecard, best_format(facts), CREATOR).select(*columns)
 
 
-def funnel_stage(facts: DataFrame) -> DataFrame:
+def funnel_stage(facts: Facts) -> DataFrame:
     """Volume, engagement and cost of the content that serves each funnel stage."""
-    return summarize(
+    return summary(
         facts,
         ["funnel_stage", "platform"],
         "video_count",
@@ -81,9 +90,9 @@ def funnel_stage(facts: DataFrame) -> DataFrame:
     )
 
 
-def platform_trend(facts: DataFrame) -> DataFrame:
+def platform_trend(facts: Facts) -> DataFrame:
     """Each platform month by month. Months without videos are absent."""
-    return summarize(
+    return summary(
         facts,
         ["platform", "period_month"],
         "active_creators",
@@ -95,17 +104,16 @@ def platform_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def format_performance(facts: DataFrame) -> DataFrame:
+def format_performance(facts: Facts) -> DataFrame:
     """Engagement, reach, watch time and cost of each content format."""
-    return summarize(
+    return summary(
         facts, FORMAT_KEYS, "video_count", "avg_er", "avg_reach_ratio", "avg_wti", "avg_cpe", "pct_strong_er"
     )
 
 
-def tier_analysis(facts: DataFrame) -> DataFrame:
+def tier_analysis(facts: Facts) -> DataFrame:
     """What each creator tier delivers, and how many views a dollar buys there."""
-    spend = total("modeled_spend_usd")
-    return summarize(
+    tiers = summary(
         facts,
         ["platform", "tier"],
         "creator_count",
@@ -115,17 +123,19 @@ def tier_analysis(facts: DataFrame) -> DataFrame:
         "avg_cpe",
         "total_spend",
         "total_views",
-        F.when(spend > 0, rounded(F.sum("view_count") / spend, 2)).alias("views_per_dollar"),
+        "spend",
     )
+    spend = F.col("spend")
+    return tiers.withColumn("views_per_dollar", F.when(spend > 0, rounded(F.col("total_views") / spend, 2))).drop(spend)
 
 
-def incrementality_proxy(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def incrementality_proxy(facts: Facts, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Engagement and reach in each campaign phase: a before-and-after view, not an experiment."""
-    keys = ["platform", labels.campaign_phase(rules).alias("campaign_phase")]
-    return summarize(facts, keys, "video_count", "avg_er", "avg_reach_ratio", "total_views")
+    keys = ["platform", "campaign_phase"]
+    return summary(facts, keys, "video_count", "avg_er", "avg_reach_ratio", "total_views", rules=rules)
 
 
-def alerts(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def alerts(facts: Facts, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each creator's monthly engagement rate, graded against their previous active month."""
     current, prior = F.col("period_er"), F.col("prior_er")
     return (
@@ -149,27 +159,19 @@ def format_order() -> list[Column | str]:
 
 @dataclass(frozen=True)
 class View:
-    """A view's definition and the order in which the dashboard shows it.
-
-    ``grows`` marks views with rows per creator or video, as opposed to one row per combination of labels.
-    """
+    """A view's definition and the order in which the dashboard shows it."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Facts], DataFrame]
     order: Callable[[], Order] | None = None
-    grows: bool = False
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        """The view's rows in display order. A summary is kept in one piece, so that it is exported as one file."""
-        if self.order is None:
-            return rows
-        return rows.orderBy(*self.order()) if self.grows else rows.repartition(1).sortWithinPartitions(*self.order())
+        """The view's rows in display order."""
+        return rows.orderBy(*self.order()) if self.order else rows
 
     def with_positions(self, facts: DataFrame) -> DataFrame:
         """The view with its display order as a ``sort_position`` column, for tools that do not keep order."""
         rows = self.build(facts)
-        if self.order is None:
-            return rows
-        return numbered(rows, self.order()) if self.grows else numbered_summary(rows, self.order())
+        return numbered(rows, self.order()) if self.order else rows
 
 
 def dashboard_views(rules: Rules = DEFAULT_RULES) -> dict[str, View]:
@@ -179,11 +181,9 @@ def dashboard_views(rules: Rules = DEFAULT_RULES) -> dict[str, View]:
         return category_rank(name, known, unknown_first=rules.documented_views)
 
     return {
-        "vw_creator_video_metrics": View(lambda facts: video_metrics(facts, rules), grows=True),
+        "vw_creator_video_metrics": View(lambda facts: video_metrics(facts, rules)),
         "vw_creator_scorecard": View(
-            lambda facts: creator_scorecard(facts, rules),
-            lambda: [F.desc("avg_er"), *CREATOR_KEYS],
-            grows=True,
+            lambda facts: creator_scorecard(facts, rules), lambda: [F.desc("avg_er"), *CREATOR_KEYS]
         ),
         "vw_funnel_stage": View(
             funnel_stage, lambda: [by_label("funnel_stage", FUNNEL_STAGES), "platform", "funnel_stage"]
@@ -194,20 +194,16 @@ def dashboard_views(rules: Rules = DEFAULT_RULES) -> dict[str, View]:
         "vw_incrementality_proxy": View(
             lambda facts: incrementality_proxy(facts, rules), lambda: ["platform", "campaign_phase"]
         ),
-        "vw_alerts": View(
-            lambda facts: alerts(facts, rules),
-            lambda: ["er_pct_change", *CREATOR, "period_month"],
-            grows=True,
-        ),
+        "vw_alerts": View(lambda facts: alerts(facts, rules), lambda: ["er_pct_change", *CREATOR, "period_month"]),
     }
 
 
 def register_views(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Publish ``analytics`` and the eight views to SQL users, and return the views by name.
+    """Publish ``analytics`` and the eight views, each in its display order, to SQL users, and return the views.
 
     Earlier definitions are replaced. All views are built first, so a broken one fails before any changes.
     """
-    built = {name: view.build(facts) for name, view in dashboard_views(rules).items()}
+    built = {name: view.sort(view.build(facts)) for name, view in dashboard_views(rules).items()}
     for name, rows in {FACT_VIEW: conform(facts), **built}.items():
         rows.createOrReplaceTempView(name)
     return built

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reachledger.operators import pull
-from reachledger.operators.extracts import creator_profile, snapshot_sizes, taken_at, tier_profile
+from reachledger.operators.extracts import creator_profile, newest_times, taken_at, tier_profile
 from reachledger.plans.output import run_together, write_counted
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import TIKTOK_EXTRACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
@@ -71,7 +71,7 @@ def land_tiktok(tiktok: DataFrame, raw_dir: str) -> DataFrame:
 
 def land_newest(extracts: DataFrame, raw_dir: str, prefix: str) -> str | None:
     """Publish only the newest extract of a table and return its path, or None if the table is empty."""
-    newest = max(snapshot_sizes(extracts), default=None)
+    newest = max(newest_times(extracts), default=None)
     if newest is None:
         return None
     rows = extracts.where(taken_at(newest)).drop("snapshot_ts")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from reachledger.operators.normalize import TIKTOK_INPUTS, YOUTUBE_INPUTS, build_facts
 from reachledger.operators.scorecard import platform_summary, score_order, scored_scorecard
 from reachledger.plans.output import run_together, write_counted, write_parquet
-from reachledger.rules import DEFAULT_RULES, PLATFORMS, Rules
+from reachledger.plans.report import write_fact_csv
+from reachledger.rules import DEFAULT_RULES, PLATFORMS, TIKTOK, YOUTUBE, Rules
 from reachledger.schemas import FACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT, require_columns
-from reachledger.sources.csv_files import read_export
-from reachledger.sources.snapshots import TIKTOK_PREFIX, YOUTUBE_PREFIX, read_latest_snapshot
+from reachledger.sources.csv_files import read_csv, read_export
+from reachledger.sources.snapshots import TIKTOK_PREFIX, YOUTUBE_PREFIX, latest_snapshot_path
 from reachledger.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -23,35 +24,47 @@ FACT_TABLE, SCORECARD, PLATFORM_SUMMARY = "analytics", "creator_scorecard", "pla
 
 @dataclass(frozen=True)
 class RowCounts:
-    """The rows written to each table, and the fact table's rows per platform."""
+    """The rows written to each table, the fact table's rows per platform, and the snapshots that they came from."""
 
     tables: dict[str, int]
     platforms: dict[str, int]
+    snapshots: dict[str, str] = field(default_factory=dict)
 
 
 def build_model(
-    spark: SparkSession, raw_dir: str, model_dir: str, rules: Rules = DEFAULT_RULES, *, need_both: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    model_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    fact_csv: bool = False,
+    *,
+    need_both: bool = True,
 ) -> RowCounts:
     """Overwrite the three modelled tables in ``model_dir`` from each platform's newest snapshot.
 
     If a platform has no snapshot, the job fails before it writes anything, unless ``need_both`` is off. The
     CSV is parsed once: the facts are stored as Parquet, and the two CSV tables are computed from that.
+    With ``fact_csv``, the facts are also exported as CSV to ``analytics_csv``.
     """
+    snapshots = {}
 
-    def newest(prefix: str, schema: StructType, needed: Sequence[str]) -> DataFrame:
+    def newest(platform: str, prefix: str, schema: StructType, needed: Sequence[str]) -> DataFrame:
         try:
-            rows = read_latest_snapshot(spark, raw_dir, prefix, schema)
+            snapshots[platform] = latest_snapshot_path(spark, raw_dir, prefix)
         except FileNotFoundError as absence:
             if need_both:
                 raise
             log.warning("%s; modelling without it", absence)
             return small_table(spark, [], schema)
+        rows = read_csv(spark, snapshots[platform], schema)
         require_columns(rows, needed, f"The newest {prefix}* snapshot")
         return rows
 
-    youtube = newest(YOUTUBE_PREFIX, YOUTUBE_SNAPSHOT, YOUTUBE_INPUTS)
-    tiktok = newest(TIKTOK_PREFIX, TIKTOK_SNAPSHOT, TIKTOK_INPUTS)
+    youtube = newest(YOUTUBE, YOUTUBE_PREFIX, YOUTUBE_SNAPSHOT, YOUTUBE_INPUTS)
+    tiktok = newest(TIKTOK, TIKTOK_PREFIX, TIKTOK_SNAPSHOT, TIKTOK_INPUTS)
     facts = write_parquet(build_facts(youtube, tiktok, rules), f"{model_dir}/{FACT_TABLE}")
+    if fact_csv:
+        write_fact_csv(facts, f"{model_dir}/{FACT_TABLE}_csv")
     counts = run_together(
         spark,
         {
@@ -66,7 +79,7 @@ def build_model(
     )
     platforms = dict.fromkeys(PLATFORMS, 0) | counts[FACT_TABLE]
     log.info("Wrote %d rows to %s/%s: %s", sum(platforms.values()), model_dir, FACT_TABLE, platforms)
-    return RowCounts(counts | {FACT_TABLE: sum(platforms.values())}, platforms)
+    return RowCounts(counts | {FACT_TABLE: sum(platforms.values())}, platforms, snapshots)
 
 
 def read_facts(spark: SparkSession, model_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reachledger.sources.csv_files import read_export, write_csv
+from reachledger.sources.filesystem import replacing
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +26,9 @@ def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]])
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write a Parquet table, replacing an earlier one once it is complete, and return it as stored."""
+    with replacing(rows.sparkSession, path) as staging:
+        rows.write.parquet(staging)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

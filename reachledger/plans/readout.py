@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from reachledger.operators import readout
 from reachledger.operators.scorecard import scored_scorecard
+from reachledger.operators.shared_totals import shared_totals
 from reachledger.operators.views import dashboard_views
-from reachledger.plans.output import export_tables
+from reachledger.plans.output import export_tables, run_together
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.sources.csv_files import read_export
 from reachledger.workspace import materialize
@@ -20,23 +21,29 @@ def deliver_readout(
     *,
     scorecard: DataFrame | None = None,
     read_view: Callable[[str], DataFrame] | None = None,
+    sources: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Overwrite one CSV per section of the readout in ``readout_dir``, and return the sections as written.
 
     A job that has already stored the scorecard or the views of these facts can pass them in, which saves
-    computing them again.
+    computing them again. ``sources``, a table of where the facts came from, becomes the section ``data_sources``.
     """
     spark = facts.sparkSession
+    totals, scorecard = run_together(
+        spark,
+        {
+            "totals": lambda: facts if read_view else shared_totals(facts, rules),
+            "scorecard": lambda: materialize(scored_scorecard(facts, rules)) if scorecard is None else scorecard,
+        },
+    ).values()
 
     def view(name: str) -> DataFrame:
         definition = dashboard_views(rules)[name]
-        return definition.sort(read_view(name) if read_view else definition.build(facts))
+        return definition.sort(read_view(name) if read_view else definition.build(totals))
 
-    if scorecard is None:
-        scorecard = materialize(scored_scorecard(facts, rules))
-    formats = read_view("vw_format_performance") if read_view else readout.format_results(facts)
+    formats = read_view("vw_format_performance") if read_view else readout.format_results(totals)
     sections = {
-        "program_numbers": readout.program_numbers(facts).coalesce(1),
+        "program_numbers": readout.program_numbers(totals).coalesce(1),
         "top_performers": readout.top_performers(scorecard),
         "tier_comparison": readout.tier_comparison(view("vw_tier_analysis")),
         "top_formats": readout.top_formats(formats),
@@ -44,5 +51,7 @@ def deliver_readout(
         "budget_reallocation": readout.budget_reallocation(scorecard),
         "cpe_gap": readout.cpe_gap(scorecard),
     }
+    if sources is not None:
+        sections["data_sources"] = sources.coalesce(1)
     export_tables(spark, sections, readout_dir)
     return {name: read_export(spark, f"{readout_dir}/{name}", rows.schema) for name, rows in sections.items()}

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+import posixpath
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.plans import ingest, model, readout, report
 from reachledger.plans.output import run_together
-from reachledger.rules import DEFAULT_RULES, Rules
+from reachledger.rules import DEFAULT_RULES, TIKTOK, YOUTUBE, Rules
 from reachledger.schemas import COUNT, TEXT, layout
 from reachledger.sources import filesystem
 from reachledger.sources.snapshots import TIKTOK_PREFIX, time_stamp
@@ -53,6 +54,18 @@ def row_count_table(spark: SparkSession, counts: model.RowCounts) -> DataFrame:
     return small_table(spark, rows, layout(table_name=TEXT, platform=TEXT, row_count=COUNT))
 
 
+def data_sources(spark: SparkSession, counts: model.RowCounts, delivered: dict[str, str | None]) -> DataFrame:
+    """Each platform's modelled snapshot: ``current`` if this run delivered it, or else ``stale`` or ``absent``."""
+    rows = []
+    for platform, path in delivered.items():
+        used = counts.snapshots.get(platform)
+        status = "absent" if used is None else "current" if path and used >= path else "stale"
+        if status != "current":
+            log.warning("The %s data of this refresh is %s", platform, status)
+        rows.append((platform, status, used and posixpath.basename(used), counts.platforms[platform]))
+    return small_table(spark, rows, layout(platform=TEXT, status=TEXT, snapshot_name=TEXT, row_count=COUNT))
+
+
 def refresh(
     roster: DataFrame,
     responses: DataFrame,
@@ -65,7 +78,7 @@ def refresh(
 
     Called again with the same run time, it resumes after the last finished stages. A stage starts only
     when those that it reads from have finished, so it never sees a half-written output. A platform that
-    delivers no rows keeps its previous snapshot, if it has one.
+    delivers no rows keeps its previous snapshot, if it has one, and the readout's ``data_sources`` says so.
     """
     spark = roster.sparkSession
     progress = _Progress(spark, output_dir, run_time, rules)
@@ -93,11 +106,13 @@ def refresh(
             rules,
             scorecard=model.read_scorecard(spark, model_dir),
             read_view=partial(report.read_view, spark, export_dir, rules=rules),
+            sources=data_sources(spark, modelled, delivered),
         )
         return {"sections": list(sections)}
 
-    landings = {"youtube": pull_youtube, "tiktok": land_tiktok}
-    run_together(spark, {stage: partial(progress.once, stage, work) for stage, work in landings.items()})
+    landings = {YOUTUBE: pull_youtube, TIKTOK: land_tiktok}
+    landed = run_together(spark, {name: partial(progress.once, name.lower(), work) for name, work in landings.items()})
+    delivered = {platform: outcome["snapshot"] for platform, outcome in landed.items()}
     modelled = model.RowCounts(**progress.once("model", build_model))
     exported = progress.once("report", export_views)
     progress.once("readout", deliver_readout)

@@ -1,11 +1,13 @@
-"""The reporting job: publish the dashboard views and export each as CSV."""
+"""The reporting jobs: publish the dashboard views, and export them or the fact table as CSV."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachledger.operators.views import dashboard_views, register_views
-from reachledger.plans.output import export_tables, run_together
+from reachledger.operators.normalize import conform
+from reachledger.operators.shared_totals import shared_totals
+from reachledger.operators.views import FACT_VIEW, dashboard_views, register_views
+from reachledger.plans.output import export_tables, run_together, write_counted
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import FACTS
 from reachledger.sources.csv_files import read_csv_text, read_export
@@ -15,11 +17,36 @@ from reachledger.workspace import small_table
 def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Publish the eight views for SQL users and overwrite one CSV export per view, in the view's order.
 
-    Returns the number of rows in each export.
+    Returns the number of rows in each export. The seven summaries share one pass over the facts, which runs
+    beside the export of the per-video view.
     """
+    spark, definitions = facts.sparkSession, dashboard_views(rules)
     published = register_views(facts, rules)
-    ordered = {name: view.sort(published[name]) for name, view in dashboard_views(rules).items()}
-    return export_tables(facts.sparkSession, ordered, export_dir)
+
+    def export_summaries() -> dict[str, int]:
+        totals = shared_totals(facts, rules)
+        summaries = {name: view.sort(view.build(totals)) for name, view in definitions.items() if view.order}
+        return export_tables(spark, summaries, export_dir)
+
+    details = {name: published[name] for name, view in definitions.items() if not view.order}
+    parts = {"details": partial(export_tables, spark, details, export_dir), "summaries": export_summaries}
+    return {name: count for counts in run_together(spark, parts).values() for name, count in counts.items()}
+
+
+def write_fact_csv(facts: DataFrame, path: str) -> DataFrame:
+    """Export the 26 fact columns, with NaN and empty text as missing, and return them as the files hold them."""
+    write_counted(conform(facts).replace("", None), path)
+    return read_export(facts.sparkSession, path, FACTS)
+
+
+def export_facts(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Overwrite the fact table as CSV in ``analytics``, publish the SQL views over that export, and return it.
+
+    This is the hand-over to dashboards that read files and model them themselves.
+    """
+    exported = write_fact_csv(facts, f"{export_dir}/{FACT_VIEW}")
+    register_views(exported, rules)
+    return exported
 
 
 def read_view(spark: SparkSession, export_dir: str, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from reachledger.functions.fingerprint import fingerprint
 from reachledger.operators import history
-from reachledger.operators.extracts import snapshot_sizes, taken_at
+from reachledger.operators.extracts import taken_at
 from reachledger.operators.keyed import attach
 from reachledger.operators.measures import summarize
 from reachledger.operators.normalize import conform, normalize_youtube
@@ -18,6 +20,7 @@ from reachledger.rules import DEFAULT_RULES, TIKTOK, YOUTUBE, Rules
 from reachledger.schemas import COUNT, FACTS, TEXT, TIMESTAMP, layout, prefixed
 from reachledger.sources import archive, fact_store
 from reachledger.sources.stored_table import StoredTable
+from reachledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,30 +43,44 @@ TIER_HISTORY = layout(
     snapshots=ArrayType(TIMESTAMP),
 )
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class _Store:
+    """A table per platform, whose rows for a ``key`` follow from its stored rows and a snapshot's ``inputs``."""
 
-def _merge_snapshots(
-    youtube: DataFrame, tiktok: DataFrame, store_dir: str, schema: StructType, merge: Merge
-) -> list[StoredTable]:
-    """Merge each platform's snapshots into its own table, one stored step per snapshot.
+    schema: StructType
+    key: str
+    inputs: tuple[str, ...]
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
 
-    A step is labelled with the snapshot's time and size. So a restart skips what is already merged, while a
-    snapshot that has since gained late rows is merged again.
-    """
-    spark = youtube.sparkSession
 
-    def merge_platform(platform: str, extracts: DataFrame) -> StoredTable:
-        table = StoredTable(spark, f"{store_dir}/{platform.lower()}", schema)
-        merged = table.labels()
-        for instant, size in snapshot_sizes(extracts).items():
-            if (label := f"{instant}_{size}") not in merged:
-                snapshot = extracts.where(taken_at(instant)).withColumn("platform", F.lit(platform))
-                table.replace(merge(table.read(), snapshot), label)
-        return table
+def _merge_platform(platform: str, extracts: DataFrame, store_dir: str, store: _Store) -> StoredTable:
+    """Merge one snapshot at a time. Each step stores only the keys that its snapshot holds.
 
-    merges = {YOUTUBE: partial(merge_platform, YOUTUBE, youtube), TIKTOK: partial(merge_platform, TIKTOK, tiktok)}
-    return list(run_together(spark, merges).values())
+    A step is labelled with the snapshot's time and a fingerprint of its rows. So a restart skips what is already
+    merged, while a delivery with late or corrected rows is merged again.
+    """
+    spark, keys = extracts.sparkSession, (store.key,)
+    table = StoredTable(spark, f"{store_dir}/{platform.lower()}", store.schema, keys, bucket_by=keys)
+    merged = dict(label.split("_", 1) for label in table.labels())
+    rows = extracts.select("snapshot_ts", F.unix_micros("snapshot_ts").alias("instant"), store.key, *store.inputs)
+    delivered = rows.groupBy("instant").agg(fingerprint([store.key, *store.inputs])).collect()
+    pending = {instant: content for instant, content in sorted(delivered) if merged.get(str(instant)) != content}
+    if len(pending) > 1:
+        # Dividing the rows in one pass spares every snapshot a scan of the whole history.
+        divided = new_folder(spark, "pending-snapshots")
+        rows.where(taken_at(*pending)).write.partitionBy("instant").parquet(divided)
+        rows = spark.read.schema(rows.schema).parquet(divided)
+    for instant, content in pending.items():
+        snapshot = rows.where(taken_at(instant) & (F.col("instant") == instant)).withColumn("platform", F.lit(platform))
+        table.add(store.merge(table.read_matching(snapshot), snapshot), label=f"{instant}_{content}")
+    return table
+
+
+def _merge_snapshots(youtube: DataFrame, tiktok: DataFrame, store_dir: str, store: _Store) -> list[StoredTable]:
+    extracts = {YOUTUBE: youtube, TIKTOK: tiktok}
+    merges = {name: partial(_merge_platform, name, rows, store_dir, store) for name, rows in extracts.items()}
+    return list(run_together(youtube.sparkSession, merges).values())
 
 
 def upsert_video_metrics(youtube: DataFrame, tiktok: DataFrame, store_dir: str) -> DataFrame:
@@ -73,13 +90,16 @@ def upsert_video_metrics(youtube: DataFrame, tiktok: DataFrame, store_dir: str)
         newest = max((int(label.partition("_")[0]) for label in table.labels()), default=0)
         return table.read().withColumn("in_newest_snapshot", F.unix_micros("last_seen_ts") == newest)
 
-    first, second = _merge_snapshots(youtube, tiktok, store_dir, VIDEO_METRICS, history.merge_video_metrics)
+    counts = ("view_count", "like_count", "comment_count")
+    store = _Store(VIDEO_METRICS, "video_id", counts, history.merge_video_metrics)
+    first, second = _merge_snapshots(youtube, tiktok, store_dir, store)
     return current(first).unionByName(current(second))
 
 
 def update_tier_history(youtube: DataFrame, tiktok: DataFrame, store_dir: str) -> DataFrame:
     """Keep each creator's tiers with the periods in which they were valid, and return the whole history."""
-    first, second = _merge_snapshots(youtube, tiktok, store_dir, TIER_HISTORY, history.merge_tier_history)
+    store = _Store(TIER_HISTORY, "creator_handle", ("tier",), history.merge_tier_history)
+    first, second = _merge_snapshots(youtube, tiktok, store_dir, store)
     return first.read().unionByName(second.read()).drop("snapshots")
 
 

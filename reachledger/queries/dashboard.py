@@ -6,7 +6,7 @@ from reachledger.functions import labels
 from reachledger.functions.numeric import mean
 from reachledger.operators import breakdowns, trends, views
 from reachledger.operators.measures import summarize
-from reachledger.plans.report import export_views, read_view, reconcile
+from reachledger.plans.report import export_facts, export_views, read_view, reconcile
 from reachledger.rules import DOCUMENTED_RULES
 from reachledger.sources.tables import read_facts
 from reachledger.workspace import new_folder
@@ -72,6 +72,11 @@ def documented_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the fact table over as CSV, serve the SQL views from that export, and return it as read back."""
+    return export_facts(read_facts(spark, data_dir), new_folder(spark, "hand-over"))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views and ask them, in SQL, in which months creators rated Scale lost over 20% engagement."""
     views.register_views(read_facts(spark, data_dir))

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachledger.functions.text import typed_sql
-from reachledger.sources.filesystem import name_only_file
-
-LONE_PART = "data.csv"
+from reachledger.sources.filesystem import number_parts, replacing
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -18,7 +16,6 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
-    "partitionOverwriteMode": "static",
 }
 
 # Naming a Unicode non-character as the null marker makes a bare empty field null while a quoted one stays
@@ -26,15 +23,19 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF), "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as a folder of CSV parts, replacing an earlier export.
+def write_parts(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder as ``part-000000.csv``, ``part-000001.csv`` and so on, at every size.
 
-    Sorted rows stay in order when the parts are read by name. A lone part is named ``LONE_PART``, so that a
-    dashboard can point to the same file after every refresh.
+    Sorted rows stay in order when the parts are read by name.
     """
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
-    if not partition_by:
-        name_only_file(rows.sparkSession, path, LONE_PART)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    number_parts(rows.sparkSession, path)
+
+
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """``write_parts`` in place of an earlier export, which stays readable until the new one is complete."""
+    with replacing(rows.sparkSession, path) as staging:
+        write_parts(rows, staging, partition_by)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

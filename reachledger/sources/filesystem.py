@@ -1,13 +1,17 @@
 """The few folder operations that jobs need, on whichever file system Spark itself reads and writes."""
 
+import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
+from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = ".superseded"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -54,11 +58,19 @@ def holds_file(spark: SparkSession, path: str, suffix: str) -> bool:
     )
 
 
-def name_only_file(spark: SparkSession, folder: str, name: str) -> None:
-    """If a folder that was just written holds a single file, call it ``name`` in place of Spark's random name."""
-    first_two = [part for part, _ in islice(_visible_entries(spark, folder), 2)]
-    if len(first_two) == 1:
-        publish(spark, f"{folder}/{first_two[0]}", f"{folder}/{name}")
+def number_parts(spark: SparkSession, folder: str) -> None:
+    """Replace the random names of files that Spark has just written by ``part-000000`` and so on, in their order."""
+    system, _ = _locate(spark, folder)
+    parts = []
+    for name, status in _visible_entries(spark, folder):
+        if status.isDirectory():
+            number_parts(spark, f"{folder}/{name}")
+        else:
+            task, file, suffix = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)(\..*)", name).groups()
+            parts.append((int(task), int(file), suffix, status.getPath()))
+    for number, (_, _, suffix, source) in enumerate(sorted(parts, key=lambda part: part[:2])):
+        if not system.rename(source, _locate(spark, f"{folder}/part-{number:06d}{suffix}")[1]):
+            raise OSError(f"Could not rename {source}")
 
 
 def publish(spark: SparkSession, finished: str, target: str) -> None:
@@ -90,6 +102,32 @@ def published_as(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         publish(spark, path, f"{folder}/{name}")
 
 
+def swap_in(spark: SparkSession, finished: str, target: str) -> None:
+    """Publish a finished folder in place of an earlier one, which is kept in ``SUPERSEDED`` beside it."""
+    if not exists(spark, target):
+        publish(spark, finished, target)
+        return
+    folder, name = posixpath.split(target)
+    system, history = _locate(spark, f"{folder}/{SUPERSEDED}")
+    system.mkdirs(history)
+    kept = f"{folder}/{SUPERSEDED}/{name}-{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+    publish(spark, target, kept)
+    try:
+        publish(spark, finished, target)
+    except BaseException:
+        publish(spark, kept, target)
+        raise
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A path to write to, which takes the place of ``target`` only if the block finishes."""
+    target = qualified(spark, target)
+    with staged(spark, posixpath.dirname(target)) as path:
+        yield path
+        swap_in(spark, path, target)
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Publish a short text file."""
     with published_as(spark, folder, name) as path:

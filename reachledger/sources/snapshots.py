@@ -1,4 +1,8 @@
-"""Timestamped full extracts in a raw folder. The newest replaces all others, and none is ever changed."""
+"""Timestamped full extracts in a raw folder, of which the newest replaces all others.
+
+A snapshot carries a fingerprint of its rows. Landing the same rows again touches nothing, while an extract
+that has gained late rows or corrections is written again as a whole and swapped in.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -7,8 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachledger.functions.fingerprint import fingerprint
 from reachledger.sources import filesystem
-from reachledger.sources.csv_files import read_csv, read_export, write_csv
+from reachledger.sources.csv_files import read_csv, read_export, write_parts
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +22,8 @@ YOUTUBE_PREFIX = "youtube_raw_"
 TIKTOK_PREFIX = "tiktok_synthetic_"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_FINGERPRINT = "_FINGERPRINT"
+
 
 def time_stamp(instant: datetime) -> str:
     """An instant as it appears in names. A time without a zone is taken as UTC."""
@@ -37,45 +44,49 @@ def read_latest_snapshot(spark: SparkSession, folder: str, prefix: str, schema:
     return read_csv(spark, latest_snapshot_path(spark, folder, prefix), schema)
 
 
+def _published_fingerprint(spark: SparkSession, snapshot: str) -> str | None:
+    path = f"{snapshot}/{_FINGERPRINT}"
+    return filesystem.read_text(spark, path) if filesystem.exists(spark, path) else None
+
+
+def _publish(spark: SparkSession, finished: str, snapshot: str, content: str) -> None:
+    filesystem.write_text(spark, finished, _FINGERPRINT, content)
+    if filesystem.exists(spark, snapshot):
+        log.warning("Replacing %s, whose extract has changed", snapshot)
+    filesystem.swap_in(spark, finished, snapshot)
+
+
 def write_snapshot(rows: DataFrame, folder: str, prefix: str, taken_at: datetime) -> str | None:
     """Publish one extract and return its path, or None if it has no rows.
 
-    An empty snapshot would hide the last good one, so it is never published. If the snapshot is already
-    there, it is left as it is, which makes a retry harmless.
+    An empty snapshot would hide the last good one, so it is never published.
     """
-    spark = rows.sparkSession
+    spark, content = rows.sparkSession, fingerprint(rows.columns).alias("content")
     target = f"{folder}/{prefix}{time_stamp(taken_at)}"
-    if filesystem.exists(spark, target):
+    published = _published_fingerprint(spark, target)
+    if published and published == rows.agg(content).first()[0]:
         return target
     with filesystem.staged(spark, folder) as path:
         written = Observation()
-        write_csv(rows.observe(written, F.count("*").alias("rows")), path)
+        write_parts(rows.observe(written, F.count("*").alias("rows"), content), path)
         if not written.get.get("rows"):
             return None
-        filesystem.publish(spark, path, target)
+        _publish(spark, path, target, written.get["content"])
     return target
 
 
 def write_snapshots(extracts: DataFrame, folder: str, prefix: str) -> list[str]:
-    """Publish one snapshot per second of ``snapshot_ts``, in a single write, and return all their paths.
-
-    Snapshots that are already there are left as they are, with a warning if their extract has since changed size.
-    """
+    """Publish one snapshot per second of ``snapshot_ts``, in a single write, and return all their paths."""
     spark = extracts.sparkSession
     rows = extracts.withColumn("second", F.unix_seconds("snapshot_ts")).drop("snapshot_ts")
-    sizes = dict(rows.groupBy("second").count().collect())
-    paths = {second: f"{folder}/{prefix}{time_stamp(datetime.fromtimestamp(second, UTC))}" for second in sorted(sizes)}
-    pending = []
-    for second, path in paths.items():
-        if not filesystem.exists(spark, path):
-            pending.append(second)
-        elif (published := read_export(spark, path, rows.drop("second").schema).count()) != sizes[second]:
-            log.warning("%s keeps its %d rows, although its extract now has %d", path, published, sizes[second])
+    contents = dict(sorted(rows.groupBy("second").agg(fingerprint(rows.drop("second").columns)).collect()))
+    paths = {second: f"{folder}/{prefix}{time_stamp(datetime.fromtimestamp(second, UTC))}" for second in contents}
+    pending = [second for second, path in paths.items() if _published_fingerprint(spark, path) != contents[second]]
     if pending:
         with filesystem.staged(spark, folder) as staging:
-            write_csv(rows.where(F.col("second").isin(pending)), staging, partition_by=["second"])
+            write_parts(rows.where(F.col("second").isin(pending)), staging, partition_by=["second"])
             for second in pending:
-                filesystem.publish(spark, f"{staging}/second={second}", paths[second])
+                _publish(spark, f"{staging}/second={second}", paths[second], contents[second])
     return list(paths.values())
 
 

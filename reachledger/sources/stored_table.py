@@ -1,19 +1,22 @@
 """A Parquet table that jobs update step by step and can resume after a stop."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachledger.operators.keyed import first_per_key
 from reachledger.schemas import COUNT, prefixed
 from reachledger.sources import filesystem
 from reachledger.workspace import small_table
 
 _WHOLE, _CHANGES = "whole", "changes"
 
+# Part of the stored layout: a table cannot be read with another number than it was written with.
+_BUCKETS = 16
+
 
 class _Step(NamedTuple):
     number: int
@@ -32,9 +35,12 @@ class StoredTable:
     A folder appears under its name only when it is complete, so readers never see half a step, and a step
     that is replayed after a restart is recognized by its number. A table has one writer at a time.
 
-    With ``keys``, the table has one row per key: the one with the greatest ``newest_by``, which by default
-    is the one written last. An update costs as much as its changes; every ``consolidate_every`` steps they
-    are folded into a whole table, so that reading stays cheap. Without keys, rows only accumulate.
+    With ``keys``, a key has the rows of one step only: that with its greatest ``newest_by``, by default the one
+    written last. An update costs as much as its changes; every ``consolidate_every`` steps they are folded into
+    a whole table, so that reading stays cheap. Without keys, rows only accumulate.
+
+    With ``bucket_by``, some of the keys, each step is filed by their hash, so that ``read_matching`` opens only
+    the buckets that it needs.
     """
 
     spark: SparkSession
@@ -43,42 +49,45 @@ class StoredTable:
     keys: tuple[str, ...] = ()
     newest_by: str = "step_number"
     consolidate_every: int = 32
+    bucket_by: tuple[str, ...] = ()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given step."""
-        steps = [step for step in self._steps() if before is None or step.number < before]
-        needed = self._since_last_whole(steps)
-        rows = self._scan(needed)
-        return (self._current(rows) if len(needed) > 1 else rows).drop("step_number")
+        needed = self._needed(before)
+        return self._current(self._scan(needed), len(needed)).drop("step_number")
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """``read``, for just those values of the ``bucket_by`` columns that ``wanted`` holds."""
+        needed, values = self._needed(before), wanted.select(*self.bucket_by)
+        if not needed:
+            return self.read(before)
+        buckets = [bucket for (bucket,) in values.select(self._bucket()).distinct().collect()]
+        rows = self._scan(needed, buckets).join(values.distinct(), list(self.bucket_by), "left_semi")
+        return self._current(rows, len(needed)).select(*self.schema.names)
 
     def read_step(self, number: int) -> DataFrame:
         """The rows that one step inserted or updated."""
         rows = self._scan([step for step in self._steps() if step.number == number])
         return rows.where(F.col("step_number") == number).drop("step_number")
 
-    def labels(self) -> set[str]:
-        """The labels of all finished steps."""
-        return {step.label for step in self._steps()}
+    def labels(self) -> list[str]:
+        """The labels of all finished steps, oldest first."""
+        return [step.label for step in self._steps()]
 
-    def add(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Insert or update ``rows``, at most one per key. False means that this step was stored before."""
+    def add(self, rows: DataFrame, number: int | None = None, label: str = "added") -> bool:
+        """Store ``rows`` in place of the earlier ones of their keys. False means that this step was stored before."""
         steps = self._steps()
         number = self._next_number(steps) if number is None else number
         if number < self._next_number(steps):
             return False
-        needed = self._since_last_whole(steps)
-        rows = self._stamped(rows, number)
+        needed, rows = self._needed(), self._stamped(rows, number)
         if self.keys and len(needed) >= self.consolidate_every:
-            self._write(self._current(rows.unionByName(self._scan(needed))), _Step(number, _WHOLE, "merged"))
+            whole = self._current(rows.unionByName(self._scan(needed)), len(needed) + 1)
+            self._write(whole, _Step(number, _WHOLE, label))
         else:
-            self._write(rows, _Step(number, _CHANGES, "added"))
+            self._write(rows, _Step(number, _CHANGES, label))
         return True
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table. They may be computed from its current content."""
-        number = self._next_number(self._steps())
-        self._write(self._stamped(rows, number), _Step(number, _WHOLE, label))
-
     def _steps(self) -> list[_Step]:
         parts = (name.split("-", 2) for name in filesystem.list_names(self.spark, self.path))
         return [_Step(int(number), kind, label) for number, kind, label in parts]
@@ -87,23 +96,39 @@ class StoredTable:
     def _next_number(steps: list[_Step]) -> int:
         return steps[-1].number + 1 if steps else 0
 
-    @staticmethod
-    def _since_last_whole(steps: list[_Step]) -> list[_Step]:
-        start = max((index for index, step in enumerate(steps) if step.kind == _WHOLE), default=0)
-        return steps[start:]
+    def _needed(self, before: int | None = None) -> list[_Step]:
+        """The last whole step and those after it."""
+        steps = [step for step in self._steps() if before is None or step.number < before]
+        return steps[max((index for index, step in enumerate(steps) if step.kind == _WHOLE), default=0) :]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(_BUCKETS))
 
-    def _scan(self, steps: list[_Step]) -> DataFrame:
+    def _scan(self, steps: list[_Step], buckets: Collection[int] = range(_BUCKETS)) -> DataFrame:
         schema = prefixed(self.schema, step_number=COUNT)
-        if not steps:
+        paths = [f"{self.path}/{step.folder}" for step in steps]
+        if len(buckets) < _BUCKETS:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            paths = [
+                f"{path}/{name}" for path in paths for name in filesystem.list_names(self.spark, path) if name in wanted
+            ]
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{step.folder}" for step in steps))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(self.newest_by)]) if self.keys else rows
+    def _current(self, rows: DataFrame, steps: int) -> DataFrame:
+        if not self.keys or steps < 2:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(self.newest_by), F.desc("step_number"))
+        return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
 
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.selectExpr(f"{number}L AS step_number", *self.schema.names)
 
     def _write(self, rows: DataFrame, step: _Step) -> None:
         with filesystem.published_as(self.spark, self.path, step.folder) as path:
-            rows.write.parquet(path)
+            if self.bucket_by:
+                filed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+                filed.write.partitionBy("bucket").parquet(path)
+            else:
+                rows.write.parquet(path)

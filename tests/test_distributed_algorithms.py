@@ -8,12 +8,12 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from reachledger.operators import content, identity, ordering
+from reachledger.operators import content, identity, ordering, pull
 from reachledger.operators.components import connected_components
 from reachledger.operators.keyed import attach, attach_salted
 from reachledger.queries import dashboard, dashboard_sql, scorecards, scorecards_sql, spend, spend_sql
 from reachledger.schemas import COUNT, TEXT, layout
-from reachledger.workspace import small_table
+from reachledger.workspace import small_table, work_table
 from tests.support import assert_same_table, fact_frame, final_plan, run_sql, settings, values
 
 
@@ -73,6 +73,14 @@ def test_salting_spreads_identical_rows_and_changes_no_result(spark, how):
     assert max(loads) < 0.4 * sum(loads)
 
 
+def test_skipped_creators_of_one_channel_are_spread_over_tasks(spark):
+    entry = (f"'x' AS {name}" for name in ("creator_handle", "search_text", "campaign", "channel_id"))
+    channels = spark.range(0, 90_000, 1, 8).selectExpr(*entry, "id AS subscriber_count")
+    recent = spark.range(3).selectExpr("string(id) AS channel_id", "'v' AS video_id", "1 AS recency_rank")
+    loads = values(pull.skipped_creators(work_table(channels), recent).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads) <= 0.5 * sum(loads) == 45_000
+
+
 def test_top_videos_with_ties_and_repeats(spark):
     chance = random.Random(8)
     rows = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reachledger import cli
 from reachledger.operators import views
+from reachledger.operators.extracts import newest_snapshots
 from reachledger.plans import ingest, model, quarantine, readout, report, studies
 from reachledger.plans.refresh import refresh
 from reachledger.rules import DOCUMENTED_RULES
@@ -18,6 +19,7 @@ from reachledger.sources.tables import read_extracts, read_facts, read_table, ta
 from tests.support import assert_same_rows, exported_rows, fact_frame, file_contents, values
 
 RUN_TIME = datetime(2025, 7, 9, 6, tzinfo=UTC)
+REFRESH_INPUTS = ("creator_roster", "api_responses", "tiktok_raw")
 
 
 def test_text_survives_an_export_unchanged(spark, tmp_path):
@@ -40,24 +42,38 @@ def test_snapshot_names_are_in_utc():
     assert snapshots.time_stamp(datetime(2025, 1, 1, 1, 2, 3, tzinfo=timezone(timedelta(hours=2)))) == "20241231_230203"
 
 
-def test_landing_is_all_or_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path, caplog):
+def test_landing_is_all_or_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path):
     tiktok = read_table(spark, tiny_dir, "tiktok_raw")
     with pytest.raises(Exception, match="made-up failure"):
         ingest.land_tiktok(tiktok.withColumn("brand", F.raise_error("made-up failure").cast("string")), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
     ingest.land_tiktok(tiktok, str(tmp_path))
-    landed = file_contents(tmp_path)
-    ingest.land_tiktok(tiktok, str(tmp_path))
-    assert "although" not in caplog.text
-    ingest.land_tiktok(tiktok.union(tiktok.limit(1)), str(tmp_path))
-    assert caplog.text.count("although its extract now has") == 1
-    assert file_contents(tmp_path) == landed
+    landed = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    ingest.land_tiktok(tiktok.repartition(3), str(tmp_path))
+    ingest.land_newest(tiktok, str(tmp_path), snapshots.TIKTOK_PREFIX)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == landed
     folders = [str(path) for path in tmp_path.glob("tiktok_synthetic_2025????_??????")]
     assert len(folders) == 4
     assert_same_rows(read_export(spark, folders, TIKTOK_SNAPSHOT).fillna(-1), tiktok.drop("snapshot_ts").fillna(-1))
 
 
+def test_late_and_corrected_rows_reach_their_snapshots(spark, tiny_dir, tmp_path):
+    tiktok = read_table(spark, tiny_dir, "tiktok_raw")
+    deliveries = [tiktok.where("hash(video_id) > 0"), tiktok, tiktok.withColumn("tier", F.upper("tier"))]
+    for number, delivery in enumerate(deliveries):
+        expected = ingest.land_tiktok(delivery, f"{tmp_path}/fresh{number}")
+        assert_same_rows(ingest.land_tiktok(delivery, f"{tmp_path}/reused"), expected)
+
+
+def test_the_next_refresh_takes_in_late_rows(spark, tiny_dir, tmp_path):
+    roster, responses, tiktok = (read_table(spark, tiny_dir, name) for name in REFRESH_INPUTS)
+    for day, delivery in enumerate([tiktok.where("hash(video_id) > 0"), tiktok]):
+        counts = refresh(roster, responses, delivery, str(tmp_path), RUN_TIME + timedelta(day))
+        assert values(counts.where("platform = 'TikTok'"), "row_count") == [newest_snapshots(delivery).count()]
+    assert [row["status"] for row in exported_rows(tmp_path / "readout/data_sources")] == ["current"] * 2
+
+
 def test_modelling_reads_only_the_last_named_snapshots(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "model"
     raw.mkdir()
@@ -119,7 +135,7 @@ def test_the_documented_exports(spark, tiny_dir, tmp_path, capsys):
 
 def test_the_readout_delivers_every_section(spark, sample_dir, tmp_path):
     sections = readout.deliver_readout(read_facts(spark, sample_dir), str(tmp_path))
-    assert all((tmp_path / name / "data.csv").exists() for name in sections)
+    assert all((tmp_path / name / "part-000000.csv").exists() for name in sections)
     written = {name: exported_rows(tmp_path / name) for name in sections}
     assert [row["tier"] for row in written.pop("tier_comparison")][:4] == ["Mega", "Macro", "Mid", "Micro"]
     assert {name: len(rows) for name, rows in written.items()} == {
@@ -133,7 +149,7 @@ def test_the_readout_delivers_every_section(spark, sample_dir, tmp_path):
 
 
 def test_a_refresh_resumes_after_a_stop_at_every_stage(spark, tiny_dir, tmp_path, monkeypatch):
-    inputs = [read_table(spark, tiny_dir, name) for name in ("creator_roster", "api_responses", "tiktok_raw")]
+    inputs = [read_table(spark, tiny_dir, name) for name in REFRESH_INPUTS]
     clean, stopped = tmp_path / "clean", tmp_path / "stopped"
     expected = refresh(*inputs, str(clean), RUN_TIME)
 
@@ -195,13 +211,13 @@ def test_each_campaign_gets_its_own_phase_report(spark, tiny_dir, tmp_path):
 
 
 def test_a_refresh_whose_pull_finds_nothing_keeps_the_previous_snapshot(spark, tiny_dir, tmp_path):
-    tables = ("creator_roster", "api_responses", "tiktok_raw")
-    roster, responses, tiktok = (read_table(spark, tiny_dir, name) for name in tables)
+    roster, responses, tiktok = (read_table(spark, tiny_dir, name) for name in REFRESH_INPUTS)
 
     def youtube_rows(week):
         counts = refresh(roster, responses.limit(0), tiktok, str(tmp_path), RUN_TIME + timedelta(weeks=week))
-        return values(counts.where("platform = 'YouTube'"), "row_count")
+        status = exported_rows(tmp_path / "readout/data_sources")[0]["status"]
+        return values(counts.where("platform = 'YouTube'"), "row_count"), status
 
-    assert youtube_rows(week=0) == [0]
+    assert youtube_rows(week=0) == ([0], "absent")
     pull = ingest.pull_youtube(roster, responses, f"{tmp_path}/raw", RUN_TIME + timedelta(weeks=1))
-    assert youtube_rows(week=2) == [pull.videos.count()]
+    assert youtube_rows(week=2) == ([pull.videos.count()], "stale")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachledger.operators import history
-from reachledger.operators.extracts import snapshot_sizes, taken_at
+from reachledger.operators.extracts import newest_times, taken_at
 from reachledger.operators.normalize import conform
 from reachledger.plans import stores
 from reachledger.schemas import COUNT, TEXT, TIKTOK_EXTRACTS, YOUTUBE_EXTRACTS, layout
@@ -59,7 +59,7 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
 @pytest.mark.parametrize("job", [stores.upsert_video_metrics, stores.update_tier_history])
 def test_snapshots_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path, job):
     extracts = read_extracts(spark, awkward_dir)
-    instants = [list(snapshot_sizes(rows)) for rows in extracts]
+    instants = [newest_times(rows, 4) for rows in extracts]
     for position in (3, 0, 2, 0, 1):
         arrived = (rows.where(taken_at(times[position])) for rows, times in zip(extracts, instants))
         shuffled = job(*arrived, f"{tmp_path}/shuffled")
@@ -101,3 +101,23 @@ def test_late_rows_of_a_snapshot_can_split_a_tier_period(spark, tmp_path):
         (weeks[1], weeks[2], "Nano", 1),
         (weeks[2], None, "Mid", 1),
     ]
+
+
+def test_a_changed_delivery_of_the_same_size_reaches_both_stores(spark, tmp_path):
+    tiktok = frame(spark, TIKTOK_EXTRACTS, [])
+    for video, tier in (("a", "Mid"), ("b", "Nano"), ("a", "Mid"), ("a", "Mid")):
+        youtube = frame(spark, YOUTUBE_EXTRACTS, [{"video_id": video, "tier": tier}], snapshot_ts=NOON, creator_handle="c")
+        videos = stores.upsert_video_metrics(youtube, tiktok, f"{tmp_path}/videos")
+        assert values(stores.update_tier_history(youtube, tiktok, f"{tmp_path}/tiers"), "tier") == [tier]
+    assert sorted(values(videos, "video_id")) == ["a", "b"]
+    assert [spark.read.parquet(str(step)).count() for step in tmp_path.glob("videos/youtube/*")] == [1, 1, 1]
+
+
+def test_looking_up_one_key_opens_one_bucket_of_each_step(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=("key",), consolidate_every=3, bucket_by=("key",))
+    for step in range(5):
+        table.add(spark.range(0 if step == 2 else 200).selectExpr("string(id) AS key", f"id + {step} AS value"))
+    wanted = small_table(spark, [("7", None)], PAIRS)
+    assert [values(table.read_matching(wanted, before)) for before in (0, 3, None)] == [[], [("7", 8)], [("7", 11)]]
+    assert len({path.split("/")[-2] for path in table.read_matching(wanted).inputFiles()}) == 1
+    assert table.read().count() == 200
