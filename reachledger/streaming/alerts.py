@@ -31,7 +31,7 @@ _ALERTS = layout(
 
 
 def _alert_table(spark: SparkSession, job_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{job_dir}/alerts", _ALERTS, keys=_MONTH)
+    return StoredTable(spark, f"{job_dir}/alerts", _ALERTS, keys=_MONTH, bucket_by=CREATOR)
 
 
 def notification_table(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -41,7 +41,11 @@ def notification_table(spark: SparkSession, job_dir: str) -> StoredTable:
 
 def open_alerts(spark: SparkSession, job_dir: str, before: int | None = None) -> DataFrame:
     """The alerts that hold now, or that held before a given batch."""
-    return _alert_table(spark, job_dir).read(before).where(F.col("change") != WITHDRAWN).drop("change")
+    return _still_open(_alert_table(spark, job_dir).read(before))
+
+
+def _still_open(alerts: DataFrame) -> DataFrame:
+    return alerts.where(F.col("change") != WITHDRAWN).drop("change")
 
 
 def declines(months: DataFrame) -> DataFrame:
@@ -69,16 +73,15 @@ def _apply_batch(job_dir: str, changed_months: DataFrame, batch: int) -> None:
     """Store the changed months, then check their creators afresh, since a late month shifts its neighbours.
 
     Each table takes a batch only once and each step reads what the one before it stored, so a replay
-    completes an interrupted batch without repeating any of it.
+    completes an interrupted batch without repeating any of it. Only the buckets of the batch's creators are read.
     """
     spark = changed_months.sparkSession
-    months = StoredTable(spark, f"{job_dir}/monthly_rates", _MONTHLY_RATES, keys=_MONTH)
+    months = StoredTable(spark, f"{job_dir}/monthly_rates", _MONTHLY_RATES, keys=_MONTH, bucket_by=CREATOR)
     upsert_into(months)(changed_months, batch)
 
-    creators = months.read_step(batch).select(*CREATOR).distinct()
-    before = open_alerts(spark, job_dir, before=batch).join(creators, list(CREATOR), "left_semi")
-    after = declines(months.read().join(creators, list(CREATOR), "left_semi"))
-    alerts = _alert_table(spark, job_dir)
+    changed, alerts = months.read_step(batch), _alert_table(spark, job_dir)
+    before = _still_open(alerts.read_matching(changed, before=batch))
+    after = declines(months.read_matching(changed))
     alerts.add(alert_changes(before, after), batch)
 
     news = alerts.read_step(batch).where(F.col("change") != REVISED)

@@ -7,21 +7,22 @@ A listing is stored at once as unmatched and is updated when its statistics come
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachledger.functions.dates import period_number
 from reachledger.operators import responses as api
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach, attach_salted
 from reachledger.schemas import COUNT, INTEGER, TEXT, TIMESTAMP, layout
+from reachledger.sources.filesystem import list_names
 from reachledger.sources.stored_table import StoredTable
 from reachledger.streaming.runner import start_batches
 
 WAIT_SECONDS = 600
 
 # Sightings are filed in periods that are longer than the wait, so a match never lies beyond the next one.
-_FILING_SECONDS = 6 * 3600
+_FILING_SECONDS = 3600
 
 _SIGHTINGS = layout(
     video_id=TEXT,
@@ -66,51 +67,75 @@ def match_listings(seen: DataFrame) -> DataFrame:
 
     Time is cut into blocks as long as the wait. A listing's window is then the rest of its own block and
     the start of the next, up to the same offset. Both parts are running minima, so no listing is ever
-    paired with all its candidates. Repeated sightings change nothing.
+    paired with all its candidates. A video's sightings are first reduced to one per instant, and its listings
+    are joined back afterwards, so a video that very many responses name does not fill one task.
+    Repeated sightings change nothing.
     """
     wait = WAIT_SECONDS * 1_000_000
     instant = F.unix_micros("fetched_at")
+    reading = F.struct("stats_id", (-F.col("item_position")).alias("last_first"), "fetched_at", "view_count")
+    moments = seen.groupBy("video_id", "fetched_at").agg(
+        F.min(F.when(F.col("stats_id").isNotNull(), reading)).alias("reading"),
+        F.bool_or(F.col("listing_id").isNotNull()).alias("listed"),
+    )
     # Statistics also appear in the block before their own, where listings see them as the next block's.
-    blocks_back = F.explode(F.sequence(F.lit(0), F.col("stats_id").isNotNull().cast("int")))
-    placed = seen.withColumn("back", blocks_back).withColumns(
+    blocks_back = F.explode(F.sequence(F.lit(0), F.col("reading").isNotNull().cast("int")))
+    placed = moments.withColumn("back", blocks_back).withColumns(
         {"block": F.floor(instant / wait) - F.col("back"), "offset": F.pmod(instant, F.lit(wait))}
     )
-    reading = F.struct("stats_id", (-F.col("item_position")).alias("last_first"), "fetched_at", "view_count")
     block = Window.partitionBy("video_id", "block")
-    later_here = F.min(F.when(F.expr("back = 0 AND stats_id IS NOT NULL"), reading)).over(
-        block.orderBy(F.desc("offset"))
-    )
-    early_next = F.min(F.when(F.col("back") == 1, reading)).over(block.orderBy("offset"))
-    return (
-        placed.distinct()
-        .withColumn("match", F.least(later_here, early_next))
-        .where("listing_id IS NOT NULL")
-        .selectExpr(
-            "listing_id",
-            "video_id",
-            "channel_id",
-            "fetched_at AS listed_at",
-            "match.stats_id",
-            "match.fetched_at AS stats_at",
-            "match.view_count",
-        )
+    later_here = F.min(F.when(F.col("back") == 0, F.col("reading"))).over(block.orderBy(F.desc("offset")))
+    early_next = F.min(F.when(F.col("back") == 1, F.col("reading"))).over(block.orderBy("offset"))
+    answers = placed.withColumn("match", F.least(later_here, early_next)).where("listed AND back = 0")
+
+    listings = seen.where("listing_id IS NOT NULL").select("listing_id", "video_id", "channel_id", "fetched_at")
+    moment = ["video_id", "fetched_at"]
+    return attach(listings.distinct(), answers.select(*moment, "match"), moment).selectExpr(
+        "listing_id",
+        "video_id",
+        "channel_id",
+        "fetched_at AS listed_at",
+        "match.stats_id",
+        "match.fetched_at AS stats_at",
+        "match.view_count",
     )
 
 
+def _between(time: str, first_second: int, last_second: int) -> Column:
+    """A test against constants, which reaches the Parquet scan."""
+    start, end = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second + 1))
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
+def rematch(arrived: DataFrame, path: str) -> DataFrame:
+    """The matches of the listings that the ``arrived`` sightings could affect, from the sightings stored at ``path``.
+
+    Only the periods and the span of time within the wait of an arrival are read.
+    """
+    spark, second = arrived.sparkSession, F.unix_seconds("fetched_at")
+    spans = [span[1:] for span in arrived.groupBy("period").agg(F.min(second), F.max(second)).collect()]
+    if not spans:
+        return match_listings(arrived)
+    # New statistics can answer listings from up to the wait before, and listings look as far ahead.
+    earliest, latest = min(spans)[0] - WAIT_SECONDS, max(spans)[1]
+    listing_periods = {moment // _FILING_SECONDS for first, last in spans for moment in (first - WAIT_SECONDS, last)}
+    last_period = (latest + WAIT_SECONDS) // _FILING_SECONDS
+    needed = {f"period={min(period + ahead, last_period)}" for period in listing_periods for ahead in (0, 1)}
+    folders = [f"{path}/{name}" for name in list_names(spark, path) if name in needed]
+    stored = spark.read.schema(_SIGHTINGS).option("basePath", path).parquet(*folders)
+    stored = stored.where(_between("fetched_at", earliest, latest + WAIT_SECONDS))
+    concerned = attach_salted(stored, arrived.select("video_id").distinct(), ["video_id"], "left_semi")
+    settled = period_number("listed_at", _FILING_SECONDS).isin(*listing_periods)
+    return match_listings(concerned).where(settled & _between("listed_at", earliest, latest))
+
+
 def _apply_batch(job_dir: str, arrived: DataFrame, batch: int) -> None:
-    spark, path = arrived.sparkSession, f"{job_dir}/sightings"
+    path = f"{job_dir}/hourly_sightings"
     arrived.persist()
     try:
         # A replayed batch is appended twice, which the matching does not mind.
-        arrived.write.mode("append").partitionBy("period").parquet(path)
-        touched = [period for (period,) in arrived.select("period").distinct().collect()]
-        # New statistics can answer listings of the period before, and listings look into the period after.
-        listing_periods = {*touched, *(period - 1 for period in touched)}
-        needed = {*listing_periods, *(period + 1 for period in touched)}
-        stored = spark.read.schema(_SIGHTINGS).parquet(path).where(F.col("period").isin(*needed))
-        matches = match_listings(attach(stored, arrived.select("video_id").distinct(), ["video_id"], "left_semi"))
-        settled = period_number("listed_at", _FILING_SECONDS).isin(*listing_periods)
-        match_table(spark, job_dir).add(matches.where(settled), batch)
+        arrived.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(path)
+        match_table(arrived.sparkSession, job_dir).add(rematch(arrived, path), batch)
     finally:
         arrived.unpersist()
 

@@ -13,7 +13,7 @@ from reachledger.schemas import API_RESPONSES, FACTS, TABLES
 from reachledger.sources.stored_table import StoredTable
 from reachledger.sources.tables import read_landing, table_path
 from reachledger.streaming import alerts, facts, matching, responses
-from tests.support import NOON, assert_same_table, fact_frame, frame, response, run_sql, values
+from tests.support import NOON, assert_same_table, fact_frame, final_plan, frame, response, run_sql, values
 
 
 def stored(table):
@@ -151,3 +151,28 @@ def test_listings_wait_for_their_statistics_across_restarts(spark, tmp_path):
         matching.start_listing_match(read_landing(spark, str(landing), API_RESPONSES), job_dir).awaitTermination()
         found = matching.match_table(spark, job_dir).read().drop("channel_id", "listed_at")
         assert sorted(values(found)) == expected(calls[:last])
+
+
+def test_one_arrival_rereads_only_its_own_stretch_of_time(spark, tmp_path):
+    calls = [response(hour, "video_listing", "c", [{"id": {"videoId": "v"}}], 3600 * hour + 1800) for hour in range(5)]
+    answer = [response(9, "video_stats", None, [{"id": "v"}], 3600 * 2 + 2000)]
+    matching.sightings(frame(spark, API_RESPONSES, calls + answer)).write.partitionBy("period").parquet(f"{tmp_path}/s")
+    found = matching.rematch(matching.sightings(frame(spark, API_RESPONSES, answer)), f"{tmp_path}/s")
+    assert values(found, "listing_id", "stats_id") == [(2, 9)]
+    assert len({Path(path).parent for path in found.inputFiles()}) == 1
+    assert "GreaterThanOrEqual(fetched_at" in final_plan(found)
+
+
+def test_a_video_that_every_response_names_is_matched_once_per_instant(spark):
+    seen = spark.range(200_000).selectExpr(
+        "'v' AS video_id",
+        "'c' AS channel_id",
+        "timestamp_seconds(id % 4 * 300) AS fetched_at",
+        "if(id % 2 = 0, id, NULL) AS listing_id",
+        "if(id % 2 = 1, id, NULL) AS stats_id",
+        "1 AS item_position",
+        "id AS view_count",
+    )
+    found = matching.match_listings(seen)
+    assert sorted(values(found.groupBy("stats_id").count())) == [(1, 50_000), (3, 50_000)]
+    assert "partial_min" in final_plan(found).rpartition("Window")[2]
