@@ -28,6 +28,7 @@ JOBS: dict[str, Callable] = {
     "land-tiktok": ingest.land_tiktok,
     "model": model.build_model,
     "report": report.export_views,
+    "export-facts": report.export_facts,
     "readout": readout.deliver_readout,
     "quarantine-responses": quarantine.quarantine_responses,
     "validate-snapshots": quarantine.validate_snapshots,
@@ -38,6 +39,8 @@ JOBS: dict[str, Callable] = {
     "tier-history": stores.update_tier_history,
     "phase-reports": studies.report_playbook_phases,
     "assign-holdouts": studies.assign_holdouts,
+    "measure-holdouts": studies.measure_holdouts,
+    "measure-assignment": studies.measure_assignment,
     "distinct-trend": studies.estimate_distinct_trend,
     "forecast": studies.forecast_quarter,
     "train-strong-er": studies.train_strong_er,
@@ -61,6 +64,10 @@ TABLE_PARAMETERS = {
     "facts": schemas.FACTS,
     "planned": schemas.PLANNED_VIDEOS,
     "playbooks": schemas.PLAYBOOKS,
+    "tests": schemas.HOLDOUT_TESTS,
+    "arms": schemas.HOLDOUT_ARMS,
+    "assignment": schemas.HOLDOUT_ASSIGNMENT,
+    "volumes": schemas.SEARCH_VOLUME,
 }
 SHOWN_ROWS = 40
 
@@ -87,9 +94,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif name == "every":
         command.add_argument(option, metavar="INTERVAL", help="such as '1 minute'; or catch up and stop")
         command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have landed")
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
     elif name != "spark":
         parse = date.fromisoformat if parameter.annotation is date else parameter.annotation
-        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+        if parameter.default is parameter.empty:
+            command.add_argument(option, type=parse, required=True)
+        else:
+            command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,15 +1,19 @@
 """Incrementality tests: pause some creators and see what branded search does without them."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions.conditions import present
-from reachledger.functions.numeric import or_zero
+from reachledger.functions.student import t_critical
 from reachledger.operators.keyed import attach, top_per_key
-from reachledger.operators.search import search_change
+from reachledger.workspace import work_table
+
+HOLDOUT, ACTIVE = "holdout", "active"
+BASELINE_DAYS = 28
 
-# The normal quantile of a two-sided 95% interval.
-_Z_95 = 1.96
+_COUNTS = ("test_count", "paused_count", "active_count")
 
 
 def assign_arms(roster: DataFrame, seed: int = 42, holdouts: int = 2) -> DataFrame:
@@ -28,86 +32,87 @@ def assign_arms(roster: DataFrame, seed: int = 42, holdouts: int = 2) -> DataFra
     campaigns = creators.groupBy("campaign").agg(F.count("*").alias("campaign_creators")).join(drawn, "campaign")
     paused = (F.col("campaign_creators") > holdouts) & F.array_contains("drawn", F.col("creator_handle"))
     return attach(creators, campaigns, ["campaign"], "inner").select(
-        "campaign", "creator_handle", "campaign_creators", F.when(paused, "holdout").otherwise("active").alias("arm")
+        "campaign", "creator_handle", "campaign_creators", F.when(paused, HOLDOUT).otherwise(ACTIVE).alias("arm")
     )
 
 
-def _test_exposure(facts: DataFrame, tests: DataFrame, days: int, arms: DataFrame | None) -> DataFrame:
-    """Per campaign, the creators who posted before its test, split into paused and active ones."""
-    day, start = F.col("published_date"), F.col("start_date")
-    creator = ["campaign", "creator_handle"]
-    creators = (
-        facts.where(present("creator_handle"))
-        .join(tests.drop("brand"), "campaign")
-        .where(day.between(start - days, F.col("end_date")))
-        .groupBy(*creator)
-        .agg(
-            F.sum(F.when(day < start, F.greatest("view_count", F.lit(0)))).alias("views_before"),
-            F.bool_and(day < start).alias("paused"),
-        )
-        .where(present("views_before"))
-    )
-    if arms is not None:
-        assigned = creators.join(arms.select(*creator, "arm"), creator, "left")
-        creators = assigned.withColumn("paused", F.col("arm").eqNullSafe("holdout"))
-    paused, views = F.col("paused"), F.col("views_before")
-    return creators.groupBy("campaign").agg(
-        F.count_if(paused).alias("paused_creators"),
-        F.count_if(~paused).alias("active_creators"),
-        F.try_divide(or_zero(F.sum(F.when(~paused, views))), F.sum(views)).alias("active_view_share"),
+def as_tests(
+    assignment: DataFrame, playbooks: DataFrame, first_day: date, last_day: date
+) -> tuple[DataFrame, DataFrame]:
+    """A stored assignment, with its ``seed``, as tests and arms: one test per campaign that has a playbook."""
+    drawn = assignment.groupBy("campaign").agg(F.max("seed").alias("draw_seed"))
+    tests = drawn.join(playbooks.select("campaign", "brand"), "campaign").withColumns(
+        {"test_id": F.col("campaign"), "first_day": F.lit(first_day), "last_day": F.lit(last_day)}
     )
+    return tests, assignment.selectExpr("campaign AS test_id", "creator_handle", "arm")
+
 
+def weekly_searches(volumes: DataFrame) -> DataFrame:
+    """Each brand, creator and week's latest usable reading; of several at once, the greatest."""
+    readings = volumes.where(present("creator_handle") & (F.col("searches") >= 0))
+    latest = F.max(F.struct("fetched_at", "searches"))["searches"]
+    return readings.groupBy("brand", "creator_handle", "week_start").agg(latest.alias("searches"))
 
-def incremental_search_lift(
-    facts: DataFrame, search: DataFrame, playbooks: DataFrame, arms: DataFrame | None = None, weeks: int = 4
-) -> DataFrame:
-    """The branded search lift that each campaign owes to the creators who kept posting.
 
-    A campaign's test covers ``weeks`` weeks from its ``mid_date`` and is compared with as many weeks before.
-    Of the creators who posted before, the paused ones are the holdouts in ``arms`` (see ``assign_arms``).
-    Without ``arms`` they are those who did not post during the test, and the estimate is only observational.
+def pause_effects(tests: DataFrame, arms: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per test, the logarithm of the active creators' growth in searches over that of the paused ones.
 
-    Search is measured per brand, not per creator, so the arms cannot be compared within a campaign. They
-    are compared across campaigns: the change in search is regressed on the share of earlier views whose
-    creators stayed active. The slope, ``full_activity_lift``, is the difference between nobody and everybody
-    pausing; ``incremental_lift`` is that times the campaign's own share, with a 95% interval; and
-    ``counterfactual_ratio`` is the change to expect had all of them paused. The estimates are null with
-    fewer than three comparable campaigns, or if all have the same share.
+    Growth compares mean weekly searches during the pause with those in the ``BASELINE_DAYS`` before it. Creators
+    who are listed in both arms, or lack a reading in either period, do not count. A test needs searches in both arms
+    and both periods.
     """
-    days = 7 * weeks
-    tests = playbooks.select(
-        "campaign", "brand", F.col("mid_date").alias("start_date"), F.date_add("mid_date", days - 1).alias("end_date")
-    )
-    campaigns = (
-        tests.join(search_change(tests, search, days), ["campaign", "brand"])
-        .join(_test_exposure(facts, tests, days, arms), "campaign", "left")
-        .fillna(0, ["paused_creators", "active_creators"])
-    )
-    share, change = F.col("active_view_share"), F.col("lift_ratio")
-    # This window has one row per playbook.
-    together = Window.partitionBy()
-    count, sxx, sxy, syy = (
-        moment(change, share).over(together) for moment in (F.regr_count, F.regr_sxx, F.regr_sxy, F.regr_syy)
-    )
-    slope = F.when((count >= 3) & (sxx > 0), sxy / sxx)
-    residual = F.abs(syy - slope * sxy)
-    fitted = campaigns.withColumns(
-        {"slope": slope, "margin": F.sqrt(F.try_divide(residual, (count - 2) * sxx)) * _Z_95}
+    listed = arms.where(present("creator_handle") & F.col("arm").isin(HOLDOUT, ACTIVE))
+    members = listed.groupBy("test_id", "creator_handle").agg(F.min("arm").alias("arm"), F.max("arm").alias("other"))
+    design = F.when(present("draw_seed"), "randomized").otherwise("observational").alias("design")
+    described = tests.select("test_id", design, "brand", "first_day", "last_day")
+    members = attach(members.where("arm = other"), described, ["test_id"], "inner")
+
+    week, first_day = F.col("week_start"), F.col("first_day")
+    periods = {
+        "before": week.between(first_day - BASELINE_DAYS, first_day - 1),
+        "during": week.between(first_day, F.col("last_day")),
+    }
+    test = ["test_id", "design", "brand"]
+    means = (
+        attach(members, weekly_searches(volumes), ["brand", "creator_handle"], "inner")
+        .where(periods["before"] | periods["during"])
+        .groupBy(*test, "creator_handle", "arm")
+        .agg(*(F.avg(F.when(inside, F.col("searches"))).alias(name) for name, inside in periods.items()))
+        .where(present(*periods))
     )
-    return fitted.selectExpr(
-        "campaign",
-        "brand",
-        "start_date AS test_start",
-        "end_date AS test_end",
-        "paused_creators",
-        "active_creators",
-        "active_view_share",
-        "baseline_index",
-        "campaign_index AS test_index",
-        "lift_ratio AS search_ratio",
-        "lift_ratio - slope * active_view_share AS counterfactual_ratio",
-        "slope AS full_activity_lift",
-        "slope * active_view_share AS incremental_lift",
-        "(slope - margin) * active_view_share AS lift_low",
-        "(slope + margin) * active_view_share AS lift_high",
+    sums = {
+        f"{arm}_{period}": F.sum(F.when(F.col("arm") == arm, F.col(period)))
+        for arm in (HOLDOUT, ACTIVE)
+        for period in periods
+    }
+    per_test = means.groupBy(*test).agg(
+        F.count_if(F.col("arm") == HOLDOUT).alias("paused_count"),
+        F.count_if(F.col("arm") == ACTIVE).alias("active_count"),
+        *(value.alias(name) for name, value in sums.items()),
     )
+    effect = "ln((active_during / active_before) / (holdout_during / holdout_before)) AS effect"
+    measurable = per_test.where(" AND ".join(f"{name} > 0" for name in sums))
+    return measurable.selectExpr(*test, "paused_count", "active_count", effect)
+
+
+def _pooled() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.avg("effect").alias("effect"),
+        F.stddev_samp("effect").alias("spread"),
+        F.count("*").alias("values"),
+    ]
+
+
+def incremental_search_lift(tests: DataFrame, arms: DataFrame, volumes: DataFrame) -> DataFrame:
+    """How many times more branded search grew for active creators than for paused ones, with a 95% t interval.
+
+    Randomized and observational tests are never mixed. Each brand's row averages its tests. The row without a brand
+    averages the brands, because tests of one brand are not independent. An interval needs two values.
+    """
+    effects = pause_effects(tests, arms, volumes).withColumn("test_count", F.lit(1))
+    brands = work_table(effects.groupBy("design", "brand").agg(*_pooled()))
+    both = brands.unionByName(brands.groupBy("design").agg(*_pooled()), allowMissingColumns=True)
+    effect, margin = F.col("effect"), t_critical(F.col("values") - 1) * F.col("spread") / F.sqrt("values")
+    ratios = {"lift_ratio": effect, "lift_low": effect - margin, "lift_high": effect + margin}
+    return both.select("design", "brand", *_COUNTS, *(F.exp(value).alias(name) for name, value in ratios.items()))

@@ -24,10 +24,22 @@ def report_playbook_phases(facts: DataFrame, playbooks: DataFrame, output_dir: s
 
 def assign_holdouts(roster: DataFrame, output_dir: str, seed: int = 42) -> DataFrame:
     """Draw the creators to pause, and store the assignment with the seed that reproduces it."""
-    assignment = holdout.assign_arms(roster, seed).withColumn("seed", F.lit(seed))
+    assignment = holdout.assign_arms(roster, seed).withColumn("seed", F.lit(seed).cast("long"))
     return write_parquet(assignment, f"{output_dir}/assignment").drop("seed")
 
 
+def measure_holdouts(tests: DataFrame, arms: DataFrame, volumes: DataFrame, output_dir: str) -> DataFrame:
+    """Store the incremental branded search ``lift`` that recorded pauses show, per design and brand."""
+    return write_parquet(holdout.incremental_search_lift(tests, arms, volumes), f"{output_dir}/lift")
+
+
+def measure_assignment(
+    assignment: DataFrame, playbooks: DataFrame, volumes: DataFrame, output_dir: str, first_day: date, last_day: date
+) -> DataFrame:
+    """Store the ``lift`` shown by a stored draw of holdouts who paused from ``first_day`` to ``last_day``."""
+    return measure_holdouts(*holdout.as_tests(assignment, playbooks, first_day, last_day), volumes, output_dir)
+
+
 def estimate_distinct_trend(facts: DataFrame, output_dir: str) -> DataFrame:
     """Store a summary per platform and month, and estimate distinct creators and videos from the store."""
     stored = write_parquet(sketches.monthly_sketches(facts), f"{output_dir}/monthly_sketches")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.models.bootstrap import phase_lift_interval
-from reachledger.operators import holdout, lift, search
+from reachledger.operators import lift, search
 from reachledger.plans import studies
 from reachledger.sources.tables import read_facts, read_table
 from reachledger.workspace import new_folder
@@ -56,7 +56,6 @@ def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_incremental_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's incremental branded search lift, judged from creators who paused for four weeks."""
-    return holdout.incremental_search_lift(
-        read_facts(spark, data_dir), _interest(spark, data_dir), _playbooks(spark, data_dir)
-    )
+    """The branded search lift of active over paused creators, per brand, for randomized and other tests apart."""
+    inputs = (read_table(spark, data_dir, name) for name in ("holdout_tests", "holdout_arms", "creator_search_volume"))
+    return studies.measure_holdouts(*inputs, new_folder(spark, "holdout-lift"))

@@ -187,6 +187,11 @@ PLAYBOOKS = layout(
 
 SEARCH_INTEREST = layout(brand=TEXT, week_start=DATE, search_index=INTEGER, fetched_at=TIMESTAMP)
 
+HOLDOUT_TESTS = layout(test_id=COUNT, campaign=TEXT, brand=TEXT, first_day=DATE, last_day=DATE, draw_seed=COUNT)
+HOLDOUT_ARMS = layout(test_id=COUNT, creator_handle=TEXT, arm=TEXT)
+HOLDOUT_ASSIGNMENT = layout(campaign=TEXT, creator_handle=TEXT, arm=TEXT, seed=COUNT)
+SEARCH_VOLUME = layout(brand=TEXT, creator_handle=TEXT, week_start=DATE, searches=COUNT, fetched_at=TIMESTAMP)
+
 TABLES = {
     "creator_roster": ROSTER,
     "api_responses": API_RESPONSES,
@@ -197,4 +202,7 @@ TABLES = {
     "contracted_rates": CONTRACTED_RATES,
     "campaign_playbooks": PLAYBOOKS,
     "brand_search_interest": SEARCH_INTEREST,
+    "holdout_tests": HOLDOUT_TESTS,
+    "holdout_arms": HOLDOUT_ARMS,
+    "creator_search_volume": SEARCH_VOLUME,
 }

@@ -19,6 +19,8 @@ ALWAYS_FILLED = {
     "video_facts": {"er_flag", "funnel_stage", "platform", "reach_flag"},
     "contracted_rates": {"creator_handle", "platform", "rate_id"},
     "brand_search_interest": {"brand", "fetched_at", "week_start"},
+    "holdout_arms": {"test_id"},
+    "creator_search_volume": {"brand", "fetched_at", "week_start"},
 }
 # The columns that identify a delivery, and the tables in which no row repeats.
 IDENTIFYING = {"response_id", "rate_id", "snapshot_ts", "fetched_at", "week_start"}

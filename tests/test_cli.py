@@ -17,6 +17,9 @@ INPUT_TABLES = {
     "--facts": "video_facts",
     "--planned": "video_facts",
     "--playbooks": "campaign_playbooks",
+    "--tests": "holdout_tests",
+    "--arms": "holdout_arms",
+    "--volumes": "creator_search_volume",
 }
 
 
@@ -24,14 +27,18 @@ INPUT_TABLES = {
     "script",
     [
         "pull-youtube --roster --responses --raw-dir raw; land-tiktok --tiktok --raw-dir raw;"
-        "model --raw-dir raw --model-dir out",
+        "model --raw-dir raw --model-dir out --fact-csv",
+        "export-facts --facts --export-dir out",
         "quarantine-responses --responses --output-dir out",
         "validate-snapshots --youtube --tiktok --output-dir out",
         "backfill --files archive --store-dir out",
         "store-months --facts --store-dir out",
         "upsert-videos --youtube --tiktok --store-dir out",
         "phase-reports --facts --playbooks --output-dir out",
-        "assign-holdouts --roster --output-dir out --seed=3",
+        "assign-holdouts --roster --output-dir out --seed=3;"
+        "measure-assignment --assignment out/assignment --playbooks --volumes --output-dir out"
+        " --first-day=2025-02-03 --last-day=2025-03-02",
+        "measure-holdouts --tests --arms --volumes --output-dir out",
         "forecast --facts --output-dir out --first-day=2025-03-01",
         "train-strong-er --facts --output-dir fit; score-strong-er --planned --model-dir fit/model --output-dir out",
         "stream-pull-health --responses --job-dir out --files-per-batch=1",
