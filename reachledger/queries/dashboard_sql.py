@@ -61,7 +61,7 @@ _STAGE_ROWS = f"""
 SELECT funnel_stage, platform, {VIDEO_COUNT}, {TOTAL_VIEWS}, {TOTAL_ENGAGEMENTS}, {AVG_ER}, {TOTAL_SPEND},
        {AVG_CPE}
 FROM video_facts GROUP BY 1, 2"""
-_STAGE_RANK = "coalesce(list_position(['Awareness', 'Engagement'], funnel_stage), 3)"
+_STAGE_RANK = "CASE funnel_stage WHEN 'Awareness' THEN 1 WHEN 'Engagement' THEN 2 ELSE 3 END"
 FUNNEL_STAGES = positioned(_STAGE_ROWS, _STAGE_RANK, "platform", "funnel_stage")
 
 MONTHLY_KPIS = f"""
@@ -82,7 +82,7 @@ SELECT platform, tier, {_CREATORS} AS creator_count, {VIDEO_COUNT}, {AVG_ER}, {A
        {TOTAL_SPEND}, {TOTAL_VIEWS},
        {quotient(f"sum(view_count) * {ONE}", _POSITIVE_SPEND, 2)} AS views_per_dollar
 FROM video_facts GROUP BY 1, 2"""
-_TIER_RANK = "coalesce(list_position(['Mega', 'Macro', 'Mid', 'Micro'], tier), 5)"
+_TIER_RANK = "CASE tier WHEN 'Mega' THEN 1 WHEN 'Macro' THEN 2 WHEN 'Mid' THEN 3 WHEN 'Micro' THEN 4 ELSE 5 END"
 TIER_ANALYSIS = positioned(_TIER_ROWS, "platform", _TIER_RANK, "tier")
 
 _PHASE_ROWS = f"""

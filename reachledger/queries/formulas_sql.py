@@ -33,26 +33,26 @@ if(platform = 'TikTok', {flag("engagement_rate", 0.06, 0.04)}, {flag("engagement
 if(platform = 'TikTok', {flag("view_reach_ratio", 0.5, 0.3)}, {flag("view_reach_ratio", 0.15, 0.05)})
   AS reach_flag"""
 
-
-def _band(value: str, limits: str, labels: str) -> str:
-    """The label at the position given by how many of the limits a value does not stay under."""
-    return f"{labels}[1 + len(list_filter({limits}, lambda bound: ({value} < bound) IS NOT TRUE))]"
-
-
-LENGTH_CLASS = _band(
-    "duration_sec", "[60, 180, 600]", "['Short (<1 min)', 'Medium (1-3 min)', 'Long (3-10 min)', 'Deep (10+ min)']"
-)
-PHASE = _band(
-    "published_date",
-    "[DATE '2025-01-15', DATE '2025-03-01']",
-    "['1_Pre-Campaign', '2_Mid-Campaign', '3_Late-Campaign']",
-)
+LENGTH_CLASS = """
+CASE WHEN duration_sec < 60 THEN 'Short (<1 min)'
+     WHEN duration_sec < 180 THEN 'Medium (1-3 min)'
+     WHEN duration_sec < 600 THEN 'Long (3-10 min)'
+     ELSE 'Deep (10+ min)' END"""
+PHASE = """
+CASE WHEN published_date < DATE '2025-01-15' THEN '1_Pre-Campaign'
+     WHEN published_date < DATE '2025-03-01' THEN '2_Mid-Campaign'
+     ELSE '3_Late-Campaign' END"""
+STANDARD_LABEL = """
+CASE WHEN er_flag = 'Strong' AND reach_flag = 'Strong' THEN 'Top Performer'
+     WHEN er_flag = 'Strong' OR reach_flag = 'Strong' THEN 'Strong'
+     WHEN er_flag = 'Weak' AND reach_flag = 'Weak' THEN 'Underperformer'
+     ELSE 'Average' END"""
 DOCUMENTED_LABEL = """
-CASE (er_flag = 'Strong')::INTEGER + (reach_flag = 'Strong')::INTEGER
-     WHEN 2 THEN 'Top Performer' WHEN 1 THEN 'Strong'
-     ELSE CASE [er_flag, reach_flag] WHEN ['Average', 'Average'] THEN 'Average'
-               WHEN ['Weak', 'Weak'] THEN 'Underperformer' ELSE 'Mixed' END END"""
-STANDARD_LABEL = f"replace({DOCUMENTED_LABEL}, 'Mixed', 'Average')"
+CASE WHEN er_flag = 'Strong' AND reach_flag = 'Strong' THEN 'Top Performer'
+     WHEN er_flag = 'Strong' OR reach_flag = 'Strong' THEN 'Strong'
+     WHEN er_flag = 'Weak' AND reach_flag = 'Weak' THEN 'Underperformer'
+     WHEN er_flag = 'Average' AND reach_flag = 'Average' THEN 'Average'
+     ELSE 'Mixed' END"""
 
 DURATION_SECONDS = f"SELECT video_id, duration, duration_sec FROM ({STATS_ITEMS})"
 
