@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.llm.joins import look_up, quoted
-from reachledger.llm.links import link_groups
+from reachledger.llm.links import link_groups, stripe_among
 from reachledger.llm.minhash import Banding, band_keys, choose_banding, jaccard_matrix, shingles
 from reachledger.llm.tasks import Batches, id_and_text, map_batches, text_slices
 from reachledger.operators.keyed import first_per_key
@@ -118,7 +118,8 @@ def _members(nodes: DataFrame, texts: DataFrame, stripe_rows: int) -> DataFrame:
     identity = ["node", "version"]
     wanted = look_up(texts.withColumnRenamed("doc_id", "node"), travellers.select(identity), identity, "left_semi")
     loaded = first_per_key(wanted, ["node"], ["version"]).join(travellers.drop("version"), "node")
-    return loaded.select("node", "copies", "keys", "text", F.inline("visits"))
+    members = loaded.select("node", "copies", "keys", "text", F.inline("visits"))
+    return members.withColumn("stripe", stripe_among("stripes")).withColumnRenamed("stripes", "partners")
 
 
 def _verify(

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.llm.tasks import Batches, consecutive_groups, dealt_in_turn, map_batches
@@ -19,20 +19,25 @@ from reachledger.workspace import work_table
 Verifier = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def stripe_among(stripes: str) -> Column:
+    """An even choice of a node's stripe, given the column with their number."""
+    return F.pmod(F.xxhash64("node"), stripes)
+
+
 def link_groups(members: DataFrame, group: Sequence[str], verify: Verifier) -> DataFrame:
     """``node``, ``links`` and ``root`` for the nodes that have a link.
 
     ``members`` holds the ``group`` columns, ``node``, the ``copies`` that a node stands for, what ``verify``
-    reads, and the number of ``stripes`` into which the group is cut. Each two stripes make a tile, so a group
-    of any size is spread over many tasks. ``verify`` must accept a pair in only one of the groups it shares.
+    reads, its ``stripe`` of the group, and ``partners``: how many stripes, from 0 up, it must meet. Two stripes that
+    meet make a tile, so a group of any size is spread over many tasks. ``verify`` must accept a pair in only one
+    of the groups that it shares.
     """
     own, other = F.col("stripe"), F.col("other_stripe")
     low, high = F.least(own, other), F.greatest(own, other)
     tiles = (
-        members.withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
-        .withColumn("other_stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        members.withColumn("other_stripe", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"tile": F.shiftright(high * (high + 1), 1) + low, "diagonal": own == other})
-        .drop("stripes", "other_stripe")
+        .drop("partners", "other_stripe")
     )
     keys = [*group, "tile"]
     dealt = dealt_in_turn(tiles, F.hash(*group) + F.col("tile")).sortWithinPartitions(*keys)

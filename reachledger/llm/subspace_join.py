@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.llm.joins import look_up
-from reachledger.llm.links import link_groups
+from reachledger.llm.links import link_groups, stripe_among
 from reachledger.llm.tasks import Batches, map_batches
-from reachledger.llm.words import ragged
+from reachledger.llm.words import mix, ragged
 from reachledger.operators.keyed import first_per_key
 from reachledger.workspace import work_table
 
@@ -103,9 +103,20 @@ def _members(nodes: DataFrame, spaces: _Subspaces, cell_rows: int) -> DataFrame:
     placed = work_table(map_batches(gridded, partial(_place, spaces=spaces), schema))
 
     members = placed.select("node", "copies", "embedding", "space", F.inline("places"))
-    # Cutting a cell into fewer than four stripes would hardly make its tiles smaller.
-    crowded = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("stripes")).where("stripes > 3")
-    return look_up(members, work_table(crowded), _CELL).fillna({"stripes": 1})
+    at_home = F.col("at_home")
+    kinds = {"home_stripes": at_home, "guest_stripes": ~at_home}
+    stripes = (F.ceil(F.count_if(kind) / cell_rows).alias(name) for name, kind in kinds.items())
+    crowded = members.groupBy(*_CELL).agg(*stripes, F.count("*").alias("rows")).where(F.col("rows") > 3 * cell_rows)
+    # In a crowded cell the visitors get stripes of their own, which need not meet one another.
+    homes, guests = map(F.col, kinds)
+    stripe = F.when(at_home, stripe_among("home_stripes")).otherwise(homes + stripe_among("guest_stripes"))
+    partners = F.when(at_home, homes + guests).otherwise(homes)
+    return (
+        look_up(members, work_table(crowded.drop("rows")), _CELL)
+        .withColumns({"stripe": F.coalesce(stripe, F.lit(0)), "partners": F.coalesce(partners, F.lit(1))})
+        .where("partners > 0")
+        .drop(*kinds)
+    )
 
 
 def _vectors(rows: pa.RecordBatch) -> np.ndarray:
@@ -136,7 +147,7 @@ def _places(vectors: np.ndarray, halvings: int, spaces: _Subspaces) -> pa.ListAr
 
 
 def _cells_in_reach(points: np.ndarray, budget: float, halvings: int, dimensions: int) -> tuple[np.ndarray, ...]:
-    """Each point with its home cell, and with the later cells that come within its budget.
+    """Each point with its home cell, and with the other cells within its budget that it has to visit.
 
     The halvings are dealt over the axes, which are cut at the quantiles of a random unit vector's coordinate.
     """
@@ -152,8 +163,11 @@ def _cells_in_reach(points: np.ndarray, budget: float, halvings: int, dimensions
         reached, value, edges = lowest[source] + step, value[source], np.concatenate([[-np.inf], cuts, [np.inf]])
         gap = value - np.clip(value, edges[reached], edges[reached + 1])
         point, cell, spent = point[source], cell[source] * bins + reached, spent[source] + gap**2
-    kept = cell >= home[point]
-    return point[kept], cell[kept], (cell == home[point])[kept]
+    # Of two cells only one visits the other. A hash decides which, so that all have about as many visitors.
+    home = home[point]
+    upwards = mix((cell + home + cell * home).view(np.uint64)) >> 63 == 0
+    kept = (cell == home) | ((cell > home) == upwards)
+    return point[kept], cell[kept], (cell == home)[kept]
 
 
 def _verify(tile: pa.RecordBatch, pairs: np.ndarray, spaces: _Subspaces) -> tuple[np.ndarray, np.ndarray]:
