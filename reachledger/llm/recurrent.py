@@ -113,10 +113,10 @@ def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weig
 
 
 class Adam:
-    """The optimizer of Kingma and Ba (2015). It changes the weights in place."""
+    """The optimizer of Kingma and Ba (2015). It changes the weights in place, some at a slower ``pace``."""
 
-    def __init__(self, weights: Weights) -> None:
-        self._weights = weights
+    def __init__(self, weights: Weights, pace: dict[str, float]) -> None:
+        self._weights, self._pace = weights, pace
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
         self._steps = 0
@@ -127,4 +127,5 @@ class Adam:
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])
-            self._weights[name] -= unbiased_rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-6)
+            direction = self._means[name] / (np.sqrt(self._squares[name]) + 1e-6)
+            self._weights[name] -= unbiased_rate * self._pace.get(name, 1.0) * direction

@@ -24,8 +24,8 @@ def train_toxicity(
 
     The sample holds whole texts, chosen by a hash of their ids: at most ``sample_per_label`` of each label, and
     ``sample_bytes`` together. Null labels and labels without a document are ignored. Of repeated labels, toxic wins.
-    Copies of a text count once. Without examples of both labels, every text scores the smoothed share of toxic
-    labels, which is a third if there are none at all.
+    Copies and near copies count once. Without examples of both labels, every text scores the smoothed share of
+    toxic labels, which is a third if there are none at all.
     """
     texts = id_and_text(docs)
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))

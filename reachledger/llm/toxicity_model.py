@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from reachledger.llm import recurrent
+from reachledger.llm.minhash import Banding, band_keys, shingles
 from reachledger.llm.words import bounds_of, hash_spans, plain_words, ragged
 
 _GRAM_BYTES = (3, 5, 7)
@@ -16,7 +17,11 @@ _PRESENCE_BITS = 18
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's shape and training schedule. Consecutive windows share ``window - stride`` words."""
+    """The network's shape and training schedule. Consecutive windows share ``window - stride`` words.
+
+    ``label_noise`` is the chance that a harmless text is labelled toxic. Allowing for it, and moving the embeddings
+    at ``embedding_pace`` times the learning rate, keeps the network from bending to single odd examples.
+    """
 
     window: int = 128
     stride: int = 96
@@ -24,10 +29,12 @@ class Settings:
     units: int = 8
     vocabulary: int = 4096
     min_evidence: float = 14.0
-    rounds: int = 2
+    rounds: int = 3
     steps_per_round: int = 100
     batch: int = 48
     learning_rate: float = 0.03
+    embedding_pace: float = 0.2
+    label_noise: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -169,6 +176,13 @@ def _telling_features(
     return hashes[best], np.sign(seen[1, best] - expected[1, best])
 
 
+def _unlike_earlier(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Which texts are no near copy of an earlier one with their label. Copies would make all their words telling."""
+    keys = band_keys(*shingles(texts, 5), Banding(bands=16, rows=5)) ^ toxic[:, None]
+    _, firsts = np.unique(keys, return_index=True)
+    return np.bincount(firsts // keys.shape[1], minlength=len(toxic)) == keys.shape[1]
+
+
 def _witnesses(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The window with the greatest value in each text."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -187,7 +201,9 @@ def _gradients(
         used[name] = word, rows[first[word] + number]
     vectors = model.embed(used, len(words))
     logits, trace = recurrent.forward(model.weights, vectors, local.reshape(tokens.shape), present, traced=True)
-    gradients, d_inputs = recurrent.backward(model.weights, trace, (recurrent.sigmoid(logits) - toxic) / len(toxic))
+    chance, noise = recurrent.sigmoid(logits), model.settings.label_noise
+    belief = toxic * np.divide(chance, chance + noise * (1 - chance), out=np.ones_like(chance), where=noise > 0)
+    gradients, d_inputs = recurrent.backward(model.weights, trace, (chance - belief) / len(toxic))
     d_vectors = _summed(local.ravel(), d_inputs.reshape(local.size, -1), len(words))
     for (name, (word, rows)), part in zip(used.items(), np.hsplit(d_vectors, len(used)), strict=True):
         gradients[name] = _summed(rows, part[word], len(model.vocabularies[name]))
@@ -201,7 +217,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float, settings: Setting
     which for a clean text is its hardest. Without texts of both labels, every score is the prevalence.
     """
     random = np.random.default_rng(settings.seed)
-    reading = read(texts)
+    novel = _unlike_earlier(texts, toxic)
+    reading, toxic = read(texts.filter(novel)), toxic[novel]
     weights = recurrent.initial_weights(len(reading.inputs) * settings.embedding, settings.units, random)
     model, leanings = ToxicityModel(settings, {}, weights), {}
     for name, features in reading.inputs.items():
@@ -229,11 +246,13 @@ def _train(
     suspicion = running[windows.starts + windows.lengths] - running[windows.starts]
 
     classes = [np.flatnonzero(toxic), np.flatnonzero(~toxic)]
-    optimizer = recurrent.Adam(model.weights)
-    rates = np.linspace(settings.learning_rate, settings.learning_rate / 5, settings.rounds * settings.steps_per_round)
+    optimizer = recurrent.Adam(model.weights, dict.fromkeys(known, settings.embedding_pace))
+    rates = np.linspace(settings.learning_rate, 0, settings.rounds * settings.steps_per_round)
     for number, schedule in enumerate(np.split(rates, settings.rounds)):
         witnesses = _witnesses(model.window_logits(reading, windows) if number else suspicion, windows.bounds)
         for rate in schedule.tolist():
             texts = np.concatenate([random.choice(members, settings.batch // 2) for members in classes])
-            batch = _padded(reading, windows, witnesses[texts])
-            optimizer.step(_gradients(model, known, *batch, toxic[texts]), rate)
+            tokens, present = _padded(reading, windows, witnesses[texts])
+            # Half of the short texts are followed by neutral words, as they would be inside a long document.
+            present |= random.random(len(texts)) < 0.5
+            optimizer.step(_gradients(model, known, tokens, present, toxic[texts]), rate)
