@@ -6,6 +6,8 @@ duplicates nor leaks. The near-duplicate stage leaves one row per ``doc_id``, an
 An empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.llm.decontamination import benchmark_matches, drop_contaminated
@@ -13,7 +15,9 @@ from reachledger.llm.jaccard_join import drop_near_duplicates
 from reachledger.llm.mixing import mix, topic_by_cues
 from reachledger.llm.queries import read_corpus_table, stored_tokens, training_labels
 from reachledger.llm.toxicity import drop_toxic, train_toxicity
-from reachledger.workspace import work_table
+from reachledger.session import build_session
+from reachledger.sources.filesystem import exists, published_as
+from reachledger.workspace import new_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +41,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, topic_by_cues())
 
 
-def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token shards, and return each document's place in them."""
-    return stored_tokens(docs)
+def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token shards, by default to the workspace, and return each document's place in them."""
+    return stored_tokens(docs, folder=folder)
 
 
 STAGES = [
@@ -51,9 +55,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is written as Parquet to ``<stage>/rows`` in ``output_dir``, by default a new folder in the
+    workspace, and read again by the next stage. The token files go to ``token_ids/shards``. Called again with
+    the same ``output_dir``, the run resumes after its last finished stage.
+    """
+    output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not exists(spark, f"{output_dir}/{name}"):
+            with published_as(spark, output_dir, name) as path:
+                extras = {"folder": f"{path}/shards"} if stage is tokenized else {}
+                stage(spark, docs, sf_dir, **extras).write.parquet(f"{path}/rows")
+        docs = spark.read.parquet(f"{output_dir}/{name}/rows")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("Usage: corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(build_session(), *sys.argv[1:]).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
