@@ -46,6 +46,27 @@ def test_empty_tables_stay_empty(spark, tiny_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_run_resumes_and_leaves_its_shards_where_asked(spark, tiny_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def keep_all(session, docs, data_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise InterruptedError
+            return docs
+
+        return name, keep_all
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second"), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    places = corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    assert calls == ["first", "second", "second"]
+    stored = token_files.read_token_shards(spark, f"{tmp_path}/token_ids/shards")
+    assert sorted(values(stored, "doc_id", "start")) == sorted(values(places, "doc_id", "start")) != []
+
+
 @pytest.fixture
 def first_attempts_fail(spark, monkeypatch):
     """Every Python task is lost once, after it has done its work and written its files."""
