@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.llm.joins import look_up, quoted
-from reachledger.llm.links import link_groups, stripe_among
+from reachledger.llm.links import Pairs, link_groups, stripe_among
 from reachledger.llm.minhash import Banding, band_keys, choose_banding, jaccard_matrix, shingles
 from reachledger.llm.tasks import Batches, id_and_text, map_batches, text_slices
 from reachledger.operators.keyed import first_per_key
@@ -122,19 +122,16 @@ def _members(nodes: DataFrame, texts: DataFrame, stripe_rows: int) -> DataFrame:
     return members.withColumn("stripe", stripe_among("stripes")).withColumnRenamed("stripes", "partners")
 
 
-def _verify(
-    tile: pa.RecordBatch, pairs: np.ndarray, shingle_words: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _verify(tile: pa.RecordBatch, sides: np.ndarray, shingle_words: int, threshold: float) -> Pairs:
     keys = tile["keys"].flatten().to_numpy().reshape(len(tile), -1)
     led_here = np.zeros(keys.shape, bool)
     led_here[tile["bands"].value_parent_indices().to_numpy(), tile["bands"].flatten().to_numpy()] = True
     collides = keys[:, None] == keys
     first_band = collides.argmax(axis=2)
-    candidates = pairs & collides.any(axis=2) & np.take_along_axis(led_here, first_band, axis=1)
+    candidates = (sides[:, None] < sides) & collides.any(axis=2) & np.take_along_axis(led_here, first_band, axis=1)
 
     involved = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
-    if not len(involved):
-        return involved, involved
-    similarity = jaccard_matrix(*shingles(tile["text"].take(involved), shingle_words))
-    left, right = np.nonzero(candidates[np.ix_(involved, involved)] & (similarity >= threshold))
-    return involved[left], involved[right]
+    if len(involved):
+        similarity = jaccard_matrix(*shingles(tile["text"].take(involved), shingle_words))
+        left, right = np.nonzero(candidates[np.ix_(involved, involved)] & (similarity >= threshold))
+        yield involved[left], involved[right]

@@ -4,7 +4,7 @@ Pairs never leave a task. A tile reports, for each member, how many rows it link
 that it reaches, which is all that link counts and connected components need.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from reachledger.llm.tasks import Batches, consecutive_groups, dealt_in_turn, ma
 from reachledger.operators.components import connected_components
 from reachledger.workspace import work_table
 
-# Given a tile's rows and a boolean matrix of the pairs that it answers for: the two sides of the linked pairs.
-Verifier = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+# Takes a tile's rows and the side of each. Yields, in portions, the linked pairs of rows from different sides.
+Verifier = Callable[[pa.RecordBatch, np.ndarray], Pairs]
 
 
 def stripe_among(stripes: str) -> Column:
@@ -45,7 +47,8 @@ def link_groups(members: DataFrame, group: Sequence[str], verify: Verifier) -> D
     def verify_tiles(batches: Batches) -> Batches:
         for tile in consecutive_groups(batches, keys):
             if len(tile) > 1:
-                yield _summarize(tile, *verify(tile, _own_pairs(tile)))
+                sides = np.arange(len(tile)) if tile["diagonal"][0].as_py() else tile["stripe"].to_numpy()
+                yield _summarize(tile, verify(tile, sides))
 
     found = work_table(map_batches(dealt, verify_tiles, "node long, links long, root long"))
     roots = connected_components(found.select("node", "root"))
@@ -53,19 +56,16 @@ def link_groups(members: DataFrame, group: Sequence[str], verify: Verifier) -> D
     return totals.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _own_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    order = np.arange(len(tile)) if tile["diagonal"][0].as_py() else tile["stripe"].to_numpy()
-    return order[:, None] < order
-
-
-def _summarize(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _summarize(tile: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     ascending = np.argsort(nodes)
-    rank = np.argsort(ascending)
-    roots = nodes[ascending][least_reachable(len(tile), rank[left], rank[right])[rank]]
-    linked = links > 0
-    return pa.record_batch({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": roots[linked]})
+    links, root_ranks = np.zeros(len(tile)), np.argsort(ascending)
+    for left, right in pairs:
+        if len(left):
+            links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+            root_ranks = least_reachable(len(tile), root_ranks[left], root_ranks[right])[root_ranks]
+    summary = {"node": nodes, "links": links.astype(np.int64), "root": nodes[ascending[root_ranks]]}
+    return pa.record_batch({name: column[links > 0] for name, column in summary.items()})
 
 
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 Unit vectors with cosine ``c`` or more lie within the squared distance ``2 - 2c``. After a random rotation, which
 spreads the variance evenly, the coordinates are cut into blocks, and each block gets its proportional part of that
-budget. A close pair must stay within the budget of at least one block. So each block is range-joined on a grid,
-and the candidates are verified on the original vectors. A pair counts in the first block that finds it.
+budget. A close pair must stay within the budget of at least one block. So each block is range-joined, by a grid
+across tasks and a sweep within them, and the candidates are verified on the original vectors. A pair counts in
+the first block that finds it.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.llm.joins import look_up
-from reachledger.llm.links import link_groups, stripe_among
+from reachledger.llm.links import Pairs, link_groups, stripe_among
 from reachledger.llm.tasks import Batches, map_batches
 from reachledger.llm.words import mix, ragged
 from reachledger.operators.keyed import first_per_key
@@ -27,7 +28,7 @@ _CELL = ["space", "block", "cell"]
 # Rounding must never push a pair over its budget in every block.
 _SLACK = 1e-9
 _VECTORS_AT_ONCE = 512
-_NUMBERS_AT_ONCE = 1 << 18
+_NUMBERS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,14 @@ def _rotation(dimensions: int) -> np.ndarray:
 
 
 def embedding_classes(
-    embeddings: DataFrame, *, threshold: float = 0.93, block_dimensions: int = 8, cell_rows: int = 1024
+    embeddings: DataFrame, *, threshold: float = 0.93, block_dimensions: int = 8, cell_rows: int = 4096
 ) -> DataFrame:
     """One row per vector (``vec_id``, ``embedding``, ``label``): ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of the same label and length are linked if their cosine, in double precision, is ``threshold`` or more.
-    ``component_id`` is the least id reachable through links, and that vector is ``kept``. A grid is made as fine as
-    it takes to average ``cell_rows`` vectors per cell, and cells that are crowded all the same are split into tiles.
+    ``component_id`` is the least id reachable through links, and that vector is ``kept``. A label's grid is halved
+    while its cells average ``cell_rows`` vectors or more, and cells that stay crowded are split into tiles. Moving a
+    vector costs as much as thousands of comparisons, so smaller cells do not pay.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or non-finite
     component. Rows without an id are left out. Rows that repeat an id are one vector: that whose hash is least.
@@ -170,26 +172,35 @@ def _cells_in_reach(points: np.ndarray, budget: float, halvings: int, dimensions
     return point[kept], cell[kept], (cell == home)[kept]
 
 
-def _verify(tile: pa.RecordBatch, pairs: np.ndarray, spaces: _Subspaces) -> tuple[np.ndarray, np.ndarray]:
+def _range_join(points: np.ndarray, budget: float) -> Pairs:
+    """The pairs within a squared distance, by a sweep along the first axis."""
+    order = np.argsort(points[:, 0])
+    points = points[order]
+    ends = np.searchsorted(points[:, 0], points[:, 0] + budget**0.5, "right")
+    # |a - b|^2 <= budget, rearranged so that the sign of one product decides it.
+    halves = (np.square(points).sum(axis=1, keepdims=True) - budget / 2) / 2
+    ones = np.ones_like(halves)
+    rows, columns = np.hstack([points, -halves, ones]), np.hstack([points, ones, -halves])
+    step = _NUMBERS_AT_ONCE // len(points) + 1
+    for start in range(0, len(points), step):
+        ahead = columns[start : ends[start : start + step].max()]
+        left, right = np.divmod(np.flatnonzero(rows[start : start + step] @ ahead.T >= 0), len(ahead))
+        yield order[start + left[left < right]], order[start + right[left < right]]
+
+
+def _verify(tile: pa.RecordBatch, sides: np.ndarray, spaces: _Subspaces) -> Pairs:
     vectors, at_home = _vectors(tile), tile["at_home"].to_numpy(zero_copy_only=False)
     dimensions = vectors.shape[1]
-    *earlier, block = spaces.blocks(vectors)[: tile["block"][0].as_py() + 1]
-
-    # |a - b|^2 <= budget, rearranged so that the sign of one product decides it.
-    halves = (np.square(block).sum(axis=1, keepdims=True) - spaces.budget(block, dimensions) / 2) / 2
-    rows, columns = np.hstack([block, -halves, np.ones_like(halves)]), np.hstack([block, np.ones_like(halves), -halves])
-    in_range = np.vstack([part @ columns.T >= 0 for part in np.array_split(rows, pairs.size // _NUMBERS_AT_ONCE + 1)])
-    left, right = np.divmod(np.flatnonzero(pairs & in_range), len(tile))
-    ours = at_home[left] | at_home[right]
-    left, right = left[ours], right[ours]
-
-    for block in earlier:
-        squares = np.square(block).sum(axis=1)
-        ours = squares[left] + squares[right] - 2 * _dots(block, left, right) > spaces.budget(block, dimensions)
+    *earlier, own = spaces.blocks(vectors)[: tile["block"][0].as_py() + 1]
+    *block_squares, squares = (np.square(part).sum(axis=1) for part in (*earlier, vectors))
+    for left, right in _range_join(own, spaces.budget(own, dimensions)):
+        ours = (sides[left] != sides[right]) & (at_home[left] | at_home[right])
         left, right = left[ours], right[ours]
-    squares = np.square(vectors).sum(axis=1)
-    close = _dots(vectors, left, right) / np.sqrt(squares[left] * squares[right]) >= spaces.threshold
-    return left[close], right[close]
+        for block, lengths in zip(earlier, block_squares, strict=True):
+            ours = lengths[left] + lengths[right] - 2 * _dots(block, left, right) > spaces.budget(block, dimensions)
+            left, right = left[ours], right[ours]
+        close = _dots(vectors, left, right) / np.sqrt(squares[left] * squares[right]) >= spaces.threshold
+        yield left[close], right[close]
 
 
 def _dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
