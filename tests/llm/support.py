@@ -13,7 +13,7 @@ SYLLABLES = "ba de fi go hu ja ke li mo nu pé ra so tü vi".split()
 WORDS = [first + second + third for first in SYLLABLES for second in SYLLABLES for third in ("", *SYLLABLES[:6])]
 
 # Texts that trip up tokenizers: blank ones, unusual white space, other scripts and a single enormous word.
-ODD_TEXTS = [None, "", " \t\r\n", "ÉCOLE İ  x\x0b\x1cy　 z   ", "日本語 🧴 Ωμέγα's", "a\x00b", "q" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "ÉCOLE\u00a0İ  x\x0b\x1cy\u3000 z \u2028 ", "日本語 🧴 Ωμέγα's", "a\x00b", "q" * 70_000]
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -31,7 +31,9 @@ def prose(chance: random.Random, words: int) -> list[str]:
 
 def cluttered(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with extra columns that are named like those an operator works with."""
-    return rows.withColumns({name: F.lit("clutter") for name in (*names, "_rank", "_salt", "_key_hash", "count", "a.b")})
+    return rows.withColumns(
+        {name: F.lit("clutter") for name in (*names, "_rank", "_salt", "_key_hash", "count", "a.b")}
+    )
 
 
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

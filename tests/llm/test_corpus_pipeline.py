@@ -28,7 +28,9 @@ def test_each_stage_narrows_what_the_last_one_kept(spark, sample_dir):
     assert set(values(docs, "doc_id")) > civil > unique > clean > mixed == encoded
     assert civil == set(values(queries.toxicity_scores(spark, sample_dir).where("predicted = 0"), "doc_id"))
     assert unique == set(values(jaccard_classes(results["toxicity"]), "class_id"))
-    assert clean == unique - set(values(queries.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id"))
+    assert clean == unique - set(
+        values(queries.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id")
+    )
     assert 0.4 < len(mixed) / len(clean) < 0.6
 
 
@@ -85,7 +87,9 @@ def first_attempts_fail(spark, monkeypatch):
 
 
 def test_retried_writers_neither_lose_nor_double_records(spark, tmp_path, tokenizer_file, first_attempts_fail):
-    rows = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "id AS page_id", "'u' AS url", "'w' AS text", "'w' AS html")
+    rows = spark.range(0, 200, 1, 2).selectExpr(
+        "id AS doc_id", "id AS page_id", "'u' AS url", "'w' AS text", "'w' AS html"
+    )
     token_files.write_token_shards(rows, f"{tmp_path}/tokens", tokenizer_file, end_id=2, shards=2)
     stored = token_files.read_token_shards(spark, f"{tmp_path}/tokens")
     assert sorted(values(stored, "doc_id", "start")) == [(number, 2 * number) for number in range(200)]

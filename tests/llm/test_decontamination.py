@@ -80,7 +80,9 @@ def test_empty_tables(spark, texts, items):
 
 
 def test_the_sample_flags_the_documents_that_quote_an_item(spark, sample_dir):
-    items = [" ".join(text.split()) for text in values(queries.read_corpus_table(spark, sample_dir, "benchmark"), "text")]
+    items = [
+        " ".join(text.split()) for text in values(queries.read_corpus_table(spark, sample_dir, "benchmark"), "text")
+    ]
     texts = values(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     quoting = {doc for doc, text in texts if any(item in " ".join(text.split()) for item in items)}
     assert set(values(queries.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id")) == quoting

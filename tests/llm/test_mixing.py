@@ -21,7 +21,9 @@ def docs(spark):
     for number in range(20_000):
         source = chance.choice(["web"] * 6 + ["books", "code", "spam"])
         lang = chance.choice(["en", "en", "en", "de"] if source == "web" else ["en", "de"])
-        rows.append((number, "w " * chance.randrange(60 if source == "books" else 20), source, lang, chance.choice("xy")))
+        rows.append(
+            (number, "w " * chance.randrange(60 if source == "books" else 20), source, lang, chance.choice("xy"))
+        )
     return table(spark, DOCS, rows)
 
 

@@ -53,7 +53,7 @@ def test_boundaries_take_about_two_bits_more_than_their_gaps():
         EliasFano.encode([2, 1])
 
 
-FRAGMENTS = [*" \n\t\r\x0c\x1f\x85  ᠎﻿", " ", "a", "é", "7", "'s", "'", "🧴", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0c\x1f\x85\u00a0\u2003\u180e\ufeff", " ", "a", "é", "7", "'s", "'", "🧴", "<|endoftext|>", "<|"]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

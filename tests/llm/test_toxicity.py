@@ -67,7 +67,9 @@ def test_odd_rows_are_scored_alike_in_any_batch(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(9, rude(random.Random(2), 30))] * 2]
     docs = cluttered(table(spark, "doc_id long, text string", rows), "score")
     scored = values(toxicity.score_toxicity(docs.coalesce(1), model))
-    assert scored == [(doc, pytest.approx(model.score(pa.array([text], pa.string()))[0], rel=1e-4)) for doc, text in rows]
+    assert scored == [
+        (doc, pytest.approx(model.score(pa.array([text], pa.string()))[0], rel=1e-4)) for doc, text in rows
+    ]
     assert scored[0][1] == scored[1][1] and 0 < scored[0][1] < 0.5
     kept = toxicity.drop_toxic(docs, model)
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [doc for doc, _ in rows[:-2]])
@@ -75,7 +77,9 @@ def test_odd_rows_are_scored_alike_in_any_batch(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("labels", "score"), [([], 1 / 3), ([(0, 0), (1, None), (None, 1), (77, 1)], 1 / 4), ([(0, 0), (0, 1), (1, 1)], 3 / 5)]
+    ("labels", "score"), [
+        ([], 1 / 3), ([(0, 0), (1, None), (None, 1), (77, 1)], 1 / 4), ([(0, 0), (0, 1), (1, 1)], 3 / 5)
+    ]
 )
 def test_without_both_labels_every_text_scores_their_share(spark, labels, score):
     docs = documents(spark, ["bade", None])

@@ -72,9 +72,10 @@ def test_long_histories_equal_a_replay(request, spark, plan):
     def moment():
         return NOON + TICK * chance.randrange(-(10 ** chance.randrange(5, 16)), 10 ** chance.randrange(5, 16))
 
+    actions = ["block", "allow", "remove"]
     places = ["a.example", "a.example/x", "a.example/x/y", "w.a.example", "w.a.example/x"]
     entries = [
-        (chance.choice("lm"), place, chance.choice(["block", "allow", "remove"]), moment(), chance.choice([None, moment()]))
+        (chance.choice("lm"), place, chance.choice(actions), moment(), chance.choice([None, moment()]))
         for place in chance.choices(places, [5, 1, 1, 1, 1], k=400)
     ]
     times = [*(moment() for _ in range(400)), *(entry[3] for entry in entries[:200])]

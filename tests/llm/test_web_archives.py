@@ -32,9 +32,10 @@ ROWS = [
 def test_every_page_comes_back_with_its_full_payload(request, spark, tmp_path, plan):
     request.getfixturevalue(plan)
     cluttered(table(spark, PAGES, ROWS), "digest", "payload", "original").write.parquet(f"{tmp_path}/pages.parquet")
+    revisits = {1: ("revisit", 9), 5: ("revisit", 9)}
     payloads = {page: (html or "").encode() for page, _, html in ROWS}
     assert sorted(values(queries.archived_pages(spark, str(tmp_path)))) == [
-        (page, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 9) if page in (1, 5) else ("response", None)))
+        (page, len(payload), hashlib.sha1(payload).hexdigest(), *revisits.get(page, ("response", None)))
         for page, payload in sorted(payloads.items())
     ]
 
@@ -53,7 +54,9 @@ def test_archives_roll_over_and_other_tools_can_open_them(spark, tmp_path):
     assert (content.count(b"WARC/1.1\r\n"), content.count(AT_LIMIT.encode())) == (6, 1)
 
     index = web_archives.read_index(web_archives.find_archives(spark, folder))
-    assert sorted(values(web_archives.read_records(index, split_bytes=100), "page_id"), key=str) == [1, 1, 2, 5, 9, None]
+    assert sorted(
+        values(web_archives.read_records(index, split_bytes=100), "page_id"), key=str
+    ) == [1, 1, 2, 5, 9, None]
     chosen = web_archives.read_records(index.where("url_key = 'example,a)/9'"))
     assert values(chosen, "captured_at", "payload") == [("2025-07-07T12:00:00Z", AT_LIMIT.encode())]
     assert web_archives.list_members(archives).count() == 3 * archives.count()

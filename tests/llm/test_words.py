@@ -28,14 +28,18 @@ def spelled(found: words.Words) -> list[list[str]]:
 def test_words_are_those_of_plain_python(texts):
     array = pa.array(["skipped", *texts], pa.string())[1:]
     assert spelled(words.spaced_words(array)) == [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
-    runs = (groupby(text or "", lambda c: unicodedata.category(c)[0] in "LMN") for text in pc.utf8_lower(array).tolist())
+    runs = (
+        groupby(text or "", lambda c: unicodedata.category(c)[0] in "LMN") for text in pc.utf8_lower(array).tolist()
+    )
     assert spelled(words.plain_words(array)) == [["".join(run) for inside, run in text if inside] for text in runs]
 
 
 def test_hashes_depend_on_every_byte_and_nothing_else():
     variants = ["x" * size for size in range(1, 40)] + ["x" * at + "y" + "x" * (39 - at) for at in range(40)]
     variants += ["a", "a\x00", "12345678abcdefghABCDEFGH", "12345678ABCDEFGHabcdefgh"]
-    forwards, backwards = (words.spaced_words(pa.array([" ".join(some)])).hashes() for some in (variants, variants[::-1]))
+    forwards, backwards = (
+        words.spaced_words(pa.array([" ".join(some)])).hashes() for some in (variants, variants[::-1])
+    )
     assert len(set(forwards)) == len(variants)
     assert forwards.tolist() == backwards.tolist()[::-1]
 

@@ -51,7 +51,8 @@ def test_a_template_without_telling_markup_is_learned_from_its_pages(request, sp
         title, *paragraphs = (" ".join(prose(chance, 9)) for _ in range(chance.randrange(3, 7)))
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         banner = "<div class=z>Sale!</div>" * (number % 3 == 0)
-        page = f"""{banner}<div class=a>Gazette</div><div class="b{number}"><h2>{title}</h2>{body}<p>Tell a friend.</div>
+        page = f"""{banner}<div class=a>Gazette</div>
+            <div class="b{number}"><h2>{title}</h2>{body}<p>Tell a friend.</div>
             <div class=c>{number} visits</div><div class=d><p>{terms}</div>"""
         rows.append((number, f"https://{'NEWS' if number % 2 else 'news'}.example:80/{number}", page))
         articles.append("\n\n".join([title, *paragraphs]))
