@@ -52,8 +52,9 @@ def _title_phrases(videos: DataFrame, min_creators: int) -> DataFrame:
     shared = pairs.where(f"creator_count >= {min_creators} AND word != '{_BRAND}' AND following != '{_BRAND}'")
     shared = attach(attach(shared, uses, ["word"]), uses.toDF("following", "following_uses"), ["following"])
     together = shared.where(F.col("row_count") >= _TOGETHER_SHARE * F.least("uses", "following_uses"))
+    together = together.select("word", "following", F.lit(" ").alias("joint"))
 
-    joints = attach_salted(words, together.select("word", "following", F.lit(" ").alias("joint")), ["word", "following"])
+    joints = attach_salted(words, together, ["word", "following"])
     piece = F.struct("position", F.concat("word", F.coalesce("joint", F.lit(_CUT))).alias("piece"))
     cut = joints.groupBy("video_id", "creator_handle").agg(
         F.array_join(F.sort_array(F.collect_list(piece))["piece"], "").alias("cut")

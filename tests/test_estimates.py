@@ -149,7 +149,9 @@ def test_a_regression_that_cannot_be_solved_says_so(spark, target, limits, messa
     named = spark.range(3).selectExpr("id", "'p' AS platform", "string(id) AS term")
     terms = named.selectExpr("platform", "term", "1D + id AS diagonal", f"{target} AS target")
     with pytest.raises(ArithmeticError, match=message):
-        ridge.solve(terms, named.selectExpr("platform", "term", "'v' AS vector", "1D AS weight", "1D AS value"), *limits)
+        ridge.solve(
+            terms, named.selectExpr("platform", "term", "'v' AS vector", "1D AS weight", "1D AS value"), *limits
+        )
 
 
 @pytest.mark.parametrize("shard_size", [100, 100_000])
@@ -171,7 +173,9 @@ def test_bootstrap_intervals_agree_with_normal_theory(facts, shard_size):
 
 @pytest.mark.parametrize("shard_size", [1, 7, 1000])
 def test_every_resample_has_the_size_of_the_data_however_it_is_sharded(spark, shard_size):
-    rates = spark.range(40).selectExpr("'p' platform", "string(NULL) tier", "true is_post", "id / 40 rate", "id + 1 count")
+    rates = spark.range(40).selectExpr(
+        "'p' platform", "string(NULL) tier", "true is_post", "id / 40 rate", "id + 1 count"
+    )
     sums = bootstrap.resampled_sums(rates, resamples=50, seed=1, shard_size=shard_size)
     assert values(sums.groupBy("resample").agg(F.sum("rows").alias("rows")), "rows") == [820] * 51
 

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, exported_rows, fact_frame, file_cont
 def test_parts_are_numbered_in_order_whether_the_export_grows_or_shrinks(spark, tmp_path):
     for parts in (1, 12, 2):
         write_csv(spark.range(0, parts, 1, parts), f"{tmp_path}/export/")
-        assert sorted(part.name for part in tmp_path.glob("export/*.csv")) == [f"part-{n:06d}.csv" for n in range(parts)]
+        assert sorted(
+            part.name for part in tmp_path.glob("export/*.csv")
+        ) == [f"part-{n:06d}.csv" for n in range(parts)]
         assert [int(row["id"]) for row in exported_rows(tmp_path / "export")] == list(range(parts))
     assert len(list(tmp_path.glob(f"{filesystem.SUPERSEDED}/export-*"))) == 2
 
@@ -74,15 +76,21 @@ def test_shared_totals_give_the_same_views_even_with_a_dominant_video(spark, awk
         viral = facts.withColumns({"video_id": F.lit("viral"), "copy": F.explode(F.array(F.lit(1), F.lit(2)))})
         facts = facts.union(conform(viral))
     totals = shared_totals.shared_totals(facts, rules)
-    for build in [*(view.build for view in views.dashboard_views(rules).values() if view.order), readout.program_numbers]:
+    for build in [
+        *(view.build for view in views.dashboard_views(rules).values() if view.order), readout.program_numbers
+    ]:
         assert_same_rows(build(totals), build(facts))
 
 
 def test_the_summaries_take_one_scan_and_one_shuffle_of_videos(spark, tiny_dir, monkeypatch):
     facts = read_facts(spark, tiny_dir)
     totals = shared_totals.shared_totals(facts)
-    readers = [name for name, view in views.dashboard_views().items() if view.build(totals).inputFiles() == facts.inputFiles()]
+    readers = [
+        name for name, view in views.dashboard_views().items() if view.build(totals).inputFiles() == facts.inputFiles()
+    ]
     assert readers == ["vw_creator_video_metrics"]
     monkeypatch.setattr(shared_totals, "work_table", final_plan)
     plan = shared_totals.shared_totals(facts).cells
-    assert (plan.count("FileScan"), re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == (1, ["platform", "video_id"])
+    assert (
+        plan.count("FileScan"), re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    ) == (1, ["platform", "video_id"])

@@ -35,11 +35,11 @@ def test_brands_are_averaged_before_they_are_pooled(spark):
     growth = {1: ("a", 7, 2), 2: ("a", 7, 8), 3: ("b", 7, 1), 4: ("b", None, 3), 5: ("b", 7, 0)}
     tests = [(test, "c", brand, START, END, seed) for test, (brand, seed, _) in growth.items()]
     arms = [(test, f"{arm}{test}", arm) for test in growth for arm in ("holdout", "active")]
-    volumes = [
-        (growth[test][0], name, START + timedelta(days), 10 * (growth[test][2] if (arm, days) == ("active", 21) else 1), NOON)
-        for test, name, arm in arms
-        for days in (-28, 21)
-    ]
+    volumes = []
+    for test, name, arm in arms:
+        brand, _, factor = growth[test]
+        volumes.append((brand, name, START - timedelta(28), 10, NOON))
+        volumes.append((brand, name, START + timedelta(21), 10 * factor if arm == "active" else 10, NOON))
     inputs = zip((tests, arms, volumes), (HOLDOUT_TESTS, HOLDOUT_ARMS, SEARCH_VOLUME))
     found = {row[:2]: row[2:] for row in values(holdout.incremental_search_lift(*(small_table(spark, *one) for one in inputs)))}
     wide = 2**12.7062047362
@@ -64,14 +64,18 @@ def test_a_planted_lift_is_recovered_from_a_stored_draw(spark, tmp_path):
             volumes.append((str(brand), name, START + timedelta(weeks=week), round(chance.gauss(level, 30)), NOON))
     playbooks = frame(spark, PLAYBOOKS, [{"campaign": str(number), "brand": str(number % 8)} for number in range(40)])
     stored, volumes = spark.read.parquet(f"{tmp_path}/assignment"), small_table(spark, volumes, SEARCH_VOLUME)
-    (overall,) = studies.measure_assignment(stored, playbooks, volumes, str(tmp_path), START, END).where("brand IS NULL").collect()
+    (overall,) = studies.measure_assignment(
+        stored, playbooks, volumes, str(tmp_path), START, END
+    ).where("brand IS NULL").collect()
     assert overall[:5] == ("randomized", None, 40, 80, 320)
     assert 1.23 < overall.lift_low < 1.25 < overall.lift_high < 1.27
 
 
 def test_awkward_tables_give_the_plainly_computed_lift(spark, awkward_dir):
     tests, arms, volumes = (
-        values(read_table(spark, awkward_dir, name)) for name in ("holdout_tests", "holdout_arms", "creator_search_volume")
+        values(read_table(spark, awkward_dir, name)) for name in (
+            "holdout_tests", "holdout_arms", "creator_search_volume"
+        )
     )
     series, listed, effects = defaultdict(dict), defaultdict(set), defaultdict(list)
     usable = [row for row in volumes if row[3] is not None and row[3] >= 0]
@@ -94,9 +98,12 @@ def test_awkward_tables_give_the_plainly_computed_lift(spark, awkward_dir):
             effects["observational" if seed is None else "randomized", brand].append(math.log(growth[0] / growth[1]))
 
     found = lift.holdout_incremental_lift(spark, awkward_dir).where("brand IS NOT NULL")
-    spread = F.log(F.col("lift_high") / F.col("lift_ratio")) * F.sqrt("test_count") / t_critical(F.col("test_count") - 1)
+    spread = F.log(
+        F.col("lift_high") / F.col("lift_ratio")
+    ) * F.sqrt("test_count") / t_critical(F.col("test_count") - 1)
     found = values(found.withColumn("spread", spread), "design", "brand", "test_count", "lift_ratio", "spread")
     assert len(effects) > 10
     assert {row[:2]: row[2:] for row in found} == {
-        key: pytest.approx((len(own), math.exp(mean(own)), stdev(own) if own[1:] else None)) for key, own in effects.items()
+        key: pytest.approx((len(own), math.exp(mean(own)), stdev(own) if own[1:] else None))
+        for key, own in effects.items()
     }

@@ -16,7 +16,7 @@ from reachledger.schemas import FACTS, TIKTOK_SNAPSHOT, YOUTUBE_SNAPSHOT
 from reachledger.sources import snapshots
 from reachledger.sources.csv_files import read_csv, read_export, write_csv
 from reachledger.sources.tables import read_extracts, read_facts, read_table, table_path
-from tests.support import assert_same_rows, exported_rows, fact_frame, file_contents, values
+from tests.support import assert_same_rows, exported_rows, fact_frame, values
 
 RUN_TIME = datetime(2025, 7, 9, 6, tzinfo=UTC)
 REFRESH_INPUTS = ("creator_roster", "api_responses", "tiktok_raw")

@@ -106,7 +106,9 @@ def test_late_rows_of_a_snapshot_can_split_a_tier_period(spark, tmp_path):
 def test_a_changed_delivery_of_the_same_size_reaches_both_stores(spark, tmp_path):
     tiktok = frame(spark, TIKTOK_EXTRACTS, [])
     for video, tier in (("a", "Mid"), ("b", "Nano"), ("a", "Mid"), ("a", "Mid")):
-        youtube = frame(spark, YOUTUBE_EXTRACTS, [{"video_id": video, "tier": tier}], snapshot_ts=NOON, creator_handle="c")
+        youtube = frame(
+            spark, YOUTUBE_EXTRACTS, [{"video_id": video, "tier": tier}], snapshot_ts=NOON, creator_handle="c"
+        )
         videos = stores.upsert_video_metrics(youtube, tiktok, f"{tmp_path}/videos")
         assert values(stores.update_tier_history(youtube, tiktok, f"{tmp_path}/tiers"), "tier") == [tier]
     assert sorted(values(videos, "video_id")) == ["a", "b"]

@@ -31,7 +31,9 @@ def extracts(spark, youtube, **shared):
 
 
 def test_a_rate_applies_from_its_first_day_and_the_higher_id_wins_a_tie(spark):
-    agreed = rows("rate_id valid_from rate_usd", (2, day(0), 5.0), (1, day(0), 9.0), (0, day(5), 7.0), (3, day(6), None))
+    agreed = rows(
+        "rate_id valid_from rate_usd", (2, day(0), 5.0), (1, day(0), 9.0), (0, day(5), 7.0), (3, day(6), None)
+    )
     rates = frame(spark, CONTRACTED_RATES, agreed, creator_handle="ada", platform="YouTube")
     posts = rows("published_date view_count", (day(-1), 1), (None, 1), (day(0), 201), (day(4), None), (day(6), 1000))
     found = spend.contracted_spend(fact_frame(spark, posts, modeled_spend_usd=100.0), rates)
@@ -59,7 +61,9 @@ def test_the_twenty_ninth_day_belongs_to_the_earlier_window(spark):
 def test_a_week_ends_on_sunday_and_a_gap_has_no_ratio(spark):
     posts = rows("published_date view_count", (day(0), 1), (day(6), 3), (day(7), 6), (day(21), 0), (day(28), 5))
     found = trends.weekly_platform_trend(fact_frame(spark, posts)).orderBy("week_start")
-    assert values(found, "week_start", "views_ratio") == [(day(0), None), (day(7), 1.5), (day(21), None), (day(28), None)]
+    assert values(found, "week_start", "views_ratio") == [
+        (day(0), None), (day(7), 1.5), (day(21), None), (day(28), None)
+    ]
 
 
 def test_a_follow_up_counts_from_the_next_day_to_the_seventh(spark):
@@ -78,14 +82,18 @@ def test_a_search_lift_of_exactly_fifteen_percent_meets_the_goal(spark):
     readings = rows("week_start search_index", *weeks)
     readings += rows("week_start search_index fetched_at", (day(0), 77, week(-1)), (day(7), None, week(1)))
     posts = fact_frame(spark, rows("published_date view_count", (day(-1), 1), (day(7), 2), (day(8), 4)))
-    found = search.branded_search_lift(playbook, frame(spark, SEARCH_INTEREST, readings, brand="b", fetched_at=NOON), posts)
+    found = search.branded_search_lift(
+        playbook, frame(spark, SEARCH_INTEREST, readings, brand="b", fetched_at=NOON), posts
+    )
     assert values(found) == [("spring", "b", 20.0, 23.0, 1.15, True, 2, 0.0)]
 
 
 def test_search_that_follows_posts_by_a_week(spark):
     readings = rows("week_start search_index", (day(7), 20), (day(14), 10), (day(21), 30))
     interest = frame(spark, SEARCH_INTEREST, readings, brand="b", fetched_at=NOON)
-    posts = rows("published_date video_id", (day(6), "a"), (day(6), "a"), (day(14), "b"), (day(20), "c"), (day(8), None))
+    posts = rows(
+        "published_date video_id", (day(6), "a"), (day(6), "a"), (day(14), "b"), (day(20), "c"), (day(8), None)
+    )
     found = search.search_lag_correlation(fact_frame(spark, posts, brand="b"), interest).orderBy("lag_weeks")
     assert values(found, "correlation") == pytest.approx([-math.sqrt(0.75), 1, -math.sqrt(0.75), math.sqrt(0.75), None])
 
@@ -99,9 +107,13 @@ def test_changes_compare_the_greatest_readings_of_the_two_newest_snapshots(spark
 
 
 def test_growth_skips_snapshots_without_a_count_and_may_be_negative(spark):
-    counts = rows("snapshot_ts view_count", (week(0), 10), (week(0), 4), (week(1), None), (week(2), 38), (week(2.5), 31))
+    counts = rows(
+        "snapshot_ts view_count", (week(0), 10), (week(0), 4), (week(1), None), (week(2), 38), (week(2.5), 31)
+    )
     found = history.view_growth(extracts(spark, counts, video_id="v")).orderBy("snapshot_ts")
-    assert values(found, "prior_snapshot_ts", "views_gained", "views_per_day") == [(week(0), 28, 2.0), (week(2), -7, -2.0)]
+    assert values(
+        found, "prior_snapshot_ts", "views_gained", "views_per_day"
+    ) == [(week(0), 28, 2.0), (week(2), -7, -2.0)]
 
 
 def test_a_recommendation_changes_exactly_at_its_benchmark(spark):
@@ -127,7 +139,9 @@ def test_the_audit_allows_exactly_its_slack(spark):
 
 def test_the_excess_of_a_repeated_video_is_all_but_its_greatest_row(spark):
     cells = [("v", "a", 5, 0.1), ("v", "b", 5, math.nan), ("v", None, 2, 0.7), *[("w", None, None, None)] * 2]
-    posts = rows("video_id campaign view_count modeled_spend_usd", *cells, ("x", "a", 1, 1.0), *[(None, "a", 1, 1.0)] * 2)
+    posts = rows(
+        "video_id campaign view_count modeled_spend_usd", *cells, ("x", "a", 1, 1.0), *[(None, "a", 1, 1.0)] * 2
+    )
     found = quality.duplicate_videos(fact_frame(spark, posts))
     assert sorted(values(found)) == [("YouTube", "v", 3, 2, 7, 0.1), ("YouTube", "w", 2, 0, 0, 0.0)]
 
