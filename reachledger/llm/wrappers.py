@@ -40,7 +40,7 @@ def _own_chars(block: dom.Block) -> int:
     return max(len(block.text) - block.link_chars, 0)
 
 
-def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: float = 0.7) -> DataFrame:
+def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
     """A row per host: its ``template``, the ``content`` node in it, and the ``constants`` (slot and text hash).
 
     All pages take part, but those with the same text count once, so that copies of an article do not make it
