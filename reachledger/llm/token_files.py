@@ -106,6 +106,8 @@ def _write_shard(batches: Batches, folder: str, definition: Broadcast, end_id: i
         coded = [EliasFano.encode(values.view(np.uint64)).to_bytes() for values in (boundaries, doc_ids - doc_ids[0])]
         output.write(b"".join(coded))
         output.write(_TRAILER.pack(boundaries[-1] * width, *map(len, coded), doc_ids[0], width, _MAGIC))
+    # The worker lives on, and Arrow would keep the memory of its hash tables from all later tasks.
+    pa.default_memory_pool().release_unused()
     entry = {"file": name, "n_docs": len(doc_ids), "n_tokens": boundaries[-1], "index_bytes": len(coded[0])}
     yield pa.RecordBatch.from_pylist([entry])
 

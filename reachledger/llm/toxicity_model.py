@@ -1,6 +1,8 @@
 """The toxicity classifier: what it reads of a word, how it covers a text with windows, and how it learns."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -8,12 +10,16 @@ import pyarrow as pa
 
 from reachledger.llm import recurrent
 from reachledger.llm.minhash import Banding, band_keys, shingles
-from reachledger.llm.words import bounds_of, hash_spans, plain_words, ragged
+from reachledger.llm.words import Words, bounds_of, hash_spans, plain_words, ragged
 
 _GRAM_BYTES = (3, 5, 7)
+_WORDS_AT_ONCE = 8192
 _WINDOWS_AT_ONCE = 512
 _PRESENCE_BITS = 18
 
+# In portions: numbers of distinct words, ascending, and the hash of one feature of each.
+Features = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -42,20 +48,30 @@ class Settings:
             raise ValueError("The stride must be between 1 and the window, or some words would go unread")
 
 
-class Features(NamedTuple):
-    """Hashed features of distinct words: ``hashes[i]`` belongs to the word ``owners[i]``, in ascending order."""
-
-    owners: np.ndarray
-    hashes: np.ndarray
-
-
 class Reading(NamedTuple):
-    """Texts as numbers of distinct words, with the two inputs of each: the word, and its character n-grams."""
+    """Texts as numbers of their ``distinct`` words. ``spellings`` has one span for each of those."""
 
     tokens: np.ndarray
     bounds: np.ndarray
     distinct: int
-    inputs: dict[str, Features]
+    spellings: Words
+
+    def inputs(self) -> dict[str, Features]:
+        """The network's two inputs for each distinct word: the word itself, and its character n-grams."""
+        whole = iter([(np.arange(self.distinct), self.spellings.hashes())])
+        firsts = range(0, max(self.distinct, 1), _WORDS_AT_ONCE)
+        return {"words": whole, "characters": map(self._character_grams, firsts)}
+
+    def _character_grams(self, first: int) -> tuple[np.ndarray, np.ndarray]:
+        data, starts, lengths, _ = self.spellings
+        # Each word is spelled between two spaces, so that n-grams tell its beginning and end.
+        sizes = lengths[first : first + _WORDS_AT_ONCE] + 2
+        word, position = ragged(sizes)
+        remaining = sizes[word] - position
+        spelled = data.take(starts[first + word] + position - 1, mode="clip")
+        spelled[(position == 0) | (remaining == 1)] = ord(" ")
+        begins, kind = np.nonzero(remaining[:, None] >= _GRAM_BYTES)
+        return first + word[begins], hash_spans(spelled, begins, np.take(_GRAM_BYTES, kind))
 
 
 class Windows(NamedTuple):
@@ -69,20 +85,10 @@ class Windows(NamedTuple):
 def read(texts: pa.Array) -> Reading:
     words = plain_words(texts)
     encoded = pa.array(words.hashes()).dictionary_encode()
-    tokens, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    example = np.zeros(len(hashes), np.int64)
+    tokens, example = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
     example[tokens] = np.arange(len(tokens))
-
-    # Each distinct word is spelled between two spaces, so that n-grams tell its beginning and end.
-    sizes = words.lengths[example] + 2
-    owners, position = ragged(sizes)
-    remaining = sizes[owners] - position
-    spelled = words.data.take(words.starts[example][owners] + position - 1, mode="clip")
-    spelled[(position == 0) | (remaining == 1)] = ord(" ")
-    starts, kind = np.nonzero(remaining[:, None] >= _GRAM_BYTES)
-    grams = Features(owners[starts], hash_spans(spelled, starts, np.take(_GRAM_BYTES, kind)))
-    inputs = {"words": Features(np.arange(len(hashes)), hashes), "characters": grams}
-    return Reading(tokens, words.bounds, len(hashes), inputs)
+    spellings = Words(words.data, words.starts[example], words.lengths[example], np.array([0, len(example)]))
+    return Reading(tokens, words.bounds, len(example), spellings)
 
 
 def cover(bounds: np.ndarray, window: int, stride: int) -> Windows:
@@ -134,15 +140,17 @@ class ToxicityModel:
     def known_features(self, reading: Reading) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per input, the pairs of a distinct word and a row of the embedding table."""
         known = {}
-        for name, (owners, hashes) in reading.inputs.items():
-            vocabulary = self.vocabularies[name]
+        for name, features in reading.inputs().items():
+            vocabulary, parts = self.vocabularies[name], []
             # A table of leading bits rules out nearly all features without a search.
             possible = np.zeros(1 << _PRESENCE_BITS, bool)
             possible[vocabulary >> 64 - _PRESENCE_BITS] = True
-            tried = np.flatnonzero(possible[(hashes >> 64 - _PRESENCE_BITS).view(np.int64)])
-            rows = np.searchsorted(vocabulary, hashes[tried])
-            found = vocabulary.take(rows, mode="clip") == hashes[tried]
-            known[name] = owners[tried[found]], rows[found]
+            for owners, hashes in features:
+                tried = np.flatnonzero(possible[(hashes >> 64 - _PRESENCE_BITS).view(np.int64)])
+                rows = np.searchsorted(vocabulary, hashes[tried])
+                found = vocabulary.take(rows, mode="clip") == hashes[tried]
+                parts.append((owners[tried[found]], rows[found]))
+            known[name] = tuple(map(np.concatenate, zip(*parts, strict=True)))
         return known
 
     def embed(self, known: dict[str, tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
@@ -150,20 +158,27 @@ class ToxicityModel:
         return np.hstack([_summed(owners, self.weights[name][rows], size) for name, (owners, rows) in known.items()])
 
 
-def _telling_features(
-    reading: Reading, features: Features, toxic: np.ndarray, settings: Settings
-) -> tuple[np.ndarray, np.ndarray]:
+def _texts_per_word(reading: Reading, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean texts, and in how many toxic ones, each distinct word occurs."""
+    counts = np.zeros((2, reading.distinct), np.float32)
+    for label, (start, stop) in zip(toxic.astype(int), pairwise(reading.bounds), strict=True):
+        counts[label, np.unique(reading.tokens[start:stop])] += 1
+    return counts
+
+
+def _totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, position = np.unique(hashes, return_inverse=True)
+    return distinct, _summed(position, counts, len(distinct))
+
+
+def _telling_features(features: Features, per_word: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that go with a label beyond chance, by a G-test, and +1 or -1 for toxic or clean.
 
     Giving every rare word an embedding would let the network learn its few labelled texts by heart.
     """
-    text = np.repeat(np.arange(len(toxic)), np.diff(reading.bounds))
-    uses = np.sort(text * reading.distinct + reading.tokens)
-    text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(reading.distinct, 1))
-    per_word = [np.bincount(word[toxic[text] == label], minlength=reading.distinct) for label in (False, True)]
-    encoded = pa.array(features.hashes).dictionary_encode()
-    feature, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    seen = np.stack([np.bincount(feature, texts[features.owners], len(hashes)) for texts in per_word])
+    parts = [_totals(hashes, per_word.T[owners]) for owners, hashes in features]
+    hashes, seen = _totals(*map(np.concatenate, zip(*parts, strict=True)))
+    seen = seen.T.astype(np.float64)
     shares = seen.sum(axis=1, keepdims=True) / max(seen.sum(), 1)
     expected = shares * seen.sum(axis=0)
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
@@ -219,10 +234,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float, settings: Setting
     random = np.random.default_rng(settings.seed)
     novel = _unlike_earlier(texts, toxic)
     reading, toxic = read(texts.filter(novel)), toxic[novel]
-    weights = recurrent.initial_weights(len(reading.inputs) * settings.embedding, settings.units, random)
+    inputs, per_word = reading.inputs(), _texts_per_word(reading, toxic)
+    weights = recurrent.initial_weights(len(inputs) * settings.embedding, settings.units, random)
     model, leanings = ToxicityModel(settings, {}, weights), {}
-    for name, features in reading.inputs.items():
-        model.vocabularies[name], leanings[name] = _telling_features(reading, features, toxic, settings)
+    for name, features in inputs.items():
+        model.vocabularies[name], leanings[name] = _telling_features(features, per_word, settings)
         weights[name] = random.normal(0, 0.02, (len(leanings[name]), settings.embedding)).astype(np.float32)
         weights[name][:, 0] += 0.5 * leanings[name]
 
