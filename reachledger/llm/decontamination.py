@@ -110,6 +110,7 @@ def benchmark_matches(
 
     Null, empty and shorter texts match nothing, on either side. Null ids are reported as null. A repeated
     item counts once; a repeated document row is matched each time.
+    Long texts are searched whole. Other columns are ignored, and if either table is empty there are no rows.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("A match needs one word at least, and the threshold must be in (0, 1]")

@@ -43,6 +43,7 @@ def jaccard_classes(
 
     A text shorter than a shingle is one shingle. Null, empty and blank texts link with nothing. Rows without an
     id are left out. Rows that repeat an id are one document, with the text whose hash is least.
+    Long texts are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     banding = choose_banding(threshold, target_recall, max_hashes)
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))

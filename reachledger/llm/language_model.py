@@ -182,6 +182,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     ``score`` interpolates the orders (Jelinek-Mercer) from the filter's counts. ``base_score`` is a yardstick:
     add-one smoothing of the exact word counts. A null text is empty and has the end token alone. Null and repeated
     ids come back as they are. A model trained on nothing gives every text the probability 1.
+    Long texts are scored whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts, statistics = id_and_text(docs), model.statistics
     if model.size_bytes > broadcast_bytes:

@@ -170,6 +170,7 @@ def mixing_decisions(docs: DataFrame, topic: Column, recipe: Recipe = Recipe())
     ``topic`` is a column of ``docs`` or an expression such as ``topic_by_cues()``. A null source, language or topic
     is "unknown". A null or blank text has no tokens, and a cell without tokens has probability 0. The draw is a
     hash of the id, or of the text where the id is null, so retries agree and repeated rows share their fate.
+    Long texts count in full. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return _drawn(docs, topic, recipe).select("row.doc_id", *DIMENSIONS, "n_tokens", "probability", "sampled")
 

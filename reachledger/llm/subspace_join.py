@@ -63,6 +63,7 @@ def embedding_classes(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or non-finite
     component. Rows without an id are left out. Rows that repeat an id are one vector: that whose hash is least.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold must be between -1 and 1")

@@ -71,6 +71,7 @@ def write_token_shards(
 
     A null text is empty and gets the end id alone. Rows without an id are left out. Rows that share an id
     are all written, in the order of their texts' hashes.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):

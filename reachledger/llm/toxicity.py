@@ -65,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every row, null and repeated ids included, without a shuffle.
 
     Every word of a text is read, however long the text, and the score is that of its worst window.
-    A null text scores like an empty one.
+    A null text scores like an empty one. Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _toxicity(docs, model).alias("score"))
 

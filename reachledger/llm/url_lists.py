@@ -97,6 +97,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     Of the entries in force at the fetch, that with the longest host decides, then that with the longest path;
     then "block" beats "allow", and then the first list by name. The entry's columns are null if there is none.
     A capture without a URL or a time matches nothing and is not blocked. Repeated rows come back repeated.
+    Other columns are ignored. Empty lists block nothing, and no captures give no rows.
     """
     filed = work_table(_filed(intervals).withColumns(_parts("pattern")))
     most_labels, most_segments = filed.agg(F.max(F.size("labels")), F.max(F.size("segments"))).first()

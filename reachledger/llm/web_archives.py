@@ -55,6 +55,7 @@ def write_archives(
     Of equal payloads of ``revisit_bytes`` or more, that of the largest ``page_id`` is stored and the others become
     revisit records. Null html is an empty payload, a null URL is ``about:blank``, and a null id is read back as null.
     Rows that are equal in all three columns give equal records.
+    Payloads of any length are stored whole. Other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -45,6 +45,7 @@ def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: flo
 
     All pages take part, but those with the same text count once, so that copies of an article do not make it
     constant. Hosts with fewer than ``min_pages`` different pages get no wrapper.
+    Of equally common layouts, the shortest is the template.
     """
     outlines = map_records(
         _with_host(pages).where("host IS NOT NULL").select("host", "html"),
@@ -161,6 +162,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     A page without a host or a wrapper, or one that does not fit its wrapper, is judged by its own tree. Null html
     gives an empty text. Nothing is shortened, and null or repeated ids come back as they are.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
