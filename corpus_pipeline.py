@@ -1,9 +1,8 @@
 """From raw documents to token shards: drop toxic texts, near duplicates and benchmark leaks, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark`` tables.
-All but the last return rows of ``docs`` unchanged, extra columns included. Null and empty texts are neither
-duplicates nor leaks. The near-duplicate stage leaves one row per ``doc_id``, and none without an id.
-An empty table stays empty.
+All but the last return rows of ``docs`` unchanged, with any extra columns, whatever their names. Texts of any
+length are processed whole, and an empty table stays empty.
 """
 
 import sys
@@ -21,28 +20,43 @@ from reachledger.workspace import new_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the folder's labelled documents, and drop those of ``docs`` that it rejects."""
+    """Train the classifier on the folder's labelled documents, and drop those of ``docs`` that it rejects.
+
+    Every row is judged by its text alone, so repeated rows share their fate. A null text counts as empty.
+    """
     model = train_toxicity(read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and blank texts are nobody's copies. One row stays of a repeated id, and none without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half or more of a benchmark item.
+
+    Null and empty texts are clean. Rows with the same id stay or go together, and rows without an id go.
+    """
     return drop_contaminated(docs, benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their target shares of the tokens."""
+    """Sample documents so that sources, languages and topics have their target shares of the tokens.
+
+    A null source or language is "unknown", a null text has no tokens, and repeated rows share their fate.
+    """
     return mix(docs, topic_by_cues())
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token shards, by default to the workspace, and return each document's place in them."""
+    """Write the token shards, by default to the workspace, and return each document's place in them.
+
+    A null or empty text is the end id alone. Repeated rows are all written, and rows without an id are not.
+    """
     return stored_tokens(docs, folder=folder)
 
 
