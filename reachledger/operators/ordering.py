@@ -33,6 +33,8 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
     # These ids are consecutive within a slice.
     marks = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     sliced = materialize(rows.orderBy(*order).withColumns(marks))
+    if sliced.rdd.getNumPartitions() == 1:
+        return sliced.withColumn("sort_position", F.col("_id") + 1).drop(*marks)
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     last_position = F.sum("size").over(Window.orderBy("_slice"))
     # One row per slice, so the broadcast is bounded by the number of shuffle partitions.

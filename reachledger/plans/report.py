@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reachledger.operators.normalize import conform
-from reachledger.operators.shared_totals import shared_totals
+from reachledger.operators.shared_totals import Facts, shared_totals
 from reachledger.operators.views import FACT_VIEW, dashboard_views, register_views
-from reachledger.plans.output import export_tables, run_together, write_counted
+from reachledger.plans.output import run_together, write_counted
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.schemas import FACTS
 from reachledger.sources.csv_files import read_csv_text, read_export
@@ -21,16 +21,22 @@ def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES
     beside the export of the per-video view.
     """
     spark, definitions = facts.sparkSession, dashboard_views(rules)
-    published = register_views(facts, rules)
+
+    def export(name: str, source: Facts) -> int:
+        view = definitions[name]
+        return write_counted(view.sort(view.build(source)), f"{export_dir}/{name}")
+
+    def export_details() -> dict[str, int]:
+        register_views(facts, rules)
+        return {name: export(name, facts) for name, view in definitions.items() if not view.order}
 
     def export_summaries() -> dict[str, int]:
         totals = shared_totals(facts, rules)
-        summaries = {name: view.sort(view.build(totals)) for name, view in definitions.items() if view.order}
-        return export_tables(spark, summaries, export_dir)
+        summaries = (name for name, view in definitions.items() if view.order)
+        return run_together(spark, {name: partial(export, name, totals) for name in summaries})
 
-    details = {name: published[name] for name, view in definitions.items() if not view.order}
-    parts = {"details": partial(export_tables, spark, details, export_dir), "summaries": export_summaries}
-    return {name: count for counts in run_together(spark, parts).values() for name, count in counts.items()}
+    details, summaries = run_together(spark, {"details": export_details, "summaries": export_summaries}).values()
+    return details | summaries
 
 
 def write_fact_csv(facts: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
@@ -102,6 +102,27 @@ def published_as(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         publish(spark, path, f"{folder}/{name}")
 
 
+class OwnFolders:
+    """Publishes folders and remembers them, so that it can later remove these and nothing else."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    @contextmanager
+    def published_as(self, spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+        """Like the function of this name."""
+        with published_as(spark, folder, name) as path:
+            yield path
+        self._made.add(f"{folder}/{name}")
+
+    def discard(self, spark: SparkSession, paths: Iterable[str]) -> None:
+        """Remove those of the folders that were published here."""
+        for path in self._made.intersection(paths):
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+            self._made.remove(path)
+
+
 def swap_in(spark: SparkSession, finished: str, target: str) -> None:
     """Publish a finished folder in place of an earlier one, which is kept in ``SUPERSEDED`` beside it."""
     if not exists(spark, target):

@@ -17,6 +17,8 @@ _WHOLE, _CHANGES = "whole", "changes"
 # Part of the stored layout: a table cannot be read with another number than it was written with.
 _BUCKETS = 16
 
+_THIS_RUN = filesystem.OwnFolders()
+
 
 class _Step(NamedTuple):
     number: int
@@ -41,6 +43,9 @@ class StoredTable:
 
     With ``bucket_by``, some of the keys, each step is filed by their hash, so that ``read_matching`` opens only
     the buckets that it needs.
+
+    With ``expires``, steps are removed at the second consolidation after them, which leaves readers time to finish.
+    That applies only to steps that this process wrote; those of earlier runs are left alone.
     """
 
     spark: SparkSession
@@ -50,6 +55,7 @@ class StoredTable:
     newest_by: str = "step_number"
     consolidate_every: int = 32
     bucket_by: tuple[str, ...] = ()
+    expires: bool = False
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given step."""
@@ -84,6 +90,8 @@ class StoredTable:
         if self.keys and len(needed) >= self.consolidate_every:
             whole = self._current(rows.unionByName(self._scan(needed)), len(needed) + 1)
             self._write(whole, _Step(number, _WHOLE, label))
+            if self.expires:
+                _THIS_RUN.discard(self.spark, (f"{self.path}/{step.folder}" for step in steps[: -len(needed)]))
         else:
             self._write(rows, _Step(number, _CHANGES, label))
         return True
@@ -126,7 +134,7 @@ class StoredTable:
         return rows.selectExpr(f"{number}L AS step_number", *self.schema.names)
 
     def _write(self, rows: DataFrame, step: _Step) -> None:
-        with filesystem.published_as(self.spark, self.path, step.folder) as path:
+        with _THIS_RUN.published_as(self.spark, self.path, step.folder) as path:
             if self.bucket_by:
                 filed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
                 filed.write.partitionBy("bucket").parquet(path)

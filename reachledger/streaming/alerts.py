@@ -31,7 +31,7 @@ _ALERTS = layout(
 
 
 def _alert_table(spark: SparkSession, job_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{job_dir}/alerts", _ALERTS, keys=_MONTH, bucket_by=CREATOR)
+    return StoredTable(spark, f"{job_dir}/alerts", _ALERTS, _MONTH, bucket_by=CREATOR, expires=True)
 
 
 def notification_table(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -76,7 +76,7 @@ def _apply_batch(job_dir: str, changed_months: DataFrame, batch: int) -> None:
     completes an interrupted batch without repeating any of it. Only the buckets of the batch's creators are read.
     """
     spark = changed_months.sparkSession
-    months = StoredTable(spark, f"{job_dir}/monthly_rates", _MONTHLY_RATES, keys=_MONTH, bucket_by=CREATOR)
+    months = StoredTable(spark, f"{job_dir}/monthly_rates", _MONTHLY_RATES, _MONTH, bucket_by=CREATOR, expires=True)
     upsert_into(months)(changed_months, batch)
 
     changed, alerts = months.read_step(batch), _alert_table(spark, job_dir)

@@ -44,7 +44,7 @@ def appended_facts(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def _monthly_sums(spark: SparkSession, job_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{job_dir}/platform_trend", _MONTHLY_SUMS, keys=_MONTH)
+    return StoredTable(spark, f"{job_dir}/platform_trend", _MONTHLY_SUMS, keys=_MONTH, expires=True)
 
 
 def platform_trend(spark: SparkSession, job_dir: str) -> DataFrame:

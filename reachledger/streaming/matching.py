@@ -47,7 +47,7 @@ _MATCHES = layout(
 
 def match_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """Every listed video with its statistics, or with nulls where none followed in time."""
-    return StoredTable(spark, f"{job_dir}/matches", _MATCHES, keys=("listing_id", "video_id"))
+    return StoredTable(spark, f"{job_dir}/matches", _MATCHES, keys=("listing_id", "video_id"), expires=True)
 
 
 def sightings(responses: DataFrame) -> DataFrame:

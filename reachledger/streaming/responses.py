@@ -23,7 +23,7 @@ _VIDEO_COUNTS = layout(
 
 def pull_health_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """The calls and failures per endpoint and UTC hour that ``start_pull_health`` keeps."""
-    return StoredTable(spark, f"{job_dir}/pull_health", _PULL_HEALTH, keys=("endpoint", "hour_start"))
+    return StoredTable(spark, f"{job_dir}/pull_health", _PULL_HEALTH, keys=("endpoint", "hour_start"), expires=True)
 
 
 def start_pull_health(responses: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
@@ -55,7 +55,8 @@ def start_pull_health(responses: DataFrame, job_dir: str, every: str | None = No
 
 def video_counts_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """The latest counts per video that ``start_video_counts`` keeps."""
-    return StoredTable(spark, f"{job_dir}/video_counts", _VIDEO_COUNTS, keys=("video_id",), newest_by="response_id")
+    path = f"{job_dir}/video_counts"
+    return StoredTable(spark, path, _VIDEO_COUNTS, keys=("video_id",), newest_by="response_id", expires=True)
 
 
 def start_video_counts(responses: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:

@@ -41,7 +41,8 @@ def test_brands_are_averaged_before_they_are_pooled(spark):
         volumes.append((brand, name, START - timedelta(28), 10, NOON))
         volumes.append((brand, name, START + timedelta(21), 10 * factor if arm == "active" else 10, NOON))
     inputs = zip((tests, arms, volumes), (HOLDOUT_TESTS, HOLDOUT_ARMS, SEARCH_VOLUME))
-    found = {row[:2]: row[2:] for row in values(holdout.incremental_search_lift(*(small_table(spark, *one) for one in inputs)))}
+    measured = holdout.incremental_search_lift(*(small_table(spark, *one) for one in inputs))
+    found = {row[:2]: row[2:] for row in values(measured)}
     wide = 2**12.7062047362
     assert found == {
         ("randomized", "a"): pytest.approx((2, 2, 2, 4, 4 / wide, 4 * wide)),

@@ -123,3 +123,13 @@ def test_looking_up_one_key_opens_one_bucket_of_each_step(spark, tmp_path):
     assert [values(table.read_matching(wanted, before)) for before in (0, 3, None)] == [[], [("7", 8)], [("7", 11)]]
     assert len({path.split("/")[-2] for path in table.read_matching(wanted).inputFiles()}) == 1
     assert table.read().count() == 200
+
+
+def test_only_superseded_steps_of_this_run_expire(spark, tmp_path):
+    earlier = spark.range(1).selectExpr("0L AS step_number", "'old' AS key", "id AS value")
+    earlier.write.parquet(f"{tmp_path}/0000000000-changes-added")
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=("key",), consolidate_every=2, expires=True)
+    for step in range(1, 7):
+        table.add(small_table(spark, [(str(step % 2), step)], PAIRS))
+    assert sorted(int(step.name[:10]) for step in tmp_path.iterdir()) == [0, 4, 5, 6]
+    assert dict(values(table.read())) == {"old": 0, "0": 6, "1": 5}
