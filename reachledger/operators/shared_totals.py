@@ -1,15 +1,17 @@
-"""One pass over the fact table from which all summary views roll up.
+"""Subtotals of the fact table from which all summary views roll up.
 
-Exact numbers of videos need a shuffle of a row per video. Here that happens once. It shows which ids occur more
-than once; all others are simply counted, and only the repeated ones keep their identity in the subtotals.
+One pass sums the measures at a few grains. Exact numbers of videos also need a shuffle of a row per video, which
+a second pass makes once, with labels only. It keeps just the ids that occur more than once; all others are
+simply counted with the sums.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachledger.functions.conditions import present
 from reachledger.functions.labels import campaign_phase
 from reachledger.functions.numeric import partial_totals, percentage, pooled_mean, pooled_total, subtotals
 from reachledger.operators.keyed import is_dominant
@@ -17,14 +19,23 @@ from reachledger.operators.measures import summarize
 from reachledger.rules import DEFAULT_RULES, Rules
 from reachledger.workspace import work_table
 
-_BY_CREATOR = ("platform", "creator_handle", "tier", "period_month")
-_BY_CONTENT = ("platform", "content_format", "funnel_stage", "campaign_phase")
+_LABELS = ("platform", "tier", "period_month", "content_format", "funnel_stage", "campaign_phase")
+_GRAINS = {
+    "labels": _LABELS,
+    "creators": ("platform", "tier", "creator_handle"),
+    "creator_months": ("platform", "period_month", "creator_handle"),
+}
+_KEYS = (*_LABELS, "creator_handle")
 _RATES = ("engagement_rate", "view_reach_ratio", "cost_per_engagement", "watch_time_index")
 
+# There are nearly as many creator months as videos, so they carry only what the alerts need.
+_MONTHLY_MEASURES = {"row_count", "mean_er", "avg_er"}
+_NOT_MONTHLY = ("video_id", "er_flag", "audience_size", "view_count", "total_engagements", "modeled_spend_usd")
+
 # The measures of ``summarize``, restated over subtotals.
 _ROLLED_UP: dict[str, Callable[[], Column]] = {
     "row_count": lambda: F.sum("row_count"),
-    "video_count": lambda: F.sum("single_videos") + F.count_distinct("repeated_id"),
+    "video_count": lambda: F.sum("counted_videos") + F.count_distinct("repeated_id"),
     "creator_count": lambda: F.count_distinct("creator_handle"),
     "active_creators": lambda: F.count_distinct("creator_handle"),
     "audience_size": lambda: F.max("audience_size"),
@@ -45,44 +56,62 @@ _ROLLED_UP: dict[str, Callable[[], Column]] = {
 
 @dataclass(frozen=True)
 class SharedTotals:
-    """Fact rows with their stored subtotals: per creator, tier and month, and per format, stage and phase."""
+    """Fact rows with their stored subtotals, each of which names its ``grain``."""
 
     rows: DataFrame
     cells: DataFrame
+    grains: Sequence[str]
+
+    def coarsest_grain(self, keys: Sequence[str]) -> str | None:
+        """The first grain that has all these keys."""
+        return next((grain for grain in self.grains if set(keys) <= set(_GRAINS[grain])), None)
 
 
 Facts = DataFrame | SharedTotals
 
 
-def shared_totals(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> SharedTotals:
-    """Compute the subtotals. Missing and dominant video ids are spread over tasks, and count as repeated."""
-    dominant, video = is_dominant(facts, ["video_id"]), F.col("video_id")
-    spread = video.isNull() if dominant is None else video.isNull() | dominant
-    repeated = spread | (F.count("*").over(Window.partitionBy("video_id", "salt")) > 1)
-    marked = facts.withColumns(
-        {
-            "salt": F.when(spread, F.spark_partition_id()),
-            "campaign_phase": campaign_phase(rules),
-            "is_strong": F.col("er_flag") == "Strong",
-        }
-    ).withColumn("repeated_id", F.when(repeated, video))
-    grains = [[*grain, "repeated_id"] for grain in (_BY_CREATOR, _BY_CONTENT)]
-    cells = (
-        marked.withColumn("is_single", video.isNotNull() & F.isnull("repeated_id"))
-        .groupingSets(grains, *dict.fromkeys([*_BY_CREATOR, *_BY_CONTENT, "repeated_id"]))
-        .agg(
-            (F.grouping("creator_handle") == 0).alias("by_creator"),
-            F.count("*").alias("row_count"),
-            F.count_if("is_single").alias("single_videos"),
-            F.count_if("is_strong").alias("strong_rows"),
-            F.max("audience_size").alias("audience_size"),
-            F.sum("view_count").alias("total_views"),
-            F.sum("total_engagements").alias("total_engagements"),
-            *partial_totals("modeled_spend_usd"),
-            *(part for name in _RATES for part in subtotals(name)),
-        )
+def _sums(facts: DataFrame, grains: Sequence[str]) -> DataFrame:
+    def only_in(name: str, wanted: Iterable[str]) -> Column:
+        return F.when(F.col("grain").isin(*wanted), F.col(name))
+
+    keys = {key: only_in(key, (grain for grain in grains if key in _GRAINS[grain])) for key in _KEYS}
+    measured = {name: only_in(name, ["labels", "creators"]) for name in (*_NOT_MONTHLY, *_RATES[1:])}
+    return summarize(
+        facts.withColumn("grain", F.explode(F.lit(list(grains)))).withColumns(keys | measured),
+        ["grain", *_KEYS],
+        "row_count",
+        "audience_size",
+        "total_views",
+        "total_engagements",
+        F.count("video_id").alias("counted_videos"),
+        F.count_if(F.col("er_flag") == "Strong").alias("strong_rows"),
+        *partial_totals("modeled_spend_usd"),
+        *(part for name in _RATES for part in subtotals(name)),
+    )
+
+
+def _repeats(facts: DataFrame) -> DataFrame:
+    """The labels of each repeated video, with a negative count that takes its rows out of the sums again.
+
+    A dominant id is known to be repeated, so its rows need not meet in one task.
+    """
+    videos = facts.where(present("video_id")).select(*_KEYS, F.col("video_id").alias("repeated_id"))
+    dominant = is_dominant(videos, ["repeated_id"])
+    salt = F.when(F.lit(False) if dominant is None else dominant, F.spark_partition_id())
+    return (
+        videos.withColumn("salt", salt)
+        .withColumn("occurrences", F.count("*").over(Window.partitionBy("repeated_id", "salt")))
+        .where("occurrences > 1 OR salt IS NOT NULL")
+        .select(F.lit("repeats").alias("grain"), *_KEYS, "repeated_id", F.lit(-1).alias("counted_videos"))
     )
-    return SharedTotals(facts, work_table(cells))
+
+
+def shared_totals(facts: DataFrame, rules: Rules = DEFAULT_RULES, *, creator_months: bool = True) -> SharedTotals:
+    """Compute and store the subtotals. Only the alerts and the monthly trend need ``creator_months``."""
+    phased = facts.withColumn("campaign_phase", campaign_phase(rules))
+    grains = [grain for grain in _GRAINS if creator_months or grain != "creator_months"]
+    cells = _sums(phased, grains).unionByName(_repeats(phased), allowMissingColumns=True)
+    return SharedTotals(facts, work_table(cells), grains)
 
 
 def summary(facts: Facts, keys: Sequence[str], *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -93,8 +122,13 @@ def summary(facts: Facts, keys: Sequence[str], *measures: str, rules: Rules = DE
     if isinstance(facts, DataFrame):
         phased = facts.withColumn("campaign_phase", campaign_phase(rules)) if "campaign_phase" in keys else facts
         return summarize(phased, keys, *measures)
-    by_creator = not set(keys) <= set(_BY_CONTENT) or "creator_count" in measures or "active_creators" in measures
-    if by_creator and not set(keys) <= set(_BY_CREATOR):
+    grain = facts.coarsest_grain(keys)
+    counts_creators = "creator_count" in measures or "active_creators" in measures
+    creator_grain = facts.coarsest_grain([*keys, "creator_handle"]) if counts_creators else grain
+    if not creator_grain or (grain == "creator_months" and not _MONTHLY_MEASURES.issuperset(measures)):
         raise ValueError(f"Shared totals cannot give {measures} by {keys}")
-    cells = facts.cells.where(F.col("by_creator") == by_creator)
+    cells = facts.cells.where(F.col("grain").isin([grain, "repeats"] if "video_count" in measures else [grain]))
+    if creator_grain != grain:
+        creators = facts.cells.where(F.col("grain") == creator_grain).select(*keys, "creator_handle")
+        cells = cells.unionByName(creators, allowMissingColumns=True)
     return cells.groupBy(*keys).agg(*(_ROLLED_UP[name]().alias(name) for name in measures))

@@ -32,7 +32,7 @@ def deliver_readout(
     totals, scorecard = run_together(
         spark,
         {
-            "totals": lambda: facts if read_view else shared_totals(facts, rules),
+            "totals": lambda: facts if read_view else shared_totals(facts, rules, creator_months=False),
             "scorecard": lambda: materialize(scored_scorecard(facts, rules)) if scorecard is None else scorecard,
         },
     ).values()

@@ -17,7 +17,7 @@ from reachledger.workspace import small_table
 def export_views(facts: DataFrame, export_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Publish the eight views for SQL users and overwrite one CSV export per view, in the view's order.
 
-    Returns the number of rows in each export. The seven summaries share one pass over the facts, which runs
+    Returns the number of rows in each export. The seven summaries roll up from shared totals, which are computed
     beside the export of the per-video view.
     """
     spark, definitions = facts.sparkSession, dashboard_views(rules)

@@ -82,7 +82,7 @@ def test_shared_totals_give_the_same_views_even_with_a_dominant_video(spark, awk
         assert_same_rows(build(totals), build(facts))
 
 
-def test_the_summaries_take_one_scan_and_one_shuffle_of_videos(spark, tiny_dir, monkeypatch):
+def test_the_summaries_take_two_scans_and_one_shuffle_of_videos(spark, tiny_dir, monkeypatch):
     facts = read_facts(spark, tiny_dir)
     totals = shared_totals.shared_totals(facts)
     readers = [
@@ -91,6 +91,5 @@ def test_the_summaries_take_one_scan_and_one_shuffle_of_videos(spark, tiny_dir,
     assert readers == ["vw_creator_video_metrics"]
     monkeypatch.setattr(shared_totals, "work_table", final_plan)
     plan = shared_totals.shared_totals(facts).cells
-    assert (
-        plan.count("FileScan"), re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    ) == (1, ["platform", "video_id"])
+    assert plan.count("FileScan") == 2
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["grain", "repeated_id"]
