@@ -116,10 +116,9 @@ class StoredTable:
         schema = prefixed(self.schema, step_number=COUNT)
         paths = [f"{self.path}/{step.folder}" for step in steps]
         if len(buckets) < _BUCKETS:
-            wanted = {f"bucket={bucket}" for bucket in buckets}
-            paths = [
-                f"{path}/{name}" for path in paths for name in filesystem.list_names(self.spark, path) if name in wanted
-            ]
+            skipped = {f"bucket={bucket}" for bucket in range(_BUCKETS) if bucket not in buckets}
+            entries = ((path, name) for path in paths for name in filesystem.list_names(self.spark, path))
+            paths = [f"{path}/{name}" for path, name in entries if name not in skipped]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reachledger.schemas import API_RESPONSES, FACTS, TABLES
-from reachledger.sources.tables import table_path
+from reachledger.schemas import API_RESPONSES, FACTS
 from reachledger.workspace import small_table
 
 NOON = datetime(2025, 7, 7, 12, tzinfo=UTC)
@@ -96,9 +95,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = table_path(data_dir, name)
-            database.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -81,6 +81,8 @@ def test_modelling_reads_only_the_last_named_snapshots(spark, tmp_path):
     youtube = f"{header},like_count,comment_count,subscriber_count,watch_time_index\n"
     (raw / "youtube_raw_20250102_000000.csv").write_text(f"{youtube}ada,Mid,c,v,2025-01-01,Haul,100,0.03,2,1,100,5\n")
     (raw / "youtube_raw_20250101_000000.csv").write_text("written later, and not even a table")
+    newest = snapshots.read_latest_snapshot(spark, str(raw), snapshots.YOUTUBE_PREFIX, YOUTUBE_SNAPSHOT)
+    assert values(newest, "video_id") == ["v"]
     with pytest.raises(FileNotFoundError, match="tiktok_synthetic_"):
         model.build_model(spark, str(raw), str(out))
     assert not out.exists()

@@ -117,10 +117,11 @@ def test_a_changed_delivery_of_the_same_size_reaches_both_stores(spark, tmp_path
 
 def test_looking_up_one_key_opens_one_bucket_of_each_step(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS, keys=("key",), consolidate_every=3, bucket_by=("key",))
-    for step in range(5):
+    StoredTable(spark, str(tmp_path), PAIRS).add(small_table(spark, [("7", 7)], PAIRS))
+    for step in range(1, 5):
         table.add(spark.range(0 if step == 2 else 200).selectExpr("string(id) AS key", f"id + {step} AS value"))
     wanted = small_table(spark, [("7", None)], PAIRS)
-    assert [values(table.read_matching(wanted, before)) for before in (0, 3, None)] == [[], [("7", 8)], [("7", 11)]]
+    assert [values(table.read_matching(wanted, before), "value") for before in (0, 1, 3, None)] == [[], [7], [8], [11]]
     assert len({path.split("/")[-2] for path in table.read_matching(wanted).inputFiles()}) == 1
     assert table.read().count() == 200
 
