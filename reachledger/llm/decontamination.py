@@ -61,20 +61,32 @@ class SeedIndex:
 
     def candidates(self, shared_seeds: np.ndarray) -> np.ndarray:
         """The items that one document's distinct seeds could cover up to the threshold."""
-        first = np.searchsorted(self.seeds, shared_seeds)
-        seed, number = ragged(np.searchsorted(self.seeds, shared_seeds, "right") - first)
-        items, shared = np.unique(self.seed_items[first[seed] + number], return_counts=True)
+        items, shared = np.unique(self.seed_items[_places(self.seeds, shared_seeds)], return_counts=True)
         return items[self.credit[items] + shared * self.min_match >= self.needed[items]]
 
-    def tiles(self, item: int, doc_words: np.ndarray) -> list[Tile]:
-        """Tile an item with a document, of which only the words under a shared seed need to be looked at."""
-        item_words = self.words[self.bounds[item] : self.bounds[item + 1]]
-        shared = np.isin(run_hashes(doc_words, self.min_match), run_hashes(item_words, self.min_match))
-        positions = _covered(np.flatnonzero(shared), self.min_match)
-        gaps = np.flatnonzero(np.diff(positions) > 1) + 1
-        excerpt, positions = np.insert(doc_words[positions], gaps, 0), np.insert(positions, gaps, -1).tolist()
-        tiles = greedy_tiles(item_words.tolist(), excerpt.tolist(), self.min_match)
-        return sorted(tile._replace(doc_start=positions[tile.doc_start]) for tile in tiles)
+    def tile(self, items: np.ndarray, doc_words: np.ndarray) -> Iterator[tuple[int, list[Tile]]]:
+        """Tile each item with one document, of which only the words under a shared seed need to be looked at.
+
+        The document's seeds are sorted once, so a page that quotes a whole benchmark is not read once per item.
+        """
+        doc_seeds = run_hashes(doc_words, self.min_match)
+        order = np.argsort(doc_seeds)
+        doc_seeds = doc_seeds[order]
+        for item in items:
+            item_words = self.words[self.bounds[item] : self.bounds[item + 1]]
+            shared = _places(doc_seeds, np.unique(run_hashes(item_words, self.min_match)))
+            positions = _covered(order[shared], self.min_match)
+            gaps = np.flatnonzero(np.diff(positions) > 1) + 1
+            excerpt, positions = np.insert(doc_words[positions], gaps, 0), np.insert(positions, gaps, -1).tolist()
+            tiles = greedy_tiles(item_words.tolist(), excerpt.tolist(), self.min_match)
+            yield item, sorted(tile._replace(doc_start=positions[tile.doc_start]) for tile in tiles)
+
+
+def _places(sorted_seeds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Every position at which one of the distinct wanted seeds stands."""
+    first = np.searchsorted(sorted_seeds, wanted)
+    seed, number = ragged(np.searchsorted(sorted_seeds, wanted, "right") - first)
+    return first[seed] + number
 
 
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:
@@ -89,8 +101,10 @@ def _matches(batches: Batches, index: SeedIndex) -> Iterator[tuple]:
         hits = index.hits(seeds)
         firsts, ends = np.searchsorted(hits, [words.bounds[:-1], words.bounds[1:] - index.min_match + 1])
         for row in np.flatnonzero(ends > firsts):
-            for item in index.candidates(np.unique(seeds[hits[firsts[row] : ends[row]]])):
-                tiles = index.tiles(item, hashes[words.bounds[row] : words.bounds[row + 1]])
+            items = index.candidates(np.unique(seeds[hits[firsts[row] : ends[row]]]))
+            if not len(items):
+                continue
+            for item, tiles in index.tile(items, hashes[words.bounds[row] : words.bounds[row + 1]]):
                 covered, size = sum(tile.length for tile in tiles), int(index.bounds[item + 1] - index.bounds[item])
                 if covered >= index.needed[item]:
                     yield batch["doc_id"][row].as_py(), index.item_ids[item], size, covered, covered / size, tiles

@@ -72,6 +72,14 @@ def test_planted_leaks_and_odd_rows(spark, without_broadcasts):
     assert (kept.columns, sorted(values(kept, "doc_id"))) == (docs.columns, [doc for doc, _ in rows[5:]])
 
 
+def test_a_page_that_quotes_a_whole_benchmark(spark):
+    chance = random.Random(3)
+    items = [" ".join(prose(chance, 50)) for _ in range(5000)]
+    docs = documents(spark, ["\n".join(items)])
+    matches = decontamination.benchmark_matches(docs, table(spark, ITEMS, enumerate(items)))
+    assert values(decontamination.contamination_report(docs, matches)) == [(0, True, 5000, 1.0, 0, 1)]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d")]), (["a b c d"], [])])
 def test_empty_tables(spark, texts, items):
     docs = documents(spark, texts)

@@ -1,12 +1,9 @@
 """The corpus queries with an exact result equal their SQL statements."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from reachledger.llm import queries, queries_sql
-from reachledger.sources.tables import table_path
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
@@ -16,7 +13,4 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_equals_its_statement(spark, sample_dir, query):
-    with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.read_parquet(table_path(sample_dir, name)).create_view(name)
-        assert_same_table(query(spark, sample_dir).toArrow(), pa.table(database.sql(STATEMENTS[query])))
+    assert_same_table(query(spark, sample_dir).toArrow(), run_sql(sample_dir, STATEMENTS[query]))
