@@ -40,6 +40,9 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 _END, _START = GOLDEN, ~GOLDEN
 _SLICE_BYTES = 4 << 20
 
+# A worker that holds the whole filter has less room to work in.
+_SCORED_BYTES = 1 << 20
+
 # The filter errs far more often than 48-bit hashes collide, so only words, which are counted exactly, keep 64.
 _NGRAM_BITS = ~np.uint64(0xFFFF)
 
@@ -193,7 +196,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
 
 
 def _score_in_place(batches: Batches, shards: Broadcast, statistics: Statistics) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SCORED_BYTES):
         keys, bounds = _ngram_keys(batch["text"], len(statistics.weights) + 1)
         distinct, positions = np.unique(keys, return_inverse=True)
         answers = np.zeros((len(distinct), 2), np.int64)
