@@ -1,50 +1,50 @@
 """Scoring documents with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Every n-gram of the training texts is counted; none is pruned. The filter is built in shards, each for a range
-of n-gram hashes, so no task holds more than a shard. For scoring it is broadcast if it measures small enough.
-Otherwise the probes travel to the shards, which gives the same scores.
-
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
+of n-gram keys, so no task holds more than a shard. For scoring it is broadcast if it measures small enough.
+Otherwise the probes travel to the shards, which gives the same scores. Texts are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachledger.llm import varints
 from reachledger.llm.bloom_counts import LogFrequencyCode
+from reachledger.llm.files import atomic_output, open_ranges
+from reachledger.llm.ngram_keys import FIRST_WORD_KEY, KeySpace
 from reachledger.llm.tasks import (
     Batches,
     consecutive_groups,
     dealt_in_turn,
     id_and_text,
+    keyed_parts,
     map_batches,
-    map_records,
     text_slices,
 )
-from reachledger.llm.words import GOLDEN, mix, spaced_words
-from reachledger.workspace import work_table
+from reachledger.workspace import new_folder, work_table
 
 _SHARDS = "shard long, filter binary, words binary, word_counts binary, n_ngrams long, n_words long, n_tokens long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_LOT = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
 
-_END, _START = GOLDEN, ~GOLDEN
 _SLICE_BYTES = 4 << 20
 
 # A worker that holds the whole filter has less room to work in.
 _SCORED_BYTES = 1 << 20
 
-# The filter errs far more often than 48-bit hashes collide, so only words, which are counted exactly, keep 64.
-_NGRAM_BITS = ~np.uint64(0xFFFF)
+# How many partial counts a shard takes in before it adds them up.
+_PENDING_COUNTS = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Statistics:
 
     code: LogFrequencyCode
     weights: tuple[float, ...]
-    n_shards: int
+    space: KeySpace
     n_docs: int
     n_tokens: int
     n_words: int
@@ -69,65 +69,23 @@ class LanguageModel:
 
 
 class _Shard(NamedTuple):
-    filter: bytes
-    words: bytes
-    word_counts: bytes
+    """By default a shard that no training key fell into."""
+
+    filter: bytes = bytes(8)
+    words: bytes = b""
+    word_counts: bytes = b""
 
     def answer(self, keys: np.ndarray, code: LogFrequencyCode) -> np.ndarray:
-        """For each key, its level in the filter and, if it is a word, its exact count."""
-        answers = np.zeros((len(keys), 2), np.int64)
-        answers[:, 0] = code.probe(np.frombuffer(self.filter, np.uint64), keys)
+        """For each key its level in the filter plus, if it is a word, its exact count times the number of levels."""
+        answers = code.probe(np.frombuffer(self.filter, np.uint64), keys)
         if len(words := np.frombuffer(self.words, np.uint64)):
-            asked = np.flatnonzero(keys & 1)
+            asked = np.flatnonzero(keys >= FIRST_WORD_KEY)
             found = np.minimum(np.searchsorted(words, keys[asked]), len(words) - 1)
-            counts = np.frombuffer(self.word_counts, f"u{len(self.word_counts) // len(words)}")
-            answers[asked, 1] = counts[found] * (words[found] == keys[asked])
+            counts = np.frombuffer(self.word_counts, f"u{len(self.word_counts) // len(words)}")[found]
+            answers[asked] += counts.astype(np.int64) * (words[found] == keys[asked]) * len(code.estimates)
         return answers
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row ``n - 1`` has the hash of the n-gram that ends at each token. Only single words have odd hashes."""
-    words = spaced_words(pc.ascii_lower(texts))
-    bounds = words.bounds + np.arange(len(words.bounds))
-    keys = [np.insert(words.hashes(), words.bounds[1:], _END) | 1]
-    for length in range(1, order):
-        history = np.roll(keys[-1], 1)
-        history[bounds[:-1]] = _START + np.uint64(length)
-        keys.append(mix(history * GOLDEN + keys[0]) & _NGRAM_BITS)
-    return np.stack(keys), bounds
-
-
-def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    shards = ((sorted_keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    return ((int(shards[start]), slice(start, stop)) for start, stop in pairwise([*firsts, len(shards)]))
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with like bytes together, so that their leading zeros compress away."""
-    return zstandard.compress(numbers.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-
-
-def _packed_keys(sorted_keys: np.ndarray) -> bytes:
-    """Sorted keys with the steps between their upper halves in place of those halves."""
-    steps = np.diff(sorted_keys >> 32, prepend=np.uint64(0))
-    return _packed(steps << 32 | sorted_keys.astype(np.uint32))
-
-
-def _unpacked_keys(data: bytes) -> np.ndarray:
-    numbers = _unpacked(data)
-    return (numbers >> 32).cumsum() << 32 | numbers.astype(np.uint32)
-
-
-def _size(texts: DataFrame) -> tuple[int, int]:
-    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    return rows, 8 * rows + (size or 0)
-
-
 def train_language_model(
     docs: DataFrame,
     *,
@@ -142,41 +100,53 @@ def train_language_model(
     if not all(0 <= weight < 1 for weight in weights):
         raise ValueError("Interpolation weights must be in [0, 1)")
     texts = id_and_text(docs).select("text")
-    n_docs, size = _size(texts)
-    n_shards = size // text_bytes_per_shard + 1
-    count = partial(_count, order=len(weights) + 1, n_shards=n_shards)
-    counts = dealt_in_turn(map_batches(texts, count, "shard long, keys binary, counts binary"), F.col("shard"))
-    shards = work_table(map_batches(counts.sortWithinPartitions("shard"), partial(_build, code=code), _SHARDS))
+    n_docs, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    space = KeySpace.for_corpus(len(weights) + 1, 8 * n_docs + (size or 0), text_bytes_per_shard)
+    counts = map_batches(texts, partial(_count, space=space), "shard long, keys binary, counts binary")
+    counts = dealt_in_turn(counts, F.col("shard")).sortWithinPartitions("shard")
+    shards = work_table(map_batches(counts, partial(_build, code=code), _SHARDS))
     shard_bytes = sum(map(F.length, _Shard._fields))
     size_bytes, n_tokens, n_words = shards.agg(F.sum(shard_bytes), F.sum("n_tokens"), F.sum("n_words")).first()
-    statistics = Statistics(code, tuple(weights), n_shards, n_docs, n_tokens or 0, n_words or 0)
+    statistics = Statistics(code, tuple(weights), space, n_docs, n_tokens or 0, n_words or 0)
     return LanguageModel(shards, size_bytes or 0, statistics)
 
 
-def _count(batches: Batches, order: int, n_shards: int) -> Batches:
+def _count(batches: Batches, space: KeySpace) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
-        keys, counts = np.unique(_ngram_keys(batch["text"], order)[0], return_counts=True)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "keys": _packed_keys(keys[part]), "counts": _packed(counts[part])}
-                for shard, part in _by_shard(keys, n_shards)
-            ]
+        keys, counts = np.unique(space.keys(batch["text"])[0], return_counts=True)
+        shards, bounds = space.runs(keys)
+        yield pa.record_batch(
+            {"shard": shards, "keys": varints.pack_ascending(keys, bounds), "counts": varints.pack(counts, bounds)}
         )
 
 
+def _added(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    counts = counts[np.argsort(keys)]
+    keys.sort()
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[firsts], np.add.reduceat(counts, firsts)
+
+
+def _totals(parts: Iterable[pa.RecordBatch], pending_counts: int = _PENDING_COUNTS) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's distinct keys and their counts. Keys that every task reports are added up as they come."""
+    tallies, pending = [], 0
+    for part in parts:
+        keys = varints.unpack_ascending(part["keys"])[0]
+        tallies.append((keys, varints.unpack(part["counts"])[0].view(np.int64)))
+        if (pending := pending + len(keys)) > pending_counts:
+            tallies, pending = [_added(tallies)], 0
+    return _added(tallies)
+
+
 def _build(batches: Batches, code: LogFrequencyCode) -> Batches:
-    for parts in consecutive_groups(batches, ["shard"]):
-        keys = np.concatenate([_unpacked_keys(part) for part in parts["keys"].to_pylist()])
-        counts = np.concatenate([_unpacked(part) for part in parts["counts"].to_pylist()]).view(np.int64)
-        counts = counts[np.argsort(keys)]
-        keys.sort()
-        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
-        words = np.flatnonzero(keys & 1)
+    for (number,), parts in groupby(keyed_parts(batches, ["shard"]), itemgetter(0)):
+        keys, counts = _totals(part for _, part in parts)
+        words = np.flatnonzero(keys >= FIRST_WORD_KEY)
         word_counts = counts[words].astype(np.min_scalar_type(counts[words].max(initial=0)))
         shard = _Shard(code.build(keys, counts).tobytes(), keys[words].tobytes(), word_counts.tobytes())
         totals = {"n_ngrams": len(keys), "n_words": len(words), "n_tokens": counts[words].sum()}
-        yield pa.RecordBatch.from_pylist([{"shard": parts["shard"][0].as_py(), **shard._asdict(), **totals}])
+        yield pa.RecordBatch.from_pylist([{"shard": number, **shard._asdict(), **totals}])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 256 << 20) -> DataFrame:
@@ -197,20 +167,22 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
 
 def _score_in_place(batches: Batches, shards: Broadcast, statistics: Statistics) -> Batches:
     for batch in text_slices(batches, _SCORED_BYTES):
-        keys, bounds = _ngram_keys(batch["text"], len(statistics.weights) + 1)
+        keys, bounds = statistics.space.keys(batch["text"])
         distinct, positions = np.unique(keys, return_inverse=True)
-        answers = np.zeros((len(distinct), 2), np.int64)
-        for shard, part in _by_shard(distinct, statistics.n_shards):
-            if shard in shards.value:
-                answers[part] = shards.value[shard].answer(distinct[part], statistics.code)
-        yield _scores(batch["doc_id"], bounds, positions, answers, statistics)
+        numbers, cuts = statistics.space.runs(distinct)
+        answers = [
+            shards.value.get(number, _Shard()).answer(run, statistics.code)
+            for number, run in zip(numbers.tolist(), np.split(distinct, cuts[1:-1]), strict=True)
+        ]
+        yield _scores(batch["doc_id"], bounds, positions, np.concatenate(answers), statistics)
 
 
 def _scores(
     doc_ids: pa.Array, bounds: np.ndarray, positions: np.ndarray, answers: np.ndarray, statistics: Statistics
 ) -> pa.RecordBatch:
-    firsts, exact = bounds[:-1], answers[positions[0], 1]
-    estimates = statistics.code.estimates[answers[:, 0]]
+    n_levels = len(statistics.code.estimates)
+    firsts, exact = bounds[:-1], answers[positions[0]] // n_levels
+    estimates = statistics.code.estimates[answers % n_levels]
     events = statistics.n_tokens + statistics.n_words + 1
     counts = np.minimum(estimates[positions[0]], statistics.n_tokens)
     probability = (counts + 1) / events
@@ -232,35 +204,65 @@ def _scores(
 
 
 def _score_by_routing(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each lot of documents sends its distinct keys to their shards, and is scored when the answers are back."""
-    statistics, order = model.statistics, len(model.statistics.weights) + 1
-    n_lots = _size(texts)[1] // _SLICE_BYTES + 1
-    lots = work_table(texts.withColumn("lot", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_lots))))
-
-    def ask(docs: pa.Table) -> pa.Table:
-        keys, _ = np.unique(_ngram_keys(docs["text"].combine_chunks(), order)[0], return_counts=True)
-        lot, parts = docs["lot"][0].as_py(), _by_shard(keys, statistics.n_shards)
-        return pa.Table.from_pylist([{"shard": to, "lot": lot, "keys": _packed_keys(keys[part])} for to, part in parts])
-
-    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-        loaded = {}
-        for shard, lot, keys, *parts in rows:
-            if lot is None:
-                loaded = {shard: _Shard(*parts)}
-            elif shard in loaded:
-                yield lot, shard, _packed(loaded[shard].answer(_unpacked_keys(keys), statistics.code))
-
-    def score(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        keys, bounds = _ngram_keys(docs["text"].combine_chunks(), order)
-        distinct, positions = np.unique(keys, return_inverse=True)
-        answers, parts = np.zeros((len(distinct), 2), np.int64), dict(_by_shard(distinct, statistics.n_shards))
-        for reply in replies.to_pylist():
-            answers[parts[reply["shard"]]] = _unpacked(reply["answers"]).reshape(-1, 2)
-        return pa.table(_scores(docs["doc_id"].combine_chunks(), bounds, positions, answers, statistics))
+    """Each lot of documents sends its distinct keys to their shards, and is scored when the answers are back.
 
-    questions = lots.groupBy("lot").applyInArrow(ask, "shard long, lot long, keys binary")
-    # A shard's own row has no lot, so it sorts before the questions put to it.
+    The lots are stored first. So a retried task asks the same questions, and only a lot's address is shuffled.
+    """
+    statistics = model.statistics
+    store = partial(_store_lots, folder=new_folder(texts.sparkSession, "lots"))
+    lots = map_batches(texts, store, "path string, batch long")
+    lots = work_table(lots.withColumn("lot", F.monotonically_increasing_id()))
+
+    ask = partial(_ask, space=statistics.space)
+    questions = map_batches(dealt_in_turn(lots, F.hash("lot")), ask, "shard long, lot long, run long, keys binary")
+    # A shard's own row has no lot, so it sorts before its questions. A lot's has no run, and precedes its answers.
     mail = questions.unionByName(model.shards.select("shard", *_Shard._fields), allowMissingColumns=True)
     mail = dealt_in_turn(mail, F.col("shard")).sortWithinPartitions("shard", "lot")
-    replies = map_records(mail, answer, "lot long, shard long, answers binary")
-    return lots.groupBy("lot").cogroup(replies.groupBy("lot")).applyInArrow(score, _SCORES)
+    replies = map_batches(mail, partial(_reply, code=statistics.code), "lot long, run long, answers binary")
+    mail = dealt_in_turn(replies.unionByName(lots, allowMissingColumns=True), F.hash("lot"))
+    return map_batches(mail.sortWithinPartitions("lot", "run"), partial(_score_lots, statistics=statistics), _SCORES)
+
+
+def _store_lots(batches: Batches, folder: str) -> Batches:
+    """Write a task's texts to a new Arrow file, whose batches can be read one by one, and list the batches."""
+    path, options = f"{folder}/{uuid4().hex}.arrow", pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with atomic_output(path) as output, pa.ipc.new_file(output, _LOT, options=options) as writer:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            writer.write_batch(batch.cast(_LOT))
+        written = writer.stats.num_record_batches
+    if written:
+        yield pa.record_batch({"path": [path] * written, "batch": np.arange(written)})
+
+
+def _read_lot(address: dict) -> pa.RecordBatch:
+    with open_ranges(address["path"]) as source:
+        return pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(address["batch"])
+
+
+def _ask(batches: Batches, space: KeySpace) -> Batches:
+    for address in (row for batch in batches for row in batch.to_pylist()):
+        keys, _ = np.unique(space.keys(_read_lot(address)["text"])[0], return_counts=True)
+        shards, bounds = space.runs(keys)
+        sender = {"lot": np.full(len(shards), address["lot"]), "run": np.arange(len(shards))}
+        yield pa.record_batch({"shard": shards, **sender, "keys": varints.pack_ascending(keys, bounds)})
+
+
+def _reply(batches: Batches, code: LogFrequencyCode) -> Batches:
+    for _, parts in groupby(keyed_parts(batches, ["shard"]), itemgetter(0)):
+        shard = _Shard()
+        for _, part in parts:
+            if part["lot"].null_count:
+                shard, part = _Shard(*(part[name][0].as_py() for name in _Shard._fields)), part[1:]
+            if len(part):
+                keys, bounds = varints.unpack_ascending(part["keys"])
+                answers = varints.pack(shard.answer(keys, code), bounds)
+                yield pa.record_batch({"lot": part["lot"], "run": part["run"], "answers": answers})
+
+
+def _score_lots(batches: Batches, statistics: Statistics) -> Batches:
+    for mail in consecutive_groups(batches, ["lot"]):
+        docs = _read_lot(mail[:1].to_pylist()[0])
+        keys, bounds = statistics.space.keys(docs["text"])
+        _, positions = np.unique(keys, return_inverse=True)
+        answers = varints.unpack(mail["answers"][1:])[0].view(np.int64)
+        yield _scores(docs["doc_id"], bounds, positions, answers, statistics)

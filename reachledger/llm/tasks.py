@@ -4,7 +4,8 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -122,18 +123,16 @@ def dealt_in_turn(rows: DataFrame, turn: Column) -> DataFrame:
     return rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
 
 
-def consecutive_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
-    """One batch per run of equal keys. The keys must not be null, and the caller bounds the size of a run."""
-    pending, pending_key = [], None
+def keyed_parts(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches cut wherever the keys change, each part with its keys' values. These must not be null."""
     for batch in filter(len, batches):
         columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
         changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
         for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
-            key = [column[start] for column in columns]
-            if pending and key != pending_key:
-                yield pa.concat_batches(pending)
-                pending = []
-            pending.append(batch[start:stop])
-            pending_key = key
-    if pending:
-        yield pa.concat_batches(pending)
+            yield tuple(column[start] for column in columns), batch[start:stop]
+
+
+def consecutive_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
+    """One batch per run of equal keys. The keys must not be null, and the caller bounds the size of a run."""
+    for _, parts in groupby(keyed_parts(batches, keys), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])

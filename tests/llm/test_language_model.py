@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reachledger.llm import language_model, queries
+from reachledger.llm import language_model, queries, varints
 from reachledger.llm.bloom_counts import LogFrequencyCode
+from reachledger.llm.ngram_keys import FIRST_WORD_KEY, KeySpace
 from tests.llm.support import ODD_TEXTS, cluttered, documents, prose, table
 from tests.support import assert_same_rows, values
 
@@ -66,6 +68,39 @@ def test_routing_probes_gives_the_scores_of_broadcasting(spark):
     assert_same_rows(routed, language_model.score_documents(docs, model))
 
 
+def test_shards_without_a_training_key_answer_that_nothing_was_seen(spark):
+    model = language_model.train_language_model(documents(spark, ["a b"] * 2000), text_bytes_per_shard=500)
+    docs = documents(spark, ["a b", " ".join(prose(random.Random(2), 500))])
+    routed = language_model.score_documents(docs, model, broadcast_bytes=0)
+    assert model.shards.count() < model.statistics.space.n_shards
+    assert sorted(values(routed, "doc_id", "n_known")) == [(0, 3), (1, 1)]
+    assert_same_rows(routed, language_model.score_documents(docs, model))
+
+
+@pytest.mark.parametrize("text_bytes", [1_400_000, 10**10, 10**14])
+def test_keys_rarely_collide_and_fall_evenly_into_the_shards_at_any_corpus_size(text_bytes):
+    space = KeySpace.for_corpus(3, text_bytes, 100_000)
+    keys, _ = space.keys(pa.array([" ".join(f"{number:06}" for number in range(200_000))]))
+    assert len(np.unique(keys[0])) == 200_001
+    assert keys[1:].max() < FIRST_WORD_KEY <= keys[0].min()
+    assert len(np.unique(keys[1:])) > 0.99 * keys[1:].size
+    shards, bounds = space.runs(np.unique(keys))
+    assert 0 <= shards.min() <= shards.max() < space.n_shards
+    assert np.bincount(shards * 3 // space.n_shards, np.diff(bounds)) == pytest.approx([200_000] * 3, rel=0.02)
+
+
+def test_adding_counts_up_early_changes_no_total():
+    chance, parts, expected = np.random.default_rng(3), [], Counter()
+    for _ in range(50):
+        keys, counts = np.unique(chance.zipf(1.5, 300).astype(np.uint64), return_counts=True)
+        expected.update(dict(zip(keys.tolist(), counts.tolist())))
+        bounds = np.array([0, len(keys)])
+        packed = {"keys": varints.pack_ascending(keys, bounds), "counts": varints.pack(counts, bounds)}
+        parts.append(pa.record_batch(packed))
+    for pending_counts in (1, 200, 10**6):
+        assert list(zip(*language_model._totals(parts, pending_counts))) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
 def test_empty_tables(spark, broadcast_bytes):
     model = language_model.train_language_model(documents(spark, []))
