@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reachledger.llm.tasks import id_and_text, prepare_session, text_ranges
 from reachledger.llm.toxicity_model import Settings, ToxicityModel, fit
+from reachledger.operators.keyed import first_per_key
 from reachledger.workspace import work_table
 
 
@@ -18,14 +19,18 @@ def train_toxicity(
     *,
     sample_per_label: int = 2000,
     sample_bytes: int = 32 << 20,
+    sample_text_bytes: int = 4 << 20,
     settings: Settings = Settings(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1). Only the text of a document is an input.
 
     The sample holds whole texts, chosen by a hash of their ids: at most ``sample_per_label`` of each label, and
-    ``sample_bytes`` together. Null labels and labels without a document are ignored. Of repeated labels, toxic wins.
-    Copies and near copies count once. Without examples of both labels, every text scores the smoothed share of
-    toxic labels, which is a third if there are none at all.
+    ``sample_bytes`` together. A text of more than ``sample_text_bytes`` would crowd out the others, so it is not
+    learned from; it is still scored whole.
+
+    Null labels and labels without a document are ignored. Of repeated labels, toxic wins, and of the texts of a
+    repeated id, that with the least hash. Copies and near copies count once. Without examples of both labels,
+    every text scores the smoothed share of toxic labels, which is a third if there are none at all.
     """
     texts = id_and_text(docs)
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
@@ -37,9 +42,10 @@ def train_toxicity(
     # The labels take turns, so that the byte limit shortens both alike.
     chosen = toxic.union(clean).withColumn("turn", F.row_number().over(Window.partitionBy("toxic").orderBy(*draw)))
     so_far = Window.orderBy("turn", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates = texts.fillna({"text": ""}).where(F.octet_length("text") <= min(sample_text_bytes, sample_bytes))
     sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy(F.coalesce("text", F.lit("")).alias("text"))
+        first_per_key(candidates.join(F.broadcast(chosen), "doc_id"), ["doc_id"], [F.xxhash64("text")])
+        .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"), F.min("turn").alias("turn"))
         .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("bytes_so_far") <= sample_bytes)

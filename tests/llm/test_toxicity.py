@@ -101,3 +101,13 @@ def test_held_out_accuracy(spark, data_root):
     checked = scores.join(queries.read_corpus_table(spark, folder, "labels"), "doc_id").toArrow().to_pandas()
     assert checked[checked.predicted == 1].toxic.mean() >= 0.95
     assert checked[checked.toxic == 1].predicted.mean() >= 0.9
+
+
+def test_neither_long_texts_nor_a_repeated_id_crowd_out_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts.to_pylist())
+    rows = [(number, f"text {number} " * (1 if number % 3 == 0 else 500)) for number in range(30)]
+    docs = table(spark, "doc_id long, text string", [*rows, *((30, f"version {number}") for number in range(500))])
+    labels = table(spark, "doc_id long, toxic int", [(number, number % 2) for number in range(31)])
+    version, *texts = sorted(toxicity.train_toxicity(docs, labels, sample_bytes=5000, sample_text_bytes=1000))[::-1]
+    assert version.startswith("version")
+    assert set(texts) == {text for _, text in rows[::3]}
