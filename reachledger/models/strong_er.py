@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachledger.functions.numeric import or_zero
-from reachledger.operators.keyed import attach
+from reachledger.operators.keyed import attach, attach_salted
 from reachledger.schemas import NUMBER, prefixed
 from reachledger.workspace import materialize
 
@@ -44,7 +44,9 @@ def _add_stage(rows: DataFrame, model_dir: str, stage: str) -> DataFrame:
     keys = STAGES[stage]
     schema = prefixed(rows.select(*keys).schema, effect=NUMBER)
     effects = rows.sparkSession.read.schema(schema).parquet(f"{model_dir}/{stage}")
-    matched = attach(rows, effects, keys, match_nulls=True)
+    # Only the creators' effects outgrow a broadcast, and one creator may hold a large share of the videos.
+    join = attach_salted if "creator_handle" in keys else attach
+    matched = join(rows, effects, keys, match_nulls=True)
     return matched.withColumn("log_odds", F.col("log_odds") + or_zero("effect")).drop("effect")
 
 

@@ -62,7 +62,9 @@ def is_dominant(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.xxhash64(*keys).isin(hot) if hot else None
 
 
-def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+) -> DataFrame:
     """``attach`` for rows that are cheap to read twice, with hot keys split whatever their size in bytes.
 
     Adaptive execution goes by compressed size, so it overlooks masses of identical rows, and rows that the
@@ -71,7 +73,7 @@ def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     is_hot = is_dominant(rows, keys)
     if is_hot is None:
-        return attach(rows, lookup, keys, how)
+        return attach(rows, lookup, keys, how, match_nulls=match_nulls)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, tasks).otherwise(1)
     return attach(
@@ -79,6 +81,7 @@ def attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         how,
+        match_nulls=match_nulls,
     ).drop("_salt")
 
 

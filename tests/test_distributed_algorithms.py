@@ -8,6 +8,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
+from reachledger.models import strong_er
 from reachledger.operators import content, identity, ordering, pull
 from reachledger.operators.components import connected_components
 from reachledger.operators.keyed import attach, attach_salted
@@ -81,6 +82,17 @@ def test_skipped_creators_of_one_channel_are_spread_over_tasks(spark):
     assert max(loads) <= 0.5 * sum(loads) == 45_000
 
 
+@pytest.mark.parametrize("creator", ["'network'", "string(NULL)"])
+def test_scoring_spreads_the_videos_of_one_creator_over_tasks(spark, tmp_path, creator):
+    alike = [*(f"'x' AS {name}" for name in ("platform", "tier")), "9 AS audience_size", "9 AS duration_sec"]
+    varied = ["string(id % 499) AS content_format", f"if(id % 5 > 0, {creator}, 'other') AS creator_handle"]
+    videos = work_table(spark.range(0, 90_000, 1, 8).selectExpr(*alike, *varied, "id % 5 > 0 AS is_strong"))
+    strong_er.train(videos, str(tmp_path))
+    scored = strong_er.score(videos, str(tmp_path)).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert scored.task.value_counts().max() < 0.6 * len(scored) == 54_000
+    assert (scored.strong_probability > 0.9).equals(scored.is_strong)
+
+
 def test_top_videos_with_ties_and_repeats(spark):
     chance = random.Random(8)
     rows = [
