@@ -1,10 +1,12 @@
 """Discovering what YouTube videos are about from their titles and tags.
 
-The vocabulary needs no stop words and works in any language. It holds the tags that several creators use, and
-the phrases that their titles fall into when cut between all words that do not usually stand together. Every
-title is then searched for every phrase, whatever its length.
+The vocabulary is found in any language. It holds the tags that several creators use, and the phrases that their
+titles fall into when cut between all words that do not usually stand together. Every title is then searched for
+every phrase, whatever its length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ _MENTION = ("video_id", "creator_handle", "view_count", "engagement_rate")
 # Two words stand together if one of them is found beside the other in this share of its uses.
 _TOGETHER_SHARE = 0.6
 
+# English articles, prepositions, conjunctions and the like, which join a theme to its sentence but name nothing.
+LINKING_WORDS = tuple("a about after an and are at before by for from in is it of on or s the to with".split())
+
 # Plain text has no punctuation, so these cannot occur in it.
 _BRAND, _CUT = "*", "|"
 
@@ -37,7 +42,15 @@ def _tag_mentions(videos: DataFrame) -> DataFrame:
     return tags.select(_plain("tag").alias("theme"), *_MENTION, F.lit("tag").alias("place")).where("theme != ''")
 
 
-def _title_phrases(videos: DataFrame, min_creators: int) -> DataFrame:
+def _trimmed(phrase: str, linking_words: Sequence[str]) -> Column:
+    """The phrase from its first to its last word that is no linking word; null if there is none."""
+    words = F.split(phrase, " ")
+    places = F.transform(words, lambda word, index: F.when(~word.isin(*linking_words), index + 1))
+    first, last = F.array_min(places), F.array_max(places)
+    return F.array_join(F.slice(words, first, last - first + 1), " ")
+
+
+def _title_phrases(videos: DataFrame, min_creators: int, linking_words: Sequence[str]) -> DataFrame:
     """The phrases of enough creators that follow the brand's name, or have several words and vary in context."""
     marked = F.trim(F.coalesce(F.replace(_padded("title"), _padded("brand"), F.lit(f" {_BRAND} ")), "title"))
     words = (
@@ -63,6 +76,10 @@ def _title_phrases(videos: DataFrame, min_creators: int) -> DataFrame:
         cut.select("creator_handle", F.xxhash64("cut").alias("context"), F.split("cut", f"[{_CUT}]").alias("phrases"))
         .select("*", F.posexplode("phrases").alias("position", "theme"))
         .withColumn("branded", F.get("phrases", F.col("position") - 1) == _BRAND)
+        .withColumn("trimmed", _trimmed("theme", linking_words))
+        .where("trimmed IS NOT NULL")
+        # A product's name stays whole, as in "vitamin a".
+        .withColumn("theme", F.expr("if(branded, theme, trimmed)"))
         .where(~F.col("theme").isin("", _BRAND) & (F.col("branded") | F.col("theme").contains(" ")))
     )
     telling = F.expr("bool_or(branded) OR min(context) != max(context) AS telling")
@@ -93,11 +110,11 @@ def _title_mentions(videos: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _video_themes(videos: DataFrame, min_creators: int) -> DataFrame:
+def _video_themes(videos: DataFrame, min_creators: int, linking_words: Sequence[str]) -> DataFrame:
     """One row per video and theme, with flags for where the video mentions it."""
     tags = _tag_mentions(videos)
     shared_tags = summarize(tags, ["theme"], "creator_count").where(F.col("creator_count") >= min_creators)
-    candidates = _title_phrases(videos, min_creators).withColumn("is_phrase", F.lit(True))
+    candidates = _title_phrases(videos, min_creators, linking_words).withColumn("is_phrase", F.lit(True))
     candidates = candidates.union(shared_tags.select("theme", F.lit(False)))
     vocabulary = work_table(candidates.groupBy("theme").agg(F.bool_or("is_phrase").alias("is_phrase")))
     return (
@@ -112,13 +129,18 @@ def _video_themes(videos: DataFrame, min_creators: int) -> DataFrame:
 
 
 def discover_themes(
-    youtube: DataFrame, min_creators: int = 3, min_tagged_share: float = 0.1, min_branded_share: float = 0.2
+    youtube: DataFrame,
+    min_creators: int = 3,
+    min_tagged_share: float = 0.1,
+    min_branded_share: float = 0.2,
+    linking_words: Sequence[str] = LINKING_WORDS,
 ) -> DataFrame:
     """One row per tag or title phrase that at least ``min_creators`` creators use, with its videos' results.
 
     Each video counts once, as last seen. A tag that is no title phrase, and is a tag on less than
     ``min_tagged_share`` of its videos, is just a common word and is left out. A theme is a ``product`` if
     ``min_branded_share`` of the titles that name it do so right after the brand, and otherwise a ``topic``.
+    Title phrases that do not follow the brand lose any ``linking_words`` at their ends.
     ``er_lift`` compares the videos' engagement with their own creators' means, so that a theme does not look good
     merely because engaging creators favour it; 1 means no difference.
     """
@@ -127,7 +149,7 @@ def discover_themes(
     videos = work_table(latest.select(*_MENTION, "tags", *(_plain(name).alias(name) for name in ("brand", "title"))))
     usual = videos.groupBy("creator_handle").agg(mean("engagement_rate").alias("usual_er"))
     per_creator = summarize(
-        _video_themes(videos, min_creators),
+        _video_themes(videos, min_creators, linking_words),
         ["theme", "is_phrase", "creator_handle"],
         "row_count",
         "total_views",

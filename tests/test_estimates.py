@@ -326,6 +326,14 @@ def test_long_phrases_and_untagged_products_are_found_at_any_corpus_size(spark):
         ]
 
 
+def test_linking_words_make_no_themes_but_stay_in_product_names(spark):
+    wordings = ["{} on a {}", "{} the state of play in {}", "{} Dew and {}", "{} Dew vitamin a {}"]
+    titles = [wording.format(i, i + 50) for i, wording in enumerate(wordings * 3)]
+    rows = [{"creator_handle": "abc"[i % 3], "title": title, "video_id": str(i)} for i, title in enumerate(titles)]
+    found = themes.discover_themes(frame(spark, YOUTUBE_EXTRACTS, rows, snapshot_ts=NOON, brand="Dew"))
+    assert sorted(values(found, "theme", "theme_kind")) == [("state of play", "topic"), ("vitamin a", "product")]
+
+
 def test_themes_of_the_sample(spark, sample_dir):
     kinds = dict(values(estimates.title_theme_discovery(spark, sample_dir), "theme", "theme_kind"))
     assert kinds["skincare"] == "topic"
