@@ -44,7 +44,8 @@ def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: flo
     """A row per host: its ``template``, the ``content`` node in it, and the ``constants`` (slot and text hash).
 
     All pages take part, but those with the same text count once, so that copies of an article do not make it
-    constant. Hosts with fewer than ``min_pages`` different pages get no wrapper.
+    constant. Nor do near copies: an ``article`` element whose text is mostly constant is taken for one story in
+    several versions. Hosts with fewer than ``min_pages`` different pages get no wrapper.
     Of equally common layouts, the shortest is the template.
     """
     outlines = map_records(
@@ -73,13 +74,15 @@ def induce_wrappers(pages: DataFrame, *, min_pages: int = 3, constant_share: flo
     per_slot = texts.groupBy("host", "slot").agg(
         F.collect_list(F.when(F.col("constant"), F.struct("slot", "digest"))).alias("constants"),
         F.sum(F.when(F.col("constant"), 0).otherwise(F.col("chars"))).alias("varying"),
+        F.sum("chars").alias("chars"),
     )
     per_host = per_slot.groupBy("host").agg(
         F.array_sort(F.flatten(F.collect_list("constants"))).alias("constants"),
         F.map_from_entries(F.collect_list(F.struct("slot", "varying"))).alias("varying"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "chars"))).alias("chars"),
     )
     wrappers = map_records(
-        templates.join(per_host, "host").select("host", "n_pages", "template", "constants", "varying"),
+        templates.join(per_host, "host").select("host", "n_pages", "template", "constants", "varying", "chars"),
         _wrappers,
         "host string, n_pages long, template string, constants array<struct<slot: int, digest: long>>, content int",
     )
@@ -102,8 +105,20 @@ def _fillings(outlines: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _wrappers(hosts: Iterator[tuple]) -> Iterator[tuple]:
-    for host, n_pages, template, constants, varying in hosts:
-        yield host, n_pages, template, constants, _content_node(tree_of(template), dict(varying))
+    for host, n_pages, template, constants, varying, chars in hosts:
+        tree, varying, chars = tree_of(template), dict(varying), dict(chars)
+        story = {slot: chars[slot] for slot in _retold_slots(tree, varying, chars)}
+        constants = [constant for constant in constants if constant["slot"] not in story]
+        yield host, n_pages, template, constants, _content_node(tree, varying | story)
+
+
+def _retold_slots(tree: Tree, varying: Mapping[int, int], chars: Mapping[int, int]) -> Iterator[int]:
+    """The slots of mostly constant articles. One that never varies and has no title is a fixed teaser instead."""
+    for article in (node for node in range(len(tree.labels)) if tree.tag(node) == "article"):
+        filled = [slot for slot in range(article, tree.ends[article]) if slot in chars]
+        changing, total = (sum(sizes[slot] for slot in filled) for sizes in (varying, chars))
+        if 2 * changing < total and (changing or any(tree.tag(slot) == "h1" for slot in filled)):
+            yield from filled
 
 
 def _content_node(tree: Tree, chars: Mapping[int, int]) -> int:

@@ -61,6 +61,23 @@ def test_a_template_without_telling_markup_is_learned_from_its_pages(request, sp
     assert values(found.orderBy("page_id"), "text") == [*articles, *[articles[0]] * 100, terms.strip()]
 
 
+def test_versions_of_one_story_stay_whole_but_fixed_lines_and_teasers_go(spark):
+    story, *others = (" ".join(prose(random.Random(seed), 60)) for seed in range(6))
+    sites = {
+        "revised": ("<article><p>{story}<p>Update {number}</article>", "{story}\n\nUpdate {number}"),
+        "recrawled": ("<div>{number} visits</div><article><h1>Title</h1><p>{story}</article>", "Title\n\n{story}"),
+        "signed": ("<article><p>{own}<p>Tell a friend.</article>", "{own}"),
+        "pinned": ("<article><p>{story}</article><div class=post><p>{own}</div>", "{own}"),
+    }
+    cases = [
+        (f"//{host}/{number}", *(form.format(story=story, own=own, number=number) for form in forms))
+        for host, forms in sites.items()
+        for number, own in enumerate(others)
+    ]
+    found = extracted(table(spark, PAGES, [(number, url, page) for number, (url, page, _) in enumerate(cases)]))
+    assert dict(values(found, "url", "text")) == {url: text for url, _, text in cases}
+
+
 def test_no_pages(spark):
     assert extracted(table(spark, PAGES, [])).collect() == []
 
