@@ -16,6 +16,7 @@ import numpy as np
 from reachledger.llm.words import GOLDEN, mix
 
 _PATTERN_BITS = 14
+_KEYS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,18 @@ class LogFrequencyCode:
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The 64-bit words of a filter for distinct keys."""
-        levels, keys = self.levels(counts), mix(keys)
+        levels = self.levels(counts)
         words = np.zeros(math.ceil(levels.sum() * self.bits_per_entry / 64) + 1, np.uint64)
-        for level in range(1, levels.max(initial=0) + 1):
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            part = slice(start, start + _KEYS_AT_ONCE)
+            self._insert(words, mix(keys[part]), levels[part])
+        return words
+
+    def _insert(self, words: np.ndarray, keys: np.ndarray, levels: np.ndarray) -> None:
+        for level in range(1, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
             places, patterns = self._entries(keys, np.array([level]), len(words))
             np.bitwise_or.at(words, places % len(words), patterns)
-        return words
 
     def probe(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it is absent. The few keys that get far try more and more levels at once."""

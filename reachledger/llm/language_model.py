@@ -30,6 +30,7 @@ from reachledger.llm.tasks import (
     id_and_text,
     keyed_parts,
     map_batches,
+    text_ranges,
     text_slices,
 )
 from reachledger.workspace import new_folder, work_table
@@ -43,7 +44,8 @@ _SLICE_BYTES = 4 << 20
 # A worker that holds the whole filter has less room to work in.
 _SCORED_BYTES = 1 << 20
 
-# How many partial counts a shard takes in before it adds them up.
+# A shard's partial counts are decoded a few at a time, and added up whenever so many have come in.
+_DECODED_BYTES = 256 << 10
 _PENDING_COUNTS = 3_000_000
 
 
@@ -121,17 +123,20 @@ def _count(batches: Batches, space: KeySpace) -> Batches:
 
 
 def _added(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of pairs of keys and counts. The list is emptied, so that its arrays are freed before the sort."""
     keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    tallies.clear()
     counts = counts[np.argsort(keys)]
     keys.sort()
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[firsts], np.add.reduceat(counts, firsts)
+    keys = keys[firsts]
+    return keys, np.add.reduceat(counts, firsts)
 
 
 def _totals(parts: Iterable[pa.RecordBatch], pending_counts: int = _PENDING_COUNTS) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct keys and their counts. Keys that every task reports are added up as they come."""
     tallies, pending = [], 0
-    for part in parts:
+    for part in (batch[rows] for batch in parts for rows in text_ranges(batch["keys"], _DECODED_BYTES)):
         keys = varints.unpack_ascending(part["keys"])[0]
         tallies.append((keys, varints.unpack(part["counts"])[0].view(np.int64)))
         if (pending := pending + len(keys)) > pending_counts:
