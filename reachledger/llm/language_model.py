@@ -5,7 +5,7 @@ of n-gram keys, so no task holds more than a shard. For scoring it is broadcast
 Otherwise the probes travel to the shards, which gives the same scores. Texts are never shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -166,17 +166,19 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     if model.size_bytes > broadcast_bytes:
         return _score_by_routing(texts, model)
     rows = model.shards.select("shard", *_Shard._fields).toLocalIterator()
-    shards = docs.sparkSession.sparkContext.broadcast({shard: _Shard(*parts) for shard, *parts in rows})
+    # A broadcast value goes straight to disk, so shard by shard this process never holds the whole filter.
+    shards = {shard: docs.sparkSession.sparkContext.broadcast(_Shard(*parts)) for shard, *parts in rows}
     return map_batches(texts, partial(_score_in_place, shards=shards, statistics=statistics), _SCORES)
 
 
-def _score_in_place(batches: Batches, shards: Broadcast, statistics: Statistics) -> Batches:
+def _score_in_place(batches: Batches, shards: Mapping[int, Broadcast], statistics: Statistics) -> Batches:
+    loaded = {number: shard.value for number, shard in shards.items()}
     for batch in text_slices(batches, _SCORED_BYTES):
         keys, bounds = statistics.space.keys(batch["text"])
         distinct, positions = np.unique(keys, return_inverse=True)
         numbers, cuts = statistics.space.runs(distinct)
         answers = [
-            shards.value.get(number, _Shard()).answer(run, statistics.code)
+            loaded.get(number, _Shard()).answer(run, statistics.code)
             for number, run in zip(numbers.tolist(), np.split(distinct, cuts[1:-1]), strict=True)
         ]
         yield _scores(batch["doc_id"], bounds, positions, np.concatenate(answers), statistics)
